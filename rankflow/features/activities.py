@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,32 +12,40 @@ from pyspark.sql.types import BooleanType, StringType
 from rankflow.functions.codes import category_code
 from rankflow.functions.columns import named
 from rankflow.functions.times import calendar_parts
-from rankflow.operators.encoding import MIN_OCCURRENCES, Vocabulary
-from rankflow.operators.joins import join_suffixed
+from rankflow.operators.encoding import MIN_OCCURRENCES, Vocabulary, shared_features
+from rankflow.operators.joins import join_suffixed, lookup, spread
+from rankflow.sources.schemas import LAYOUTS
 
 IDS = ["activity_id", "people_id"]
 LABEL = "outcome"
+# This category of activities has too many values to help.
+UNUSED = "char_10"
 MAX_INT = 2**31 - 1
 
-ACTIVITY_CATEGORIES = ["activity_category", *(f"char_{n}_x" for n in range(1, 10))]
-ACTIVITY_CALENDAR = ["year_x", "month_x", "day_x", "isweekend_x"]
-PERSON_CATEGORIES = [f"char_{n}_y" for n in range(2, 10)]
-PERSON_TRAITS = [f"char_{n}" for n in range(10, 39)]
-PERSON_CALENDAR = ["year_y", "month_y", "day_y", "isweekend_y"]
+_SHARED = shared_features(LAYOUTS["act_train"].columns, LAYOUTS["act_test"].columns, IDS)
+ACTIVITY_CATEGORIES = [name for name in _SHARED if name not in ("activity_date", UNUSED)]
+PERSON_CATEGORIES = [f"char_{number}" for number in range(2, 10)]
+PERSON_TRAITS = [f"char_{number}" for number in range(10, 39)]
 
-# The layout of a feature vector: the numeric columns, then one block per categorical column.
-NUMERIC = [*ACTIVITY_CALENDAR, "char_1_y", *PERSON_TRAITS, *PERSON_CALENDAR]
-CATEGORICAL = ["group_1", *ACTIVITY_CATEGORIES, *PERSON_CATEGORIES]
+# The entries of ``codes``, under the names they have in the coded table.
+CATEGORICAL = [
+    "group_1",
+    *(f"{name}_x" if name.startswith("char_") else name for name in ACTIVITY_CATEGORIES),
+    *(f"{name}_y" for name in PERSON_CATEGORIES),
+]
+# A vector starts with the activity's calendar parts, and the person's char_1, traits and calendar parts.
+CALENDAR_SLOTS = 4
+NUMERIC_SLOTS = CALENDAR_SLOTS + 1 + len(PERSON_TRAITS) + CALENDAR_SLOTS
 
 
 def code_activities(activities: DataFrame, people: DataFrame) -> DataFrame:
-    """Activities with their people as numbers. Names in both tables end in ``_x`` and ``_y``.
+    """Activities with their people, one number per column. A missing person gives nulls.
 
-    The activity's ``char_10`` has too many values to help and is dropped. A missing person gives nulls.
+    Names that both tables have end in ``_x`` for the activity and in ``_y`` for the person.
     """
-    coded = join_suffixed(_coded(activities.drop("char_10"), "activity_date"), _coded(people, "person_date"), "people_id")
-    leading = [name for name in (*IDS, LABEL) if name in activities.columns]
-    return coded.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
+    own = spread(activities.select(*IDS, LABEL, *ACTIVITY_CATEGORIES, "activity_date"), "activity_id")
+    coded = join_suffixed(_coded(own, "activity_date"), _coded(spread(people, "people_id"), "person_date"), "people_id")
+    return coded.selectExpr("activity_id", "* EXCEPT (activity_id)")
 
 
 def _coded(df: DataFrame, date: str) -> DataFrame:
@@ -45,18 +54,47 @@ def _coded(df: DataFrame, date: str) -> DataFrame:
         if isinstance(column.dataType, StringType) and column.name not in IDS:
             numbers[column.name] = category_code(column.name)
         elif isinstance(column.dataType, BooleanType):
-            numbers[column.name] = F.expr(f"int(`{column.name}`)")
+            numbers[column.name] = F.col(column.name).cast("int")
     return df.withColumns(numbers | calendar_parts(date)).drop(date)
 
 
 def model_inputs(activities: DataFrame, people: DataFrame) -> DataFrame:
-    """:func:`code_activities` with 0 for all the values of a missing person."""
-    return code_activities(activities, people).fillna(0, NUMERIC + CATEGORICAL)
+    """The same values as arrays: the category ``codes``, and the non-zero ``numbers`` with their slots.
+
+    A missing person counts as all zeros. Arrays keep the rows narrow; the code that Spark generates for
+    sixty computed columns is too long for the JVM to compile.
+    """
+    person_numbers = F.array(
+        category_code("char_1"),
+        *[F.expr(f"int({name})") for name in PERSON_TRAITS],
+        *calendar_parts("person_date").values(),
+    )
+    persons = spread(people, "people_id").select(
+        "people_id",
+        *named(group=category_code("group_1"), person_codes=_codes(PERSON_CATEGORIES)),
+        *named(person_slots=_non_zero_slots(person_numbers, CALENDAR_SLOTS), person_numbers=person_numbers),
+    )
+    calendar, nothing = F.array(*calendar_parts("activity_date").values()), F.array()
+    no_codes = F.array_repeat(F.lit(0), len(PERSON_CATEGORIES))
+    arrays = named(
+        codes=F.concat(F.array(F.nvl("group", F.lit(0))), _codes(ACTIVITY_CATEGORIES), F.nvl("person_codes", no_codes)),
+        number_slots=F.concat(_non_zero_slots(calendar, 0), F.nvl("person_slots", nothing)),
+        numbers=F.array_remove(F.concat(calendar, F.nvl("person_numbers", nothing)), 0),
+    )
+    return lookup(spread(activities, "activity_id"), persons, "people_id").select(*IDS, LABEL, *arrays)
+
+
+def _codes(columns: Sequence[str]) -> Column:
+    return F.transform(F.array(*columns), category_code)
+
+
+def _non_zero_slots(numbers: Column, first: int) -> Column:
+    return F.array_remove(F.transform(numbers, lambda value, index: F.when(value != 0, first + index).otherwise(-1)), -1)
 
 
 @dataclass(frozen=True)
 class ActivityEncoder:
-    """Turns :func:`model_inputs` into sparse vectors.
+    """Turns :func:`model_inputs` into sparse vectors: the numbers, then a one-hot block per category.
 
     With ``pooled``, rare and unknown categories share one slot per column; without it they have none.
     If the vocabulary needs more than ``max_size`` slots, categories wrap around and share slots, as
@@ -69,28 +107,20 @@ class ActivityEncoder:
 
     @classmethod
     def fit(cls, inputs: DataFrame, pooled: bool, max_size: int = MAX_INT) -> ActivityEncoder:
-        return cls(Vocabulary.fit(inputs, CATEGORICAL, MIN_OCCURRENCES if pooled else 1), pooled, max_size)
+        return cls(Vocabulary.fit(inputs, MIN_OCCURRENCES if pooled else 1), pooled, max_size)
 
     @property
     def size(self) -> int:
-        return min(len(NUMERIC) + self.vocabulary.size, self.max_size)
+        return min(NUMERIC_SLOTS + self.vocabulary.size, self.max_size)
 
     def apply(self, inputs: DataFrame) -> DataFrame:
-        """Replace the feature columns by the ascending non-zero ``slots`` and their ``slot_values``."""
-        kept = [name for name in inputs.columns if name not in NUMERIC + CATEGORICAL]
-        ones, room = F.array_compact(_array(CATEGORICAL)), self.size - len(NUMERIC)
+        """The ids and the label, with the ascending non-zero ``slots`` and their ``slot_values``."""
+        room = self.size - NUMERIC_SLOTS
+        ones = F.transform(F.array_compact("slots"), lambda slot: NUMERIC_SLOTS + slot % room)
         if self.vocabulary.size > room:
-            ones = F.sort_array(F.array_distinct(F.transform(ones, lambda slot: slot % room)))
-        blocks = self.vocabulary.to_slots(inputs, CATEGORICAL, self.pooled).select(
-            *kept, *named(numbers=_array(NUMERIC).cast("array<double>"), ones=ones)
-        )
-        numeric_slots = F.array_compact(F.transform("numbers", lambda value, slot: F.when(value != 0, slot)))
+            ones = F.sort_array(F.array_distinct(ones))
         vector = named(
-            slots=F.concat(numeric_slots, F.transform("ones", lambda slot: slot + len(NUMERIC))),
-            slot_values=F.concat(F.array_remove("numbers", 0.0), F.array_repeat(F.lit(1.0), F.size("ones"))),
+            slots=F.concat("number_slots", "ones"),
+            slot_values=F.concat("numbers", F.array_repeat(F.lit(1), F.size("ones"))).cast("array<double>"),
         )
-        return blocks.select(*kept, *vector)
-
-
-def _array(columns: list[str]) -> Column:
-    return F.expr(f"array({', '.join(columns)})")
+        return self.vocabulary.with_slots(inputs, self.pooled).withColumn("ones", ones).select(*IDS, LABEL, *vector)

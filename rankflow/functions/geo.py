@@ -12,8 +12,8 @@ GEO_LEVELS = ("country", "state", "market")
 
 def geo_parts(geo: ColumnOrName) -> dict[str, Column]:
     """The three levels by name. A missing level is the empty string; further levels are dropped."""
-    text, separator = F.coalesce(geo, F.lit("")), F.lit(">")
-    return {level: F.split_part(text, separator, F.lit(n)) for n, level in enumerate(GEO_LEVELS, start=1)}
+    pieces = F.split(geo, ">")
+    return {level: F.coalesce(F.get(pieces, index), F.lit("")) for index, level in enumerate(GEO_LEVELS)}
 
 
 def country_code(geo: ColumnOrName) -> Column:

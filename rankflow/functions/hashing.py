@@ -45,8 +45,9 @@ def slot_of(text: ColumnOrName, bits: int = DEFAULT_BITS) -> Column:
 
 def hash_values(features: Mapping[str, ColumnOrName], bits: int = DEFAULT_BITS) -> Column:
     """An array with the slot of each named value that is present."""
-    slots = [slot_of(token(name, value), bits) for name, value in features.items()]
-    return F.array_compact(F.array(*slots).cast("array<int>"))
+    # Unlike array_compact, removing a marker keeps the hashing in generated code.
+    slots = [F.coalesce(slot_of(token(name, value), bits), F.lit(-1)) for name, value in features.items()]
+    return F.array_remove(F.array(*slots).cast("array<int>"), -1)
 
 
 def hash_list(name: str, values: ColumnOrName, bits: int = DEFAULT_BITS) -> Column:

@@ -5,34 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.functions.columns import literal_rows
 from rankflow.functions.maths import log_loss
 from rankflow.models.ftrl import Ftrl
 from rankflow.models.ftrl_table import TableState
 from rankflow.sources.stored_table import StoredTable
 
+BIAS = "bias"
+DAILY_STATE = "day_number bigint, slot string, z double, n double, show_count bigint, loss double"
+
 
 class DailyClickModel:
-    """Scores each day before learning from it, which gives an honest running measure of the model."""
+    """Scores each day before learning from it, which gives an honest running measure of the model.
+
+    Each day's saved state also has that day's shows and summed loss per feature. Every show has the
+    bias, so its row holds the totals.
+    """
 
     def __init__(self, spark: SparkSession, path: str, rule: Ftrl) -> None:
         self._rule = rule
-        self.states = StoredTable(spark, path, "slot string, z double, n double")
+        self.states = StoredTable(spark, path, DAILY_STATE)
 
     def learn(self, day_number: int, examples: DataFrame) -> None:
-        """Learn one day's examples, unless that day is already part of the model."""
-        if day_number in self.states:
-            return
-        state = TableState(self._rule, self.states.read())
-        scored = state.score(examples).persist()
-        try:
-            total_loss = F.sum(log_loss("probability", "click_count", F.col("show_count")))
-            shows, loss = scored.agg(F.sum("show_count"), total_loss).first()
-            self.states.replace(state.updated(scored), day_number, show_count=shows, log_loss=loss / shows)
-        finally:
-            scored.unpersist()
+        """Learn one day's examples, whose ``slots`` are feature names, unless that day is already learned."""
+        state = TableState(self._rule, self.states.read().select("slot", "z", "n"))
+        scored = state.score(examples.withColumn("slots", F.array_prepend("slots", BIAS)))
+        shows = F.col("show_count")
+        updated = state.updated(scored, show_count=shows, loss=log_loss("probability", "click_count", shows))
+        self.states.replace(updated.withColumn("day_number", F.lit(day_number)), day_number)
 
     def losses(self) -> DataFrame:
         """The ``show_count`` and mean ``log_loss`` of every day learned so far."""
-        days = [{"day_number": int(commit.batch), **commit.notes} for commit in self.states.commits]
-        return literal_rows(self.states.spark, days, "day_number bigint, show_count bigint, log_loss double")
+        totals = self.states.history().where(F.col("slot") == BIAS)
+        return totals.select("day_number", "show_count", F.try_divide("loss", "show_count").alias("log_loss"))

@@ -48,11 +48,13 @@ def fit_with_early_stopping(
     Training cannot stop before ``patience`` rounds have followed the best one. Those rounds are
     therefore taken in one go and their AUCs measured in a single job.
     """
-    if vectors.select(LABEL).distinct().count() < 2:
+    rows, positives = vectors.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
+    if positives in (0, rows):
         return None, []
     history, best_round, best_auc, best_weights = [], 1, -1.0, None
-    with sharded(vectors.select("activity_id", LABEL, *with_intercept(encoder.size)), ["activity_id"]) as shards:
-        descent, latest, auc = _descend(shards, encoder.size + 1, penalty), None, None
+    examples, size = vectors.select("activity_id", LABEL, *with_intercept(encoder.size)), encoder.size + 1
+    with sharded(examples, ["activity_id"], size) as shards:
+        descent, latest, auc = _descend(shards, size, penalty), None, None
         while pending := min(best_round + patience, max_rounds) - len(history):
             models = list(islice(descent, pending))
             changed = [new for old, new in zip([latest, *models], models) if new is not old]
@@ -62,7 +64,7 @@ def fit_with_early_stopping(
                     latest, auc = weights, next(aucs)
                 if auc > best_auc:
                     best_round, best_auc, best_weights = len(history) + 1, auc, weights
-                history.append(Progress(len(history) + 1, shards.rows, auc, best_round))
+                history.append(Progress(len(history) + 1, rows, auc, best_round))
     return OutcomeModel(encoder, best_weights), history
 
 
@@ -127,7 +129,7 @@ class _Objective:
         sums, squares = shards.total(moments, np.zeros((2, size)), outputs=2)
         self._shards = shards
         self._penalty = np.append(np.full(size - 1, penalty), 0.0)
-        self._centre = np.append(sums[:-1] / shards.rows, 0.0)
+        self._centre = np.append(sums[:-1] / sums[-1], 0.0)
         curvature = (squares - sums * self._centre) / 4 + self._penalty
         self._scale = np.sqrt(np.maximum(curvature, 1.0))
 

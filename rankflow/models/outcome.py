@@ -15,14 +15,16 @@ from pyspark.sql.types import StructType
 
 from rankflow.features.activities import LABEL, ActivityEncoder
 from rankflow.functions.columns import named
-from rankflow.models.linear import MAX_WEIGHTS, sharded, with_probability
+from rankflow.models.linear import MAX_WEIGHTS, with_probability
 from rankflow.operators.encoding import Vocabulary
 from rankflow.sources.filesystem import Location
+from rankflow.sources.scratch import scratch_path
 
 MAX_ROUNDS = 300
 # The objective is the summed log loss plus this times half the squared weights.
 PENALTY = 3.0
-TOLERANCE = 1e-5
+# Training has converged when the objective falls by less than this share.
+TOLERANCE = 1e-4
 # One weight is the intercept.
 MAX_VECTOR_SIZE = MAX_WEIGHTS - 1
 
@@ -39,18 +41,14 @@ class OutcomeModel:
         cls, encoder: ActivityEncoder, vectors: DataFrame, penalty: float = PENALTY, max_rounds: int = MAX_ROUNDS
     ) -> OutcomeModel:
         """Fit with MLlib on labelled vectors. Without any, every probability is one half."""
-        with sharded(vectors.select("activity_id", LABEL, "slots", "slot_values"), ["activity_id"]) as shards:
-            if not shards.rows:
-                return cls(encoder, np.zeros(encoder.size + 1))
-            regression = LogisticRegression(
-                labelCol=LABEL,
-                family="binomial",
-                maxIter=max_rounds,
-                regParam=penalty / shards.rows,
-                standardization=False,
-                tol=TOLERANCE,
-            )
-            fitted = regression.fit(shards.examples.withColumn("features", _ml_vector(encoder.size)))
+        training = _as_ml_table(vectors, encoder.size)
+        rows = training.count()
+        if not rows:
+            return cls(encoder, np.zeros(encoder.size + 1))
+        regression = LogisticRegression(
+            family="binomial", maxIter=max_rounds, regParam=penalty / rows, standardization=False, tol=TOLERANCE
+        )
+        fitted = regression.fit(training)
         return cls(encoder, np.append(fitted.coefficients.toArray(), fitted.intercept))
 
     def score(self, vectors: DataFrame) -> DataFrame:
@@ -77,8 +75,10 @@ def with_intercept(size: int) -> list[Column]:
     return named(slots=F.array_append("slots", size), slot_values=F.array_append("slot_values", 1.0))
 
 
-def _ml_vector(size: int) -> Column:
-    """A sparse MLlib vector. Going through its JSON form is the way to build one without leaving the JVM."""
-    fields = named(type=F.lit(0), size=F.lit(size), indices="slots", values="slot_values")
-    text = F.to_json(F.struct(F.struct(*fields).alias("vector")))
-    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+def _as_ml_table(vectors: DataFrame, size: int) -> DataFrame:
+    """Write the vectors in the Parquet layout of MLlib's sparse vectors, and read them back as such."""
+    sparse = F.struct(*named(type=F.lit(0).cast("tinyint"), size=F.lit(size), indices="slots", values="slot_values"))
+    path = scratch_path(vectors.sparkSession, "training-vectors")
+    vectors.select(named(label=LABEL, features=sparse)).write.parquet(path)
+    schema = StructType().add("label", "integer").add("features", VectorUDT())
+    return vectors.sparkSession.read.schema(schema).parquet(path)

@@ -50,8 +50,8 @@ class RelevanceModel:
         bundles = bundles.repartition(TRAINING_PARTITIONS, *keys).sortWithinPartitions(keys).persist()
         try:
             mean = F.sum("total").cast("double") / F.sum("pairs")
-            labels = bundles.agg(F.min("lowest"), mean, F.max("highest")).first()
-            if labels[0] is None:
+            labels = bundles.agg(F.min("lowest"), mean.alias("mean"), F.max("highest")).first()
+            if labels.mean is None:
                 return cls(None, *labels)
             regressor = RandomForestRegressor(
                 numTrees=trees,
@@ -61,7 +61,8 @@ class RelevanceModel:
                 weightCol="pairs",
                 seed=seed,
             )
-            label = F.col("total").cast("double") / F.col("pairs")
+            # Trees learn the distance from the mean, because one whose sample is empty predicts zero.
+            label = F.col("total").cast("double") / F.col("pairs") - labels.mean
             return cls(regressor.fit(_with_vector(bundles).withColumn("label", label)), *labels)
         finally:
             bundles.unpersist()
@@ -71,7 +72,7 @@ class RelevanceModel:
         if self.forest is None:
             return pairs.withColumn("predicted", F.lit(None).cast("double"))
         answers = self.forest.transform(_with_vector(pairs.select(MATCH_FEATURES).distinct()))
-        predicted = clip("prediction", self.lowest, self.highest).alias("predicted")
+        predicted = clip(F.col("prediction") + self.mean, self.lowest, self.highest).alias("predicted")
         return lookup(pairs, answers.select(*MATCH_FEATURES, predicted), MATCH_FEATURES)
 
 

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from rankflow.functions.columns import named
 from rankflow.functions.times import HOUR_MS, period_number
-from rankflow.operators.joins import keep_keys, lookup, union_all
+from rankflow.operators.joins import lookup, union_all
 from rankflow.operators.shows import SHOW
-from rankflow.operators.visits import VISITOR, matching_visits
+from rankflow.operators.visits import VISITOR, count_visits
+from rankflow.sources.scratch import materialize
 
 PERIOD = [*VISITOR, "period"]
 
@@ -34,10 +35,10 @@ OWN_VIEW, SHOWN, NEXT_VIEW = 0, 1, 2
 
 
 def attribute_visits(shows: DataFrame, visits: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
-    """One row per distinct show that claims a view, with the view's time in ``visit_ts_ms``."""
+    """Those of the distinct ``shows`` that claim a view, with the view's time in ``visit_ts_ms``."""
     if window_ms <= 0:
         raise ValueError("window_ms must be positive")
-    events = _with_cursor_bounds(_events(shows, visits, window_ms))
+    events = materialize(_with_cursor_bounds(_events(shows, visits, window_ms)), "attribution-events")
     events = lookup(events, _carries(events), PERIOD).fillna({"carry": 0})
 
     is_show = F.col("kind") == SHOWN
@@ -55,11 +56,6 @@ def attribute_visits(shows: DataFrame, visits: DataFrame, window_ms: int = HOUR_
     return claims.select(*SHOW, *VISITOR, "show_ts_ms", "visit_ts_ms")
 
 
-def with_attributed_visit(shows: DataFrame, visits: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
-    """All the shows, with ``visit_ts_ms`` null for those that claim no view."""
-    return lookup(shows, attribute_visits(shows, visits, window_ms).select(*SHOW, "visit_ts_ms"), SHOW)
-
-
 def _events(shows: DataFrame, visits: DataFrame, window_ms: int) -> DataFrame:
     """Each period's shows, with the views of that period and of the next."""
     period = period_number("visit_ts_ms", window_ms)
@@ -67,11 +63,10 @@ def _events(shows: DataFrame, visits: DataFrame, window_ms: int) -> DataFrame:
         F.struct(*named(period=period, kind=F.lit(OWN_VIEW))),
         F.struct(*named(period=period - 1, kind=F.lit(NEXT_VIEW))),
     )
-    views = matching_visits(shows, visits).where(F.col("view_count") > 0).select("*", F.inline(roles))
+    views = count_visits(visits).where(F.col("view_count") > 0).select("*", F.inline(roles))
     placed = named(period=period_number("show_ts_ms", window_ms), kind=F.lit(SHOWN))
-    hopeful = keep_keys(shows.select(*SHOW, *VISITOR, "show_ts_ms", *placed), views, PERIOD)
     offset = F.pmod(F.coalesce("show_ts_ms", "visit_ts_ms"), F.lit(window_ms))
-    return union_all(hopeful, views).withColumn("offset", offset)
+    return union_all(shows.select(*SHOW, *VISITOR, "show_ts_ms", *placed), views).withColumn("offset", offset)
 
 
 def _with_cursor_bounds(events: DataFrame) -> DataFrame:
@@ -94,16 +89,17 @@ def _with_cursor_bounds(events: DataFrame) -> DataFrame:
             "passed": views_of(OWN_VIEW).over(so_far),
             "own_views": views_of(OWN_VIEW).over(whole),
             "next_views": views_of(NEXT_VIEW).over(so_far),
+            "has_both": F.bool_or(kind == SHOWN).over(whole) & F.bool_or(kind != SHOWN).over(whole),
         }
     )
     passed, reachable = F.col("passed"), F.col("own_views") + F.col("next_views")
-    return counted.withColumns(
-        {
-            "view_number": F.when(kind == OWN_VIEW, passed).otherwise(reachable),
-            "at_least": turn + F.max(F.when(kind == SHOWN, passed + 1 - turn)).over(so_far),
-            "at_most": turn + F.min(F.when(kind == SHOWN, reachable - turn)).over(so_far),
-        }
+    bounds = named(
+        view_number=F.when(kind == OWN_VIEW, passed).otherwise(reachable),
+        at_least=turn + F.max(F.when(kind == SHOWN, passed + 1 - turn)).over(so_far),
+        at_most=turn + F.min(F.when(kind == SHOWN, reachable - turn)).over(so_far),
     )
+    kept = [*PERIOD, *SHOW, "kind", "show_ts_ms", "visit_ts_ms", "turn", "own_views"]
+    return counted.where("has_both").select(*kept, *bounds)
 
 
 def _carries(events: DataFrame) -> DataFrame:

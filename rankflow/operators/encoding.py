@@ -1,16 +1,18 @@
-"""Pooling and one-hot encoding of integer-coded categories.
+"""Pooling and one-hot encoding of categories.
 
-A vocabulary is a table, so it may grow with the data. Columns with few codes are looked up in one shared
-broadcast; a column with more codes than that allows is joined by a shuffle.
+A row holds its categories in ``codes``, an integer array with one entry per categorical column. A
+vocabulary is a table, so it may grow with the data: columns with few codes are looked up in a broadcast,
+and a column with too many for that is joined.
 """
 
-from __future__ import annotations
-
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankflow.functions.columns import constant, named
 from rankflow.operators.joins import MAX_BROADCAST_KEYS, lookup
 from rankflow.operators.numbering import number_rows
 from rankflow.sources.scratch import materialize
@@ -19,78 +21,78 @@ from rankflow.sources.scratch import materialize
 POOLED_CODE = 9999999
 MIN_OCCURRENCES = 2
 
-VOCABULARY_SCHEMA = "position int, feature string, code int, slot int"
-
 
-def shared_features(train: DataFrame, test: DataFrame, ids: Sequence[str]) -> list[str]:
+def shared_features(train: Sequence[str], test: Sequence[str], ids: Sequence[str]) -> list[str]:
     """The columns that both tables have, in the order of ``train``, without the ids."""
-    return [name for name in train.columns if name in test.columns and name not in ids]
+    return [name for name in train if name in test and name not in ids]
 
 
-def pool_rare(df: DataFrame, columns: Sequence[str], min_count: int = MIN_OCCURRENCES) -> DataFrame:
+def pool_rare(df: DataFrame, min_count: int = MIN_OCCURRENCES) -> DataFrame:
     """In each column, replace the codes that fewer than ``min_count`` rows have by ``POOLED_CODE``."""
-    common = _code_counts(df, columns).where(F.col("count") >= min_count)
-    kept = Vocabulary(materialize(common.withColumn("slot", F.col("code")).drop("count"), "common-codes"))
-    return kept.to_slots(df, columns).fillna(POOLED_CODE, list(columns))
+    common = _code_counts(df).where(F.col("count") >= min_count).select("position", "code", *named(slot="code"))
+    found = Vocabulary(materialize(common, "common-codes")).with_slots(df)
+    return found.withColumn("codes", F.transform("slots", lambda code: F.nvl(code, F.lit(POOLED_CODE)))).drop("slots")
 
 
 class Vocabulary:
-    """A table that gives each known (feature, code) its slot in a vector."""
+    """A table that gives each known ``code`` of the column at each ``position`` a ``slot``."""
 
-    def __init__(self, entries: DataFrame) -> None:
+    def __init__(self, entries: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> None:
         self.entries = entries
-        pooled_slot = F.max(F.when(F.col("code") == POOLED_CODE, F.col("slot"))).alias("pooled_slot")
-        blocks = entries.groupBy("feature", "position").agg(F.count("*").alias("size"), pooled_slot)
-        self._blocks = {block.feature: block for block in blocks.collect()}
-        self.size = sum(block.size for block in self._blocks.values())
+        pooled_slot = F.max(F.when(F.col("code") == POOLED_CODE, F.col("slot")))
+        blocks = sorted(entries.groupBy("position").agg(*named(size=F.count("*"), pooled_slot=pooled_slot)).collect())
+        self.size = sum(block.size for block in blocks)
+        self._pooled_slots = [block.pooled_slot for block in blocks]
+        self._joined = [block.position for block in blocks if block.size > max_broadcast / len(blocks)]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], min_count: int = 1) -> Vocabulary:
+    def fit(cls, df: DataFrame, min_count: int = 1) -> "Vocabulary":
         """Number the codes from 0, by column and then by code. Those rarer than ``min_count`` are pooled."""
-        codes = _code_counts(df, columns)
-        if min_count > 1:
-            pooled = F.when(F.col("count") < min_count, POOLED_CODE).otherwise(F.col("code"))
-            codes = codes.withColumn("code", pooled).drop("count").distinct()
-        numbered = number_rows(codes.drop("count"), ["position", "code"], "slot")
-        return cls(numbered.withColumn("slot", F.col("slot").cast("int")))
+        code = F.when(F.col("count") < min_count, POOLED_CODE).otherwise(F.col("code"))
+        codes = _code_counts(df).select("position", code.alias("code")).distinct()
+        return cls(number_rows(codes, ["position", "code"], "slot").withColumn("slot", F.col("slot").cast("int")))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Vocabulary:
-        return cls(spark.read.schema(VOCABULARY_SCHEMA).parquet(str(path)))
+    def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
+        return cls(spark.read.schema("position int, code int, slot int").parquet(str(path)))
 
     def save(self, path: str) -> None:
         self.entries.write.parquet(str(path))
 
-    def to_slots(self, df: DataFrame, columns: Sequence[str], pool_unknown: bool = False) -> DataFrame:
-        """Replace codes by slots. An unknown code gives null, or with ``pool_unknown`` the pooled slot."""
-        small = [name for name, block in self._blocks.items() if block.size * len(self._blocks) <= MAX_BROADCAST_KEYS]
-        shared = F.broadcast(self._slots_by_key(small))
-        encoded = df
-        for name in columns:
-            block = self._blocks.get(name)
-            if block is None:
-                encoded = encoded.withColumn(name, F.lit(None).cast("int"))
-                continue
-            keyed = encoded.withColumn("_key", _key(str(block.position), f"`{name}`"))
-            if name in small:
-                found = keyed.join(shared, "_key", "left")
-            else:
-                found = lookup(keyed, self._slots_by_key([name]), "_key")
-            fallback = F.lit(block.pooled_slot if pool_unknown else None)
-            encoded = found.withColumn(name, F.coalesce("_slot", fallback)).drop("_slot")
-        return encoded.select(df.columns)
-
-    def _slots_by_key(self, features: Sequence[str]) -> DataFrame:
-        chosen = self.entries.where(F.col("feature").isin(features))
-        return chosen.select(_key("position", "code").alias("_key"), F.col("slot").alias("_slot"))
-
-
-def _key(position: str, code: str) -> Column:
-    """A column's position and one of its codes as a single 64-bit join key."""
-    return F.expr(f"shiftleft(bigint({position}), 32) + {code}")
-
-
-def _code_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = df.select(F.posexplode(F.array(*columns)).alias("position", "code"))
-    counts = cells.groupBy("position", "code").count()
-    return counts.withColumn("feature", F.get(F.lit(list(columns)), "position"))
+    def with_slots(self, df: DataFrame, pool_unknown: bool = False) -> DataFrame:
+        """Add ``slots``, one per code. An unknown code gives null or, if asked, its column's pooled slot."""
+        encoded = df.withColumn("slots", self._broadcast_slots())
+        for position in self._joined:
+            encoded = self._join_column(encoded, position)
+        if pool_unknown and self.size:
+            return encoded.withColumn("slots", F.zip_with("slots", constant(self._pooled_slots, "array<int>"), F.nvl))
+        return encoded
+
+    def _broadcast_slots(self) -> Column:
+        key = F.shiftleft(F.col("position").cast("bigint"), 32) + F.col("code")
+        known = self.entries.where(~F.col("position").isin(self._joined)).select(key.alias("key"), "slot").toArrow()
+        keys, slots = (column.to_numpy() for column in known.sort_by("key"))
+        # The last entry is above every key, so that a search always ends on an entry.
+        shared = self.entries.sparkSession.sparkContext.broadcast((np.append(keys, 2**62), np.append(slots, 0)))
+
+        @F.arrow_udf("array<int>")
+        def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            keys, slots = shared.value
+            for rows in batches:
+                codes = rows.flatten().to_numpy().reshape(len(rows), -1)
+                wanted = ((np.arange(codes.shape[1]) << 32) + codes).ravel()
+                nearest = np.searchsorted(keys, wanted)
+                found = pa.array(slots[nearest], pa.int32(), mask=keys[nearest] != wanted)
+                yield pa.ListArray.from_arrays(np.arange(len(rows) + 1) * codes.shape[1], found)
+
+        return find("codes")
+
+    def _join_column(self, df: DataFrame, position: int) -> DataFrame:
+        block = self.entries.where(F.col("position") == position).select("code", "slot")
+        joined = lookup(df.withColumn("code", F.col("codes")[position]), block, "code")
+        patched = F.transform("slots", lambda slot, index: F.when(index == position, F.col("slot")).otherwise(slot))
+        return joined.withColumn("slots", patched).select(df.columns)
+
+
+def _code_counts(df: DataFrame) -> DataFrame:
+    return df.select(F.posexplode("codes").alias("position", "code")).groupBy("position", "code").count()

@@ -26,29 +26,31 @@ def profile_columns(files: Mapping[str, DataFrame]) -> DataFrame:
 
     All columns go through one aggregation by (column, value), whatever their number.
     """
-    cells = {
-        name: df.select([df[f"`{column}`"].cast("string") for column in df.columns]).unpivot(
-            [], None, "column_name", "value"
-        )
-        for name, df in files.items()
-    }
-    values = stack(cells, "file_name").groupBy("file_name", "column_name", "value").count()
+    cells = stack({number: _cells(df) for number, df in enumerate(files.values())}, "file")
+    values = cells.groupBy("file", "position", "value").count()
     figures = {
         "row_count": F.sum("count"),
         "null_count": F.sum(F.when(F.isnull("value"), F.col("count"))),
         "distinct_values": F.count("value"),
     }
     columns = [
-        {"file_name": name, "column_name": column.name, "value_kind": _kind_of(column.dataType)}
-        for name, df in files.items()
-        for column in df.schema
+        dict(file=file, position=position, file_name=name, column_name=column.name, value_kind=_kind(column.dataType))
+        for file, (name, df) in enumerate(files.items())
+        for position, column in enumerate(df.schema)
     ]
-    described = literal_rows(values.sparkSession, columns, "file_name string, column_name string, value_kind string")
-    measured = values.groupBy("file_name", "column_name").agg(*named(**figures))
-    return described.join(measured, ["file_name", "column_name"], "left").fillna(0, list(figures))
+    schema = "file int, position int, file_name string, column_name string, value_kind string"
+    measured = values.groupBy("file", "position").agg(*named(**figures))
+    profile = literal_rows(values.sparkSession, columns, schema).join(measured, ["file", "position"], "left")
+    return profile.drop("file", "position").fillna(0)
+
+
+def _cells(df: DataFrame) -> DataFrame:
+    names = [f"column_{position}" for position in range(len(df.columns))]
+    texts = ", ".join(f"string({name})" for name in names)
+    return df.toDF(*names).selectExpr(f"posexplode(array({texts})) AS (position, value)")
 
 
-def _kind_of(data_type: DataType) -> str:
+def _kind(data_type: DataType) -> str:
     if isinstance(data_type, StringType):
         return "text"
     return "integer" if isinstance(data_type, IntegralType) else data_type.typeName()

@@ -15,11 +15,11 @@ def rank_key(*fields: str) -> Column:
 
 
 def best_first() -> Column:
-    """Aggregate: the group's distinct ads as an ordered array of structs with ``ad_id`` and ``score``.
+    """Aggregate: the group's distinct ads as an ordered array of :func:`rank_key` structs.
 
     Copies of a row are removed before the shuffle, so the state is no larger than the list to return.
     """
-    return F.sort_array(F.collect_set(rank_key("ad_id", "score")))
+    return F.sort_array(F.collect_set(rank_key("ad_id")))
 
 
 def ranked_lists(scored: DataFrame, group: Keys = "display_id", separator: str = " ") -> DataFrame:

@@ -20,36 +20,40 @@ from rankflow.functions.times import DAY_MS
 CUTOFF_MS = 11 * DAY_MS
 # Digests below this bound make up 0x33 / 0x100 of all keys, about a fifth.
 FIFTH_OF_DIGESTS = "33"
+DIGEST_DIGITS = 32
+# Three hex digits at a time keep every histogram within 4096 buckets.
 HISTOGRAM_DIGITS = 3
 
 
 def lowest_digests(df: DataFrame, key: str, share: float, seed: int | None = None) -> Column:
-    """Hold out exactly ``floor(share * n)`` of the ``n`` distinct keys: those with the lowest MD5 digests.
-
-    The cut-off digest is found without a sort. Each pass counts digests by three more hex digits, in at
-    most 4096 buckets, and the next pass looks only inside the bucket where the cut falls.
-    """
+    """Hold out exactly ``floor(share * n)`` of the ``n`` distinct keys: those with the lowest MD5 digests."""
     if not 0 <= share <= 1:
         raise ValueError(f"share must be between 0 and 1, not {share}")
-    digests = df.select(key).dropna().distinct().select(digest(key, seed).alias("digest"))
-    buckets = _histogram(digests, "")
-    wanted = math.floor(Fraction(share).limit_denominator() * sum(bucket.size for bucket in buckets))
-    while wanted > 0:
-        for bucket in buckets:
-            if wanted <= bucket.size:
-                break
-            wanted -= bucket.size
-        if wanted in (1, bucket.size):
-            cut = bucket.lowest if wanted == 1 else bucket.highest
-            return F.isnotnull(key) & (digest(key, seed) <= cut)
-        buckets = _histogram(digests, bucket.prefix)
-    return F.lit(False)
-
-
-def _histogram(digests: DataFrame, prefix: str) -> list[Row]:
-    longer = F.substring("digest", 1, len(prefix) + HISTOGRAM_DIGITS).alias("prefix")
-    extent = F.count("*").alias("size"), F.min("digest").alias("lowest"), F.max("digest").alias("highest")
-    return sorted(digests.where(F.col("digest").startswith(prefix)).groupBy(longer).agg(*extent).collect())
+    digests = df.select(key).dropna().distinct().select(digest(key, seed).alias("digest")).persist()
+    try:
+        buckets = _histogram(digests, "", HISTOGRAM_DIGITS)
+        wanted = math.floor(Fraction(share).limit_denominator() * sum(size for _, size in buckets))
+        cut = _nth_digest(digests, buckets, wanted) if wanted else ""
+    finally:
+        digests.unpersist()
+    return F.isnotnull(key) & (digest(key, seed) <= cut)
+
+
+def _nth_digest(digests: DataFrame, buckets: list[Row], rank: int) -> str:
+    """Find a digest by its rank without sorting: count by ever longer prefixes inside the bucket that has it."""
+    for prefix, size in buckets:
+        if rank <= size:
+            break
+        rank -= size
+    if len(prefix) == DIGEST_DIGITS:
+        return prefix
+    digits = DIGEST_DIGITS if size <= 16**HISTOGRAM_DIGITS else len(prefix) + HISTOGRAM_DIGITS
+    return _nth_digest(digests, _histogram(digests, prefix, digits), rank)
+
+
+def _histogram(digests: DataFrame, prefix: str, digits: int) -> list[Row]:
+    inside = digests.where(F.col("digest").startswith(prefix))
+    return sorted(inside.groupBy(F.substring("digest", 1, digits)).count().collect())
 
 
 def digest_below(key: ColumnOrName, bound: str = FIFTH_OF_DIGESTS) -> Column:

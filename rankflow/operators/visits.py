@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rankflow.functions.columns import named
 from rankflow.functions.times import HOUR_MS, period_number
 from rankflow.operators.joins import flag_keys, keep_keys, lookup, prefilter, union_all
+from rankflow.sources.scratch import materialize
 
 VISITOR = ["uuid", "landing_id"]
 
@@ -24,10 +25,19 @@ def landing_visits(views: DataFrame, ads: DataFrame) -> DataFrame:
     return visits.select("uuid", *named(landing_id="document_id", visit_ts_ms="ts_ms", view_count=F.lit(1)))
 
 
-def matching_visits(shows: DataFrame, visits: DataFrame) -> DataFrame:
-    """One row per distinct time at which a user visited a page that some show promoted to them."""
-    relevant = keep_keys(visits, shows, VISITOR)
-    return relevant.groupBy(*VISITOR, "visit_ts_ms").agg(F.sum("view_count").alias("view_count"))
+def narrow(shows: DataFrame, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct shows and the visits of those users and pages that have both.
+
+    Few shows are ever followed up, so this leaves little for the operators below. The shows are
+    materialized, which spares repeating the joins that located them.
+    """
+    visited = materialize(keep_keys(shows, visits, VISITOR).distinct(), "visited-shows")
+    return visited, keep_keys(visits, visited, VISITOR)
+
+
+def count_visits(visits: DataFrame) -> DataFrame:
+    """One row per user, page and distinct time, which bounds the rows that a stretch of time can hold."""
+    return visits.groupBy(*VISITOR, "visit_ts_ms").agg(F.sum("view_count").alias("view_count"))
 
 
 def flag_visited(shows: DataFrame, visits: DataFrame) -> DataFrame:
@@ -36,7 +46,7 @@ def flag_visited(shows: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def visits_within(shows: DataFrame, visits: DataFrame, after_ms: int = 0, before_ms: int = HOUR_MS) -> DataFrame:
-    """Pair shows with the visits whose ``delay_ms`` lies strictly between the bounds, which may be negative.
+    """Pair shows with the view times whose ``delay_ms`` lies strictly between the bounds, which may be negative.
 
     Time is cut into bands as long as the window and made part of the join key. A show meets only the
     visits of the two bands its window touches, and a busy key is spread over its bands.
@@ -47,7 +57,7 @@ def visits_within(shows: DataFrame, visits: DataFrame, after_ms: int = 0, before
     first_band = period_number(F.col("show_ts_ms") + after_ms, width)
     pairs = lookup(
         shows.withColumn("band", F.explode(F.array(first_band, first_band + 1))),
-        visits.withColumn("band", period_number("visit_ts_ms", width)),
+        count_visits(visits).withColumn("band", period_number("visit_ts_ms", width)),
         [*VISITOR, "band"],
         "inner",
     )
@@ -56,12 +66,12 @@ def visits_within(shows: DataFrame, visits: DataFrame, after_ms: int = 0, before
 
 
 def with_next_visit(shows: DataFrame, visits: DataFrame) -> DataFrame:
-    """Add ``visited`` and ``delay_ms``, the time to the first strictly later visit or null without one.
+    """Add ``delay_ms``, the time to the first strictly later visit or null without one.
 
     Within a show's own hour the visit is found by a running minimum. Beyond it, the first visit of each
     hour is enough, which is a list no longer than the log has hours.
     """
-    times = matching_visits(shows, visits).select(*VISITOR, "visit_ts_ms")
+    times = materialize(visits.select(*VISITOR, "visit_ts_ms").distinct(), "visit-times")
     hourly = (
         times.groupBy(*VISITOR, period_number("visit_ts_ms", HOUR_MS))
         .agg(F.min("visit_ts_ms").alias("first_of_hour"))
@@ -77,22 +87,19 @@ def with_next_visit(shows: DataFrame, visits: DataFrame) -> DataFrame:
     events = union_all(shows, times).withColumn("same_hour", F.min("visit_ts_ms").over(later_this_hour))
     other_hour = F.array_min(F.filter("firsts", lambda first: first > F.col("show_ts_ms")))
     delay = F.coalesce("same_hour", other_hour) - F.col("show_ts_ms")
-    return lookup(events.where(F.isnull("visit_ts_ms")), hourly, VISITOR).select(
-        *shows.columns, *named(visited=F.isnotnull("firsts"), delay_ms=delay)
-    )
+    return lookup(events.where(F.isnull("visit_ts_ms")), hourly, VISITOR).select(*shows.columns, delay.alias("delay_ms"))
 
 
 def timelines(shows: DataFrame, visits: DataFrame) -> DataFrame:
-    """Ascending ``show_times`` and ``visit_times`` of every user and landing page that has both.
+    """Ascending ``show_times`` and ``visit_times`` of every user and landing page.
 
     Each hour is sorted on its own and the sorted pieces are only concatenated. A result row still has
     to fit in memory; the other operators here never build one.
     """
-    matched = matching_visits(shows, visits)
-    shown = keep_keys(shows, matched, VISITOR).groupBy(*VISITOR, "show_ts_ms").count()
+    shown = shows.groupBy(*VISITOR, "show_ts_ms").count()
     events = union_all(
         shown.select(*VISITOR, *named(time="show_ts_ms", shows="count", views=F.lit(0))),
-        matched.select(*VISITOR, *named(time="visit_ts_ms", shows=F.lit(0), views="view_count")),
+        count_visits(visits).select(*VISITOR, *named(time="visit_ts_ms", shows=F.lit(0), views="view_count")),
     )
     hours = events.groupBy(*VISITOR, period_number("time", HOUR_MS).alias("hour")).agg(
         F.sort_array(F.collect_list(F.struct("time", "shows", "views"))).alias("moments")

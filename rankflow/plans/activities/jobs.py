@@ -13,7 +13,7 @@ from rankflow.functions.columns import literal_rows, named
 from rankflow.models.early_stopping import PATIENCE, fit_with_early_stopping
 from rankflow.models.outcome import MAX_ROUNDS, MAX_VECTOR_SIZE, PENALTY, OutcomeModel
 from rankflow.operators.encoding import MIN_OCCURRENCES, Vocabulary, pool_rare
-from rankflow.operators.joins import lookup, spread
+from rankflow.operators.joins import lookup
 from rankflow.operators.metrics import roc_auc
 from rankflow.operators.splits import digest_below, split
 from rankflow.reporting import report
@@ -32,7 +32,8 @@ def code_activities_with_people(spark: SparkSession, source: Source) -> DataFram
 
 def collapse_rare_categories(spark: SparkSession, source: Source, *, min_count: int = MIN_OCCURRENCES) -> DataFrame:
     """Pool, in each categorical column, the codes that fewer than ``min_count`` activities have."""
-    return pool_rare(_inputs(Tables(spark, source)).select("activity_id", *CATEGORICAL), CATEGORICAL, min_count)
+    pooled = pool_rare(_inputs(Tables(spark, source)), min_count)
+    return pooled.selectExpr("activity_id", *[f"codes[{index}] AS {name}" for index, name in enumerate(CATEGORICAL)])
 
 
 def one_hot_with_training_vocabulary(
@@ -43,12 +44,12 @@ def one_hot_with_training_vocabulary(
     A vocabulary written to ``save_vocabulary`` can be given as ``vocabulary`` to encode other activities.
     """
     inputs = _inputs(Tables(spark, source))
-    known = Vocabulary.load(spark, vocabulary) if vocabulary else Vocabulary.fit(_labelled(inputs), CATEGORICAL)
+    known = Vocabulary.load(spark, vocabulary) if vocabulary else Vocabulary.fit(_labelled(inputs))
     if save_vocabulary:
         known.save(save_vocabulary)
-    slots = F.array_compact(F.array(*CATEGORICAL))
+    slots = F.array_compact("slots")
     vector = named(vector_size=F.lit(known.size), slots=slots, unknown_count=len(CATEGORICAL) - F.size(slots))
-    return known.to_slots(inputs.select("activity_id", *CATEGORICAL), CATEGORICAL).select("activity_id", *vector)
+    return known.with_slots(inputs).select("activity_id", *vector)
 
 
 def activity_feature_vectors(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,7 +77,7 @@ def activity_outcome_predictions(
     tables = Tables(spark, source)
     inputs = _inputs(tables)
     encoder = ActivityEncoder.fit(inputs, pooled=True, max_size=MAX_VECTOR_SIZE)
-    vectors = materialize(encoder.apply(inputs), "activity-vectors")
+    vectors = encoder.apply(inputs)
     report("Sizes", lambda: _sizes(tables, vectors, encoder))
     trained = OutcomeModel.fit(encoder, _labelled(vectors), penalty, max_rounds)
     report("AUC", lambda: {"training": _auc(trained, _labelled(vectors))})
@@ -103,7 +104,7 @@ def outcome_model_holdout_by_person(spark: SparkSession, source: Source, *, pena
     """
     inputs, held_out = _labelled(_inputs(Tables(spark, source))), digest_below("people_id")
     encoder = ActivityEncoder.fit(inputs.where(~held_out), pooled=False, max_size=MAX_VECTOR_SIZE)
-    train, valid = split(materialize(encoder.apply(inputs), "activity-vectors"), held_out)
+    train, valid = split(encoder.apply(inputs), held_out)
     trained = OutcomeModel.fit(encoder, train, penalty)
     report("AUC", lambda: {"training": _auc(trained, train), "held_out": _auc(trained, valid)})
     return trained.score(valid).select(*IDS, LABEL, "probability")
@@ -144,7 +145,7 @@ def outcome_auc_by_category(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _inputs(tables: Tables) -> DataFrame:
-    return model_inputs(spread(tables["activities"], "activity_id"), tables["people"])
+    return model_inputs(tables["activities"], tables["people"])
 
 
 def _labelled(activities: DataFrame) -> DataFrame:

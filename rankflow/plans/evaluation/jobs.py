@@ -17,8 +17,8 @@ from rankflow.functions.times import HOUR_MS, log_date
 from rankflow.operators.joins import lookup
 from rankflow.operators.metrics import forecast_quality, map_at_k, reciprocal_ranks, roc_auc, score_variants
 from rankflow.operators.profiling import with_all_labels
-from rankflow.operators.rates import click_counts
-from rankflow.operators.scoring import rate_score, score_by_page, score_by_rate, tiered_score, with_history
+from rankflow.operators.rates import PAGE_SMOOTHING, click_counts
+from rankflow.operators.scoring import PAGE_AND_AD, rate_score, score_by_page, score_by_rate, tiered_score, with_history
 from rankflow.operators.shows import locate_shows, with_display
 from rankflow.operators.splits import CUTOFF_MS, after, lowest_digests, split
 from rankflow.operators.visits import flag_visited, landing_visits
@@ -63,16 +63,19 @@ def _check_mode(evaluate: bool, output: str | None) -> None:
 
 def click_rate_holdout_map(spark: SparkSession, source: Source, *, share: float = 0.1) -> DataFrame:
     """Measure the click-rate ranking by MAP@12, beside the numbers of rows learned from and held out."""
-    history, valid = _hold_out(Tables(spark, source)["clicks_train"], share)
-    sizes = named(train_rows=history.agg(F.count("*")).scalar(), valid_rows=valid.agg(F.count("*")).scalar())
+    shows = Tables(spark, source)["clicks_train"]
+    history, valid = _hold_out(shows, share)
+    all_rows, valid_rows = (rows.agg(F.count("*")).scalar() for rows in (shows, valid))
+    sizes = named(train_rows=all_rows - valid_rows, valid_rows=valid_rows)
     return map_at_k(score_by_rate(valid.distinct(), history)).select(*sizes, "*")
 
 
 def page_context_holdout_map(spark: SparkSession, source: Source, *, share: float = 0.1) -> DataFrame:
     """Measure by MAP@12 the ranking by an ad's click rate on the page, over displays with a known page."""
     tables = Tables(spark, source)
-    history, valid = _hold_out(with_display(tables["clicks_train"], tables["displays"], how="inner"), share)
-    return map_at_k(score_by_page(valid.distinct(), history, tables["displays"]))
+    on_page = with_display(tables["clicks_train"], tables["displays"], "document_id", how="inner")
+    history, valid = _hold_out(materialize(on_page, "shows-on-pages"), share)
+    return map_at_k(score_by_rate(valid.distinct(), history, PAGE_AND_AD, PAGE_SMOOTHING))
 
 
 def attributed_ranking_holdout_map(
@@ -84,7 +87,7 @@ def attributed_ranking_holdout_map(
     """
     tables = Tables(spark, source)
     history, valid = _hold_out(tables["clicks_train"], share)
-    scored = materialize(score_by_attributed_visits(valid, history, tables, window_ms), "scored-holdout")
+    scored = score_by_attributed_visits(materialize(valid.distinct(), "holdout"), history, tables, window_ms)
     credited = scored.agg(F.count("visit_ts_ms")).scalar().alias("attributed_shows")
     return label_later_views(map_at_k(scored).select("valid_displays", credited, "map_at_12"), "map_at_12")
 

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.functions.times import HOUR_MS
-from rankflow.operators.attribution import with_attributed_visit
+from rankflow.operators.attribution import attribute_visits
+from rankflow.operators.joins import lookup
 from rankflow.operators.ranking import ranked_lists, repack_lists, top_k, unpack_lists
 from rankflow.operators.rates import AD_SMOOTHING, PAGE_SMOOTHING, smoothed_rate
 from rankflow.operators.scoring import score_by_page, score_by_rate, score_tiered, with_history
 from rankflow.operators.shows import SHOW, locate_shows
-from rankflow.operators.visits import flag_visited, landing_visits
+from rankflow.operators.visits import flag_visited, landing_visits, narrow
 from rankflow.reporting import label_later_views
 from rankflow.sources.csv_files import CsvLayout, read_by_position
 from rankflow.sources.sinks import write_csv, write_lines, write_ranked_csv, write_ranked_lines
@@ -87,10 +88,11 @@ def rank_ads_by_attributed_visits(
 
 
 def score_by_attributed_visits(candidates: DataFrame, history: DataFrame, tables: Tables, window_ms: int) -> DataFrame:
-    """The distinct candidates with their tiered ``score`` and the ``visit_ts_ms`` credited to them, if any."""
+    """The candidates with their tiered ``score`` and the ``visit_ts_ms`` credited to them, if any."""
     ads = tables["promoted_content"]
-    shows = locate_shows(candidates.distinct(), tables["displays"], ads)
-    credited = with_attributed_visit(shows, landing_visits(tables["page_views"], ads), window_ms)
+    shows = locate_shows(candidates, tables["displays"], ads, "inner")
+    claims = attribute_visits(*narrow(shows, landing_visits(tables["page_views"], ads)), window_ms)
+    credited = lookup(candidates, claims.select(*SHOW, "visit_ts_ms"), SHOW)
     return score_tiered(credited, history, F.isnotnull("visit_ts_ms"))
 
 

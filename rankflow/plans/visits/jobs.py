@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from rankflow.functions.columns import named
 from rankflow.functions.times import HOUR_MS, WEEK_MS, log_date, period_number
-from rankflow.operators.attribution import attribute_visits, with_attributed_visit
+from rankflow.operators.attribution import attribute_visits
 from rankflow.operators.incremental import merge_batch, pending_batches
-from rankflow.operators.joins import keep_keys, prefilter
+from rankflow.operators.joins import keep_keys, lookup, prefilter, union_all
 from rankflow.operators.rates import click_counts, is_click
 from rankflow.operators.shows import SHOW, locate_shows, with_ad, with_display
 from rankflow.operators.visits import (
@@ -22,7 +22,7 @@ from rankflow.operators.visits import (
     flag_visited,
     join_visitor_chunks,
     landing_visits,
-    matching_visits,
+    narrow,
     timelines,
     visitor_chunks,
     visits_within,
@@ -41,9 +41,13 @@ REACH_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def _shows_and_visits(tables: Tables, shows: DataFrame, how: str = "inner") -> tuple[DataFrame, DataFrame]:
+def _shows_and_visits(tables: Tables, shows: DataFrame) -> tuple[DataFrame, DataFrame]:
     ads = tables["promoted_content"]
-    return locate_shows(shows.distinct(), tables["displays"], ads, how), landing_visits(tables["page_views"], ads)
+    return locate_shows(shows, tables["displays"], ads), landing_visits(tables["page_views"], ads)
+
+
+def _followed_up(tables: Tables, shows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return narrow(*_shows_and_visits(tables, shows))
 
 
 def _all_shows(tables: Tables) -> DataFrame:
@@ -57,7 +61,7 @@ def _landing_views(tables: Tables) -> DataFrame:
 def flag_visited_shows(spark: SparkSession, source: Source) -> DataFrame:
     """Flag every show, labelled or not, whose user viewed the ad's landing page at any time."""
     tables = Tables(spark, source)
-    return flag_visited(*_shows_and_visits(tables, _all_shows(tables), "left")).select(*SHOW, *VISITOR, "visited")
+    return flag_visited(*_shows_and_visits(tables, _all_shows(tables).distinct())).select(*SHOW, *VISITOR, "visited")
 
 
 def visits_within_hour_of_show(
@@ -68,22 +72,21 @@ def visits_within_hour_of_show(
     Both bounds are strict and count from the show. A negative ``after_ms`` opens the window before it.
     """
     tables = Tables(spark, source)
-    shows, visits = _shows_and_visits(tables, tables["clicks_test"])
-    pairs = visits_within(shows, matching_visits(shows, visits), after_ms, before_ms)
+    pairs = visits_within(*_followed_up(tables, tables["clicks_test"]), after_ms, before_ms)
     return pairs.select(*SHOW, "visit_ts_ms", "delay_ms", "view_count")
 
 
 def attribute_visits_to_shows(spark: SparkSession, source: Source, *, window_ms: int = HOUR_MS) -> DataFrame:
     """Credit each landing-page view to at most one earlier show, and each show with at most one view."""
     tables = Tables(spark, source)
-    return attribute_visits(*_shows_and_visits(tables, _all_shows(tables)), window_ms)
+    return attribute_visits(*_followed_up(tables, _all_shows(tables)), window_ms)
 
 
 def show_visit_timelines(spark: SparkSession, source: Source) -> DataFrame:
     """List, per user and landing page, when test displays promoted it and when the user viewed it."""
     tables = Tables(spark, source)
-    shows, visits = _shows_and_visits(tables, tables["clicks_test"])
-    report("Page views", lambda: {"matching_a_candidate": keep_keys(visits, shows, VISITOR).count()})
+    shows, visits = _followed_up(tables, tables["clicks_test"])
+    report("Page views", lambda: {"matching_a_candidate": visits.count()})
     return timelines(shows, visits)
 
 
@@ -93,10 +96,10 @@ def visit_signal_against_clicks(spark: SparkSession, source: Source) -> DataFram
     The ``timing`` is the first that applies of within_hour, later, earlier and never.
     """
     tables = Tables(spark, source)
-    shows = with_next_visit(*_shows_and_visits(tables, tables["clicks_train"], "left"))
-    delay = F.col("delay_ms")
-    timing = F.when(delay < HOUR_MS, "within_hour").when(delay >= HOUR_MS, "later").when(F.col("visited"), "earlier")
-    counts = click_counts(shows.withColumn("timing", timing.otherwise("never")), "timing")
+    shows, delay = tables["clicks_train"], F.col("delay_ms")
+    timing = F.when(delay < HOUR_MS, "within_hour").when(delay >= HOUR_MS, "later").otherwise("earlier")
+    visited = with_next_visit(*_followed_up(tables, shows)).select(*SHOW, timing.alias("timing"))
+    counts = click_counts(lookup(shows.distinct(), visited, SHOW).fillna({"timing": "never"}), "timing")
     together = counts.agg(*named(timings=F.collect_list(F.struct(*counts.columns)), all_clicks=F.sum("click_count")))
     shares = named(
         click_rate=F.try_divide("click_count", "show_count"), click_share=F.try_divide("click_count", "all_clicks")
@@ -107,18 +110,19 @@ def visit_signal_against_clicks(spark: SparkSession, source: Source) -> DataFram
 def advertiser_attribution_report(spark: SparkSession, source: Source, *, window_ms: int = HOUR_MS) -> DataFrame:
     """Report per advertiser and UTC date the shows, clicks, users and visits credited to its ads."""
     tables = Tables(spark, source)
-    ads = tables["promoted_content"]
-    seen = with_display(tables["clicks_train"].distinct(), tables["displays"], "uuid", show_ts_ms="ts_ms", how="inner")
-    shows = with_ad(seen, ads, "landing_id", "advertiser_id", how="inner")
-    credited = with_attributed_visit(shows, landing_visits(tables["page_views"], ads), window_ms)
+    shows = tables["clicks_train"]
+    seen = with_display(shows.distinct(), tables["displays"], "uuid", show_ts_ms="ts_ms", how="inner")
+    claims = attribute_visits(*_followed_up(tables, shows), window_ms)
+    # Claims are stacked under the shows rather than joined to them; only the shows have ``clicked``.
+    events = with_ad(union_all(seen, claims), tables["promoted_content"], "advertiser_id", how="inner")
     figures = named(
-        show_count=F.count("*"),
+        show_count=F.count("clicked"),
         click_count=F.count_if(is_click()),
         user_count=F.count_distinct("uuid"),
         attributed_shows=F.count("visit_ts_ms"),
         mean_delay_ms=F.avg(F.col("visit_ts_ms") - F.col("show_ts_ms")),
     )
-    return credited.groupBy("advertiser_id", log_date("show_ts_ms").alias("display_date")).agg(*figures)
+    return events.groupBy("advertiser_id", log_date("show_ts_ms").alias("display_date")).agg(*figures)
 
 
 def approx_visit_delay_quantiles(
@@ -126,7 +130,7 @@ def approx_visit_delay_quantiles(
 ) -> DataFrame:
     """Estimate percentiles of the time from a clicked show to the next visit, to choose a window."""
     tables = Tables(spark, source)
-    shows = with_next_visit(*_shows_and_visits(tables, tables["clicks_train"].where(is_click())))
+    shows = with_next_visit(*_followed_up(tables, tables["clicks_train"].where(is_click())))
     delays = F.percentile_approx("delay_ms", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     summary = shows.agg(*named(percent_level=F.lit(list(percents)), delay_count=F.count("delay_ms"), delay_ms=delays))
     return summary.select("delay_count", F.inline(F.arrays_zip("percent_level", "delay_ms"))).select(summary.columns)

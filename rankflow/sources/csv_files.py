@@ -7,6 +7,7 @@ columns as text and use :func:`reject_malformed`.
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +22,7 @@ from rankflow.sources.filesystem import Location
 
 HEADER_READERS = 16
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+GLOB_CHARACTER = re.compile(r"[\\*?{}\[\]]")
 
 
 class MissingColumnError(ValueError):
@@ -45,6 +47,11 @@ class CsvLayout:
     encoding: str = "UTF-8"
     multiline: bool = False
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the declared columns."""
+        return [declaration.split()[0] for declaration in self.schema.split(",")]
+
     def reader(self, spark: SparkSession) -> DataFrameReader:
         """A reader of files with a header line in this layout."""
         return spark.read.options(
@@ -121,12 +128,16 @@ def reject_malformed(df: DataFrame, faults: Mapping[str, Column]) -> tuple[DataF
 def _files_by_header(
     spark: SparkSession, files: str | Sequence[str], layout: CsvLayout
 ) -> dict[tuple[str, ...], list[str]]:
-    """Only the first line of each file is read, so this costs about as much as listing them."""
+    """Each header with its files, escaped so that Spark does not take their names for globs.
+
+    Only the first line of each file is read, so this costs about as much as listing them.
+    """
     paths = list(files) if isinstance(files, (list, tuple)) else Location(spark, files).data_files()
     with ThreadPoolExecutor(HEADER_READERS) as pool:
         lines = list(pool.map(lambda path: Location(spark, path).first_line(layout.encoding), paths))
     groups = defaultdict(list)
     for path, line in zip(paths, lines):
         if line is not None:
-            groups[tuple(next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)])))].append(path)
+            header = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))
+            groups[tuple(header)].append(GLOB_CHARACTER.sub(r"\\\g<0>", path))
     return groups

@@ -56,7 +56,7 @@ class StoredTable:
         return any(commit.batch == str(batch) for commit in self.commits)
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the table now. All others may be removed by a retention policy."""
+        """The folders that make up the table now. The others matter only to :meth:`history`."""
         start = max((n for n, commit in enumerate(self.commits) if commit.complete), default=0)
         return [commit.folder for commit in self.commits[start:]]
 
@@ -70,6 +70,10 @@ class StoredTable:
             rows = rows.groupBy(self.keys).agg(newest).select(*self.keys, "newest.*")
         return rows.select(self._columns.names)
 
+    def history(self) -> DataFrame:
+        """The rows that all batches wrote, including those replaced since."""
+        return self._scan([commit.folder for commit in self.commits]).select(self._columns.names)
+
     def read_batch(self, batch: object) -> DataFrame:
         """The rows that one batch wrote."""
         folders = [commit.folder for commit in self.commits if commit.batch == str(batch)]

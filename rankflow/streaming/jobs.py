@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rankflow.features.clicks import AD, ClickFeatures
 from rankflow.functions.times import HOUR_MS, log_hour
-from rankflow.models.ftrl import Ftrl
+from rankflow.models.ftrl import MINI_BATCH_ALPHA, Ftrl
 from rankflow.operators.ranking import ranked_lists
 from rankflow.operators.rates import click_counts, click_rates
 from rankflow.operators.scoring import rate_score
@@ -24,8 +24,6 @@ from rankflow.streaming.runner import arriving, run_stream
 from rankflow.streaming.visits import VisitCredits, VisitMatches, visit_events
 
 ONLINE_FEATURES = ClickFeatures((*AD, "document_id", "platform", "geo_location"))
-# A stream is learned in one pass rather than ten, so the steps are larger.
-ONLINE_ALPHA = 0.05
 
 
 def stream_ad_click_rates(
@@ -106,7 +104,7 @@ def stream_click_model_learning(
     *,
     shows: str,
     output: str,
-    alpha: float = ONLINE_ALPHA,
+    alpha: float = MINI_BATCH_ALPHA,
     files_per_batch: int | None = None,
     follow: bool = False,
 ) -> DataFrame:

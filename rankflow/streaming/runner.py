@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rankflow.sources.schemas import LAYOUTS
 from rankflow.sources.stored_table import StoredTable
 
+# By default Spark would ignore a file dated a week before the newest one it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int | None) -> DataFrame:
     """The Parquet files that appear in a folder, oldest first, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(LAYOUTS[table].schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(LAYOUTS[table].schema).options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))

@@ -44,20 +44,17 @@ class _VisitTable(ABC):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Log one batch of :func:`visit_events` and bring the result up to date."""
-        shows = lookup(self._candidates, rows.drop("landing_id").dropna().distinct(), "display_id", "inner")
-        self._log.append(union_all(shows, lookup(rows, self._pages, "landing_id", "left_semi")), batch)
+        shown = lookup(self._candidates, rows.drop("landing_id").dropna().distinct(), "display_id", "inner")
+        self._log.append(union_all(shown, lookup(rows, self._pages, "landing_id", "left_semi")), batch)
         fresh = self._log.read_batch(batch)
         earliest = fresh.agg(F.min("ts_ms")).first()[0]
         if earliest is None:
             return
         horizon = earliest - self._window_ms
-        events = keep_keys(self._log.read().where(F.col("ts_ms") > horizon), fresh, VISITOR)
-        self._update(
-            events.where(F.isnotnull("ad_id")).withColumnRenamed("ts_ms", "show_ts_ms").distinct(),
-            events.where(F.isnull("ad_id")).select(*VISITOR, *named(visit_ts_ms="ts_ms", view_count=F.lit(1))),
-            horizon,
-            batch,
-        )
+        recent = self._log.read().where(F.col("ts_ms") > horizon)
+        shows = recent.where(F.isnotnull("ad_id")).withColumnRenamed("ts_ms", "show_ts_ms")
+        visits = recent.where(F.isnull("ad_id")).select(*VISITOR, *named(visit_ts_ms="ts_ms", view_count=F.lit(1)))
+        self._update(keep_keys(shows, fresh, VISITOR).distinct(), keep_keys(visits, fresh, VISITOR), horizon, batch)
 
     @abstractmethod
     def _update(self, shows: DataFrame, visits: DataFrame, horizon: int, batch: int) -> None:
@@ -73,7 +70,7 @@ class VisitMatches(_VisitTable):
 
     def _update(self, shows: DataFrame, visits: DataFrame, horizon: int, batch: int) -> None:
         known = self.table.read().where(F.col("visit_ts_ms") > horizon)
-        matches = visits_within(shows, visits.distinct(), 0, self._window_ms)
+        matches = visits_within(shows, visits, 0, self._window_ms)
         self.table.append(matches.join(known, [*SHOW, "visit_ts_ms"], "left_anti"), batch)
 
 
