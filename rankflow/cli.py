@@ -67,9 +67,15 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. Its result goes to ``--output`` if that is given; otherwise its first rows are shown."""
     options = vars(_parser().parse_args(arguments))
-    name = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.WARNING if options.pop("quiet") else logging.INFO)
+    try:
+        _run(options.pop("job"), options)
+    except (FileNotFoundError, FileExistsError, MissingColumnError) as mistake:
+        raise SystemExit(f"rankflow: {mistake}") from mistake
+
+
+def _run(name: str, options: dict) -> None:
     spark = build_session(f"rankflow {name}")
     if "source" in options:
         options["source"] = _source(spark, options["source"], dict(options.pop("table")))
@@ -106,10 +112,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: type) -> None:
-    value_type = next(iter(typing.get_args(hint)), hint)
-    settings: dict = {"action": argparse.BooleanOptionalAction} if value_type is bool else {"type": value_type}
-    if typing.get_origin(hint) is Sequence:
-        settings["nargs"] = "+"
+    origin, arguments = typing.get_origin(hint), typing.get_args(hint) or (hint,)
+    if hint is bool:
+        settings = {"action": argparse.BooleanOptionalAction}
+    elif origin is typing.Literal:
+        settings = {"choices": arguments}
+    else:
+        settings = {"type": arguments[0], "nargs": "+" if origin is Sequence else None}
     if parameter.default is parameter.empty:
         settings["required"] = True
     elif parameter.default is not None:

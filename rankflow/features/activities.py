@@ -89,7 +89,7 @@ def _codes(columns: Sequence[str]) -> Column:
 
 
 def _non_zero_slots(numbers: Column, first: int) -> Column:
-    return F.array_remove(F.transform(numbers, lambda value, index: F.when(value != 0, first + index).otherwise(-1)), -1)
+    return F.array_compact(F.transform(numbers, lambda value, index: F.when(value != 0, first + index)))
 
 
 @dataclass(frozen=True)

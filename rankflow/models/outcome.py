@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,8 @@ MAX_ROUNDS = 300
 PENALTY = 3.0
 # Training has converged when the objective falls by less than this share.
 TOLERANCE = 1e-4
+# Below this, starting a task for every training round costs more than the task's work.
+MIN_PARTITION_ROWS = 25_000
 # One weight is the intercept.
 MAX_VECTOR_SIZE = MAX_WEIGHTS - 1
 
@@ -48,7 +51,7 @@ class OutcomeModel:
         regression = LogisticRegression(
             family="binomial", maxIter=max_rounds, regParam=penalty / rows, standardization=False, tol=TOLERANCE
         )
-        fitted = regression.fit(training)
+        fitted = regression.fit(training.coalesce(math.ceil(rows / MIN_PARTITION_ROWS)))
         return cls(encoder, np.append(fitted.coefficients.toArray(), fitted.intercept))
 
     def score(self, vectors: DataFrame) -> DataFrame:

@@ -23,6 +23,17 @@ BUNDLES_PER_VECTOR = 64
 TRAINING_PARTITIONS = 8
 
 
+class _Forest(RandomForestRegressionModel):
+    """A forest without Python wrappers for its trees, which PySpark would spend seconds building."""
+
+    trees = None
+
+
+class _ForestRegressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> _Forest:
+        return _Forest(java_model)
+
+
 @dataclass(frozen=True)
 class RelevanceModel:
     """The forest, and the lowest, mean and highest training label. All are ``None`` without training pairs."""
@@ -53,7 +64,7 @@ class RelevanceModel:
             labels = bundles.agg(F.min("lowest"), mean.alias("mean"), F.max("highest")).first()
             if labels.mean is None:
                 return cls(None, *labels)
-            regressor = RandomForestRegressor(
+            regressor = _ForestRegressor(
                 numTrees=trees,
                 maxDepth=MAX_DEPTH,
                 subsamplingRate=SAMPLE_SHARE,

@@ -7,12 +7,14 @@ from collections.abc import Callable, Iterator, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.operators.joins import union_all
+from rankflow.operators.joins import Keys, union_all
 from rankflow.sources.scratch import materialize
 from rankflow.sources.stored_table import StoredTable
 
 
-def pending_batches(rows: DataFrame, period: Column, stored: StoredTable, newest_first: bool = False) -> Iterator:
+def pending_batches(
+    rows: DataFrame, period: Column, stored: StoredTable, newest_first: bool = False
+) -> Iterator[tuple[object, DataFrame]]:
     """Yield ``(period, its rows)`` for each calendar period that the table has not taken in yet.
 
     The rows are computed once and laid out by period, so each batch reads only its own files.
@@ -24,7 +26,9 @@ def pending_batches(rows: DataFrame, period: Column, stored: StoredTable, newest
         yield name, staged.where(F.col("batch") == name).drop("batch")
 
 
-def merge_batch(stored: StoredTable, batch: DataFrame, rules: Mapping[str, Callable[[str], Column]]) -> DataFrame:
-    """The table with known keys updated and new ones inserted. ``rules`` say how each column combines."""
+def merge_rows(
+    known: DataFrame, batch: DataFrame, keys: Keys, rules: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    """One row per key of the known rows and the batch together. ``rules`` say how each column combines."""
     combined = [combine(name).alias(name) for name, combine in rules.items()]
-    return union_all(stored.read(), batch).groupBy(stored.keys).agg(*combined)
+    return union_all(known, batch).groupBy(keys).agg(*combined)

@@ -23,7 +23,7 @@ def best_first() -> Column:
 
 
 def ranked_lists(scored: DataFrame, group: Keys = "display_id", separator: str = " ") -> DataFrame:
-    """One row per display, with all its distinct ads packed into ``ad_ids``. Also works on streams."""
+    """One row per display, with all its distinct ads packed into ``ad_ids``."""
     return scored.groupBy(group).agg(pack_ids(best_first()["ad_id"], separator).alias("ad_ids"))
 
 

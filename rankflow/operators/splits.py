@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rankflow.functions.columns import ColumnOrName, as_column
 from rankflow.functions.hashing import digest
 from rankflow.functions.times import DAY_MS
+from rankflow.sources.scratch import materialize
 
 # The usual end of the training period, in log time.
 CUTOFF_MS = 11 * DAY_MS
@@ -29,13 +30,10 @@ def lowest_digests(df: DataFrame, key: str, share: float, seed: int | None = Non
     """Hold out exactly ``floor(share * n)`` of the ``n`` distinct keys: those with the lowest MD5 digests."""
     if not 0 <= share <= 1:
         raise ValueError(f"share must be between 0 and 1, not {share}")
-    digests = df.select(key).dropna().distinct().select(digest(key, seed).alias("digest")).persist()
-    try:
-        buckets = _histogram(digests, "", HISTOGRAM_DIGITS)
-        wanted = math.floor(Fraction(share).limit_denominator() * sum(size for _, size in buckets))
-        cut = _nth_digest(digests, buckets, wanted) if wanted else ""
-    finally:
-        digests.unpersist()
+    digests = materialize(df.select(key).dropna().distinct().select(digest(key, seed).alias("digest")), "digests")
+    buckets = _histogram(digests, "", HISTOGRAM_DIGITS)
+    wanted = math.floor(Fraction(share).limit_denominator() * sum(size for _, size in buckets))
+    cut = _nth_digest(digests, buckets, wanted) if wanted else ""
     return F.isnotnull(key) & (digest(key, seed) <= cut)
 
 

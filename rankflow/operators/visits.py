@@ -86,8 +86,8 @@ def with_next_visit(shows: DataFrame, visits: DataFrame) -> DataFrame:
     )
     events = union_all(shows, times).withColumn("same_hour", F.min("visit_ts_ms").over(later_this_hour))
     other_hour = F.array_min(F.filter("firsts", lambda first: first > F.col("show_ts_ms")))
-    delay = F.coalesce("same_hour", other_hour) - F.col("show_ts_ms")
-    return lookup(events.where(F.isnull("visit_ts_ms")), hourly, VISITOR).select(*shows.columns, delay.alias("delay_ms"))
+    delay = (F.coalesce("same_hour", other_hour) - F.col("show_ts_ms")).alias("delay_ms")
+    return lookup(events.where(F.isnull("visit_ts_ms")), hourly, VISITOR).select(*shows.columns, delay)
 
 
 def timelines(shows: DataFrame, visits: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from rankflow.operators.metrics import roc_auc
 from rankflow.operators.splits import digest_below, split
 from rankflow.reporting import report
 from rankflow.sources.scratch import materialize
-from rankflow.sources.sinks import write_csv
+from rankflow.sources.sinks import require_new, write_csv
 from rankflow.sources.tables import Source, Tables
 
 ALL_CATEGORIES = -1
@@ -74,6 +74,7 @@ def activity_outcome_predictions(
     Reports the table sizes and the training AUC. Writes the test predictions to ``output`` as CSV with
     the header ``activity_id,outcome``, and the model to ``model``.
     """
+    require_new(spark, output, model)
     tables = Tables(spark, source)
     inputs = _inputs(tables)
     encoder = ActivityEncoder.fit(inputs, pooled=True, max_size=MAX_VECTOR_SIZE)
@@ -123,6 +124,7 @@ def outcome_model_early_stopping(
 
     Saves the best model to ``model``, for :func:`score_with_saved_outcome_model`.
     """
+    require_new(spark, model)
     inputs = _labelled(_inputs(Tables(spark, source)))
     encoder = ActivityEncoder.fit(inputs, pooled=False, max_size=MAX_VECTOR_SIZE)
     vectors = materialize(encoder.apply(inputs), "activity-vectors")

@@ -3,7 +3,8 @@ WITH RECURSIVE counts AS (
     SELECT ad_id, count(*) AS shows, sum(clicked)::BIGINT AS clicks FROM clicks_train GROUP BY ad_id
 ),
 tokens AS (
-    SELECT ad_id, unnest(['ad_id_' || ad_id, 'campaign_id_' || campaign_id, 'advertiser_id_' || advertiser_id, '']) AS token
+    SELECT ad_id,
+           unnest(['ad_id_' || ad_id, 'campaign_id_' || campaign_id, 'advertiser_id_' || advertiser_id, '']) AS token
     FROM counts LEFT JOIN promoted_content USING (ad_id)
 ),
 slots AS (

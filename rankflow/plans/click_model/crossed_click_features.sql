@@ -10,7 +10,9 @@ WITH tokens AS (
     LEFT JOIN (SELECT DISTINCT * FROM displays) d USING (display_id)
     LEFT JOIN promoted_content p USING (ad_id)
 ),
-hashed AS (SELECT *, (('0x' || left(md5(token), 8))::BIGINT % 1048576)::INT AS slot FROM tokens WHERE token IS NOT NULL),
+hashed AS (
+    SELECT *, (('0x' || left(md5(token), 8))::BIGINT % 1048576)::INT AS slot FROM tokens WHERE token IS NOT NULL
+),
 placed AS (SELECT *, row_number() OVER (PARTITION BY display_id, ad_id ORDER BY slot) AS place FROM hashed),
 crossed AS (
     SELECT display_id, ad_id,

@@ -6,7 +6,8 @@ UNION ALL SELECT 'several_clicks', count(*) FROM clicks WHERE ads > 1
 UNION ALL SELECT 'repeated_train_rows', count(*) - count(DISTINCT (display_id, ad_id)) FROM clicks_train
 UNION ALL SELECT 'repeated_test_rows', count(*) - count(DISTINCT (display_id, ad_id)) FROM clicks_test
 UNION ALL SELECT 'repeated_displays', count(*) - count(DISTINCT display_id) FROM displays
-UNION ALL SELECT 'display_in_both', count(DISTINCT display_id) FROM clicks_train SEMI JOIN clicks_test USING (display_id)
+UNION ALL SELECT 'display_in_both', count(DISTINCT display_id)
+    FROM clicks_train SEMI JOIN clicks_test USING (display_id)
 UNION ALL SELECT 'unknown_display', count(DISTINCT display_id) FROM shows ANTI JOIN displays USING (display_id)
 UNION ALL SELECT 'unknown_ad', count(DISTINCT ad_id) FROM shows ANTI JOIN promoted_content USING (ad_id)
 UNION ALL SELECT 'landing_without_meta', count(DISTINCT document_id)

@@ -59,14 +59,16 @@ def wide_click_table(spark: SparkSession, source: Source, *, output: str | None
     """Join labelled shows with platform, place, advertiser and the category of the display's page.
 
     A show is left out if its platform is not a number or if any of the joins finds nothing;
-    :func:`join_loss_audit` counts those. Writes CSV with a header.
+    :func:`join_loss_audit` counts those. The file of :func:`top_category_per_document` may be given as
+    the table ``top_categories``, in place of the tags. Writes CSV with a header.
     """
     tables = Tables(spark, source)
     displays = tables["displays"].withColumn("platform", platform_number("platform")).dropna(subset="platform")
     place = ["document_id", "platform", "geo_location"]
     placed = with_display(tables["clicks_train"], displays, *place, how="inner")
     owned = with_ad(placed, tables["promoted_content"], "advertiser_id", how="inner")
-    wide = lookup(owned, top_category(tables["documents_tags"]), "document_id", "inner").select(
+    categories = tables["top_categories"] if "top_categories" in tables else top_category(tables["documents_tags"])
+    wide = lookup(owned, categories, "document_id", "inner").select(
         *SHOW,
         is_click().alias("clicked"),
         *place,

@@ -15,7 +15,7 @@ from rankflow.operators.joins import lookup, stack
 from rankflow.operators.profiling import profile_columns
 from rankflow.sources.csv_files import read_by_header, read_with_inference, reject_malformed
 from rankflow.sources.filesystem import Location
-from rankflow.sources.schemas import DISPLAYS, LAYOUTS, PAGE_VIEWS
+from rankflow.sources.schemas import LAYOUTS, PAGE_VIEWS
 from rankflow.sources.stored_table import StoredTable
 from rankflow.sources.tables import Source, Tables
 
@@ -32,8 +32,8 @@ def ingest_displays_with_quarantine(
     Writes Parquet to ``accepted`` and ``quarantined`` below ``output``; the latter holds each row's text
     and the reason. Returns all rows as read back from both, with their ``status``.
     """
-    as_text = replace(LAYOUTS["displays"], schema=DISPLAYS.replace("bigint", "string"), multiline=multiline)
-    raw = read_by_header(spark, files, as_text, malformed_column="raw_line")
+    layout = replace(LAYOUTS["displays"], multiline=multiline)
+    raw = read_by_header(spark, files, layout.as_text(), malformed_column="raw_line")
     ids = {name: whole_number(name) for name in ("display_id", "document_id")}
     time, platform = whole_number("ts_ms"), platform_number("platform")
     time = F.when(time.between(-MAX_LOG_TIME_MS, MAX_LOG_TIME_MS), time)

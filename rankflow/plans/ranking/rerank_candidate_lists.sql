@@ -5,7 +5,8 @@ WITH counts AS (
 lists AS (SELECT display_id, regexp_split_to_array(ad_ids, '[\s\pZ\x{0B}\x{85}]+') AS pieces FROM candidate_lists),
 pieces AS (SELECT display_id, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place FROM lists),
 entries AS (
-    SELECT display_id, place, CASE WHEN regexp_full_match(piece, '[+-]?[0-9]+') THEN try_cast(piece AS BIGINT) END AS ad_id
+    SELECT display_id, place,
+           CASE WHEN regexp_full_match(piece, '[+-]?[0-9]+') THEN try_cast(piece AS BIGINT) END AS ad_id
     FROM pieces
 )
 SELECT display_id,

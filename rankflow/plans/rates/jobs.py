@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rankflow.functions.columns import named
 from rankflow.functions.geo import country_code
 from rankflow.functions.times import log_date
-from rankflow.operators.incremental import merge_batch, pending_batches
+from rankflow.operators.incremental import merge_rows, pending_batches
 from rankflow.operators.joins import lookup, union_all
 from rankflow.operators.rates import (
     AD_SMOOTHING,
@@ -101,5 +101,6 @@ def merge_daily_click_counts(spark: SparkSession, source: Source, *, output: str
     day = F.coalesce(F.col("first_date").cast("string"), F.lit(UNDATED))
     rules = {"show_count": F.sum, "click_count": F.sum, "first_date": F.min, "last_date": F.max}
     for name, batch in pending_batches(counts, day, stored):
-        stored.replace(merge_batch(stored, batch, rules).withColumn("rate", smoothed_rate()), name)
+        # A day touches a large share of the ads, so writing the table whole costs little and keeps reads simple.
+        stored.replace(merge_rows(stored.read(), batch, "ad_id", rules).withColumn("rate", smoothed_rate()), name)
     return stored.read()

@@ -18,7 +18,7 @@ from rankflow.operators.metrics import rmse
 from rankflow.operators.splits import digest_below, split
 from rankflow.reporting import report
 from rankflow.sources.scratch import materialize
-from rankflow.sources.sinks import write_csv
+from rankflow.sources.sinks import require_new, write_csv
 from rankflow.sources.tables import Source, Tables
 
 
@@ -50,6 +50,7 @@ def search_relevance_predictions(
 
     Writes the predictions for the unrated pairs as CSV with the header ``id,relevance``.
     """
+    require_new(spark, output)
     pairs = materialize(search_match_features(spark, source), "search-features")
     model = RelevanceModel.fit(pairs.dropna(subset="relevance"), seed, trees)
     predictions = model.predict(pairs).select("id", F.isnull("relevance").alias("is_test"), "predicted")

@@ -6,6 +6,7 @@ A null user, or a display or ad that is missing from its table, matches no visit
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from rankflow.functions.columns import named
 from rankflow.functions.times import HOUR_MS, WEEK_MS, log_date, period_number
 from rankflow.operators.attribution import attribute_visits
-from rankflow.operators.incremental import merge_batch, pending_batches
+from rankflow.operators.incremental import merge_rows, pending_batches
 from rankflow.operators.joins import keep_keys, lookup, prefilter, union_all
 from rankflow.operators.rates import click_counts, is_click
 from rankflow.operators.shows import SHOW, locate_shows, with_ad, with_display
@@ -168,8 +169,8 @@ def approx_landing_page_reach(spark: SparkSession, source: Source) -> DataFrame:
 def merge_landing_page_visitors(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Merge each week's page views into the stored table at ``output`` of who viewed which landing page.
 
-    Weeks go newest first, so that a backfill is useful early. A week that the table already holds is
-    skipped, so offer a week only when it is complete.
+    Weeks go newest first, so that a backfill is useful early, and each writes only the pairs it touches.
+    A week that the table already holds is skipped, so offer a week only when it is complete.
     """
     pair = ["document_id", "uuid"]
     stored = StoredTable(spark, output or scratch_path(spark, "visitors"), VISITOR_TABLE, keys=pair)
@@ -178,5 +179,6 @@ def merge_landing_page_visitors(spark: SparkSession, source: Source, *, output:
     )
     rules = {"view_count": F.sum, "first_ts_ms": F.min, "last_ts_ms": F.max}
     for week, batch in pending_batches(views, period_number("first_ts_ms", WEEK_MS), stored, newest_first=True):
-        stored.replace(merge_batch(stored, batch, rules), week)
+        known = stored.read(partial(keep_keys, other=batch, keys=pair))
+        stored.upsert(merge_rows(known, batch, pair, rules), week)
     return stored.read()

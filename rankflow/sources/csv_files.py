@@ -11,7 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -37,6 +37,7 @@ class CsvLayout:
         schema: The columns to read and their types, as DDL.
         aliases: Other header names under which a column may appear, as ``{header name: column}``.
         optional: Columns that a file may lack. They read as null.
+        row_id: A column that identifies the row. Lines where it is not an integer are not rows and are skipped.
         encoding: The character set of the files.
         multiline: Whether quoted fields may hold line breaks. Such files cannot be split between tasks.
     """
@@ -44,6 +45,7 @@ class CsvLayout:
     schema: str
     aliases: Mapping[str, str] = field(default_factory=dict)
     optional: Collection[str] = ()
+    row_id: str | None = None
     encoding: str = "UTF-8"
     multiline: bool = False
 
@@ -52,6 +54,15 @@ class CsvLayout:
         """The names of the declared columns."""
         return [declaration.split()[0] for declaration in self.schema.split(",")]
 
+    @property
+    def struct(self) -> StructType:
+        """The parsed schema. This needs an active session."""
+        return StructType.fromDDL(self.schema)
+
+    def as_text(self) -> CsvLayout:
+        """The same layout with every column read as text, so that the values can be checked."""
+        return replace(self, schema=", ".join(f"{name} string" for name in self.columns))
+
     def reader(self, spark: SparkSession) -> DataFrameReader:
         """A reader of files with a header line in this layout."""
         return spark.read.options(
@@ -75,7 +86,7 @@ def read_by_header(
     ``files`` is a list of files, or one file, folder or glob. Files with equal headers share one scan.
     With ``malformed_column``, a line that cannot be parsed is kept there instead of failing the read.
     """
-    schema = StructType.fromDDL(layout.schema)
+    schema = layout.struct
     extra = [StructField(malformed_column, StringType())] if malformed_column else []
     scans = []
     for header, paths in _files_by_header(spark, files, layout).items():
@@ -106,7 +117,7 @@ def read_with_inference(spark: SparkSession, path: str, layout: CsvLayout) -> Da
 
     Inference reads the files once more, so it runs only if some column is undeclared.
     """
-    declared = {column.name: column for column in StructType.fromDDL(layout.schema)}
+    declared = {column.name: column for column in layout.struct}
     groups = _files_by_header(spark, path, layout)
     if len(groups) != 1:
         raise ValueError(f"The files in {path} must share one header, but have {len(groups)}")

@@ -38,7 +38,7 @@ class Location:
         """
         pending = list(self._files.globStatus(self._path) or ())
         if not pending:
-            raise FileNotFoundError(self._text)
+            raise FileNotFoundError(f"{self} does not exist")
         files = []
         while pending:
             entry = pending.pop()
@@ -63,7 +63,7 @@ class Location:
         with closing(self._files.create(draft, False)) as stream:
             stream.write(f"{line}\n".encode())
         if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(self._text)
+            raise FileExistsError(f"{self} already exists")
 
     def new_temporary_folder(self, prefix: str) -> Location:
         """Make a uniquely named folder in this one, to be removed when the application ends."""

@@ -31,7 +31,7 @@ LAYOUTS = {
     "clicks_train": CsvLayout(CLICKS_TRAIN),
     "clicks_test": CsvLayout(CLICKS_TEST),
     "candidate_lists": CsvLayout("display_id bigint, ad_ids string", aliases={"ad_id": "ad_ids"}),
-    "displays": CsvLayout(DISPLAYS, aliases={"timestamp": "ts_ms"}),
+    "displays": CsvLayout(DISPLAYS, aliases={"timestamp": "ts_ms"}, row_id="display_id"),
     "promoted_content": CsvLayout("ad_id bigint, document_id bigint, campaign_id bigint, advertiser_id bigint"),
     "page_views": CsvLayout(PAGE_VIEWS, aliases={"timestamp": "ts_ms"}),
     "visitor_sets": CsvLayout("document_id bigint, uuids string"),
@@ -41,6 +41,7 @@ LAYOUTS = {
     "documents_tags": CsvLayout("document_id bigint, kind string, tag_id bigint, confidence_level double"),
     "documents_topics": CsvLayout("document_id bigint, topic_id bigint, confidence_level double"),
     "documents_categories": CsvLayout("document_id bigint, category_id bigint, confidence_level double"),
+    "top_categories": CsvLayout("document_id bigint, category_id bigint"),
     "search_pairs": CsvLayout(SEARCH_PAIRS, encoding=LATIN_1, multiline=True),
     "search_train": CsvLayout(SEARCH_PAIRS, encoding=LATIN_1, multiline=True),
     "search_test": CsvLayout(SEARCH_TEST, encoding=LATIN_1, multiline=True),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from rankflow.functions.codes import pack_ids
 from rankflow.functions.columns import ColumnOrName
 from rankflow.reporting import LATER_VIEWS_NOTICE, uses_later_views
 from rankflow.sources.filesystem import Location
@@ -12,9 +14,18 @@ from rankflow.sources.filesystem import Location
 NOTICE_FILE = "_USES_LATER_VIEWS"
 
 
+def require_new(spark: SparkSession, *paths: str | None) -> None:
+    """Fail if an output exists. Jobs that work long before they write call this first."""
+    for path in filter(None, paths):
+        if Location(spark, path).exists():
+            raise FileExistsError(f"{path} already exists; choose a new output path")
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, encoding: str = "UTF-8") -> None:
-    """Write RFC 4180 CSV. Text is kept character for character and null is an empty field."""
-    df.write.csv(
+    """Write RFC 4180 CSV. Text is kept exactly, null is an empty field and arrays are joined by spaces."""
+    require_new(df.sparkSession, path)
+    packed = {column.name: pack_ids(column.name) for column in df.schema if isinstance(column.dataType, ArrayType)}
+    df.withColumns(packed).write.csv(
         str(path),
         header=header,
         encoding=encoding,
@@ -27,12 +38,14 @@ def write_csv(df: DataFrame, path: str, header: bool = True, encoding: str = "UT
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write Parquet."""
+    require_new(df.sparkSession, path)
     df.write.parquet(str(path))
     _add_notice(df, path)
 
 
 def write_lines(df: DataFrame, line: ColumnOrName, path: str) -> None:
     """Write one line of text per row, without a header."""
+    require_new(df.sparkSession, path)
     df.select(line).write.text(str(path))
     _add_notice(df, path)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +60,13 @@ class StoredTable:
         start = max((n for n, commit in enumerate(self.commits) if commit.complete), default=0)
         return [commit.folder for commit in self.commits[start:]]
 
-    def read(self) -> DataFrame:
-        """The current rows. In a table with keys, these are the newest row of each key."""
+    def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. In a table with keys, these are the newest row of each key.
+
+        ``restrict`` may drop whole keys first, which saves comparing their versions.
+        """
         folders = self.live_folders()
-        rows = self._scan(folders)
+        rows = restrict(self._scan(folders))
         if self.keys and len(folders) > 1:
             values = [name for name in self._columns.names if name not in self.keys]
             newest = F.max_by(F.struct(*values), "version").alias("newest")
@@ -72,22 +75,23 @@ class StoredTable:
 
     def history(self) -> DataFrame:
         """The rows that all batches wrote, including those replaced since."""
-        return self._scan([commit.folder for commit in self.commits]).select(self._columns.names)
+        return self.written_by(*[commit.batch for commit in self.commits])
 
-    def read_batch(self, batch: object) -> DataFrame:
-        """The rows that one batch wrote."""
-        folders = [commit.folder for commit in self.commits if commit.batch == str(batch)]
+    def written_by(self, *batches: object) -> DataFrame:
+        """The rows that these batches wrote."""
+        wanted = set(map(str, batches))
+        folders = [commit.folder for commit in self.commits if commit.batch in wanted]
         return self._scan(folders).select(self._columns.names)
 
     def append(self, rows: DataFrame, batch: object, **notes: object) -> None:
-        """Add rows."""
+        """Add rows. Here and below, ``notes`` are kept in the batch's record."""
         self._commit(rows, batch, False, notes)
 
     def replace(self, rows: DataFrame, batch: object, **notes: object) -> None:
         """Make these rows the whole table. They may be computed from :meth:`read`."""
         self._commit(rows, batch, True, notes)
 
-    def upsert(self, rows: DataFrame, batch: object) -> None:
+    def upsert(self, rows: DataFrame, batch: object, **notes: object) -> None:
         """Update known keys and insert new ones, given one row per key.
 
         Only the changed rows are written, except that the table is compacted now and then to keep
@@ -96,9 +100,9 @@ class StoredTable:
         if not self.keys:
             raise ValueError("Only a table with keys can be upserted into")
         if len(self.live_folders()) < MAX_UPSERT_FOLDERS:
-            self.append(rows, batch)
+            self.append(rows, batch, **notes)
         else:
-            self.replace(self.read().join(rows, self.keys, "left_anti").unionByName(rows), batch)
+            self.replace(self.read().join(rows, self.keys, "left_anti").unionByName(rows), batch, **notes)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankflow.functions.codes import whole_number
 from rankflow.sources.csv_files import read_by_header, read_by_position
 from rankflow.sources.filesystem import Location
 from rankflow.sources.schemas import LAYOUTS
@@ -16,7 +18,7 @@ Source = str | PathLike | Mapping[str, str]
 
 SUFFIXES = (".parquet", ".csv", ".csv.gz", "")
 
-# Tables that may also come as two inputs, which are then stacked by column name.
+# Tables that may also come in parts. Those present are stacked by column name.
 PARTS = {
     "documents_tags": ("documents_topics", "documents_categories"),
     "search_pairs": ("search_train", "search_test"),
@@ -63,13 +65,20 @@ class Tables:
     def _open(self, name: str) -> DataFrame:
         layout, path = LAYOUTS[name], self.path_of(name)
         if path is None:
-            if name in PARTS and all(part in self for part in PARTS[name]):
-                first, second = (self._part(part) for part in PARTS[name])
-                return first.unionByName(second, allowMissingColumns=True)
-            raise FileNotFoundError(f"There is no table {name} in {self._source}")
+            return self._stack_parts(name)
         if path.endswith(".parquet") or Location(self.spark, path).has_match("*.parquet"):
             return self.spark.read.schema(layout.schema).parquet(path)
-        return (read_by_position if self._by_position else read_by_header)(self.spark, path, layout)
+        read = read_by_position if self._by_position else read_by_header
+        if key := layout.row_id:
+            lines = read(self.spark, path, layout.as_text()).where(F.isnotnull(whole_number(key)))
+            return lines.select([F.col(column.name).cast(column.dataType) for column in layout.struct])
+        return read(self.spark, path, layout)
+
+    def _stack_parts(self, name: str) -> DataFrame:
+        parts = [self._part(part).to(LAYOUTS[name].struct) for part in PARTS.get(name, ()) if part in self]
+        if not parts:
+            raise FileNotFoundError(f"There is no table {name} in {self._source or 'the source'}")
+        return reduce(DataFrame.union, parts)
 
     def _part(self, name: str) -> DataFrame:
         if name not in TAG_KINDS:

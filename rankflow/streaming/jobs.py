@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rankflow.features.clicks import AD, ClickFeatures
 from rankflow.functions.times import HOUR_MS, log_hour
 from rankflow.models.ftrl import MINI_BATCH_ALPHA, Ftrl
+from rankflow.operators.joins import lookup
 from rankflow.operators.ranking import ranked_lists
 from rankflow.operators.rates import click_counts, click_rates
 from rankflow.operators.scoring import rate_score
@@ -27,23 +28,35 @@ ONLINE_FEATURES = ClickFeatures((*AD, "document_id", "platform", "geo_location")
 
 
 def stream_ad_click_rates(
-    spark: SparkSession, *, shows: str, output: str, files_per_batch: int | None = None, follow: bool = False
+    spark: SparkSession,
+    *,
+    shows: str,
+    output: str,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Keep each ad's counts and smoothed click rate current from arriving labelled shows."""
     table = StoredTable(spark, output, "ad_id bigint, show_count bigint, click_count bigint, rate double", ["ad_id"])
     rates = click_rates(arriving(spark, shows, "clicks_train", files_per_batch))
-    run_stream(rates, table, table.upsert, "update", follow)
+    run_stream(rates, table, table.upsert, follow, state_partitions)
     return table.read()
 
 
 def stream_displays_per_hour(
-    spark: SparkSession, *, displays: str, output: str, files_per_batch: int | None = None, follow: bool = False
+    spark: SparkSession,
+    *,
+    displays: str,
+    output: str,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Keep the number of displays in each UTC hour current. A redelivered display counts once."""
     table = StoredTable(spark, output, "hour_start timestamp, display_count bigint", ["hour_start"])
     fresh = arriving(spark, displays, "displays", files_per_batch).select("display_id", "ts_ms")
     hours = fresh.dropDuplicates(["display_id"]).groupBy(log_hour("ts_ms").alias("hour_start"))
-    run_stream(hours.agg(F.count("*").alias("display_count")), table, table.upsert, "update", follow)
+    run_stream(hours.agg(F.count("*").alias("display_count")), table, table.upsert, follow, state_partitions)
     return table.read()
 
 
@@ -54,13 +67,20 @@ def stream_rank_candidates(
     candidates: str,
     output: str,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Keep one list per display, ranked by a fixed click history and revised as its candidates arrive."""
     table = StoredTable(spark, output, "display_id bigint, ad_ids string", ["display_id"])
     history = materialize(click_counts(Tables(spark, source)["clicks_train"]), "ad-counts")
-    known = arriving(spark, candidates, "clicks_test", files_per_batch).join(history, "ad_id", "left")
-    run_stream(ranked_lists(known.withColumn("score", rate_score())), table, table.upsert, "update", follow)
+
+    def rerank(changed: DataFrame, batch: int) -> None:
+        # The history is joined here, not in the stream, because only a batch join can split a hot ad.
+        known = lookup(changed.withColumn("ad_id", F.explode("ads")).drop("ads"), history, "ad_id")
+        table.upsert(ranked_lists(known.withColumn("score", rate_score())), batch)
+
+    displays = arriving(spark, candidates, "clicks_test", files_per_batch).groupBy("display_id")
+    run_stream(displays.agg(F.collect_set("ad_id").alias("ads")), table, rerank, follow, state_partitions)
     return table.read()
 
 
@@ -77,7 +97,7 @@ def stream_visit_matches(
 ) -> DataFrame:
     """Append each pair of a test show and a landing-page view soon after it, once both have arrived."""
     matches = VisitMatches(Tables(spark, source), output, window_ms)
-    run_stream(visit_events(spark, displays, views, files_per_batch), matches.table, matches.apply, "append", follow)
+    run_stream(visit_events(spark, displays, views, files_per_batch), matches.table, matches.apply, follow)
     return matches.table.read()
 
 
@@ -94,7 +114,7 @@ def stream_visit_attribution(
 ) -> DataFrame:
     """Keep the one-to-one credits of views to test shows current, correcting them as late rows arrive."""
     credits = VisitCredits(Tables(spark, source), output, window_ms)
-    run_stream(visit_events(spark, displays, views, files_per_batch), credits.table, credits.apply, "append", follow)
+    run_stream(visit_events(spark, displays, views, files_per_batch), credits.table, credits.apply, follow)
     return credits.current()
 
 
@@ -110,5 +130,5 @@ def stream_click_model_learning(
 ) -> DataFrame:
     """Learn the click model from arriving labelled shows, and give the prediction made before each was learned."""
     model = OnlineClickModel(Tables(spark, source), output, ONLINE_FEATURES, Ftrl(alpha))
-    run_stream(arriving(spark, shows, "clicks_train", files_per_batch), model.states, model.apply, "append", follow)
+    run_stream(arriving(spark, shows, "clicks_train", files_per_batch), model.states, model.apply, follow)
     return model.predictions.read().drop("slots")

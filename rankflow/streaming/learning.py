@@ -34,6 +34,6 @@ class OnlineClickModel:
         # Reducing the displays to those of the batch spares a shuffle of all of them.
         hashed = self._features.gather(shows, self._ads, keep_keys(self._displays, shows, "display_id"))
         self.predictions.append(self._state.score(with_bias(hashed)), batch)
-        state = self._state.sweep(Shards(as_examples(self.predictions.read_batch(batch))))
+        state = self._state.sweep(Shards(as_examples(self.predictions.written_by(batch))))
         self.states.replace(state.to_table(self._spark), batch)
         self._state = state

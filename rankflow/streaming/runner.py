@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,14 +23,19 @@ def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 
 def run_stream(
-    stream: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int], None], mode: str, follow: bool
+    stream: DataFrame,
+    table: StoredTable,
+    apply: Callable[[DataFrame, int], None],
+    follow: bool,
+    state_partitions: int | None = None,
 ) -> None:
-    """Hand each micro-batch and its number to ``apply``, until no file is left or, with ``follow``, for ever.
+    """Hand each micro-batch's new or changed rows to ``apply``, until no file is left or, with ``follow``, for ever.
 
     After a stop Spark offers the last batch again under the same number, which the stored table ignores
     if it already has it. The checkpoint lives inside the table, as the two are valid only together.
+    ``state_partitions`` replaces the session's shuffle partitions, and is fixed by the stream's first run.
     """
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{table.path}/_checkpoint")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/_checkpoint")
     if not follow:
         writer = writer.trigger(availableNow=True)
 
@@ -40,8 +46,20 @@ def run_stream(
         else:
             apply(rows, number)
 
-    query = writer.foreachBatch(apply_once).start()
+    with _shuffle_partitions(stream.sparkSession, state_partitions):
+        query = writer.foreachBatch(apply_once).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

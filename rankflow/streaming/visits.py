@@ -46,19 +46,24 @@ class _VisitTable(ABC):
         """Log one batch of :func:`visit_events` and bring the result up to date."""
         shown = lookup(self._candidates, rows.drop("landing_id").dropna().distinct(), "display_id", "inner")
         self._log.append(union_all(shown, lookup(rows, self._pages, "landing_id", "left_semi")), batch)
-        fresh = self._log.read_batch(batch)
-        earliest = fresh.agg(F.min("ts_ms")).first()[0]
+        fresh = self._log.written_by(batch)
+        earliest, latest = fresh.agg(F.min("ts_ms"), F.max("ts_ms")).first()
         if earliest is None:
             return
         horizon = earliest - self._window_ms
-        recent = self._log.read().where(F.col("ts_ms") > horizon)
+        recent = self._log.written_by(batch, *self._batches_after(horizon)).where(F.col("ts_ms") > horizon)
         shows = recent.where(F.isnotnull("ad_id")).withColumnRenamed("ts_ms", "show_ts_ms")
         visits = recent.where(F.isnull("ad_id")).select(*VISITOR, *named(visit_ts_ms="ts_ms", view_count=F.lit(1)))
-        self._update(keep_keys(shows, fresh, VISITOR).distinct(), keep_keys(visits, fresh, VISITOR), horizon, batch)
+        changes = self._changes(keep_keys(shows, fresh, VISITOR).distinct(), keep_keys(visits, fresh, VISITOR), horizon)
+        save = self.table.upsert if self.table.keys else self.table.append
+        save(changes, batch, latest_ts_ms=latest)
+
+    def _batches_after(self, time: int) -> list[str]:
+        return [commit.batch for commit in self.table.commits if commit.notes["latest_ts_ms"] > time]
 
     @abstractmethod
-    def _update(self, shows: DataFrame, visits: DataFrame, horizon: int, batch: int) -> None:
-        """Revise the result for these shows. The batch cannot affect any show at or before ``horizon``."""
+    def _changes(self, shows: DataFrame, visits: DataFrame, horizon: int) -> DataFrame:
+        """The rows to write for these shows. The batch cannot affect any show at or before ``horizon``."""
 
 
 class VisitMatches(_VisitTable):
@@ -68,10 +73,9 @@ class VisitMatches(_VisitTable):
         schema = "display_id bigint, ad_id bigint, visit_ts_ms bigint, delay_ms bigint"
         super().__init__(tables, StoredTable(tables.spark, path, schema), window_ms)
 
-    def _update(self, shows: DataFrame, visits: DataFrame, horizon: int, batch: int) -> None:
-        known = self.table.read().where(F.col("visit_ts_ms") > horizon)
-        matches = visits_within(shows, visits, 0, self._window_ms)
-        self.table.append(matches.join(known, [*SHOW, "visit_ts_ms"], "left_anti"), batch)
+    def _changes(self, shows: DataFrame, visits: DataFrame, horizon: int) -> DataFrame:
+        known = self.table.written_by(*self._batches_after(horizon))
+        return visits_within(shows, visits, 0, self._window_ms).join(known, [*SHOW, "visit_ts_ms"], "left_anti")
 
 
 class VisitCredits(_VisitTable):
@@ -87,12 +91,11 @@ class VisitCredits(_VisitTable):
         """The shows that hold a credit now."""
         return self.table.read().where(F.isnotnull("visit_ts_ms")).drop(*VISITOR)
 
-    def _update(self, shows: DataFrame, visits: DataFrame, horizon: int, batch: int) -> None:
+    def _changes(self, shows: DataFrame, visits: DataFrame, horizon: int) -> DataFrame:
         shown_at = F.col("show_ts_ms")
         held = self.table.read().where((shown_at > horizon - self._window_ms) & (F.col("visit_ts_ms") > horizon))
         # Shows up to the horizon keep their views, so those are taken off what later shows may claim.
         settled = held.where(shown_at <= horizon).select(*VISITOR, "visit_ts_ms", F.lit(-1).alias("view_count"))
         claims = attribute_visits(shows, union_all(visits, settled), self._window_ms)
         reopened = keep_keys(held, shows, SHOW).drop("visit_ts_ms")
-        revised = union_all(claims, reopened).groupBy(reopened.columns).agg(F.max("visit_ts_ms").alias("visit_ts_ms"))
-        self.table.upsert(revised, batch)
+        return union_all(claims, reopened).groupBy(reopened.columns).agg(F.max("visit_ts_ms").alias("visit_ts_ms"))

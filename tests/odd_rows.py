@@ -84,6 +84,7 @@ def _click_tables(chance: random.Random) -> dict[str, list[tuple]]:
     test = [(display, ad) for display in [*range(88, 130), 2**50] for ad in slate(display)] + [(99, 500), (98, 501)]
     displays = [(n, pick(USERS), pick(pages), time(), pick(PLATFORMS), pick(PLACES)) for n in range(1, 135) if n % 13]
     kinds, confidences = ["topic", "category", "Category"], [0.0, 0.5, 0.51, 0.9, 0.9]
+    tags = [(pick([1, 1, 2, 3, 5]), pick(kinds), pick([9, 10, 11]), pick(confidences)) for _ in range(40)]
     lists = ["", "  ", "3 1 2", "2  2 1 ", "x 7 1.5 99999999999999999999 007 -3 +4", f"501\t500\n{2**40}", "1,2"]
     return {
         "clicks_train": with_copies(train),
@@ -93,16 +94,15 @@ def _click_tables(chance: random.Random) -> dict[str, list[tuple]]:
         "promoted_content": [(ad, pick(pages), pick([None, 1, 2]), pick([1, 1, 2, 3])) for ad in [*ads, 500] if ad % 9],
         "page_views": with_copies([(pick(USERS), pick([*pages[:-2], 77]), time()) for _ in range(400)]),
         "documents_meta": [(1, "10", "20"), (2, None, "20"), (3, "", ""), (4, "010", None), (88, "1", "2")],
-        "documents_tags": [(pick([1, 1, 2, 3, 5]), pick(kinds), pick([9, 10, 11]), pick(confidences)) for _ in range(40)]
-        + [(99, "other", 1, 0.9)],
+        "documents_tags": [*tags, (99, "other", 1, 0.9)],
     }
 
 
 def _search_tables(chance: random.Random) -> dict[str, list[tuple]]:
     pick = chance.choice
-    products = [4] * 7 + list(range(14))
+    products, ratings = [4] * 7 + list(range(14)), [None, 1.0, 2.33, 3.0]
     return {
-        "search_pairs": [(n, pick(products), pick(TEXTS), pick(TEXTS), pick([None, 1.0, 2.33, 3.0])) for n in range(150)],
+        "search_pairs": [(n, pick(products), pick(TEXTS), pick(TEXTS), pick(ratings)) for n in range(150)],
         "product_descriptions": [*enumerate(TEXTS), (11, "filler " * 20_000 + "bolts")],
     }
 

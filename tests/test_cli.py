@@ -100,6 +100,18 @@ def test_the_click_model_takes_its_settings_as_options(run):
     assert (header, {record[2] for record in records}) == ("display_id,ad_id,clicked", {"0.5"})
 
 
+def test_arrays_are_joined_by_spaces_in_csv(run):
+    _, records = written_csv(run("show_visit_timelines", "--format", "csv"))
+    assert records == [["b", "63", "100", "1100"]]
+
+
+def test_mistaken_paths_end_with_a_plain_message(run, tmp_path):
+    with pytest.raises(SystemExit, match="already exists"):
+        run("activity_outcome_predictions", "--model", tmp_path)
+    with pytest.raises(SystemExit, match="no table activities"):
+        run("activity_outcome_predictions")
+
+
 def test_any_result_can_be_saved_and_any_table_replaced(run, tmp_path):
     (tmp_path / "other.csv").write_text("display_id,ad_id\n1,99\n")
     output = run("unseen_test_ads", "--format", "csv", "--table", f"clicks_test={tmp_path / 'other.csv'}")

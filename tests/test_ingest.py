@@ -43,7 +43,8 @@ def test_every_display_line_is_accepted_or_quarantined_with_a_reason(spark, tmp_
 
 def test_page_view_files_load_once_whatever_their_column_order(spark, tmp_path, stop_at_commit):
     def load():
-        return jobs.ingest_page_views_by_header(spark, files=tmp_path / "*.csv", output=tmp_path / "t", files_per_load=1)
+        files, output = tmp_path / "*.csv", tmp_path / "table"
+        return jobs.ingest_page_views_by_header(spark, files=files, output=output, files_per_load=1)
 
     (tmp_path / "a.csv").write_text("uuid,document_id,timestamp,platform\n1e5,1,0,1\n1e5,1,0,1\n")
     (tmp_path / "b.csv").write_text("platform,timestamp,uuid,document_id\n2,86400000,,7\n")
@@ -52,7 +53,7 @@ def test_page_view_files_load_once_whatever_their_column_order(spark, tmp_path,
         load()
     expected = [(None, 7, 86400000, date(2016, 6, 15)), *[("1e5", 1, 0, date(2016, 6, 14))] * 2]
     assert rows(load()) == rows(load()) == expected
-    assert list(tmp_path.glob("t/*/view_date=2016-06-14"))
+    assert list(tmp_path.glob("table/*/view_date=2016-06-14"))
     (tmp_path / "c.csv").write_text("uuid,document_id\nu,1\n")
     with pytest.raises(MissingColumnError, match="c.csv lacks timestamp"):
         load()

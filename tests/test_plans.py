@@ -52,7 +52,7 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, small_tables, execut
 @pytest.mark.parametrize(
     "job", [visits.flag_visited_shows, visits.attribute_visits_to_shows, visits.approx_landing_page_reach]
 )
-def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_tables, request, monkeypatch, executed_plan, job):
+def test_results_are_the_same_without_broadcasts(spark, odd_tables, request, monkeypatch, executed_plan, job):
     expected = rows(job(spark, odd_tables))
     request.getfixturevalue("many_partitions")
     monkeypatch.setattr("rankflow.operators.joins.MAX_BROADCAST_KEYS", 0)

@@ -65,7 +65,11 @@ def test_average_precision_with_no_several_and_very_many_clicks(spark):
 
 def test_auc_is_exact_across_ranges_and_with_ties(spark, many_partitions):
     chance = random.Random(1)
-    shows = [(group, chance.randrange(2), chance.randrange(levels) - 3.0) for group, levels in enumerate([1, 5, 900]) for _ in range(400)]
+    shows = [
+        (group, chance.randrange(2), chance.randrange(levels) - 3.0)
+        for group, levels in enumerate([1, 5, 900])
+        for _ in range(400)
+    ]
     df = spark.createDataFrame([*shows, (3, 1, 0.5)], "group int, clicked int, score double")
     expected = [brute_force.auc(*zip(*[show[1:] for show in shows if show[0] == group])) for group in range(3)]
     assert [row[-1] for row in rows(roc_auc(df, by=["group"]))] == [*map(pytest.approx, expected), None]

@@ -8,7 +8,6 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from rankflow.sources.csv_files import (
     CsvLayout,
@@ -80,9 +79,15 @@ def test_tables_may_come_in_parts_and_without_optional_columns(spark, tmp_path):
         tables["people"]
 
 
+def test_display_lines_without_an_integer_id_are_skipped(spark, tmp_path):
+    header = "display_id,uuid,document_id,timestamp,platform,geo_location\n"
+    (tmp_path / "displays.csv").write_text(f"{header}1,u,2,3,1,US\n{header}")
+    assert rows(Tables(spark, tmp_path)["displays"]) == [(1, "u", 2, 3, "1", "US")]
+
+
 def test_an_existing_output_is_never_replaced(spark, tmp_path):
     (tmp_path / "kept").write_text("kept")
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         write_csv(spark.range(1), tmp_path)
     assert (tmp_path / "kept").exists()
 
@@ -94,7 +99,8 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark):
 
 def test_a_cluster_must_name_a_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -105,8 +105,8 @@ def test_visit_attribution(spark, contested, with_a_stop):
 
 def test_online_learning_predicts_before_it_learns(spark, medium_tables, tmp_path):
     history = [tuple(show.values()) for show in run_sql("SELECT * FROM clicks_train", medium_tables).to_pylist()]
-    shows = deliver(tmp_path / "shows", "clicks_train", history, files=10)
-    result = jobs.stream_click_model_learning(spark, medium_tables, shows=shows, output=tmp_path / "o", files_per_batch=1)
+    shows, output = deliver(tmp_path / "shows", "clicks_train", history, files=10), tmp_path / "output"
+    result = jobs.stream_click_model_learning(spark, medium_tables, shows=shows, output=output, files_per_batch=1)
     scores = result.toPandas()
     assert rows(result.drop("probability")) == sorted(history)
     assert (scores.probability == 0.5).sum() == -(-len(history) // 10)

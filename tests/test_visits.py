@@ -93,7 +93,8 @@ def test_visitor_sets_of_any_length_read_back_as_pairs(spark, tmp_path, chunk_pr
         "page_views": [(user, page, 0) for page, user in pairs] + [("other", 3, 0), (None, 1, 0)],
         "promoted_content": [(1, 1, 1, 1), (2, 1, 1, 1), (3, 2, 1, 1)],
     }
-    landing_page_visitor_sets(spark, write_tables(tmp_path, tables), output=tmp_path / "sets", chunk_prefix=chunk_prefix)
+    source = write_tables(tmp_path, tables)
+    landing_page_visitor_sets(spark, source, output=tmp_path / "sets", chunk_prefix=chunk_prefix)
     assert rows(unpack_visitors(Tables(spark, {"visitor_sets": tmp_path / "sets"})["visitor_sets"])) == pairs
 
 
