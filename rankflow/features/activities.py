@@ -13,7 +13,8 @@ from rankflow.functions.codes import category_code
 from rankflow.functions.columns import named
 from rankflow.functions.times import calendar_parts
 from rankflow.operators.encoding import MIN_OCCURRENCES, Vocabulary, shared_features
-from rankflow.operators.joins import join_suffixed, lookup, spread
+from rankflow.operators.joins import join_suffixed, lookup
+from rankflow.operators.partitioning import spread
 from rankflow.sources.schemas import LAYOUTS
 
 IDS = ["activity_id", "people_id"]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rankflow.functions.columns import named
 from rankflow.functions.text import split_words, stemmed_text, words_found
-from rankflow.operators.joins import lookup, spread
+from rankflow.operators.joins import lookup
+from rankflow.operators.partitioning import spread
 
 MATCH_FEATURES = ["len_of_query", "word_in_title", "word_in_description"]
 

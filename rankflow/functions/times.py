@@ -14,7 +14,8 @@ from rankflow.functions.columns import ColumnOrName, as_column
 # The epoch millisecond at which the logs' clock starts.
 LOG_ORIGIN_MS = 1465876799998
 
-HOUR_MS = 3_600_000
+MINUTE_MS = 60_000
+HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
 

@@ -76,9 +76,3 @@ def union_all(*parts: DataFrame) -> DataFrame:
 def stack(parts: Mapping[object, DataFrame], tag: str) -> DataFrame:
     """Like :func:`union_all`, with each part's key in the column ``tag`` to tell the parts apart again."""
     return union_all(*[part.withColumn(tag, F.lit(name)) for name, part in parts.items()])
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core work before a costly per-row step, if the input is only a few files."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if len(df.inputFiles()) < cores else df

@@ -15,12 +15,13 @@ def confident(tags: DataFrame, threshold: float = MIN_CONFIDENCE) -> DataFrame:
     return tags.where(F.col("confidence_level") > threshold)
 
 
-def tag_lists(tags: DataFrame) -> DataFrame:
-    """Each document's ascending ``topics`` and ``categories``, with one entry per tag row.
+def tag_lists(tags: DataFrame, repeats: bool = True) -> DataFrame:
+    """Each document's ascending ``topics`` and ``categories``: a tag once per row, or just once.
 
     Repeats are counted first and spelled out last, so only distinct tags are shuffled and sorted.
     """
-    counted = tags.groupBy("document_id", "kind", "tag_id").agg(F.count("*").cast("int").alias("rows"))
+    rows = F.count("*").cast("int") if repeats else F.lit(1)
+    counted = tags.groupBy("document_id", "kind", "tag_id").agg(rows.alias("rows"))
 
     def of_kind(kind: str) -> Column:
         distinct = F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("tag_id", "rows"))))

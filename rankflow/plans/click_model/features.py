@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from rankflow.features.clicks import AD, DISPLAY, ClickFeatures
 from rankflow.functions.columns import named
 from rankflow.functions.hashing import DEFAULT_BITS, cross_slots, slot_of, token
-from rankflow.operators.joins import spread, stack, union_all
+from rankflow.operators.joins import stack, union_all
+from rankflow.operators.partitioning import spread
 from rankflow.operators.profiling import with_all_labels
 from rankflow.operators.shows import SHOW
 from rankflow.sources.tables import Source, Tables
 
 
-def hashed_click_features(spark: SparkSession, source: Source, *, bits: int = DEFAULT_BITS) -> DataFrame:
+def hashed_click_features(
+    spark: SparkSession, source: Source, *, bits: int = DEFAULT_BITS, repeated_tags: bool = True
+) -> DataFrame:
     """Give every distinct show its ``label`` and the ``slots`` of all the click model's features."""
     tables = Tables(spark, source)
     shows = stack({"train": tables["clicks_train"], "test": tables["clicks_test"]}, "subset")
     labelled = shows.select("subset", *SHOW, F.coalesce("clicked", F.lit(0)).alias("label")).distinct()
-    return ClickFeatures(bits=bits).apply(labelled, tables)
+    return ClickFeatures(bits=bits, repeated_tags=repeated_tags).apply(labelled, tables)
 
 
 def crossed_click_features(spark: SparkSession, source: Source, *, bits: int = DEFAULT_BITS) -> DataFrame:

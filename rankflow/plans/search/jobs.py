@@ -13,8 +13,8 @@ from rankflow.features.search import MATCH_FEATURES, match_features
 from rankflow.functions.columns import named
 from rankflow.functions.text import split_words, stemmed_text
 from rankflow.models.relevance import TREES, RelevanceModel
-from rankflow.operators.joins import spread
 from rankflow.operators.metrics import rmse
+from rankflow.operators.partitioning import spread
 from rankflow.operators.splits import digest_below, split
 from rankflow.reporting import report
 from rankflow.sources.scratch import materialize

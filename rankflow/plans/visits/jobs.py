@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.functions.columns import named
-from rankflow.functions.times import HOUR_MS, WEEK_MS, log_date, period_number
+from rankflow.functions.times import HOUR_MS, MINUTE_MS, WEEK_MS, log_date, period_number
 from rankflow.operators.attribution import attribute_visits
 from rankflow.operators.incremental import merge_rows, pending_batches
-from rankflow.operators.joins import keep_keys, lookup, prefilter, union_all
+from rankflow.operators.joins import keep_keys, lookup, prefilter, stack, union_all
+from rankflow.operators.profiling import with_all_labels
 from rankflow.operators.rates import click_counts, is_click
 from rankflow.operators.shows import SHOW, locate_shows, with_ad, with_display
 from rankflow.operators.visits import (
     VISITOR,
+    count_visits,
     flag_visited,
     join_visitor_chunks,
     landing_visits,
@@ -30,7 +32,7 @@ from rankflow.operators.visits import (
     with_next_visit,
 )
 from rankflow.reporting import report
-from rankflow.sources.scratch import scratch_path
+from rankflow.sources.scratch import materialize, scratch_path
 from rankflow.sources.sinks import write_csv
 from rankflow.sources.stored_table import StoredTable
 from rankflow.sources.tables import Source, Tables
@@ -126,6 +128,29 @@ def advertiser_attribution_report(spark: SparkSession, source: Source, *, window
     return events.groupBy("advertiser_id", log_date("show_ts_ms").alias("display_date")).agg(*figures)
 
 
+def attribution_window_sweep(
+    spark: SparkSession, source: Source, *, minutes: Sequence[int] = (10, 60, 1440)
+) -> DataFrame:
+    """Show for several windows how well the one-to-one credits of labelled shows agree with their clicks.
+
+    ``precision`` is the share of credited shows that were clicked, and ``recall`` the share of clicked
+    shows that are credited. The logs are narrowed once for all windows.
+    """
+    tables = Tables(spark, source)
+    shows, visits = _followed_up(tables, tables["clicks_train"])
+    visits = materialize(count_visits(visits), "visits")
+    claims = stack({length: attribute_visits(shows, visits, length * MINUTE_MS) for length in minutes}, "minutes")
+    counts = click_counts(claims.join(shows.select(*SHOW, "clicked"), SHOW), "minutes")
+    all_clicks = tables["clicks_train"].where(is_click()).distinct().agg(F.count("*")).scalar()
+    figures = named(
+        credited_shows="show_count",
+        credited_clicks="click_count",
+        precision=F.try_divide("click_count", "show_count"),
+        recall=F.try_divide("click_count", all_clicks),
+    )
+    return with_all_labels(counts, "minutes", minutes, ["show_count", "click_count"]).select("minutes", *figures)
+
+
 def approx_visit_delay_quantiles(
     spark: SparkSession, source: Source, *, percents: Sequence[int] = (25, 50, 75, 90, 95, 99)
 ) -> DataFrame:

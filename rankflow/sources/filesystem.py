@@ -27,6 +27,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
     def has_match(self, pattern: str) -> bool:
         """Whether anything in this folder matches a glob pattern."""
         return bool(self._files.globStatus((self / pattern)._path))

@@ -67,11 +67,7 @@ class StoredTable:
         """
         folders = self.live_folders()
         rows = restrict(self._scan(folders))
-        if self.keys and len(folders) > 1:
-            values = [name for name in self._columns.names if name not in self.keys]
-            newest = F.max_by(F.struct(*values), "version").alias("newest")
-            rows = rows.groupBy(self.keys).agg(newest).select(*self.keys, "newest.*")
-        return rows.select(self._columns.names)
+        return (self._newest(rows) if self.keys and len(folders) > 1 else rows).select(self._columns.names)
 
     def history(self) -> DataFrame:
         """The rows that all batches wrote, including those replaced since."""
@@ -102,7 +98,15 @@ class StoredTable:
         if len(self.live_folders()) < MAX_UPSERT_FOLDERS:
             self.append(rows, batch, **notes)
         else:
-            self.replace(self.read().join(rows, self.keys, "left_anti").unionByName(rows), batch, **notes)
+            latest = rows.to(self._columns).withColumn("version", F.lit(self._next_version()))
+            self.replace(self._newest(self._scan(self.live_folders()).unionByName(latest)), batch, **notes)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = F.struct(*[name for name in self._columns.names if name not in self.keys])
+        return versions.groupBy(self.keys).agg(F.max_by(values, "version").alias("row")).select(*self.keys, "row.*")
+
+    def _next_version(self) -> str:
+        return f"{len(self.commits):010d}"
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -113,7 +117,7 @@ class StoredTable:
     def _commit(self, rows: DataFrame, batch: object, complete: bool, notes: Mapping[str, object]) -> None:
         if batch in self:
             return
-        number = f"{len(self.commits):010d}"
+        number = self._next_version()
         commit = Commit(str(batch), f"version={number}_{uuid.uuid4().hex[:8]}", complete, notes)
         rows.to(self._columns).write.parquet(f"{self.path}/{commit.folder}", partitionBy=self._partition_by)
         (self._records / f"{number}.json").publish_line(json.dumps(asdict(commit)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rankflow.features.clicks import AD, ClickFeatures
 from rankflow.functions.times import HOUR_MS, log_hour
 from rankflow.models.ftrl import MINI_BATCH_ALPHA, Ftrl
+from rankflow.operators.incremental import merge_rows
 from rankflow.operators.joins import lookup
 from rankflow.operators.ranking import ranked_lists
 from rankflow.operators.rates import click_counts, click_rates
@@ -54,9 +55,18 @@ def stream_displays_per_hour(
 ) -> DataFrame:
     """Keep the number of displays in each UTC hour current. A redelivered display counts once."""
     table = StoredTable(spark, output, "hour_start timestamp, display_count bigint", ["hour_start"])
-    fresh = arriving(spark, displays, "displays", files_per_batch).select("display_id", "ts_ms")
-    hours = fresh.dropDuplicates(["display_id"]).groupBy(log_hour("ts_ms").alias("hour_start"))
-    run_stream(hours.agg(F.count("*").alias("display_count")), table, table.upsert, follow, state_partitions)
+
+    def count_new(seen: DataFrame, batch: int) -> None:
+        new = seen.where("is_new").withColumn("display_count", F.lit(1))
+        hours = merge_rows(table.read(), new, "hour_start", {"display_count": F.sum, "is_new": F.bool_or})
+        table.upsert(hours.where("is_new"), batch)
+
+    # A display is new if all its rows came in one batch. Unlike dropDuplicates, an aggregation combines
+    # copies before the shuffle, so a display redelivered without end does not flood one task.
+    log = arriving(spark, displays, "displays", files_per_batch).withColumn("batch_time", F.current_timestamp())
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    sightings = log.groupBy("display_id", log_hour("ts_ms").alias("hour_start")).agg(is_new)
+    run_stream(sightings, table, count_new, follow, state_partitions)
     return table.read()
 
 
