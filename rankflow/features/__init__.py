@@ -1 +1 @@
-"""Feature tables for the click, relevance and outcome models."""
+"""Histories for the rankings, and feature tables for the click, relevance and outcome models."""

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.functions.columns import named
-from rankflow.functions.text import split_words, stemmed_text, words_found
-from rankflow.operators.joins import lookup
+from rankflow.functions.text import split_words, stem_words, words_found
+from rankflow.operators.joins import salted_lookup, salts_per_key
 from rankflow.operators.partitioning import spread
 
 MATCH_FEATURES = ["len_of_query", "word_in_title", "word_in_description"]
@@ -20,7 +20,7 @@ def match_features(pairs: DataFrame, descriptions: DataFrame, stem: bool = True)
     """
 
     def prepare(text: str) -> Column:
-        return stemmed_text(text) if stem else F.lower(text)
+        return stem_words(text)["stemmed"] if stem else F.lower(text)
 
     kept = [name for name in pairs.columns if name not in ("search_term", "product_title")]
     searches = spread(pairs, "id").select(
@@ -32,4 +32,5 @@ def match_features(pairs: DataFrame, descriptions: DataFrame, stem: bool = True)
         word_in_title=words_found("words", "title"),
         word_in_description=words_found("words", "text"),
     )
-    return lookup(searches, texts, "product_uid").select(*kept, *features)
+    salts = salts_per_key(pairs, "product_uid")
+    return salted_lookup(searches, texts, "product_uid", salts, row_id="id").select(*kept, *features)

@@ -6,7 +6,8 @@ without Spark.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import combinations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,9 +46,7 @@ def slot_of(text: ColumnOrName, bits: int = DEFAULT_BITS) -> Column:
 
 def hash_values(features: Mapping[str, ColumnOrName], bits: int = DEFAULT_BITS) -> Column:
     """An array with the slot of each named value that is present."""
-    # Unlike array_compact, removing a marker keeps the hashing in generated code.
-    slots = [F.coalesce(slot_of(token(name, value), bits), F.lit(-1)) for name, value in features.items()]
-    return F.array_remove(F.array(*slots).cast("array<int>"), -1)
+    return _slots_of((token(name, value) for name, value in features.items()), bits)
 
 
 def hash_list(name: str, values: ColumnOrName, bits: int = DEFAULT_BITS) -> Column:
@@ -56,11 +55,24 @@ def hash_list(name: str, values: ColumnOrName, bits: int = DEFAULT_BITS) -> Colu
     return F.coalesce(F.array_compact(slots), F.array())
 
 
-def cross_slots(slots: ColumnOrName, bits: int = DEFAULT_BITS) -> Column:
-    """The interactions of one row's features: the slot of ``a_b`` for every ``a`` listed before ``b``."""
+def cross_slots(slots: ColumnOrName, bits: int = DEFAULT_BITS, max_length: int | None = None) -> Column:
+    """The interactions of one row's features: the slot of ``a_b`` for every ``a`` listed before ``b``.
+
+    Give ``max_length`` if no row can have more slots than that. The pairs then run as generated code,
+    which is much faster than looping over the array.
+    """
+    if max_length is not None:
+        entries = [F.get(slots, position) for position in range(max_length)]
+        return F.sort_array(_slots_of((composite_key(a, b) for a, b in combinations(entries, 2)), bits))
 
     def with_later(earlier: Column, position: Column) -> Column:
         rest = F.slice(slots, position + 2, F.size(slots))
         return F.transform(rest, lambda later: slot_of(composite_key(earlier, later), bits))
 
     return F.sort_array(F.flatten(F.transform(slots, with_later)))
+
+
+def _slots_of(tokens: Iterable[Column], bits: int) -> Column:
+    # Unlike array_compact, removing a marker for the null tokens keeps the hashing in generated code.
+    slots = [F.coalesce(slot_of(text, bits), F.lit(-1)) for text in tokens]
+    return F.array_remove(F.array(*slots).cast("array<int>"), -1)

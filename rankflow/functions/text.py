@@ -13,6 +13,8 @@ from rankflow.functions import stemming
 from rankflow.functions.columns import ColumnOrName
 
 REMEMBERED_STEMS = 200_000
+# The characters beyond ASCII that have the Unicode property White_Space.
+WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 # The stemmer travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(stemming)
@@ -23,22 +25,26 @@ def split_words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(?U)\S+"), 0)
 
 
-def stemmed_text(text: ColumnOrName) -> Column:
-    """The stems of the lower-cased words, in order, joined by single spaces.
+def stem_words(text: ColumnOrName) -> Column:
+    """A struct of ``stemmed``, the stems of the lower-cased words joined by single spaces, and ``word_count``.
 
-    Nothing is shuffled. Each Arrow batch is reduced to its vocabulary, so Python sees a word once per
-    task rather than once per occurrence.
+    Words are those of :func:`split_words`. Nothing is shuffled. Each Arrow batch is reduced to its
+    vocabulary, so Python sees a word once per task rather than once per occurrence.
     """
 
-    @F.arrow_udf("string")
-    def join_stems(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        stem = lru_cache(REMEMBERED_STEMS)(stemming.stem)
+    @F.arrow_udf("struct<stemmed: string, word_count: int>")
+    def stem_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        stem = lru_cache(REMEMBERED_STEMS)(lambda word: stemming.stem(word.lower()))
         for texts in batches:
-            words = texts.values.dictionary_encode()
+            spaced = pc.ascii_trim_whitespace(pc.replace_substring_regex(texts.fill_null(""), WIDE_SPACE, " "))
+            lists = pc.ascii_split_whitespace(spaced)
+            words = lists.values.dictionary_encode()
             stems = pa.array([stem(word) for word in words.dictionary.to_pylist()], pa.string())
-            yield pc.binary_join(pa.ListArray.from_arrays(texts.offsets, stems.take(words.indices)), " ")
+            stemmed = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, stems.take(words.indices)), " ")
+            word_count = pc.if_else(pc.equal(spaced, ""), 0, lists.value_lengths()).cast(pa.int32())
+            yield pa.StructArray.from_arrays([stemmed, word_count], ["stemmed", "word_count"])
 
-    return join_stems(split_words(F.lower(text)))
+    return stem_texts(text)
 
 
 def words_found(words: ColumnOrName, text: ColumnOrName) -> Column:

@@ -7,7 +7,6 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from rankflow.features.activities import LABEL, ActivityEncoder
 from rankflow.functions.columns import named
-from rankflow.models.linear import MAX_WEIGHTS, with_probability
+from rankflow.models.linear import MAX_WEIGHTS, slot_table, with_probability
 from rankflow.operators.encoding import Vocabulary
 from rankflow.sources.filesystem import Location
 from rankflow.sources.scratch import scratch_path
@@ -61,8 +60,7 @@ class OutcomeModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the vocabulary, the weights and then the settings, which show that the model is complete."""
         self.encoder.vocabulary.save(f"{path}/vocabulary")
-        weights = pa.table({"slot": np.arange(len(self.weights)), "weight": self.weights})
-        spark.createDataFrame(weights).write.parquet(f"{path}/weights")
+        slot_table(spark, np.arange(len(self.weights)), weight=self.weights).write.parquet(f"{path}/weights")
         settings = {"pooled": self.encoder.pooled, "max_size": self.encoder.max_size}
         Location(spark, f"{path}/settings.json").publish_line(json.dumps(settings))
 

@@ -8,11 +8,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankflow.operators.partitioning import unpinned
+
 Keys = str | Sequence[str]
 
 # This many 64-bit keys make a broadcast of roughly 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
-_NO_PARTITION_LIMIT = 2**31 - 1
+
+ROWS_PER_SALT = 1_000
+MAX_SALTS = 10_000
+# A key outside this many busiest ones holds less than a ten-thousandth of the rows and is joined unsalted.
+MAX_SALTED_KEYS = 10_000
 
 
 def as_list(keys: Keys) -> list[str]:
@@ -23,11 +29,28 @@ def as_list(keys: Keys) -> list[str]:
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
     """Join rows to a table of their keys, leaving Spark free to broadcast it or to split hot keys.
 
-    Adaptive execution splits a hot key only if both sides come straight from the join's own shuffle.
-    A dimension that was just aggregated on the key would skip that shuffle and so pin the hot key to
-    one task. ``coalesce`` without an effective limit moves no data but drops the known partitioning.
+    That holds under Spark's default settings, also when the steps around the join group by the same key.
+    """
+    return unpinned(facts.join(unpinned(dimension), as_list(keys), how))
+
+
+def salts_per_key(facts: DataFrame, key: str) -> DataFrame:
+    """The busiest keys, each with a number of ``salts`` in proportion to its rows."""
+    busiest = facts.groupBy(key).count().where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), key)
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    return F.broadcast(busiest.limit(MAX_SALTED_KEYS).select(key, salts.alias("salts")))
+
+
+def salted_lookup(facts: DataFrame, dimension: DataFrame, key: str, salts: DataFrame, row_id: str) -> DataFrame:
+    """A left :func:`lookup` for a dimension with large rows, given the :func:`salts_per_key` of the facts.
+
+    Adaptive execution judges skew by the bytes that enter a join, so it misses a key whose many small rows
+    each meet one long text. Such a key's rows are dealt over its salts, and its text is copied to each.
     """
-    return facts.join(dimension.coalesce(_NO_PARTITION_LIMIT), as_list(keys), how)
+    count = F.coalesce("salts", F.lit(1))
+    dealt = facts.join(salts, key, "left").withColumn("salt", F.pmod(F.xxhash64(row_id), count))
+    copied = dimension.join(salts, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return lookup(dealt.drop("salts"), copied.drop("salts"), [key, "salt"]).drop("salt")
 
 
 def keep_keys(df: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keeping all cores busy on small inputs."""
+"""Keeping all cores busy, whether an input is small or one of its keys is hot."""
 
 from __future__ import annotations
 
@@ -11,6 +11,16 @@ from rankflow.sources.filesystem import Location
 # The usual size of a Parquet row group, which is the least that one task can read.
 ROW_GROUP_BYTES = 128 * 2**20
 FILES_TO_MEASURE = 8
+NO_PARTITION_LIMIT = 2**31 - 1
+
+
+def unpinned(df: DataFrame) -> DataFrame:
+    """The same partitions, which the next step may no longer take to be grouped by any key.
+
+    Adaptive execution splits a hot join key only if neither the step before the join nor the one after it
+    shares the join's partitioning. ``coalesce`` without an effective limit moves no data but hides it.
+    """
+    return df.coalesce(NO_PARTITION_LIMIT)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Click counts and rates. A history is a table of shows with a ``clicked`` column."""
+"""Click counts and rates.
+
+A history is a table of shows with a ``clicked`` column, or one already counted into ``show_count`` and
+``click_count``.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +18,8 @@ PAGE_SMOOTHING = 1
 
 def click_counts(history: DataFrame, keys: Keys = "ad_id") -> DataFrame:
     """``show_count`` and ``click_count`` per key. Every row counts, repeats included."""
+    if "clicked" not in history.columns:
+        return history.groupBy(keys).agg(*summed_counts())
     return history.groupBy(keys).agg(*named(show_count=F.count("*"), click_count=F.count_if(is_click())))
 
 
@@ -39,4 +45,5 @@ def click_rates(history: DataFrame, keys: Keys = "ad_id", reg: float = AD_SMOOTH
 
 def global_rate(history: DataFrame) -> Column:
     """All clicks over all shows as a scalar subquery; 0 for an empty history."""
-    return history.agg(F.coalesce(F.avg(is_click().cast("int")), F.lit(0.0))).scalar()
+    rate = F.coalesce(F.try_divide("click_count", "show_count"), F.lit(0.0))
+    return click_counts(history, []).select(rate).scalar()

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from rankflow.features.clicks import AD, DISPLAY, ClickFeatures
 from rankflow.functions.columns import named
-from rankflow.functions.hashing import DEFAULT_BITS, cross_slots, slot_of, token
+from rankflow.functions.hashing import DEFAULT_BITS, slot_of, token
 from rankflow.operators.joins import stack, union_all
-from rankflow.operators.partitioning import spread
 from rankflow.operators.profiling import with_all_labels
 from rankflow.operators.shows import SHOW
 from rankflow.sources.tables import Source, Tables
@@ -29,9 +28,8 @@ def hashed_click_features(
 
 def crossed_click_features(spark: SparkSession, source: Source, *, bits: int = DEFAULT_BITS) -> DataFrame:
     """Give every distinct test show the slots of its ad and display features and of their interactions."""
-    tables = Tables(spark, source)
-    hashed = ClickFeatures((*AD, *DISPLAY), bits).apply(tables["clicks_test"].distinct(), tables)
-    return spread(hashed, *SHOW).withColumn("crosses", cross_slots("slots", bits))
+    tables, features = Tables(spark, source), ClickFeatures((*AD, *DISPLAY), bits)
+    return features.with_crosses(features.apply(tables["clicks_test"].distinct(), tables))
 
 
 def hash_collision_report(

@@ -68,7 +68,10 @@ def wide_click_table(spark: SparkSession, source: Source, *, output: str | None
     placed = with_display(tables["clicks_train"], displays, *place, how="inner")
     owned = with_ad(placed, tables["promoted_content"], "advertiser_id", how="inner")
     categories = tables["top_categories"] if "top_categories" in tables else top_category(tables["documents_tags"])
-    wide = lookup(owned, categories, "document_id", "inner").select(
+    shows = lookup(owned, categories, "document_id")
+    sizes = named(before_categories=F.count("*"), after_categories=F.count("category_id"))
+    report("Rows", lambda: shows.agg(*sizes).first().asDict())
+    wide = shows.where(F.isnotnull("category_id")).select(
         *SHOW,
         is_click().alias("clicked"),
         *place,
@@ -76,7 +79,6 @@ def wide_click_table(spark: SparkSession, source: Source, *, output: str | None
         "category_id",
         country_code("geo_location").alias("country"),
     )
-    report("Rows", lambda: {"before_categories": owned.count(), "after_categories": wide.count()})
     if output:
         write_csv(wide, output)
     return wide

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankflow.features.history import known_visitors
 from rankflow.functions.columns import named
 from rankflow.functions.geo import country_code
 from rankflow.functions.times import HOUR_MS, log_date
@@ -21,7 +22,7 @@ from rankflow.operators.rates import PAGE_SMOOTHING, click_counts
 from rankflow.operators.scoring import PAGE_AND_AD, rate_score, score_by_page, score_by_rate, tiered_score, with_history
 from rankflow.operators.shows import locate_shows, with_display
 from rankflow.operators.splits import CUTOFF_MS, after, lowest_digests, split
-from rankflow.operators.visits import flag_visited, landing_visits
+from rankflow.operators.visits import flag_visited
 from rankflow.plans.ranking.jobs import (
     rank_ads_by_attributed_visits,
     rank_ads_by_click_rate,
@@ -98,7 +99,7 @@ def compare_ranking_policies(spark: SparkSession, source: Source, *, share: floa
     displays, ads = tables["displays"], tables["promoted_content"]
     history, valid = _hold_out(tables["clicks_train"], share)
     shows = locate_shows(score_by_page(valid.distinct(), history, displays), displays, ads)
-    known = with_history(flag_visited(shows, landing_visits(tables["page_views"], ads)), history)
+    known = with_history(flag_visited(shows, known_visitors(tables)), history)
     policies = {
         "click_rate": rate_score(),
         "page_context": F.col("score"),

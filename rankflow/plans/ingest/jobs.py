@@ -11,11 +11,12 @@ from rankflow.features.activities import LABEL
 from rankflow.functions.codes import platform_number, whole_number
 from rankflow.functions.columns import ColumnOrName, named
 from rankflow.functions.times import log_date, log_timestamp
-from rankflow.operators.joins import lookup, stack
+from rankflow.operators.joins import salted_lookup, salts_per_key, stack
 from rankflow.operators.profiling import profile_columns
 from rankflow.sources.csv_files import read_by_header, read_with_inference, reject_malformed
 from rankflow.sources.filesystem import Location
 from rankflow.sources.schemas import LAYOUTS, PAGE_VIEWS
+from rankflow.sources.sinks import require_new
 from rankflow.sources.stored_table import StoredTable
 from rankflow.sources.tables import Source, Tables
 
@@ -29,9 +30,12 @@ def ingest_displays_with_quarantine(
 ) -> DataFrame:
     """Load the display log into a typed table by UTC date, and set malformed rows aside.
 
-    Writes Parquet to ``accepted`` and ``quarantined`` below ``output``; the latter holds each row's text
-    and the reason. Returns all rows as read back from both, with their ``status``.
+    Writes Parquet to ``accepted`` and ``quarantined`` below ``output``. Other jobs take the former as the
+    table ``displays``; the latter holds each row's text and the reason. Returns all rows as read back from
+    both, with their ``status``.
     """
+    accepted_path, quarantine_path = f"{output}/accepted", f"{output}/quarantined"
+    require_new(spark, accepted_path, quarantine_path)
     layout = replace(LAYOUTS["displays"], multiline=multiline)
     raw = read_by_header(spark, files, layout.as_text(), malformed_column="raw_line")
     ids = {name: whole_number(name) for name in ("display_id", "document_id")}
@@ -50,12 +54,13 @@ def ingest_displays_with_quarantine(
         common = named(display_id=ids["display_id"], uuid="uuid", document_id=ids["document_id"])
         return rows.select(*common, *named(shown_at=log_timestamp(time), geo_location="geo_location", **others))
 
-    accepted = typed(good, platform=platform, display_date=log_date(time))
-    accepted.write.parquet(f"{output}/accepted", partitionBy="display_date")
-    bad.write.parquet(f"{output}/quarantined")
+    accepted = typed(good, ts_ms=time, platform="platform", platform_number=platform, display_date=log_date(time))
+    accepted.write.parquet(accepted_path, partitionBy="display_date")
+    bad.write.parquet(quarantine_path)
+    loaded = spark.read.schema(accepted.schema).parquet(accepted_path)
     outputs = {
-        "accepted": spark.read.schema(accepted.schema).parquet(f"{output}/accepted"),
-        "quarantined": typed(spark.read.schema(bad.schema).parquet(f"{output}/quarantined"), raw_platform="platform"),
+        "accepted": loaded.withColumn("platform", F.col("platform_number")),
+        "quarantined": typed(spark.read.schema(bad.schema).parquet(quarantine_path), raw_platform="platform"),
     }
     return stack(outputs, "status").select(
         "display_id", "uuid", "document_id", "shown_at", "platform", "geo_location", "status", "raw_platform"
@@ -68,7 +73,8 @@ def ingest_page_views_by_header(
     """Add the page view files not loaded yet to the stored table at ``output``, partitioned by UTC date.
 
     Columns are found by header name in each file. A load's rows and the names of its files become visible
-    together, so a restart neither loses a file nor loads one twice. Returns the whole table.
+    together, so a restart neither loses a file nor loads one twice. Returns the whole table, which other
+    jobs take as ``page_views``.
     """
     table = StoredTable(spark, output, f"{PAGE_VIEWS}, view_date date", partition_by="view_date")
     loaded = {file for commit in table.commits for file in commit.notes["files"]}
@@ -84,7 +90,8 @@ def ingest_search_files(spark: SparkSession, source: Source) -> DataFrame:
     """Stack ``search_train`` and ``search_test`` (ISO-8859-1) and attach the descriptions (UTF-8)."""
     tables = Tables(spark, source)
     pairs = stack({False: tables["search_train"], True: tables["search_test"]}, "is_test")
-    return lookup(pairs, tables["product_descriptions"], "product_uid").select(
+    salts = salts_per_key(pairs, "product_uid")
+    return salted_lookup(pairs, tables["product_descriptions"], "product_uid", salts, row_id="id").select(
         "id", "product_uid", "is_test", "product_title", "search_term", "relevance", "product_description"
     )
 

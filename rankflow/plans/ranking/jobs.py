@@ -2,6 +2,9 @@
 
 Unless a job says otherwise, it returns one row per display with all its distinct ads in ``ad_ids``,
 best first and ties by lower ad id.
+
+Rankings by an ad's overall history take the table ``ad_rates`` in place of ``clicks_train`` if the source
+has it, and so need not count the log again.
 """
 
 from __future__ import annotations
@@ -9,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankflow.features.history import ad_history, known_visitors
 from rankflow.functions.times import HOUR_MS
 from rankflow.operators.attribution import attribute_visits
 from rankflow.operators.joins import lookup
@@ -23,6 +27,15 @@ from rankflow.sources.sinks import write_csv, write_lines, write_ranked_csv, wri
 from rankflow.sources.tables import Source, Tables
 
 SCORE_FILE = CsvLayout("display_id bigint, ad_id bigint, score double")
+TIERED_INPUTS = (
+    "clicks_train",
+    "clicks_test",
+    "displays",
+    "promoted_content",
+    "page_views",
+    "ad_rates",
+    "landing_visitors",
+)
 
 
 def rank_ads_by_click_rate(
@@ -33,7 +46,7 @@ def rank_ads_by_click_rate(
     CSV inputs are read by position. Writes headerless lines ``display_id,ad ad ad``.
     """
     tables = Tables(spark, source, by_position=True)
-    lists = ranked_lists(score_by_rate(tables["clicks_test"], tables["clicks_train"], reg=reg))
+    lists = ranked_lists(score_by_rate(tables["clicks_test"], ad_history(tables), reg=reg))
     if output:
         write_ranked_lines(lists, output)
     return lists
@@ -56,15 +69,14 @@ def rank_ads_by_page_context(
 def rank_ads_visited_first(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Put first the ads whose landing page the user ever viewed, then order by click history.
 
-    The five inputs and ``scored_candidates`` are left as temporary views for SQL. Writes headerless
-    lines ``display_id,ad ad ad``. Uses views made after the display.
+    The inputs and ``scored_candidates`` are left as temporary views for SQL. The table ``landing_visitors``
+    may stand in for the view log. Writes headerless lines ``display_id,ad ad ad``. Uses views made after
+    the display.
     """
     tables = Tables(spark, source)
-    tables.register("clicks_train", "clicks_test", "displays", "promoted_content", "page_views")
-    ads = tables["promoted_content"]
-    shows = locate_shows(tables["clicks_test"], tables["displays"], ads)
-    flagged = flag_visited(shows, landing_visits(tables["page_views"], ads))
-    scored = score_tiered(flagged, tables["clicks_train"], "visited")
+    tables.register(*[name for name in TIERED_INPUTS if name in tables])
+    shows = locate_shows(tables["clicks_test"], tables["displays"], tables["promoted_content"])
+    scored = score_tiered(flag_visited(shows, known_visitors(tables)), ad_history(tables), "visited")
     scored.createOrReplaceTempView("scored_candidates")
     lists = label_later_views(ranked_lists(scored), "ad_ids")
     if output:
@@ -80,7 +92,7 @@ def rank_ads_by_attributed_visits(
     Writes CSV with the header ``display_id,ad_id``. Uses views made after the display.
     """
     tables = Tables(spark, source)
-    scored = score_by_attributed_visits(tables["clicks_test"], tables["clicks_train"], tables, window_ms)
+    scored = score_by_attributed_visits(tables["clicks_test"], ad_history(tables), tables, window_ms)
     lists = label_later_views(ranked_lists(scored), "ad_ids")
     if output:
         write_ranked_csv(lists, output)
@@ -99,7 +111,7 @@ def score_by_attributed_visits(candidates: DataFrame, history: DataFrame, tables
 def top_ads_per_display(spark: SparkSession, source: Source, *, k: int = 12) -> DataFrame:
     """Give the best ``k`` ads of each display by click rate, as rows numbered from 1."""
     tables = Tables(spark, source)
-    scored = score_by_rate(tables["clicks_test"].distinct(), tables["clicks_train"])
+    scored = score_by_rate(tables["clicks_test"].distinct(), ad_history(tables))
     return top_k(scored, k).select("display_id", "ad_rank", "ad_id", "score")
 
 
@@ -109,7 +121,7 @@ def rerank_candidate_lists(spark: SparkSession, source: Source, *, output: str |
     Writes CSV with the header ``display_id,ad_id``.
     """
     tables = Tables(spark, source)
-    lists = repack_lists(score_by_rate(unpack_lists(tables["candidate_lists"]), tables["clicks_train"]))
+    lists = repack_lists(score_by_rate(unpack_lists(tables["candidate_lists"]), ad_history(tables)))
     if output:
         write_ranked_csv(lists, output)
     return lists
@@ -123,7 +135,7 @@ def score_candidates_by_click_rate(
     This is the first stage of the two-stage ranking. Writes CSV with the header ``display_id,ad_id,prop``.
     """
     tables = Tables(spark, source)
-    known = with_history(tables["clicks_test"], tables["clicks_train"])
+    known = with_history(tables["clicks_test"], ad_history(tables))
     scores = known.select(*SHOW, smoothed_rate().alias("prop"))
     if output:
         write_csv(scores, output, header)

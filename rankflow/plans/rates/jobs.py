@@ -22,12 +22,13 @@ from rankflow.operators.rates import (
 from rankflow.operators.scoring import PAGE_AND_AD, prior_score, with_history
 from rankflow.operators.shows import with_ad, with_display
 from rankflow.operators.tags import confident
+from rankflow.sources.schemas import AD_COUNTS
 from rankflow.sources.scratch import scratch_path
 from rankflow.sources.stored_table import StoredTable
 from rankflow.sources.tables import Source, Tables
 
 COUNTS = ["show_count", "click_count"]
-RATE_TABLE = "ad_id bigint, show_count bigint, click_count bigint, rate double, first_date date, last_date date"
+RATE_TABLE = f"{AD_COUNTS}, rate double, first_date date, last_date date"
 UNDATED = "undated"
 
 
@@ -92,7 +93,8 @@ def merge_daily_click_counts(spark: SparkSession, source: Source, *, output: str
     """Merge each day's labelled shows into the stored table of ad click rates at ``output``.
 
     Days are UTC dates and go in ascending order; shows without a display form a last, undated batch.
-    A day that the table already holds is skipped, so offer a day only when it is complete.
+    A day that the table already holds is skipped, so offer a day only when it is complete. The rankings
+    take the result as the table ``ad_rates``.
     """
     tables = Tables(spark, source)
     stored = StoredTable(spark, output or scratch_path(spark, "ad-rates"), RATE_TABLE, keys=["ad_id"])

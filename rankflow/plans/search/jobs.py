@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rankflow.features.search import MATCH_FEATURES, match_features
 from rankflow.functions.columns import named
-from rankflow.functions.text import split_words, stemmed_text
+from rankflow.functions.text import stem_words
 from rankflow.models.relevance import TREES, RelevanceModel
 from rankflow.operators.metrics import rmse
 from rankflow.operators.partitioning import spread
@@ -24,9 +24,8 @@ from rankflow.sources.tables import Source, Tables
 
 def stem_product_descriptions(spark: SparkSession, source: Source) -> DataFrame:
     """Stem every product description whole, and count its words."""
-    descriptions, text = Tables(spark, source)["product_descriptions"], "product_description"
-    columns = named(stemmed=stemmed_text(text), word_count=F.size(split_words(text)))
-    return spread(descriptions, "product_uid").select("product_uid", *columns)
+    descriptions = spread(Tables(spark, source)["product_descriptions"], "product_uid")
+    return descriptions.withColumn("words", stem_words("product_description")).select("product_uid", "words.*")
 
 
 def search_match_features(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankflow.features.history import known_visitors
 from rankflow.functions.columns import named
 from rankflow.functions.times import HOUR_MS, MINUTE_MS, WEEK_MS, log_date, period_number
 from rankflow.operators.attribution import attribute_visits
@@ -32,25 +33,22 @@ from rankflow.operators.visits import (
     with_next_visit,
 )
 from rankflow.reporting import report
+from rankflow.sources.schemas import LANDING_VISITORS
 from rankflow.sources.scratch import materialize, scratch_path
 from rankflow.sources.sinks import write_csv
 from rankflow.sources.stored_table import StoredTable
 from rankflow.sources.tables import Source, Tables
 
-VISITOR_TABLE = "document_id bigint, uuid string, view_count bigint, first_ts_ms bigint, last_ts_ms bigint"
+VISITOR_TABLE = f"{LANDING_VISITORS}, view_count bigint, first_ts_ms bigint, last_ts_ms bigint"
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%; small sets are counted almost exactly.
 REACH_SKETCH_BITS = 14
 # A quantile's position is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 10_000
 
 
-def _shows_and_visits(tables: Tables, shows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    ads = tables["promoted_content"]
-    return locate_shows(shows, tables["displays"], ads), landing_visits(tables["page_views"], ads)
-
-
 def _followed_up(tables: Tables, shows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return narrow(*_shows_and_visits(tables, shows))
+    ads = tables["promoted_content"]
+    return narrow(locate_shows(shows, tables["displays"], ads), landing_visits(tables["page_views"], ads))
 
 
 def _all_shows(tables: Tables) -> DataFrame:
@@ -64,7 +62,8 @@ def _landing_views(tables: Tables) -> DataFrame:
 def flag_visited_shows(spark: SparkSession, source: Source) -> DataFrame:
     """Flag every show, labelled or not, whose user viewed the ad's landing page at any time."""
     tables = Tables(spark, source)
-    return flag_visited(*_shows_and_visits(tables, _all_shows(tables).distinct())).select(*SHOW, *VISITOR, "visited")
+    shows = locate_shows(_all_shows(tables).distinct(), tables["displays"], tables["promoted_content"])
+    return flag_visited(shows, known_visitors(tables)).select(*SHOW, *VISITOR, "visited")
 
 
 def visits_within_hour_of_show(
@@ -195,15 +194,16 @@ def merge_landing_page_visitors(spark: SparkSession, source: Source, *, output:
     """Merge each week's page views into the stored table at ``output`` of who viewed which landing page.
 
     Weeks go newest first, so that a backfill is useful early, and each writes only the pairs it touches.
-    A week that the table already holds is skipped, so offer a week only when it is complete.
+    A week that the table already holds is skipped, so offer a week only when it is complete. Other jobs
+    take the result as the table ``landing_visitors``.
     """
     pair = ["document_id", "uuid"]
     stored = StoredTable(spark, output or scratch_path(spark, "visitors"), VISITOR_TABLE, keys=pair)
-    views = _landing_views(Tables(spark, source)).select(
-        *pair, *named(view_count=F.lit(1), first_ts_ms="ts_ms", last_ts_ms="ts_ms")
-    )
+    week = period_number("ts_ms", WEEK_MS).alias("week")
+    figures = named(view_count=F.count("*"), first_ts_ms=F.min("ts_ms"), last_ts_ms=F.max("ts_ms"))
+    weekly = _landing_views(Tables(spark, source)).groupBy(*pair, week).agg(*figures)
     rules = {"view_count": F.sum, "first_ts_ms": F.min, "last_ts_ms": F.max}
-    for week, batch in pending_batches(views, period_number("first_ts_ms", WEEK_MS), stored, newest_first=True):
+    for number, batch in pending_batches(weekly, F.col("week"), stored, newest_first=True):
         known = stored.read(partial(keep_keys, other=batch, keys=pair))
-        stored.upsert(merge_rows(known, batch, pair, rules), week)
+        stored.upsert(merge_rows(known, batch, pair, rules), number)
     return stored.read()

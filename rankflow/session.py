@@ -12,8 +12,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even when the step after the join then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Stream state never expires, so it belongs on disk rather than on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

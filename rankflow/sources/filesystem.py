@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,27 +32,30 @@ class Location:
         """The length of this file in bytes."""
         return self._files.getFileStatus(self._path).getLen()
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether anything in this folder matches a glob pattern."""
-        return bool(self._files.globStatus((self / pattern)._path))
-
     def data_files(self) -> list[str]:
         """The files at or below this path, which may be a glob, in name order.
 
         Names starting with ``_`` or ``.`` are skipped, as Spark's readers skip them.
         """
-        pending = list(self._files.globStatus(self._path) or ())
-        if not pending:
+        return sorted(self._walk(self._matches()))
+
+    def any_data_file(self) -> str | None:
+        """One of :meth:`data_files`, found without listing every folder; ``None`` if there is none."""
+        return next(self._walk(self._matches()), None)
+
+    def _matches(self) -> Iterable:
+        matches = self._files.globStatus(self._path)
+        if not matches:
             raise FileNotFoundError(f"{self} does not exist")
-        files = []
-        while pending:
-            entry = pending.pop()
+        return matches
+
+    def _walk(self, entries: Iterable) -> Iterator[str]:
+        for entry in entries:
             if entry.isDirectory():
                 children = self._files.listStatus(entry.getPath())
-                pending += [child for child in children if child.getPath().getName()[0] not in "_."]
+                yield from self._walk(child for child in children if child.getPath().getName()[0] not in "_.")
             else:
-                files.append(entry.getPath().toString())
-        return sorted(files)
+                yield entry.getPath().toString()
 
     def first_line(self, encoding: str = "UTF-8") -> str | None:
         """The first line of a plain or compressed file; ``None`` if the file is empty."""
@@ -76,5 +80,14 @@ class Location:
         self._files.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[Location]:
+        """A uniquely named folder in this one, which is removed with its content when the block ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)

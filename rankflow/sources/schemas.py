@@ -13,6 +13,8 @@ CLICKS_TEST = "display_id bigint, ad_id bigint"
 CLICKS_TRAIN = f"{CLICKS_TEST}, clicked int"
 DISPLAYS = "display_id bigint, uuid string, document_id bigint, ts_ms bigint, platform string, geo_location string"
 PAGE_VIEWS = "uuid string, document_id bigint, ts_ms bigint"
+AD_COUNTS = "ad_id bigint, show_count bigint, click_count bigint"
+LANDING_VISITORS = "document_id bigint, uuid string"
 SEARCH_TEST = "id bigint, product_uid bigint, product_title string, search_term string"
 SEARCH_PAIRS = f"{SEARCH_TEST}, relevance double"
 ACT_TEST = (
@@ -30,10 +32,12 @@ LATIN_1 = "ISO-8859-1"
 LAYOUTS = {
     "clicks_train": CsvLayout(CLICKS_TRAIN),
     "clicks_test": CsvLayout(CLICKS_TEST),
+    "ad_rates": CsvLayout(AD_COUNTS),
     "candidate_lists": CsvLayout("display_id bigint, ad_ids string", aliases={"ad_id": "ad_ids"}),
     "displays": CsvLayout(DISPLAYS, aliases={"timestamp": "ts_ms"}, row_id="display_id"),
     "promoted_content": CsvLayout("ad_id bigint, document_id bigint, campaign_id bigint, advertiser_id bigint"),
     "page_views": CsvLayout(PAGE_VIEWS, aliases={"timestamp": "ts_ms"}),
+    "landing_visitors": CsvLayout(LANDING_VISITORS),
     "visitor_sets": CsvLayout("document_id bigint, uuids string"),
     "documents_meta": CsvLayout(
         "document_id bigint, source_id string, publisher_id string", optional={"publisher_id"}

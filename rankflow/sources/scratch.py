@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
@@ -15,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankflow.sources.filesystem import Location
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may do without one."""
@@ -33,7 +38,19 @@ def _application_folder(spark: SparkSession, parent: str) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path for something that is needed only while the application runs."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
+    parent = _step_folder.get() or _application_folder(spark, shared_folder(spark))
+    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables of this block only until it ends, so that a stream can run for ever."""
+    with Location(spark, _application_folder(spark, shared_folder(spark))).temporary_subfolder("step") as folder:
+        before = _step_folder.set(str(folder))
+        try:
+            yield
+        finally:
+            _step_folder.reset(before)
 
 
 def materialize(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:

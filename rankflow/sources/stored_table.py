@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from rankflow.sources.filesystem import Location
 
+RECORDS = "_commits"
 MAX_UPSERT_FOLDERS = 16
+VERSION_DIGITS = 10
 
 
 @dataclass(frozen=True)
@@ -48,10 +50,15 @@ class StoredTable:
         self._columns = StructType.fromDDL(schema)
         self.keys = list(keys)
         self._partition_by = partition_by
-        self._records = Location(spark, f"{self.path}/_commits")
+        self._records = Location(spark, f"{self.path}/{RECORDS}")
         files = self._records.data_files() if self._records.exists() else []
         self.commits = [Commit(**json.loads(Location(spark, file).first_line())) for file in files]
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether the path holds a stored table."""
+        return Location(spark, f"{path}/{RECORDS}").exists()
+
     def __contains__(self, batch: object) -> bool:
         return any(commit.batch == str(batch) for commit in self.commits)
 
@@ -102,11 +109,13 @@ class StoredTable:
             self.replace(self._newest(self._scan(self.live_folders()).unionByName(latest)), batch, **notes)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        values = F.struct(*[name for name in self._columns.names if name not in self.keys])
-        return versions.groupBy(self.keys).agg(F.max_by(values, "version").alias("row")).select(*self.keys, "row.*")
+        # Comparing numbers, column by column, lets Spark aggregate by hashing instead of sorting.
+        number = F.substring("version", 1, VERSION_DIGITS).cast("bigint")
+        values = [F.max_by(name, number).alias(name) for name in self._columns.names if name not in self.keys]
+        return versions.groupBy(self.keys).agg(*values)
 
     def _next_version(self) -> str:
-        return f"{len(self.commits):010d}"
+        return str(len(self.commits)).zfill(VERSION_DIGITS)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

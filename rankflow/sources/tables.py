@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.functions.codes import whole_number
-from rankflow.sources.csv_files import read_by_header, read_by_position
+from rankflow.sources.csv_files import CsvLayout, read_by_header, read_by_position
 from rankflow.sources.filesystem import Location
 from rankflow.sources.schemas import LAYOUTS
+from rankflow.sources.stored_table import StoredTable
 
 Source = str | PathLike | Mapping[str, str]
 
@@ -25,15 +26,16 @@ PARTS = {
     "activities": ("act_train", "act_test"),
 }
 TAG_KINDS = {"documents_topics": "topic", "documents_categories": "category"}
+# Stored tables of which only the newest row of each key may be read.
+STORED_KEYS = {"ad_rates": ("ad_id",)}
 
 
 class Tables:
     """Gives ``tables["clicks_train"]`` and the other inputs with their declared schemas.
 
     ``source`` is a folder holding ``<table>.parquet`` or ``<table>.csv``, or a mapping from table names
-    to paths. A path is read as Parquet if its name, or that of a file directly in it, ends in
-    ``.parquet``, and otherwise as CSV with a header. CSV columns are found by their header name, or
-    taken in the declared order if ``by_position`` is set.
+    to paths. A path may hold a stored table, Parquet (partitioned or not) or CSV with a header. CSV
+    columns are found by their header name, or taken in the declared order if ``by_position`` is set.
     """
 
     def __init__(self, spark: SparkSession, source: Source, by_position: bool = False) -> None:
@@ -66,8 +68,13 @@ class Tables:
         layout, path = LAYOUTS[name], self.path_of(name)
         if path is None:
             return self._stack_parts(name)
-        if path.endswith(".parquet") or Location(self.spark, path).has_match("*.parquet"):
-            return self.spark.read.schema(layout.schema).parquet(path)
+        if StoredTable.exists(self.spark, path):
+            return StoredTable(self.spark, path, layout.schema, STORED_KEYS.get(name, ())).read()
+        if path.endswith(".parquet") or (Location(self.spark, path).any_data_file() or "").endswith(".parquet"):
+            return self.spark.read.schema(layout.schema).parquet(path).selectExpr(layout.columns)
+        return self._read_csv(path, layout)
+
+    def _read_csv(self, path: str, layout: CsvLayout) -> DataFrame:
         read = read_by_position if self._by_position else read_by_header
         if key := layout.row_id:
             lines = read(self.spark, path, layout.as_text()).where(F.isnotnull(whole_number(key)))

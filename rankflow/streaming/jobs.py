@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.features.clicks import AD, ClickFeatures
+from rankflow.features.history import ad_history
 from rankflow.functions.times import HOUR_MS, log_hour
 from rankflow.models.ftrl import MINI_BATCH_ALPHA, Ftrl
 from rankflow.operators.incremental import merge_rows
@@ -18,6 +19,7 @@ from rankflow.operators.joins import lookup
 from rankflow.operators.ranking import ranked_lists
 from rankflow.operators.rates import click_counts, click_rates
 from rankflow.operators.scoring import rate_score
+from rankflow.sources.schemas import AD_COUNTS
 from rankflow.sources.scratch import materialize
 from rankflow.sources.stored_table import StoredTable
 from rankflow.sources.tables import Source, Tables
@@ -37,8 +39,11 @@ def stream_ad_click_rates(
     state_partitions: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep each ad's counts and smoothed click rate current from arriving labelled shows."""
-    table = StoredTable(spark, output, "ad_id bigint, show_count bigint, click_count bigint, rate double", ["ad_id"])
+    """Keep each ad's counts and smoothed click rate current from arriving labelled shows.
+
+    The rankings take the result as the table ``ad_rates``.
+    """
+    table = StoredTable(spark, output, f"{AD_COUNTS}, rate double", ["ad_id"])
     rates = click_rates(arriving(spark, shows, "clicks_train", files_per_batch))
     run_stream(rates, table, table.upsert, follow, state_partitions)
     return table.read()
@@ -82,7 +87,7 @@ def stream_rank_candidates(
 ) -> DataFrame:
     """Keep one list per display, ranked by a fixed click history and revised as its candidates arrive."""
     table = StoredTable(spark, output, "display_id bigint, ad_ids string", ["display_id"])
-    history = materialize(click_counts(Tables(spark, source)["clicks_train"]), "ad-counts")
+    history = materialize(click_counts(ad_history(Tables(spark, source))), "ad-counts")
 
     def rerank(changed: DataFrame, batch: int) -> None:
         # The history is joined here, not in the stream, because only a batch join can split a hot ad.

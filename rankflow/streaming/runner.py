@@ -7,7 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankflow.functions.columns import literal_rows
 from rankflow.sources.schemas import LAYOUTS
+from rankflow.sources.scratch import scratch_step
 from rankflow.sources.stored_table import StoredTable
 
 # By default Spark would ignore a file dated a week before the newest one it has seen.
@@ -44,7 +46,8 @@ def run_stream(
             # The rows must still be computed, or Spark's own state would miss this batch.
             rows.write.format("noop").mode("append").save()
         else:
-            apply(rows, number)
+            with scratch_step(table.spark):
+                apply(_in_session(table.spark, rows), number)
 
     with _shuffle_partitions(stream.sparkSession, state_partitions):
         query = writer.foreachBatch(apply_once).start()
@@ -54,6 +57,15 @@ def run_stream(
         query.stop()
 
 
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """The batch as a DataFrame of the job's own session.
+
+    A stream with state hands out its batches in a copy of the session that has adaptive execution
+    switched off, and a join there could not split a hot key.
+    """
+    return literal_rows(spark, [], batch.schema.toDDL()).limit(0).union(batch)
+
+
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
     setting = "spark.sql.shuffle.partitions"

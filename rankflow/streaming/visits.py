@@ -54,9 +54,9 @@ class _VisitTable(ABC):
         recent = self._log.written_by(batch, *self._batches_after(horizon)).where(F.col("ts_ms") > horizon)
         shows = recent.where(F.isnotnull("ad_id")).withColumnRenamed("ts_ms", "show_ts_ms")
         visits = recent.where(F.isnull("ad_id")).select(*VISITOR, *named(visit_ts_ms="ts_ms", view_count=F.lit(1)))
-        changes = self._changes(keep_keys(shows, fresh, VISITOR).distinct(), keep_keys(visits, fresh, VISITOR), horizon)
+        touched = keep_keys(shows, fresh, VISITOR).distinct()
         save = self.table.upsert if self.table.keys else self.table.append
-        save(changes, batch, latest_ts_ms=latest)
+        save(self._changes(touched, keep_keys(visits, shows, VISITOR), horizon), batch, latest_ts_ms=latest)
 
     def _batches_after(self, time: int) -> list[str]:
         return [commit.batch for commit in self.table.commits if commit.notes["latest_ts_ms"] > time]

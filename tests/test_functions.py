@@ -1,12 +1,14 @@
 """Column expressions, on cases worked out by hand."""
 
 import math
+import unicodedata
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from rankflow.functions import codes, geo, hashing, maths, text, times
+from rankflow.functions.stemming import stem
 from tests.support import md5
 
 
@@ -70,8 +72,9 @@ def test_only_present_values_are_hashed(apply):
     assert lists == [[slot("topic_4")] * 2, []]
 
 
-def test_crosses_pair_every_slot_with_the_later_ones(apply):
-    crosses = apply(hashing.cross_slots, [[1, 1, 5], [9], []], "array<int>")
+@pytest.mark.parametrize("max_length", [None, 3, 4])
+def test_crosses_pair_every_slot_with_the_later_ones(apply, max_length):
+    crosses = apply(lambda x: hashing.cross_slots(x, max_length=max_length), [[1, 1, 5], [9], []], "array<int>")
     assert crosses == [sorted(map(slot, ["1_1", "1_5", "1_5"])), [], []]
 
 
@@ -92,4 +95,12 @@ def test_words_match_as_substrings_and_repeats_count(apply):
 
 def test_texts_are_stemmed_whole_and_in_order(apply):
     texts = ["Fittings  BATTERIES bolts, skies", None, "", "running " * 30_000 + "cats"]
-    assert apply(text.stemmed_text, texts) == ["fit batteri bolts, sky", "", "", "run " * 30_000 + "cat"]
+    expected = [("fit batteri bolts, sky", 4), ("", 0), ("", 0), ("run " * 30_000 + "cat", 30_001)]
+    assert apply(text.stem_words, texts) == expected
+
+
+def test_stemming_splits_and_lowers_exactly_as_the_unstemmed_functions_do(apply):
+    characters = [chr(code) for code in range(0x3001) if unicodedata.category(chr(code)) != "Cn"]
+    texts = [f"{character}1{character}2{character}" for character in characters] + ["ΟΔΟΣ İ"]
+    split = apply(lambda x: text.split_words(F.lower(x)), texts)
+    assert apply(text.stem_words, texts) == [(" ".join(map(stem, words)), len(words)) for words in split]

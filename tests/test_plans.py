@@ -1,8 +1,11 @@
 """Properties of the physical plans that decide whether a job scales."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from rankflow.operators import joins
 from rankflow.operators.metrics import map_at_k
 from rankflow.operators.scoring import score_by_rate
 from rankflow.plans.coverage.jobs import ad_overlap_report
@@ -10,7 +13,7 @@ from rankflow.plans.enrichment.jobs import top_category_per_document
 from rankflow.plans.ranking.jobs import rank_ads_by_click_rate, top_ads_per_display
 from rankflow.plans.visits import jobs as visits
 from rankflow.sources.tables import Tables
-from tests.support import rows
+from tests.support import assert_same_rows, rows
 
 
 @pytest.fixture
@@ -23,13 +26,34 @@ def executed_plan(capsys):
     return explain
 
 
-def test_a_hot_ad_is_split_between_tasks(spark, many_partitions, configure, executed_plan):
+@pytest.fixture
+def hot_shows(spark, many_partitions, configure):
+    """Shows of which one ad has a third, under size limits that make these few rows count as many."""
     small = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}
     configure({f"spark.sql.adaptive.{name}": size for name, size in small.items()})
     configure({"spark.sql.shuffle.partitions": "40"})
     ad = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 5000)
-    shows = spark.range(0, 90_000, 1, 8).withColumns({"ad_id": ad, "clicked": F.lit(1)})
-    assert "skew=true" in executed_plan(score_by_rate(shows, shows))
+    return spark.range(0, 90_000, 1, 8).withColumns({"ad_id": ad, "clicked": F.lit(1)})
+
+
+def test_a_hot_ad_is_split_between_tasks(hot_shows, executed_plan):
+    assert "skew=true" in executed_plan(score_by_rate(hot_shows, hot_shows))
+
+
+def test_a_hot_ad_is_split_although_the_next_step_groups_by_it(hot_shows, executed_plan):
+    assert "skew=true" in executed_plan(score_by_rate(hot_shows, hot_shows).groupBy("ad_id").sum("id", "score"))
+
+
+@pytest.mark.parametrize("salted_keys", [1, 100])
+def test_salting_spreads_a_hot_key_and_keeps_the_result(spark, hot_shows, configure, monkeypatch, salted_keys):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", salted_keys)
+    names = spark.range(4000).select(F.col("id").alias("ad_id"), F.hex("id").alias("name"))
+    joined = joins.salted_lookup(hot_shows, names, "ad_id", joins.salts_per_key(hot_shows, "ad_id"), "id")
+    result = joined.withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(Counter(result["task"].to_pylist()).values()) < result.num_rows / 20
+    assert_same_rows(result.drop_columns("task"), hot_shows.join(names, "ad_id", "left").toArrow())
 
 
 def test_long_displays_are_cut_before_they_are_shuffled(spark, small_tables, executed_plan):

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from rankflow.functions.times import HOUR_MS, LOG_ORIGIN_MS
 from rankflow.plans.ranking.jobs import rank_ads_by_click_rate
 from rankflow.plans.rates.jobs import ad_click_rates
+from rankflow.sources.filesystem import Location
+from rankflow.sources.scratch import materialize
+from rankflow.sources.stored_table import StoredTable
 from rankflow.streaming import jobs
+from rankflow.streaming.runner import arriving, run_stream
 from tests import brute_force
 from tests.odd_rows import odd_rows, write_rows, write_tables
 from tests.support import rows, run_sql
@@ -58,6 +62,20 @@ def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
     assert rates.first().show_count == 2
 
 
+def test_a_batch_is_planned_adaptively_and_leaves_no_scratch_tables(spark, tmp_path):
+    shows = deliver(tmp_path / "shows", "clicks_train", [(1, 1, 1)], files=1)
+    adaptive, scratch_files = [], []
+
+    def inspect(counts, batch):
+        adaptive.append(counts.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        scratch_files.extend(materialize(counts, "counts").inputFiles())
+
+    counts = arriving(spark, shows, "clicks_train", 1).groupBy("ad_id").count()
+    run_stream(counts, StoredTable(spark, tmp_path / "output", "ad_id bigint"), inspect, follow=False)
+    assert adaptive == ["true"]
+    assert scratch_files and not any(Location(spark, file).exists() for file in scratch_files)
+
+
 def test_displays_per_hour(spark, tmp_path, with_a_stop):
     log = odd_rows()["displays"]
     hours = with_a_stop(jobs.stream_displays_per_hour, spark, displays=deliver(tmp_path / "log", "displays", log))
