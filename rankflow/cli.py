@@ -77,7 +77,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(name: str, options: dict) -> None:
-    spark = build_session(f"rankflow {name}")
+    spark = build_session(f"rankflow {name}", settings=dict(options.pop("conf")))
     if "source" in options:
         options["source"] = _source(spark, options["source"], dict(options.pop("table")))
     output, write = options["output"], WRITERS.get(options.pop("format", None))
@@ -97,6 +97,9 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job).replace(":func:", "").replace("`", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--quiet", action="store_true", help="skip the reports and the work they take")
+        command.add_argument(
+            "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="one Spark setting"
+        )
         parameters, types = inspect.signature(job).parameters, typing.get_type_hints(job)
         if "source" in parameters:
             command.add_argument("--source", metavar="FOLDER", help="folder of <table>.parquet or <table>.csv")
@@ -127,6 +130,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, _, value = text.partition("=")
+    if not key or not value:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
 def _table(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if name not in LAYOUTS or not path:

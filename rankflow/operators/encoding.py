@@ -95,4 +95,5 @@ class Vocabulary:
 
 
 def _code_counts(df: DataFrame) -> DataFrame:
-    return df.select(F.posexplode("codes").alias("position", "code")).groupBy("position", "code").count()
+    # The plain explode would compute the codes a second time, to test whether the array is empty.
+    return df.select(F.posexplode_outer("codes").alias("position", "code")).groupBy("position", "code").count()

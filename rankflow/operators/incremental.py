@@ -21,7 +21,7 @@ def pending_batches(
     """
     done = [commit.batch for commit in stored.commits]
     fresh = rows.withColumn("batch", period).where(~F.col("batch").cast("string").isin(done))
-    staged = materialize(fresh.hint("rebalance", "batch"), "batches", partition_by="batch")
+    staged = materialize(fresh, "batches", partition_by="batch")
     for (name,) in sorted(staged.select("batch").distinct().collect(), reverse=newest_first):
         yield name, staged.where(F.col("batch") == name).drop("batch")
 

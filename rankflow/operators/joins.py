@@ -69,14 +69,17 @@ def flag_keys(df: DataFrame, other: DataFrame, keys: Keys, flag: str) -> DataFra
     return lookup(df, found, keys).withColumn(flag, F.isnotnull(flag))
 
 
-def prefilter(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose numeric key is not in ``other`` if that needs no shuffle; otherwise keep them all.
+def prefilter(df: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
+    """Drop nearly all rows whose key is not in ``other`` if that needs no shuffle; otherwise keep them all.
 
-    This only saves work. Use it before a join that would discard those rows anyway.
+    This only saves work, and the rows of one key share their fate. Just a 64-bit hash of each key is
+    broadcast, so counting the rows of ``other`` bounds its size whatever the keys hold.
     """
     if other.count() > MAX_BROADCAST_KEYS:
         return df
-    return df.join(F.broadcast(other.select(key)), key, "left_semi")
+    fingerprint = F.xxhash64(*as_list(keys))
+    wanted = F.broadcast(other.select(fingerprint.alias("fingerprint")))
+    return df.join(wanted, fingerprint == F.col("fingerprint"), "left_semi")
 
 
 def join_suffixed(

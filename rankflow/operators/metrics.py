@@ -32,12 +32,13 @@ def average_precisions(scored: DataFrame, k: int = 12, by: Sequence[str] = ()) -
     ``min(clicks, k)``, so at most ``2k`` rows of a display are ever gathered.
     """
     display = [*by, "display_id"]
-    labels = F.sort_array(F.collect_list(rank_key("ad_id", "clicked")))["clicked"]
-    ranks = F.transform(F.slice(labels, 1, k), lambda clicked, index: F.when(clicked == 1, index + 1))
-    precisions = F.transform(F.array_compact(ranks), lambda rank, index: (index + 1) / rank)
-    total = F.aggregate(precisions, F.lit(0.0), lambda so_far, precision: so_far + precision)
-    precision = total / F.greatest(F.count_if(is_click()), F.lit(1))
-    return top_k(scored, k, [*display, "clicked"]).groupBy(display).agg(precision.alias("average_precision"))
+    best_first = Window.partitionBy(display).orderBy(F.desc("score"), "ad_id").rowsBetween(Window.unboundedPreceding, 0)
+    contenders = top_k(scored, k, [*display, "clicked"]).withColumns(
+        {"ad_rank": F.row_number().over(best_first), "clicks_so_far": F.count_if(is_click()).over(best_first)}
+    )
+    precision = F.when(is_click() & (F.col("ad_rank") <= k), F.col("clicks_so_far") / F.col("ad_rank")).otherwise(0.0)
+    average = F.sum(precision) / F.greatest(F.count_if(is_click()), F.lit(1))
+    return contenders.groupBy(display).agg(average.alias("average_precision"))
 
 
 def map_at_k(scored: DataFrame, k: int = 12, by: Sequence[str] = ()) -> DataFrame:

@@ -25,7 +25,8 @@ def unpinned(df: DataFrame) -> DataFrame:
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Repartition before a costly per-row step, but only if the input is too small to occupy every core."""
-    spark, files = df.sparkSession, df.inputFiles()
+    # The list of files stays in the JVM; DataFrame.inputFiles would fetch a million names one by one.
+    spark, files = df.sparkSession, df._jdf.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     largest = max((Location(spark, unquote(file)).size() for file in files[:FILES_TO_MEASURE]), default=0)
     tasks = len(files) * max(largest / ROW_GROUP_BYTES, 1)

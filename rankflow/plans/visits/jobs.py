@@ -6,7 +6,6 @@ A null user, or a display or ad that is missing from its table, matches no visit
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -204,6 +203,5 @@ def merge_landing_page_visitors(spark: SparkSession, source: Source, *, output:
     weekly = _landing_views(Tables(spark, source)).groupBy(*pair, week).agg(*figures)
     rules = {"view_count": F.sum, "first_ts_ms": F.min, "last_ts_ms": F.max}
     for number, batch in pending_batches(weekly, F.col("week"), stored, newest_first=True):
-        known = stored.read(partial(keep_keys, other=batch, keys=pair))
-        stored.upsert(merge_rows(known, batch, pair, rules), number)
+        stored.upsert(merge_rows(stored.read(keys_of=batch), batch, pair, rules), number)
     return stored.read()

@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing instead of sorting wherever the measured partitions of one side are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a longer method, so wide steps run faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Stream state never expires, so it belongs on disk rather than on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

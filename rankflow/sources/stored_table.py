@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,13 +67,15 @@ class StoredTable:
         start = max((n for n, commit in enumerate(self.commits) if commit.complete), default=0)
         return [commit.folder for commit in self.commits[start:]]
 
-    def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows. In a table with keys, these are the newest row of each key.
 
-        ``restrict`` may drop whole keys first, which saves comparing their versions.
+        ``keys_of`` limits the result to its keys, which saves comparing the versions of all others.
         """
         folders = self.live_folders()
-        rows = restrict(self._scan(folders))
+        rows = self._scan(folders)
+        if keys_of is not None:
+            rows = rows.join(keys_of.select(self.keys), self.keys, "left_semi")
         return (self._newest(rows) if self.keys and len(folders) > 1 else rows).select(self._columns.names)
 
     def history(self) -> DataFrame:

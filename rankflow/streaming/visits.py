@@ -1,8 +1,8 @@
 """Matching arriving displays and page views, however late either comes.
 
 Without a limit on lateness, a stream-stream join would hold the whole view log in Spark's state store.
-The shows and visits seen so far are kept in a Parquet log instead. A batch reads back only the users and
-pages that it touches, and only from one window before its earliest event.
+The shows and visits seen so far are kept in a Parquet log instead. A batch reads it back from one window
+before its earliest event. A batch that is small beside that stretch keeps only the users and pages it touches.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rankflow.functions.columns import named
 from rankflow.operators.attribution import attribute_visits
-from rankflow.operators.joins import keep_keys, lookup, union_all
+from rankflow.operators.joins import keep_keys, lookup, prefilter, union_all
 from rankflow.operators.shows import SHOW, with_ad
 from rankflow.operators.visits import VISITOR, visits_within
 from rankflow.sources.scratch import materialize
@@ -23,6 +23,8 @@ from rankflow.sources.tables import Tables
 from rankflow.streaming.runner import arriving
 
 EVENT_LOG = "uuid string, landing_id bigint, ts_ms bigint, display_id bigint, ad_id bigint"
+# With fewer earlier batches in reach, broadcasting the new batch's keys costs more than it saves.
+MIN_BATCHES_TO_PREFILTER = 4
 
 
 def visit_events(spark: SparkSession, displays: str, views: str, files_per_batch: int | None) -> DataFrame:
@@ -51,12 +53,14 @@ class _VisitTable(ABC):
         if earliest is None:
             return
         horizon = earliest - self._window_ms
-        recent = self._log.written_by(batch, *self._batches_after(horizon)).where(F.col("ts_ms") > horizon)
+        earlier = self._batches_after(horizon)
+        recent = self._log.written_by(batch, *earlier).where(F.col("ts_ms") > horizon)
+        if len(earlier) >= MIN_BATCHES_TO_PREFILTER:
+            recent = prefilter(recent, fresh, VISITOR)
         shows = recent.where(F.isnotnull("ad_id")).withColumnRenamed("ts_ms", "show_ts_ms")
         visits = recent.where(F.isnull("ad_id")).select(*VISITOR, *named(visit_ts_ms="ts_ms", view_count=F.lit(1)))
-        touched = keep_keys(shows, fresh, VISITOR).distinct()
         save = self.table.upsert if self.table.keys else self.table.append
-        save(self._changes(touched, keep_keys(visits, shows, VISITOR), horizon), batch, latest_ts_ms=latest)
+        save(self._changes(shows.distinct(), visits, horizon), batch, latest_ts_ms=latest)
 
     def _batches_after(self, time: int) -> list[str]:
         return [commit.batch for commit in self.table.commits if commit.notes["latest_ts_ms"] > time]
@@ -96,6 +100,6 @@ class VisitCredits(_VisitTable):
         held = self.table.read().where((shown_at > horizon - self._window_ms) & (F.col("visit_ts_ms") > horizon))
         # Shows up to the horizon keep their views, so those are taken off what later shows may claim.
         settled = held.where(shown_at <= horizon).select(*VISITOR, "visit_ts_ms", F.lit(-1).alias("view_count"))
-        claims = attribute_visits(shows, union_all(visits, settled), self._window_ms)
+        claims = attribute_visits(shows, union_all(keep_keys(visits, shows, VISITOR), settled), self._window_ms)
         reopened = keep_keys(held, shows, SHOW).drop("visit_ts_ms")
         return union_all(claims, reopened).groupBy(reopened.columns).agg(F.max("visit_ts_ms").alias("visit_ts_ms"))

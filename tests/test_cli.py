@@ -100,6 +100,12 @@ def test_the_click_model_takes_its_settings_as_options(run):
     assert (header, {record[2] for record in records}) == ("display_id,ad_id,clicked", {"0.5"})
 
 
+def test_spark_settings_can_be_given_as_options(spark, run, configure):
+    configure({"spark.sql.shuffle.partitions": "4"})
+    run("ad_click_rates", "--conf", "spark.sql.shuffle.partitions=3")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+
+
 def test_arrays_are_joined_by_spaces_in_csv(run):
     _, records = written_csv(run("show_visit_timelines", "--format", "csv"))
     assert records == [["b", "63", "100", "1100"]]

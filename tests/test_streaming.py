@@ -89,15 +89,17 @@ def test_ranked_lists(spark, odd_tables, tmp_path, with_a_stop):
     assert rows(lists) == rows(rank_ads_by_click_rate(spark, odd_tables))
 
 
-@pytest.fixture(params=[3, 1000], ids=["nearly in order", "in any order"])
-def contested(request, tmp_path):
+@pytest.fixture(params=[(3, 0), (1000, 0), (1000, 99)], ids=["nearly in order", "in any order", "not prefiltered"])
+def contested(request, tmp_path, monkeypatch):
     """Shows that compete for views, and the arguments under which both arrive with this much lateness."""
-    chance, users = random.Random(request.param), [f"u{number}" for number in range(25)]
+    lateness, batches_to_prefilter = request.param
+    monkeypatch.setattr("rankflow.streaming.visits.MIN_BATCHES_TO_PREFILTER", batches_to_prefilter)
+    chance, users = random.Random(lateness), [f"u{number}" for number in range(25)]
     shows = [(display, 1, chance.choice(users), 9, chance.randrange(40)) for display in range(500)]
     views = [(chance.choice(users), 9, chance.randrange(40)) for _ in range(450)]
     log = [(display, user, 5, time, None, None) for display, _, user, _, time in shows + shows[:100]]
-    log.sort(key=lambda display: display[3] + chance.randrange(request.param))
-    arrived = sorted([*views, (None, 9, 5), ("u1", 8, 5)], key=lambda view: view[2] + chance.randrange(request.param))
+    log.sort(key=lambda display: display[3] + chance.randrange(lateness))
+    arrived = sorted([*views, (None, 9, 5), ("u1", 8, 5)], key=lambda view: view[2] + chance.randrange(lateness))
     fixed = {"clicks_test": [show[:2] for show in shows * 2] + [(1, 2)], "promoted_content": [(1, 9, 1, 1)]}
     arguments = {
         "source": write_tables(tmp_path, fixed),
