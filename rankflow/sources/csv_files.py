@@ -10,7 +10,6 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
@@ -18,9 +17,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rankflow.sources.filesystem import Location
+from rankflow.sources.filesystem import Location, first_lines
 
-HEADER_READERS = 16
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 GLOB_CHARACTER = re.compile(r"[\\*?{}\[\]]")
 
@@ -144,10 +142,8 @@ def _files_by_header(
     Only the first line of each file is read, so this costs about as much as listing them.
     """
     paths = list(files) if isinstance(files, (list, tuple)) else Location(spark, files).data_files()
-    with ThreadPoolExecutor(HEADER_READERS) as pool:
-        lines = list(pool.map(lambda path: Location(spark, path).first_line(layout.encoding), paths))
     groups = defaultdict(list)
-    for path, line in zip(paths, lines):
+    for path, line in zip(paths, first_lines(spark, paths, layout.encoding)):
         if line is not None:
             header = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))
             groups[tuple(header)].append(GLOB_CHARACTER.sub(r"\\\g<0>", path))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+LINE_READERS = 16
+
 
 class Location:
     """A path on one of the session's Hadoop file systems. ``location / name`` is a path below it."""
@@ -91,3 +94,9 @@ class Location:
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
+
+
+def first_lines(spark: SparkSession, files: Iterable[str], encoding: str = "UTF-8") -> list[str | None]:
+    """The first line of each file. Several are read at a time, as opening a remote file is mostly waiting."""
+    with ThreadPoolExecutor(LINE_READERS) as pool:
+        return list(pool.map(lambda file: Location(spark, file).first_line(encoding), files))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rankflow.sources.filesystem import Location
+from rankflow.sources.filesystem import Location, first_lines
 
 RECORDS = "_commits"
 MAX_UPSERT_FOLDERS = 16
@@ -52,7 +52,7 @@ class StoredTable:
         self._partition_by = partition_by
         self._records = Location(spark, f"{self.path}/{RECORDS}")
         files = self._records.data_files() if self._records.exists() else []
-        self.commits = [Commit(**json.loads(Location(spark, file).first_line())) for file in files]
+        self.commits = [Commit(**json.loads(record)) for record in first_lines(spark, files)]
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from rankflow.operators import splits
 from rankflow.operators.numbering import number_rows
+from rankflow.plans.splits.jobs import split_by_display
+from tests.odd_rows import odd_rows
 from tests.support import md5, rows
 
 
@@ -28,6 +30,14 @@ def test_the_seed_and_the_keys_alone_decide_a_random_split(spark):
     assert held_out(keys, 0.1, seed=1) == held_out(repeated, 0.1, seed=1) != held_out(keys, 0.1, seed=2)
 
 
+def test_the_split_job_keeps_every_row_and_every_display_whole(spark, odd_tables):
+    shows = rows(split_by_display(spark, odd_tables))
+    assert [show[:3] for show in shows] == sorted(odd_rows()["clicks_train"])
+    train, valid = ({show[0] for show in shows if show[3] == subset} for subset in ("train", "valid"))
+    assert train.isdisjoint(valid)
+    assert len(valid) == len(train | valid) // 10
+
+
 def test_a_share_beyond_one_is_refused(spark):
     with pytest.raises(ValueError, match="share"):
         held_out(spark.range(3), 1.5)
