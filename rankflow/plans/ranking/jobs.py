@@ -43,9 +43,9 @@ def rank_ads_by_click_rate(
 ) -> DataFrame:
     """Order each display's ads by their smoothed click rate.
 
-    CSV inputs are read by position. Writes headerless lines ``display_id,ad ad ad``.
+    Click files in CSV are read by position. Writes headerless lines ``display_id,ad ad ad``.
     """
-    tables = Tables(spark, source, by_position=True)
+    tables = Tables(spark, source, by_position=("clicks_train", "clicks_test"))
     lists = ranked_lists(score_by_rate(tables["clicks_test"], ad_history(tables), reg=reg))
     if output:
         write_ranked_lines(lists, output)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 from os import PathLike
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.functions.codes import whole_number
-from rankflow.sources.csv_files import CsvLayout, read_by_header, read_by_position
+from rankflow.sources.csv_files import read_by_header, read_by_position
 from rankflow.sources.filesystem import Location
 from rankflow.sources.schemas import LAYOUTS
 from rankflow.sources.stored_table import StoredTable
@@ -35,10 +35,10 @@ class Tables:
 
     ``source`` is a folder holding ``<table>.parquet`` or ``<table>.csv``, or a mapping from table names
     to paths. A path may hold a stored table, Parquet (partitioned or not) or CSV with a header. CSV
-    columns are found by their header name, or taken in the declared order if ``by_position`` is set.
+    columns are found by their header name, except that tables in ``by_position`` have the declared order.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, by_position: bool = False) -> None:
+    def __init__(self, spark: SparkSession, source: Source, by_position: Collection[str] = ()) -> None:
         self.spark = spark
         self._source = source
         self._by_position = by_position
@@ -72,10 +72,11 @@ class Tables:
             return StoredTable(self.spark, path, layout.schema, STORED_KEYS.get(name, ())).read()
         if path.endswith(".parquet") or (Location(self.spark, path).any_data_file() or "").endswith(".parquet"):
             return self.spark.read.schema(layout.schema).parquet(path).selectExpr(layout.columns)
-        return self._read_csv(path, layout)
+        return self._read_csv(name, path)
 
-    def _read_csv(self, path: str, layout: CsvLayout) -> DataFrame:
-        read = read_by_position if self._by_position else read_by_header
+    def _read_csv(self, name: str, path: str) -> DataFrame:
+        layout = LAYOUTS[name]
+        read = read_by_position if name in self._by_position else read_by_header
         if key := layout.row_id:
             lines = read(self.spark, path, layout.as_text()).where(F.isnotnull(whole_number(key)))
             return lines.select([F.col(column.name).cast(column.dataType) for column in layout.struct])

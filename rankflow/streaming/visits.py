@@ -83,7 +83,10 @@ class VisitMatches(_VisitTable):
 
 
 class VisitCredits(_VisitTable):
-    """The view credited to each show. A show that loses its view to a late one keeps a row without it."""
+    """The view credited to each show. A batch writes only the credits that it changes.
+
+    A show that loses its view to a late one keeps a row without it.
+    """
 
     def __init__(self, tables: Tables, path: str, window_ms: int) -> None:
         schema = (
@@ -101,5 +104,7 @@ class VisitCredits(_VisitTable):
         # Shows up to the horizon keep their views, so those are taken off what later shows may claim.
         settled = held.where(shown_at <= horizon).select(*VISITOR, "visit_ts_ms", F.lit(-1).alias("view_count"))
         claims = attribute_visits(shows, union_all(keep_keys(visits, shows, VISITOR), settled), self._window_ms)
-        reopened = keep_keys(held, shows, SHOW).drop("visit_ts_ms")
-        return union_all(claims, reopened).groupBy(reopened.columns).agg(F.max("visit_ts_ms").alias("visit_ts_ms"))
+        reopened = keep_keys(held, shows, SHOW).withColumnRenamed("visit_ts_ms", "held_ts_ms")
+        new_and_old = named(visit_ts_ms=F.max("visit_ts_ms"), held_ts_ms=F.max("held_ts_ms"))
+        credits = union_all(claims, reopened).groupBy(*self.table.keys, *VISITOR).agg(*new_and_old)
+        return credits.where(~F.col("visit_ts_ms").eqNullSafe(F.col("held_ts_ms")))

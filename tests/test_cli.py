@@ -1,5 +1,7 @@
 """The command line, from CSV files to delivered files."""
 
+from pathlib import Path
+
 import pytest
 
 from rankflow.cli import all_jobs, main
@@ -44,6 +46,11 @@ def test_every_job_explains_itself(capsys):
     assert all(name in listed for name in all_jobs())
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 @pytest.mark.parametrize(
     ("job", "lines", "labelled"),
     [
@@ -76,6 +83,12 @@ def test_ranking_in_two_stages(run, tmp_path):
     assert written_lines(tmp_path / "lines") == ["21;1,2,3,4"]
 
 
+def test_exported_rates_can_replace_the_history(run, tmp_path):
+    rates = run("ad_click_rates", "--format", "csv")
+    (tmp_path / "clicks_train.csv").write_text("display_id,ad_id,clicked\n1,4,1\n")
+    assert written_lines(run("rank_ads_by_click_rate", "--table", f"ad_rates={rates}")) == ["21,1 2 3 4"]
+
+
 @pytest.mark.parametrize("job", ["click_rate_ranking", "attributed_ranking"])
 def test_the_switch_to_evaluation_shows_the_figure(run, tmp_path, capsys, job):
     main([job, "--source", str(tmp_path), "--evaluate"])

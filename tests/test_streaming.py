@@ -123,6 +123,19 @@ def test_visit_attribution(spark, contested, with_a_stop):
     assert rows(credits) == [(*claim[:2], *claim[4:]) for claim in brute_force.claims(shows, views, WINDOW)]
 
 
+def test_a_late_show_takes_over_a_credit_and_other_credits_are_not_rewritten(spark, tmp_path):
+    source = write_tables(tmp_path, {"clicks_test": [(1, 1), (2, 1), (3, 1)], "promoted_content": [(1, 9, 1, 1)]})
+    shown = [(2, "a", 5, 20, None, None), (3, "b", 5, 20, None, None), (1, "a", 5, 10, None, None)]
+    arrivals = {
+        "displays": deliver(tmp_path / "log", "displays", shown, files=2),
+        "views": deliver(tmp_path / "views", "page_views", [("a", 9, 30), ("b", 9, 30)], files=1),
+    }
+    credits = jobs.stream_visit_attribution(spark, source, output=tmp_path / "out", files_per_batch=1, **arrivals)
+    assert rows(credits) == [(1, 1, 10, 30), (3, 1, 20, 30)]
+    second_batch = StoredTable(spark, tmp_path / "out", "display_id bigint, visit_ts_ms bigint").written_by(1)
+    assert rows(second_batch) == [(1, 30), (2, None)]
+
+
 def test_online_learning_predicts_before_it_learns(spark, medium_tables, tmp_path):
     history = [tuple(show.values()) for show in run_sql("SELECT * FROM clicks_train", medium_tables).to_pylist()]
     shows, output = deliver(tmp_path / "shows", "clicks_train", history, files=10), tmp_path / "output"
