@@ -89,16 +89,21 @@ def click_rates_by_feature(spark: SparkSession, source: Source) -> DataFrame:
     return totals.withColumn("rate", smoothed_rate())
 
 
-def merge_daily_click_counts(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+def merge_daily_click_counts(
+    spark: SparkSession, source: Source, *, output: str | None = None, until_ms: int | None = None
+) -> DataFrame:
     """Merge each day's labelled shows into the stored table of ad click rates at ``output``.
 
     Days are UTC dates and go in ascending order; shows without a display form a last, undated batch.
-    A day that the table already holds is skipped, so offer a day only when it is complete. The rankings
-    take the result as the table ``ad_rates``.
+    A batch is merged only once. While the logs still grow, give as ``until_ms`` the time up to which they
+    are complete; days that end later wait, and so do the undated shows. The rankings take the result as
+    the table ``ad_rates``.
     """
     tables = Tables(spark, source)
     stored = StoredTable(spark, output or scratch_path(spark, "ad-rates"), RATE_TABLE, keys=["ad_id"])
     dated = with_display(tables["clicks_train"], tables["displays"], first_date=log_date("ts_ms"))
+    if until_ms is not None:
+        dated = dated.where(F.col("first_date") < log_date(F.lit(until_ms)))
     counts = click_counts(dated, ["first_date", "ad_id"]).withColumn("last_date", F.col("first_date"))
     day = F.coalesce(F.col("first_date").cast("string"), F.lit(UNDATED))
     rules = {"show_count": F.sum, "click_count": F.sum, "first_date": F.min, "last_date": F.max}

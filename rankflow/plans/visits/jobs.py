@@ -189,18 +189,26 @@ def approx_landing_page_reach(spark: SparkSession, source: Source) -> DataFrame:
     return keep_keys(views.groupBy("document_id").agg(*figures), ads, "document_id")
 
 
-def merge_landing_page_visitors(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+def merge_landing_page_visitors(
+    spark: SparkSession, source: Source, *, output: str | None = None, until_ms: int | None = None
+) -> DataFrame:
     """Merge each week's page views into the stored table at ``output`` of who viewed which landing page.
 
     Weeks go newest first, so that a backfill is useful early, and each writes only the pairs it touches.
-    A week that the table already holds is skipped, so offer a week only when it is complete. Other jobs
-    take the result as the table ``landing_visitors``.
+    A week is merged only once. While the log still grows, give as ``until_ms`` the time up to which it is
+    complete; weeks that end later wait. Other jobs take the result as the table ``landing_visitors``.
     """
     pair = ["document_id", "uuid"]
     stored = StoredTable(spark, output or scratch_path(spark, "visitors"), VISITOR_TABLE, keys=pair)
-    week = period_number("ts_ms", WEEK_MS).alias("week")
+    views, time = _landing_views(Tables(spark, source)), F.col("ts_ms")
+    # Plain comparisons of the time reach the scan, which then skips the files of other weeks.
+    for start in (int(commit.batch) * WEEK_MS for commit in stored.commits):
+        views = views.where((time < start) | (time >= start + WEEK_MS))
+    if until_ms is not None:
+        views = views.where(time < until_ms // WEEK_MS * WEEK_MS)
+    week = period_number(time, WEEK_MS).alias("week")
     figures = named(view_count=F.count("*"), first_ts_ms=F.min("ts_ms"), last_ts_ms=F.max("ts_ms"))
-    weekly = _landing_views(Tables(spark, source)).groupBy(*pair, week).agg(*figures)
+    weekly = views.groupBy(*pair, week).agg(*figures)
     rules = {"view_count": F.sum, "first_ts_ms": F.min, "last_ts_ms": F.max}
     for number, batch in pending_batches(weekly, F.col("week"), stored, newest_first=True):
         stored.upsert(merge_rows(stored.read(keys_of=batch), batch, pair, rules), number)

@@ -31,6 +31,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        self._files.mkdirs(self._path)
+
     def size(self) -> int:
         """The length of this file in bytes."""
         return self._files.getFileStatus(self._path).getLen()
@@ -79,7 +83,7 @@ class Location:
     def new_temporary_folder(self, prefix: str) -> Location:
         """Make a uniquely named folder in this one, to be removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(folder._path)
+        folder.make_folder()
         self._files.deleteOnExit(folder._path)
         return folder
 

@@ -128,6 +128,9 @@ class StoredTable:
     def _commit(self, rows: DataFrame, batch: object, complete: bool, notes: Mapping[str, object]) -> None:
         if batch in self:
             return
+        if not self.commits:
+            # This marks the path as a stored table before any data is there, so no reader takes it for plain Parquet.
+            self._records.make_folder()
         number = self._next_version()
         commit = Commit(str(batch), f"version={number}_{uuid.uuid4().hex[:8]}", complete, notes)
         rows.to(self._columns).write.parquet(f"{self.path}/{commit.folder}", partitionBy=self._partition_by)

@@ -1,11 +1,15 @@
 """Stored tables and the jobs that merge batches into them."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from rankflow.functions.times import DAY_MS, HOUR_MS
 from rankflow.plans.rates.jobs import merge_daily_click_counts
 from rankflow.plans.visits.jobs import merge_landing_page_visitors
 from rankflow.sources import stored_table
 from rankflow.sources.stored_table import StoredTable
+from rankflow.sources.tables import Tables
+from tests.odd_rows import odd_rows
 from tests.support import assert_same_rows, rows, run_sql, sql_file
 
 SCHEMA = "key int, value string"
@@ -49,3 +53,21 @@ def test_merges_resume_after_a_stop_and_ignore_merged_batches(spark, odd_tables,
     files = set(tmp_path.rglob("*"))
     assert_same_rows(job(spark, odd_tables, output=tmp_path).toArrow(), run_sql(sql_file(job).read_text(), odd_tables))
     assert set(tmp_path.rglob("*")) == files
+
+
+@pytest.mark.parametrize(
+    ("job", "log"), [(merge_daily_click_counts, "displays"), (merge_landing_page_visitors, "page_views")]
+)
+def test_a_period_that_is_still_open_waits_for_its_remaining_rows(spark, odd_tables, tmp_path, job, log):
+    now, output = 7 * DAY_MS + HOUR_MS, tmp_path / "merged"
+    pq.write_table(run_sql(f"SELECT * FROM {log} WHERE ts_ms < {now}", odd_tables), tmp_path / "so_far.parquet")
+    so_far = {name: f"{odd_tables}/{name}.parquet" for name in odd_rows()} | {log: tmp_path / "so_far.parquet"}
+    assert job(spark, so_far, output=output, until_ms=now).count() > 0
+    assert_same_rows(job(spark, odd_tables, output=output).toArrow(), run_sql(sql_file(job).read_text(), odd_tables))
+
+
+def test_other_jobs_do_not_see_a_first_batch_that_was_never_recorded(spark, odd_tables, tmp_path, stop_at_commit):
+    stop_at_commit(1)
+    with pytest.raises(InterruptedError):
+        merge_daily_click_counts(spark, odd_tables, output=tmp_path)
+    assert rows(Tables(spark, {"ad_rates": tmp_path})["ad_rates"]) == []
