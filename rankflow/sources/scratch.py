@@ -58,4 +58,5 @@ def materialize(df: DataFrame, purpose: str, partition_by: str | None = None) ->
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
     df.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(df.schema).parquet(path).select(df.columns)
+    stored = spark.read.schema(df.schema).parquet(path)
+    return stored.select(df.columns) if partition_by else stored
