@@ -21,7 +21,6 @@ IDS = ["activity_id", "people_id"]
 LABEL = "outcome"
 # This category of activities has too many values to help.
 UNUSED = "char_10"
-MAX_INT = 2**31 - 1
 
 _SHARED = shared_features(LAYOUTS["act_train"].columns, LAYOUTS["act_test"].columns, IDS)
 ACTIVITY_CATEGORIES = [name for name in _SHARED if name not in ("activity_date", UNUSED)]
@@ -35,8 +34,8 @@ CATEGORICAL = [
     *(f"{name}_y" for name in PERSON_CATEGORIES),
 ]
 # A vector starts with the activity's calendar parts, and the person's char_1, traits and calendar parts.
-CALENDAR_SLOTS = 4
-NUMERIC_SLOTS = CALENDAR_SLOTS + 1 + len(PERSON_TRAITS) + CALENDAR_SLOTS
+CALENDAR = ["year", "month", "day", "isweekend"]
+NUMERIC = [*(f"{part}_x" for part in CALENDAR), "char_1_y", *PERSON_TRAITS, *(f"{part}_y" for part in CALENDAR)]
 
 
 def code_activities(activities: DataFrame, people: DataFrame) -> DataFrame:
@@ -73,7 +72,7 @@ def model_inputs(activities: DataFrame, people: DataFrame) -> DataFrame:
     persons = spread(people, "people_id").select(
         "people_id",
         *named(group=category_code("group_1"), person_codes=_codes(PERSON_CATEGORIES)),
-        *named(person_slots=_non_zero_slots(person_numbers, CALENDAR_SLOTS), person_numbers=person_numbers),
+        *named(person_slots=_non_zero_slots(person_numbers, len(CALENDAR)), person_numbers=person_numbers),
     )
     calendar, nothing = F.array(*calendar_parts("activity_date").values()), F.array()
     no_codes = F.array_repeat(F.lit(0), len(PERSON_CATEGORIES))
@@ -98,28 +97,22 @@ class ActivityEncoder:
     """Turns :func:`model_inputs` into sparse vectors: the numbers, then a one-hot block per category.
 
     With ``pooled``, rare and unknown categories share one slot per column; without it they have none.
-    If the vocabulary needs more than ``max_size`` slots, categories wrap around and share slots, as
-    they would under feature hashing.
     """
 
     vocabulary: Vocabulary
     pooled: bool
-    max_size: int = MAX_INT
 
     @classmethod
-    def fit(cls, inputs: DataFrame, pooled: bool, max_size: int = MAX_INT) -> ActivityEncoder:
-        return cls(Vocabulary.fit(inputs, MIN_OCCURRENCES if pooled else 1), pooled, max_size)
+    def fit(cls, inputs: DataFrame, pooled: bool) -> ActivityEncoder:
+        return cls(Vocabulary.fit(inputs, MIN_OCCURRENCES if pooled else 1), pooled)
 
     @property
     def size(self) -> int:
-        return min(NUMERIC_SLOTS + self.vocabulary.size, self.max_size)
+        return len(NUMERIC) + self.vocabulary.size
 
     def apply(self, inputs: DataFrame) -> DataFrame:
         """The ids and the label, with the ascending non-zero ``slots`` and their ``slot_values``."""
-        room = self.size - NUMERIC_SLOTS
-        ones = F.transform(F.array_compact("slots"), lambda slot: NUMERIC_SLOTS + slot % room)
-        if self.vocabulary.size > room:
-            ones = F.sort_array(F.array_distinct(ones))
+        ones = F.transform(F.array_compact("slots"), lambda slot: slot + len(NUMERIC))
         vector = named(
             slots=F.concat("number_slots", "ones"),
             slot_values=F.concat("numbers", F.array_repeat(F.lit(1), F.size("ones"))).cast("array<double>"),

@@ -1,15 +1,14 @@
 """Training the outcome model until its training AUC stops improving.
 
-MLlib returns only its final weights, but this rule needs those of every training round. So the rounds
-are taken here, as quasi-Newton steps on gradients that Spark sums over the shards.
+MLlib returns only its final weights, but this rule needs those of every training round. So each round is one
+pass over the shards, after which every weight moves by its summed gradient over its summed curvature.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.features.activities import LABEL, ActivityEncoder
-from rankflow.models.linear import Shards, SparseRows, sharded, used_columns, with_probabilities
-from rankflow.models.outcome import MAX_ROUNDS, PENALTY, TOLERANCE, OutcomeModel, with_intercept
+from rankflow.functions.columns import named
+from rankflow.models.linear import Shards, SparseRows, sharded, slot_batch, used_columns
+from rankflow.models.outcome import MAX_ROUNDS, PENALTY, OutcomeModel
 from rankflow.operators.metrics import roc_auc
 
 PATIENCE = 10
-REMEMBERED_STEPS = 8
-STEP_LENGTHS = [0.5**halvings for halvings in range(10)]
+# All weights move at once, so each takes only this share of its own best step. It stays stable even if all 57
+# features of an activity say the same, and the momentum makes up for its smallness.
+STEP_SHARE = 0.06
+MOMENTUM = 0.8
 
 
 @dataclass(frozen=True)
@@ -52,103 +54,54 @@ def fit_with_early_stopping(
     if positives in (0, rows):
         return None, []
     history, best_round, best_auc, best_weights = [], 1, -1.0, None
-    examples, size = vectors.select("activity_id", LABEL, *with_intercept(encoder.size)), encoder.size + 1
-    with sharded(examples, ["activity_id"], size) as shards:
-        descent, latest, auc = _descend(shards, size, penalty), None, None
+    with_intercept = named(slots=F.array_append("slots", encoder.size), slot_values=F.array_append("slot_values", 1.0))
+    with sharded(vectors.select("activity_id", LABEL, *with_intercept), ["activity_id"], encoder.size + 1) as shards:
+        descent = _descend(shards, encoder.size, penalty)
         while pending := min(best_round + patience, max_rounds) - len(history):
-            models = list(islice(descent, pending))
-            changed = [new for old, new in zip([latest, *models], models) if new is not old]
-            aucs = iter(_training_aucs(shards, changed))
-            for weights in models:
-                if weights is not latest:
-                    latest, auc = weights, next(aucs)
+            models = np.stack(list(islice(descent, pending)))
+            for weights, auc in zip(models, _training_aucs(shards, models)):
                 if auc > best_auc:
                     best_round, best_auc, best_weights = len(history) + 1, auc, weights
                 history.append(Progress(len(history) + 1, rows, auc, best_round))
-    return OutcomeModel(encoder, best_weights), history
-
-
-def _training_aucs(shards: Shards, models: Sequence[np.ndarray]) -> list[float]:
-    if not models:
-        return []
-    scored = with_probabilities(shards.examples, np.stack(models), ["slots", "slot_values"])
-    scores = scored.select(LABEL, F.posexplode("probabilities").alias("model", "score"))
-    return [auc for _, auc in sorted(roc_auc(scores, LABEL, by=["model"]).select("model", "auc").collect())]
+    return OutcomeModel.from_weights(encoder, best_weights), history
 
 
 def _descend(shards: Shards, size: int, penalty: float) -> Iterator[np.ndarray]:
-    """Yield the weights after each L-BFGS step. Once converged, the same weights are yielded for ever."""
-    objective = _Objective(shards, size, penalty)
-    point = np.zeros(size)
-    loss, gradient = objective(point)
-    steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=REMEMBERED_STEPS)
-    while True:
-        direction = _direction(gradient, steps)
-        if -direction @ gradient <= TOLERANCE * loss:
-            break
-        for length in STEP_LENGTHS:
-            new_loss, new_gradient = objective(point + length * direction)
-            if new_loss < loss:
-                break
-        else:
-            break
-        steps.append((length * direction, new_gradient - gradient))
-        point, loss, gradient = point + length * direction, new_loss, new_gradient
-        yield objective.weights(point)
-    yield from repeat(objective.weights(point))
-
-
-def _direction(gradient: np.ndarray, steps: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The two-loop recursion (Nocedal, 1980) over recent (move, change of gradient) pairs."""
-    direction, shares = -gradient, []
-    for move, change in reversed(steps):
-        shares.append(move @ direction / (move @ change))
-        direction = direction - shares[-1] * change
-    if steps:
-        move, change = steps[-1]
-        direction = direction * (move @ change) / (change @ change)
-    for move, change in steps:
-        direction = direction + move * (shares.pop() - change @ direction / (move @ change))
-    return direction
-
-
-class _Objective:
-    """The penalised log loss, in coordinates where features are centred and have like curvature.
-
-    Centring is folded into the intercept, the last weight, so the examples stay sparse.
-    """
+    """Yield the weights, followed by the intercept, after each step.
 
-    def __init__(self, shards: Shards, size: int, penalty: float) -> None:
-        def moments(batches: Iterator[pa.RecordBatch], totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            for batch in batches:
-                rows = SparseRows(batch["slots"], batch["slot_values"])
-                np.add.at(totals[0], rows.slots, rows.values)
-                np.add.at(totals[1], rows.slots, rows.values**2)
-            return used_columns(totals)
-
-        sums, squares = shards.total(moments, np.zeros((2, size)), outputs=2)
-        self._shards = shards
-        self._penalty = np.append(np.full(size - 1, penalty), 0.0)
-        self._centre = np.append(sums[:-1] / sums[-1], 0.0)
-        curvature = (squares - sums * self._centre) / 4 + self._penalty
-        self._scale = np.sqrt(np.maximum(curvature, 1.0))
-
-    def weights(self, point: np.ndarray) -> np.ndarray:
-        weights = point / self._scale
-        weights[-1] -= weights @ self._centre
-        return weights
-
-    def __call__(self, point: np.ndarray) -> tuple[float, np.ndarray]:
-        def errors(batches: Iterator[pa.RecordBatch], model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            gradient, loss = totals = np.zeros((2, model.shape[1]))
-            for batch in batches:
-                rows, labels = SparseRows(batch["slots"], batch["slot_values"]), batch[LABEL].to_numpy()
-                p = rows.probabilities(model[0])
-                rows.add_by_slot(gradient, p - labels)
-                loss[-1] -= np.log(np.where(labels == 1, p, 1 - p)).sum()
-            return used_columns(totals)
-
-        weights = self.weights(point)
-        gradient, loss = self._shards.total(errors, weights[np.newaxis], outputs=2)
-        gradient = gradient + self._penalty * weights - gradient[-1] * self._centre
-        return loss[-1] + self._penalty @ weights**2 / 2, gradient / self._scale
+    Features count from their means, or a year would hardly differ from the intercept. The intercept absorbs
+    that shift, so the examples stay sparse.
+    """
+    names = "gradient", "mass", "curvature"
+
+    def sums(batches: Iterable[pa.RecordBatch], model: np.ndarray) -> Iterator[pa.RecordBatch]:
+        gradient, mass, curvature = totals = np.zeros((len(names), model.shape[1]))
+        for batch in batches:
+            rows = SparseRows(batch["slots"], batch["slot_values"])
+            p = rows.probabilities(model[0])
+            rows.add_by_slot(gradient, p - batch[LABEL].to_numpy())
+            rows.add_by_slot(mass, p * (1 - p))
+            rows.add_by_slot(curvature, p * (1 - p), power=2)
+        yield slot_batch(names, *used_columns(totals))
+
+    weights, move, intercept = np.zeros(size), np.zeros(size), 0.0
+    while True:
+        totals = shards.total(sums, np.append(weights, intercept)[np.newaxis], names)
+        (gradient, mass, curvature), (error, whole_mass, _) = totals[:, :-1], totals[:, -1]
+        mean = mass / whole_mass
+        slope, bend = gradient - mean * error + penalty * weights, curvature - mean * mass + penalty
+        move = MOMENTUM * move - STEP_SHARE * slope / np.maximum(bend, 1.0)
+        weights, intercept = weights + move, intercept - move @ mean - error / max(whole_mass, abs(error))
+        yield np.append(weights, intercept)
+
+
+def _training_aucs(shards: Shards, models: np.ndarray) -> list[float]:
+    def score(batches: Iterable[pa.RecordBatch], matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = SparseRows(batch["slots"], batch["slot_values"])
+            for number, weights in enumerate(matrix):
+                model = np.full(rows.count, number)
+                yield pa.record_batch({LABEL: batch[LABEL], "model": model, "score": rows.probabilities(weights)})
+
+    scores = shards.run(score, models, f"{LABEL} int, model bigint, score double")
+    return [auc for _, auc in sorted(roc_auc(scores, LABEL, by=["model"]).select("model", "auc").collect())]

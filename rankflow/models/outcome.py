@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rankflow.features.activities import LABEL, ActivityEncoder
-from rankflow.functions.columns import named
-from rankflow.models.linear import MAX_WEIGHTS, slot_table, with_probability
-from rankflow.operators.encoding import Vocabulary
-from rankflow.sources.filesystem import Location
-from rankflow.sources.scratch import scratch_path
+from rankflow.features.activities import CATEGORICAL, LABEL, NUMERIC, ActivityEncoder
+from rankflow.functions.columns import constant, named
+from rankflow.functions.maths import sigmoid
+from rankflow.models.linear import slot_table
+from rankflow.operators.encoding import POOLED_CODE, CodeTable
+from rankflow.operators.joins import lookup
+from rankflow.sources.scratch import materialize, scratch_path
 
+BIAS = "bias"
 MAX_ROUNDS = 300
 # The objective is the summed log loss plus this times half the squared weights.
 PENALTY = 3.0
@@ -27,59 +27,78 @@ PENALTY = 3.0
 TOLERANCE = 1e-4
 # Below this, starting a task for every training round costs more than the task's work.
 MIN_PARTITION_ROWS = 25_000
-# One weight is the intercept.
-MAX_VECTOR_SIZE = MAX_WEIGHTS - 1
 
 
 @dataclass(frozen=True)
 class OutcomeModel:
-    """An encoder and one weight per slot of its vectors, followed by the intercept."""
+    """A table of weights that is its own vocabulary: each ``slot`` has a ``feature``, a ``code`` and a ``weight``.
 
-    encoder: ActivityEncoder
-    weights: np.ndarray
+    The code is that of a category, and null for a numeric feature and for the bias.
+    """
+
+    weights: DataFrame
 
     @classmethod
     def fit(
-        cls, encoder: ActivityEncoder, vectors: DataFrame, penalty: float = PENALTY, max_rounds: int = MAX_ROUNDS
+        cls, encoder: ActivityEncoder, labelled: DataFrame, penalty: float = PENALTY, max_rounds: int = MAX_ROUNDS
     ) -> OutcomeModel:
-        """Fit with MLlib on labelled vectors. Without any, every probability is one half."""
-        training = _as_ml_table(vectors, encoder.size)
-        rows = training.count()
+        """Fit with MLlib on labelled model inputs. Without any, every probability is one half."""
+        rows = labelled.count()
         if not rows:
-            return cls(encoder, np.zeros(encoder.size + 1))
+            return cls.from_weights(encoder, np.zeros(encoder.size + 1))
         regression = LogisticRegression(
             family="binomial", maxIter=max_rounds, regParam=penalty / rows, standardization=False, tol=TOLERANCE
         )
+        training = _as_ml_table(encoder.apply(labelled), encoder.size)
         fitted = regression.fit(training.coalesce(math.ceil(rows / MIN_PARTITION_ROWS)))
-        return cls(encoder, np.append(fitted.coefficients.toArray(), fitted.intercept))
-
-    def score(self, vectors: DataFrame) -> DataFrame:
-        """Add the ``probability`` of a good outcome to vectors made by this model's encoder."""
-        return with_probability(vectors, self.weights, with_intercept(self.encoder.size))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the vocabulary, the weights and then the settings, which show that the model is complete."""
-        self.encoder.vocabulary.save(f"{path}/vocabulary")
-        slot_table(spark, np.arange(len(self.weights)), weight=self.weights).write.parquet(f"{path}/weights")
-        settings = {"pooled": self.encoder.pooled, "max_size": self.encoder.max_size}
-        Location(spark, f"{path}/settings.json").publish_line(json.dumps(settings))
+        return cls.from_weights(encoder, np.append(fitted.coefficients.toArray(), fitted.intercept))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> OutcomeModel:
-        settings = json.loads(Location(spark, f"{path}/settings.json").first_line())
-        weights = spark.read.parquet(f"{path}/weights").toArrow().sort_by("slot")["weight"].to_numpy()
-        return cls(ActivityEncoder(Vocabulary.load(spark, f"{path}/vocabulary"), **settings), weights)
-
-
-def with_intercept(size: int) -> list[Column]:
-    """``slots`` and ``slot_values`` of vectors of this size, extended by a constant 1."""
-    return named(slots=F.array_append("slots", size), slot_values=F.array_append("slot_values", 1.0))
+    def from_weights(cls, encoder: ActivityEncoder, weights: np.ndarray) -> OutcomeModel:
+        """The model with a weight for each slot of the encoder's vectors, followed by the bias."""
+        entries, slot = encoder.vocabulary.entries, F.col("slot")
+        table = slot_table(entries.sparkSession, np.arange(len(weights)), weight=weights)
+        described = table.join(entries.withColumn("slot", slot + len(NUMERIC)), "slot", "left")
+        numeric, categorical = (constant(names, "array<string>") for names in (NUMERIC, CATEGORICAL))
+        feature = F.coalesce(F.get(numeric, slot), F.get(categorical, "position"), F.lit(BIAS))
+        columns = named(slot=slot.cast("bigint"), feature=feature, code=F.col("code").cast("bigint"), weight="weight")
+        return cls(materialize(described.select(columns), "outcome-model"))
+
+    def score(self, inputs: DataFrame) -> DataFrame:
+        """Add the ``probability`` of a good outcome to model inputs. A code without a weight counts for nothing."""
+        weights = constant([self._numeric.get(name, 0.0) for name in NUMERIC], "array<double>")
+        products = F.zip_with("number_slots", "numbers", lambda slot, number: weights[slot] * number)
+        terms = F.concat(products, F.array_compact("category_weights"))
+        margin = F.aggregate(terms, F.lit(self._numeric.get(BIAS, 0.0)), lambda total, term: total + term)
+        weighted = self._categories.with_values(inputs, "category_weights")
+        return weighted.select(*inputs.columns, sigmoid(margin).alias("probability"))
+
+    def unpooled(self, inputs: DataFrame) -> OutcomeModel:
+        """This model with a row of its own for every code of ``inputs`` that it knows only as a pooled one."""
+        features = constant(CATEGORICAL, "array<string>")
+        codes = inputs.select(F.posexplode("codes").alias("position", "code")).distinct()
+        codes = codes.select(F.get(features, "position").alias("feature"), "code")
+        pooled = self.weights.where(F.col("code") == POOLED_CODE).select("feature", "weight")
+        rare = lookup(codes.join(self.weights, ["feature", "code"], "left_anti"), pooled, "feature", "inner")
+        # These ids lie above those of the vector's slots, and no two features share one.
+        slot = F.shiftleft(F.array_position(features, F.col("feature")), 32) + F.col("code")
+        return OutcomeModel(materialize(self.weights.unionByName(rare.withColumn("slot", slot)), "outcome-model"))
+
+    @cached_property
+    def _numeric(self) -> dict[str, float]:
+        numeric = self.weights.where(F.col("feature").isin(BIAS, *NUMERIC))
+        return dict(numeric.groupBy("feature").sum("weight").collect())
+
+    @cached_property
+    def _categories(self) -> CodeTable:
+        position = (F.array_position(constant(CATEGORICAL, "array<string>"), F.col("feature")) - 1).alias("position")
+        known = self.weights.select(position, F.col("code").try_cast("int"), "weight").where("position >= 0").dropna()
+        return CodeTable(known.groupBy("position", "code").agg(F.sum("weight").alias("value")))
 
 
 def _as_ml_table(vectors: DataFrame, size: int) -> DataFrame:
-    """Write the vectors in the Parquet layout of MLlib's sparse vectors, and read them back as such."""
-    sparse = F.struct(*named(type=F.lit(0).cast("tinyint"), size=F.lit(size), indices="slots", values="slot_values"))
+    """Hand the vectors to MLlib as LIBSVM text, the one way into its sparse vectors that needs no Python."""
+    entries = F.zip_with("slots", "slot_values", lambda slot, value: F.concat_ws(":", slot + 1, value.cast("int")))
     path = scratch_path(vectors.sparkSession, "training-vectors")
-    vectors.select(named(label=LABEL, features=sparse)).write.parquet(path)
-    schema = StructType().add("label", "integer").add("features", VectorUDT())
-    return vectors.sparkSession.read.schema(schema).parquet(path)
+    vectors.select(F.concat_ws(" ", LABEL, entries)).write.text(path)
+    return vectors.sparkSession.read.format("libsvm").option("numFeatures", size).load(path)

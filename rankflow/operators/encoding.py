@@ -1,25 +1,27 @@
 """Pooling and one-hot encoding of categories.
 
 A row holds its categories in ``codes``, an integer array with one entry per categorical column. A
-vocabulary is a table, so it may grow with the data: columns with few codes are looked up in a broadcast,
+vocabulary is a table, so it may grow with the data: columns with few codes are looked up in a literal map,
 and a column with too many for that is joined.
 """
 
-from collections.abc import Iterator, Sequence
+from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.functions.columns import constant, named
-from rankflow.operators.joins import MAX_BROADCAST_KEYS, lookup
+from rankflow.operators.joins import lookup
 from rankflow.operators.numbering import number_rows
 from rankflow.sources.scratch import materialize
 
 # The code that stands for all the rare values of a column.
 POOLED_CODE = 9999999
 MIN_OCCURRENCES = 2
+# Spark searches a map entry by entry, so beyond this a join is faster.
+MAX_LISTED_CODES = 1_000
 
 
 def shared_features(train: Sequence[str], test: Sequence[str], ids: Sequence[str]) -> list[str]:
@@ -29,31 +31,56 @@ def shared_features(train: Sequence[str], test: Sequence[str], ids: Sequence[str
 
 def pool_rare(df: DataFrame, min_count: int = MIN_OCCURRENCES) -> DataFrame:
     """In each column, replace the codes that fewer than ``min_count`` rows have by ``POOLED_CODE``."""
-    common = _code_counts(df).where(F.col("count") >= min_count).select("position", "code", *named(slot="code"))
-    found = Vocabulary(materialize(common, "common-codes")).with_slots(df)
-    return found.withColumn("codes", F.transform("slots", lambda code: F.nvl(code, F.lit(POOLED_CODE)))).drop("slots")
+    common = _code_counts(df).where(F.col("count") >= min_count).select("position", "code", *named(value="code"))
+    found = CodeTable(materialize(common, "common-codes")).with_values(df, "kept")
+    return found.withColumn("codes", F.transform("kept", lambda code: F.nvl(code, F.lit(POOLED_CODE)))).drop("kept")
+
+
+class CodeTable:
+    """A table that gives each known ``code`` of the column at each ``position`` a ``value``."""
+
+    def __init__(self, entries: DataFrame) -> None:
+        self._entries = entries
+        sizes = dict(entries.groupBy("position").count().collect())
+        self.size = sum(sizes.values())
+        self._joined = sorted(position for position, size in sizes.items() if size > MAX_LISTED_CODES)
+        self._listed = [{} for _ in range(max(sizes, default=-1) + 1)]
+        for entry in entries.where(~F.col("position").isin(self._joined)).collect():
+            self._listed[entry.position][entry.code] = entry.value
+
+    def with_values(self, df: DataFrame, name: str) -> DataFrame:
+        """Add an array with the value of each of the row's ``codes``, null for an unknown one."""
+        kind = dict(self._entries.dtypes)["value"]
+        maps = constant(self._listed, f"array<map<string, {kind}>>").cast(f"array<map<int, {kind}>>")
+        found = df.withColumn(name, F.zip_with("codes", maps, lambda code, listed: listed[code]))
+        for position in self._joined:
+            found = self._join_column(found, name, position)
+        return found
+
+    def _join_column(self, df: DataFrame, name: str, position: int) -> DataFrame:
+        block = self._entries.where(F.col("position") == position).select("code", "value")
+        joined = lookup(df.withColumn("code", F.col("codes")[position]), block, "code")
+        patched = F.transform(name, lambda listed, index: F.when(index == position, F.col("value")).otherwise(listed))
+        return joined.withColumn(name, patched).select(df.columns)
 
 
 class Vocabulary:
     """A table that gives each known ``code`` of the column at each ``position`` a ``slot``."""
 
-    def __init__(self, entries: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> None:
+    def __init__(self, entries: DataFrame) -> None:
         self.entries = entries
-        pooled_slot = F.max(F.when(F.col("code") == POOLED_CODE, F.col("slot")))
-        blocks = sorted(entries.groupBy("position").agg(*named(size=F.count("*"), pooled_slot=pooled_slot)).collect())
-        self.size = sum(block.size for block in blocks)
-        self._pooled_slots = [block.pooled_slot for block in blocks]
-        self._joined = [block.position for block in blocks if block.size > max_broadcast / len(blocks)]
+        self._slots = CodeTable(entries.withColumnRenamed("slot", "value"))
+        self.size = self._slots.size
 
     @classmethod
-    def fit(cls, df: DataFrame, min_count: int = 1) -> "Vocabulary":
+    def fit(cls, df: DataFrame, min_count: int = 1) -> Vocabulary:
         """Number the codes from 0, by column and then by code. Those rarer than ``min_count`` are pooled."""
         code = F.when(F.col("count") < min_count, POOLED_CODE).otherwise(F.col("code"))
         codes = _code_counts(df).select("position", code.alias("code")).distinct()
         return cls(number_rows(codes, ["position", "code"], "slot").withColumn("slot", F.col("slot").cast("int")))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
+    def load(cls, spark: SparkSession, path: str) -> Vocabulary:
         return cls(spark.read.schema("position int, code int, slot int").parquet(str(path)))
 
     def save(self, path: str) -> None:
@@ -61,37 +88,12 @@ class Vocabulary:
 
     def with_slots(self, df: DataFrame, pool_unknown: bool = False) -> DataFrame:
         """Add ``slots``, one per code. An unknown code gives null or, if asked, its column's pooled slot."""
-        encoded = df.withColumn("slots", self._broadcast_slots())
-        for position in self._joined:
-            encoded = self._join_column(encoded, position)
-        if pool_unknown and self.size:
-            return encoded.withColumn("slots", F.zip_with("slots", constant(self._pooled_slots, "array<int>"), F.nvl))
-        return encoded
-
-    def _broadcast_slots(self) -> Column:
-        key = F.shiftleft(F.col("position").cast("bigint"), 32) + F.col("code")
-        known = self.entries.where(~F.col("position").isin(self._joined)).select(key.alias("key"), "slot").toArrow()
-        keys, slots = (column.to_numpy() for column in known.sort_by("key"))
-        # The last entry is above every key, so that a search always ends on an entry.
-        shared = self.entries.sparkSession.sparkContext.broadcast((np.append(keys, 2**62), np.append(slots, 0)))
-
-        @F.arrow_udf("array<int>")
-        def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            keys, slots = shared.value
-            for rows in batches:
-                codes = rows.flatten().to_numpy().reshape(len(rows), -1)
-                wanted = ((np.arange(codes.shape[1]) << 32) + codes).ravel()
-                nearest = np.searchsorted(keys, wanted)
-                found = pa.array(slots[nearest], pa.int32(), mask=keys[nearest] != wanted)
-                yield pa.ListArray.from_arrays(np.arange(len(rows) + 1) * codes.shape[1], found)
-
-        return find("codes")
-
-    def _join_column(self, df: DataFrame, position: int) -> DataFrame:
-        block = self.entries.where(F.col("position") == position).select("code", "slot")
-        joined = lookup(df.withColumn("code", F.col("codes")[position]), block, "code")
-        patched = F.transform("slots", lambda slot, index: F.when(index == position, F.col("slot")).otherwise(slot))
-        return joined.withColumn("slots", patched).select(df.columns)
+        encoded = self._slots.with_values(df, "slots")
+        if not pool_unknown:
+            return encoded
+        pooled = dict(self.entries.where(F.col("code") == POOLED_CODE).select("position", "slot").collect())
+        fallbacks = constant([pooled.get(position) for position in range(max(pooled, default=-1) + 1)], "array<int>")
+        return encoded.withColumn("slots", F.zip_with("slots", fallbacks, F.nvl))
 
 
 def _code_counts(df: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Folding batches of rows into a stored table."""
+"""Folding the rows of a growing log into a stored table."""
 
 from __future__ import annotations
 
@@ -8,22 +8,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.operators.joins import Keys, union_all
-from rankflow.sources.scratch import materialize
+from rankflow.reporting import log
 from rankflow.sources.stored_table import StoredTable
+from rankflow.sources.tables import Tables
 
 
-def pending_batches(
-    rows: DataFrame, period: Column, stored: StoredTable, newest_first: bool = False
-) -> Iterator[tuple[object, DataFrame]]:
-    """Yield ``(period, its rows)`` for each calendar period that the table has not taken in yet.
+class Deliveries:
+    """The files of a log that a stored table has taken in, and what they amounted to.
 
-    The rows are computed once and laid out by period, so each batch reads only its own files.
+    A *delivery* is all files that are new in one run. Its summary is stored together with their names, and then
+    merged one ``period`` at a time. So every file is read once, and late rows of a period form a further batch.
+    Files may be added to the log, and merged ones may expire. If one changes its size, the log is taken to have been
+    rewritten, and the table starts again from the files that are there.
     """
-    done = [commit.batch for commit in stored.commits]
-    fresh = rows.withColumn("batch", period).where(~F.col("batch").cast("string").isin(done))
-    staged = materialize(fresh, "batches", partition_by="batch")
-    for (name,) in sorted(staged.select("batch").distinct().collect(), reverse=newest_first):
-        yield name, staged.where(F.col("batch") == name).drop("batch")
+
+    def __init__(self, table: StoredTable, schema: str) -> None:
+        table.create()
+        self._table = table
+        self._summaries = StoredTable(table.spark, f"{table.path}/deliveries", schema, partition_by="period")
+
+    def batches(
+        self,
+        tables: Tables,
+        logs: list[str],
+        summarise: Callable[[DataFrame, DataFrame], DataFrame],
+        newest_first: bool = False,
+    ) -> Iterator[tuple[str, DataFrame]]:
+        """Yield the name and rows of each batch still to be merged; the caller commits it under that name.
+
+        ``summarise`` is given the new rows of the first of the ``logs`` and the previous summary. New files in any of
+        the logs start a delivery. Rows of a summary without a period are kept for the next one only.
+        """
+        yield from self._unmerged(newest_first)
+        commits = self._summaries.live_commits()
+        known = {name: {key: size for commit in commits for key, size in commit.notes[name].items()} for name in logs}
+        files = {name: tables.files(name) for name in logs}
+        if rewritten := any(known[logs[0]].get(key, size) != size for key, size in files[logs[0]].items()):
+            log.warning("Merged files of %s have changed, so %s is rebuilt.", logs[0], self._table.path)
+            known, commits = dict.fromkeys(logs, {}), []
+        fresh = {name: dict(files[name].items() - known[name].items()) for name in logs}
+        if any(fresh.values()):
+            previous = self._summaries.written_by(*[commit.batch for commit in commits[-1:]])
+            save = self._summaries.replace if rewritten else self._summaries.append
+            save(summarise(tables.read_files(logs[0], fresh[logs[0]]), previous), len(self._summaries.commits), **fresh)
+            yield from self._unmerged(newest_first)
+
+    def _unmerged(self, newest_first: bool) -> Iterator[tuple[str, DataFrame]]:
+        for delivery in self._summaries.commits[-1:]:
+            if delivery.complete:
+                self._table.replace(self._table.read().limit(0), f"{delivery.batch}/restart")
+            for period, rows in by_period(self._summaries.written_by(delivery.batch), newest_first):
+                if (name := f"{delivery.batch}/{period}") not in self._table:
+                    yield name, rows
+
+
+def by_period(rows: DataFrame, newest_first: bool = False) -> Iterator[tuple[object, DataFrame]]:
+    """Yield each ``period`` with its rows. If they are stored by period, each reads only its own files."""
+    for (period,) in sorted(rows.select("period").dropna().distinct().collect(), reverse=newest_first):
+        yield period, rows.where(F.col("period") == period).drop("period")
 
 
 def merge_rows(

@@ -1,13 +1,15 @@
-"""Numbering rows in a global order without sorting them in one task."""
+"""Row numbers and running totals, without sorting a table or one busy key in a single task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankflow.functions.columns import constant
+from rankflow.functions.columns import ColumnOrName, constant
 from rankflow.sources.scratch import materialize
 
 
@@ -32,3 +34,27 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         rows_before += rows
     number = F.col("_serial") + F.get(constant(shifts, "array<bigint>"), "_range")
     return stored.select(*df.columns, number.alias(name))
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: ColumnOrName) -> DataFrame:
+    """Add the sum of each amount over the rows of the same ``keys``, up to and including this one in ``order``.
+
+    As in :func:`number_rows`, the rows are summed within ranges. Only the last row of each range is collected,
+    and its totals carry over to the next range's rows of the same key. Keys are numbers or strings.
+    """
+    ranged = df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    so_far = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    stored = materialize(ranged.withColumns({"_serial": F.count("*").over(so_far), **sums}), "running-totals")
+
+    last_row = F.max(F.struct(*keys, "_serial", *amounts)).alias("last")
+    ends = stored.groupBy("_range").agg(last_row)
+    carried, carry = [], None
+    for index, last in sorted(ends.collect()):
+        carried += [carry] * (index + 1 - len(carried))
+        goes_on = carry is not None and all(carry[key] == last[key] for key in keys)
+        carry = last.asDict() | {name: carry[name] + last[name] for name in amounts if goes_on}
+    before = F.get(constant(carried, f"array<{ends.schema['last'].dataType.simpleString()}>"), "_range")
+    same_key = reduce(and_, [before[key].eqNullSafe(F.col(key)) for key in keys], before.isNotNull())
+    totals = [(F.col(name) + F.when(same_key, before[name]).otherwise(0)).alias(name) for name in amounts]
+    return stored.select(*df.columns, *totals)

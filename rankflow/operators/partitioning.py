@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from rankflow.sources.filesystem import Location
 ROW_GROUP_BYTES = 128 * 2**20
 FILES_TO_MEASURE = 8
 NO_PARTITION_LIMIT = 2**31 - 1
+# Counts of full partitions are rounded up to whole groups, to keep the cores of an executor equally busy.
+PARTITION_GROUP = 8
 
 
 def unpinned(df: DataFrame) -> DataFrame:
@@ -23,6 +26,11 @@ def unpinned(df: DataFrame) -> DataFrame:
     return df.coalesce(NO_PARTITION_LIMIT)
 
 
+def partitions_for(rows: int, least: int, most: int) -> int:
+    """How many partitions give each from about ``least`` to ``most`` rows, whatever the size of the cluster."""
+    return max(min(math.ceil(rows / least), math.ceil(rows / most / PARTITION_GROUP) * PARTITION_GROUP), 1)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Repartition before a costly per-row step, but only if the input is too small to occupy every core."""
     # The list of files stays in the JVM; DataFrame.inputFiles would fetch a million names one by one.

@@ -11,14 +11,14 @@ from rankflow.features.activities import CATEGORICAL, IDS, LABEL, ActivityEncode
 from rankflow.functions.codes import category_code
 from rankflow.functions.columns import literal_rows, named
 from rankflow.models.early_stopping import PATIENCE, fit_with_early_stopping
-from rankflow.models.outcome import MAX_ROUNDS, MAX_VECTOR_SIZE, PENALTY, OutcomeModel
+from rankflow.models.outcome import MAX_ROUNDS, PENALTY, OutcomeModel
 from rankflow.operators.encoding import MIN_OCCURRENCES, Vocabulary, pool_rare
 from rankflow.operators.joins import lookup
 from rankflow.operators.metrics import roc_auc
 from rankflow.operators.splits import digest_below, split
 from rankflow.reporting import report
 from rankflow.sources.scratch import materialize
-from rankflow.sources.sinks import require_new, write_csv
+from rankflow.sources.sinks import require_new, write_csv, write_parquet
 from rankflow.sources.tables import Source, Tables
 
 ALL_CATEGORIES = -1
@@ -32,7 +32,7 @@ def code_activities_with_people(spark: SparkSession, source: Source) -> DataFram
 
 def collapse_rare_categories(spark: SparkSession, source: Source, *, min_count: int = MIN_OCCURRENCES) -> DataFrame:
     """Pool, in each categorical column, the codes that fewer than ``min_count`` activities have."""
-    pooled = pool_rare(_inputs(Tables(spark, source)), min_count)
+    pooled = pool_rare(_stored(_inputs(Tables(spark, source))), min_count)
     return pooled.selectExpr("activity_id", *[f"codes[{index}] AS {name}" for index, name in enumerate(CATEGORICAL)])
 
 
@@ -43,7 +43,7 @@ def one_hot_with_training_vocabulary(
 
     A vocabulary written to ``save_vocabulary`` can be given as ``vocabulary`` to encode other activities.
     """
-    inputs = _inputs(Tables(spark, source))
+    inputs = _stored(_inputs(Tables(spark, source)))
     known = Vocabulary.load(spark, vocabulary) if vocabulary else Vocabulary.fit(_labelled(inputs))
     if save_vocabulary:
         known.save(save_vocabulary)
@@ -54,7 +54,7 @@ def one_hot_with_training_vocabulary(
 
 def activity_feature_vectors(spark: SparkSession, source: Source) -> DataFrame:
     """Build the outcome model's sparse vectors: 38 numbers, then 19 one-hot blocks with rare codes pooled."""
-    inputs = _inputs(Tables(spark, source))
+    inputs = _stored(_inputs(Tables(spark, source)))
     encoder = ActivityEncoder.fit(inputs, pooled=True)
     size = F.lit(encoder.size).alias("vector_size")
     return encoder.apply(inputs).select("activity_id", LABEL, size, "slots", "slot_values")
@@ -76,26 +76,26 @@ def activity_outcome_predictions(
     """
     require_new(spark, output, model)
     tables = Tables(spark, source)
-    inputs = _inputs(tables)
-    encoder = ActivityEncoder.fit(inputs, pooled=True, max_size=MAX_VECTOR_SIZE)
-    vectors = encoder.apply(inputs)
-    report("Sizes", lambda: _sizes(tables, vectors, encoder))
-    trained = OutcomeModel.fit(encoder, _labelled(vectors), penalty, max_rounds)
-    report("AUC", lambda: {"training": _auc(trained, _labelled(vectors))})
+    inputs = _stored(_inputs(tables))
+    encoder = ActivityEncoder.fit(inputs, pooled=True)
+    report("Sizes", lambda: _sizes(tables, inputs, encoder))
+    trained = OutcomeModel.fit(encoder, _labelled(inputs), penalty, max_rounds).unpooled(inputs)
+    report("AUC", lambda: {"training": _auc(trained, _labelled(inputs))})
     if model:
-        trained.save(spark, model)
-    return _predict(trained, vectors, output)
+        write_parquet(trained.weights, model)
+    return _predict(trained, inputs, output)
 
 
 def score_with_saved_outcome_model(
-    spark: SparkSession, source: Source, *, model: str, output: str | None = None
+    spark: SparkSession, source: Source, *, model: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Give every activity its probability under a saved model, without training.
 
-    Writes the test predictions as CSV with the header ``activity_id,outcome``.
+    The model is the table ``outcome_model``, or the one that a training job saved at ``model``. Writes the test
+    predictions as CSV with the header ``activity_id,outcome``.
     """
-    saved = OutcomeModel.load(spark, model)
-    return _predict(saved, saved.encoder.apply(_inputs(Tables(spark, source))), output)
+    weights = Tables(spark, {"outcome_model": model} if model else source)["outcome_model"]
+    return _predict(OutcomeModel(weights), _inputs(Tables(spark, source)), output)
 
 
 def outcome_model_holdout_by_person(spark: SparkSession, source: Source, *, penalty: float = PENALTY) -> DataFrame:
@@ -103,9 +103,8 @@ def outcome_model_holdout_by_person(spark: SparkSession, source: Source, *, pena
 
     The vocabulary, too, comes from the training people alone. Reports the training and held-out AUC.
     """
-    inputs, held_out = _labelled(_inputs(Tables(spark, source))), digest_below("people_id")
-    encoder = ActivityEncoder.fit(inputs.where(~held_out), pooled=False, max_size=MAX_VECTOR_SIZE)
-    train, valid = split(encoder.apply(inputs), held_out)
+    train, valid = split(_stored(_labelled(_inputs(Tables(spark, source)))), digest_below("people_id"))
+    encoder = ActivityEncoder.fit(train, pooled=False)
     trained = OutcomeModel.fit(encoder, train, penalty)
     report("AUC", lambda: {"training": _auc(trained, train), "held_out": _auc(trained, valid)})
     return trained.score(valid).select(*IDS, LABEL, "probability")
@@ -125,12 +124,12 @@ def outcome_model_early_stopping(
     Saves the best model to ``model``, for :func:`score_with_saved_outcome_model`.
     """
     require_new(spark, model)
-    inputs = _labelled(_inputs(Tables(spark, source)))
-    encoder = ActivityEncoder.fit(inputs, pooled=False, max_size=MAX_VECTOR_SIZE)
+    inputs = _stored(_labelled(_inputs(Tables(spark, source))))
+    encoder = ActivityEncoder.fit(inputs, pooled=False)
     vectors = materialize(encoder.apply(inputs), "activity-vectors")
     best, history = fit_with_early_stopping(encoder, vectors, penalty, patience, max_rounds)
     if best and model:
-        best.save(spark, model)
+        write_parquet(best.weights, model)
     return literal_rows(spark, map(asdict, history), "round_number int, train_rows bigint, auc double, best_round int")
 
 
@@ -150,23 +149,28 @@ def _inputs(tables: Tables) -> DataFrame:
     return model_inputs(tables["activities"], tables["people"])
 
 
+def _stored(inputs: DataFrame) -> DataFrame:
+    """Decode and join once what several passes read."""
+    return materialize(inputs, "activity-inputs")
+
+
 def _labelled(activities: DataFrame) -> DataFrame:
     return activities.where(F.isnotnull(LABEL))
 
 
-def _predict(model: OutcomeModel, vectors: DataFrame, output: str | None) -> DataFrame:
-    predictions = model.score(vectors).select("activity_id", F.isnull(LABEL).alias("is_test"), "probability")
+def _predict(model: OutcomeModel, inputs: DataFrame, output: str | None) -> DataFrame:
+    predictions = model.score(inputs).select("activity_id", F.isnull(LABEL).alias("is_test"), "probability")
     if output:
         write_csv(predictions.where("is_test").select("activity_id", *named(outcome="probability")), output)
     return predictions
 
 
-def _auc(model: OutcomeModel, vectors: DataFrame) -> float | None:
-    return roc_auc(model.score(vectors), LABEL, "probability").first().auc
+def _auc(model: OutcomeModel, inputs: DataFrame) -> float | None:
+    return roc_auc(model.score(inputs), LABEL, "probability").first().auc
 
 
-def _sizes(tables: Tables, vectors: DataFrame, encoder: ActivityEncoder) -> dict[str, int]:
-    rows, labelled = vectors.agg(F.count("*"), F.count(LABEL)).first()
+def _sizes(tables: Tables, inputs: DataFrame, encoder: ActivityEncoder) -> dict[str, int]:
+    rows, labelled = inputs.agg(F.count("*"), F.count(LABEL)).first()
     return {
         "training_activities": labelled,
         "test_activities": rows - labelled,

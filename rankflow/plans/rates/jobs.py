@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rankflow.functions.columns import named
 from rankflow.functions.geo import country_code
 from rankflow.functions.times import log_date
-from rankflow.operators.incremental import merge_rows, pending_batches
+from rankflow.operators.incremental import Deliveries, merge_rows
 from rankflow.operators.joins import lookup, union_all
 from rankflow.operators.rates import (
     AD_SMOOTHING,
@@ -16,19 +16,21 @@ from rankflow.operators.rates import (
     click_counts,
     click_rates,
     global_rate,
+    is_click,
     smoothed_rate,
     summed_counts,
 )
 from rankflow.operators.scoring import PAGE_AND_AD, prior_score, with_history
-from rankflow.operators.shows import with_ad, with_display
+from rankflow.operators.shows import SHOW, with_ad, with_display
 from rankflow.operators.tags import confident
 from rankflow.sources.schemas import AD_COUNTS
-from rankflow.sources.scratch import scratch_path
+from rankflow.sources.scratch import materialize, scratch_path
 from rankflow.sources.stored_table import StoredTable
 from rankflow.sources.tables import Source, Tables
 
 COUNTS = ["show_count", "click_count"]
 RATE_TABLE = f"{AD_COUNTS}, rate double, first_date date, last_date date"
+DELIVERY = f"{AD_COUNTS}, first_date date, display_id bigint, period string"
 UNDATED = "undated"
 
 
@@ -89,25 +91,31 @@ def click_rates_by_feature(spark: SparkSession, source: Source) -> DataFrame:
     return totals.withColumn("rate", smoothed_rate())
 
 
-def merge_daily_click_counts(
-    spark: SparkSession, source: Source, *, output: str | None = None, until_ms: int | None = None
-) -> DataFrame:
-    """Merge each day's labelled shows into the stored table of ad click rates at ``output``.
+def merge_daily_click_counts(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+    """Merge the new files of labelled shows, day by day, into the stored table of ad click rates at ``output``.
 
-    Days are UTC dates and go in ascending order; shows without a display form a last, undated batch.
-    A batch is merged only once. While the logs still grow, give as ``until_ms`` the time up to which they
-    are complete; days that end later wait, and so do the undated shows. The rankings take the result as
-    the table ``ad_rates``.
+    Days are UTC dates and go in ascending order; shows without a display form a last, undated batch. Every file is
+    read once, and the table always equals one pass over all of them: late shows are added to their ads, and an
+    undated show gets its date when its display arrives. The rankings take the result as the table ``ad_rates``.
     """
     tables = Tables(spark, source)
     stored = StoredTable(spark, output or scratch_path(spark, "ad-rates"), RATE_TABLE, keys=["ad_id"])
-    dated = with_display(tables["clicks_train"], tables["displays"], first_date=log_date("ts_ms"))
-    if until_ms is not None:
-        dated = dated.where(F.col("first_date") < log_date(F.lit(until_ms)))
-    counts = click_counts(dated, ["first_date", "ad_id"]).withColumn("last_date", F.col("first_date"))
-    day = F.coalesce(F.col("first_date").cast("string"), F.lit(UNDATED))
+
+    def summarise(new_shows: DataFrame, previous: DataFrame) -> DataFrame:
+        counted = new_shows.select(*SHOW, *named(show_count=F.lit(1), click_count=is_click().cast("int")))
+        # Shows that wait for their display are counted already, and can only bring a date.
+        waiting = previous.where("period IS NULL").select(*SHOW, *named(show_count=F.lit(0), click_count=F.lit(0)))
+        dated = with_display(counted.union(waiting), tables["displays"], first_date=log_date("ts_ms"))
+        undated_display = F.when(F.isnull("first_date"), F.col("display_id"))
+        groups = click_counts(dated.withColumn("display_id", undated_display), ["first_date", *SHOW])
+        groups = materialize(groups, "delivery")
+        day = F.coalesce(F.col("first_date").cast("string"), F.lit(UNDATED))
+        batches = click_counts(groups, ["first_date", "ad_id"]).withColumn("period", day)
+        return union_all(batches, groups.where("display_id IS NOT NULL"))
+
     rules = {"show_count": F.sum, "click_count": F.sum, "first_date": F.min, "last_date": F.max}
-    for name, batch in pending_batches(counts, day, stored):
+    for name, rows in Deliveries(stored, DELIVERY).batches(tables, ["clicks_train", "displays"], summarise):
+        merged = merge_rows(stored.read(), rows.withColumn("last_date", F.col("first_date")), "ad_id", rules)
         # A day touches a large share of the ads, so writing the table whole costs little and keeps reads simple.
-        stored.replace(merge_rows(stored.read(), batch, "ad_id", rules).withColumn("rate", smoothed_rate()), name)
+        stored.replace(merged.withColumn("rate", smoothed_rate()), name)
     return stored.read()

@@ -14,7 +14,7 @@ from rankflow.features.history import known_visitors
 from rankflow.functions.columns import named
 from rankflow.functions.times import HOUR_MS, MINUTE_MS, WEEK_MS, log_date, period_number
 from rankflow.operators.attribution import attribute_visits
-from rankflow.operators.incremental import merge_rows, pending_batches
+from rankflow.operators.incremental import Deliveries, merge_rows
 from rankflow.operators.joins import keep_keys, lookup, prefilter, stack, union_all
 from rankflow.operators.profiling import with_all_labels
 from rankflow.operators.rates import click_counts, is_click
@@ -54,8 +54,8 @@ def _all_shows(tables: Tables) -> DataFrame:
     return tables["clicks_train"].select(SHOW).unionByName(tables["clicks_test"])
 
 
-def _landing_views(tables: Tables) -> DataFrame:
-    return keep_keys(tables["page_views"].where(F.isnotnull("uuid")), tables["promoted_content"], "document_id")
+def _landing_views(views: DataFrame, tables: Tables) -> DataFrame:
+    return keep_keys(views.where(F.isnotnull("uuid")), tables["promoted_content"], "document_id")
 
 
 def flag_visited_shows(spark: SparkSession, source: Source) -> DataFrame:
@@ -169,7 +169,8 @@ def landing_page_visitor_sets(
     gets one row per uuid prefix of that length. Writes CSV with the header ``document_id,uuids``; the
     click model reads either form as the table ``visitor_sets``.
     """
-    views = _landing_views(Tables(spark, source))
+    tables = Tables(spark, source)
+    views = _landing_views(tables["page_views"], tables)
     if chunk_prefix:
         sets = visitor_chunks(views, chunk_prefix).drop("prefix")
     else:
@@ -189,27 +190,23 @@ def approx_landing_page_reach(spark: SparkSession, source: Source) -> DataFrame:
     return keep_keys(views.groupBy("document_id").agg(*figures), ads, "document_id")
 
 
-def merge_landing_page_visitors(
-    spark: SparkSession, source: Source, *, output: str | None = None, until_ms: int | None = None
-) -> DataFrame:
-    """Merge each week's page views into the stored table at ``output`` of who viewed which landing page.
+def merge_landing_page_visitors(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+    """Merge the new files of page views into the stored table at ``output`` of who viewed which landing page.
 
-    Weeks go newest first, so that a backfill is useful early, and each writes only the pairs it touches.
-    A week is merged only once. While the log still grows, give as ``until_ms`` the time up to which it is
-    complete; weeks that end later wait. Other jobs take the result as the table ``landing_visitors``.
+    Weeks go newest first, so that a backfill is useful early, and each writes only the pairs it touches. Every file
+    is read once, and late views are added to their pairs. A page counts from the run in which it is first a landing
+    page. Other jobs take the result as the table ``landing_visitors``.
     """
-    pair = ["document_id", "uuid"]
+    tables, pair = Tables(spark, source), ["document_id", "uuid"]
     stored = StoredTable(spark, output or scratch_path(spark, "visitors"), VISITOR_TABLE, keys=pair)
-    views, time = _landing_views(Tables(spark, source)), F.col("ts_ms")
-    # Plain comparisons of the time reach the scan, which then skips the files of other weeks.
-    for start in (int(commit.batch) * WEEK_MS for commit in stored.commits):
-        views = views.where((time < start) | (time >= start + WEEK_MS))
-    if until_ms is not None:
-        views = views.where(time < until_ms // WEEK_MS * WEEK_MS)
-    week = period_number(time, WEEK_MS).alias("week")
-    figures = named(view_count=F.count("*"), first_ts_ms=F.min("ts_ms"), last_ts_ms=F.max("ts_ms"))
-    weekly = views.groupBy(*pair, week).agg(*figures)
+
+    def summarise(new_views: DataFrame, previous: DataFrame) -> DataFrame:
+        week = period_number("ts_ms", WEEK_MS).alias("period")
+        figures = named(view_count=F.count("*"), first_ts_ms=F.min("ts_ms"), last_ts_ms=F.max("ts_ms"))
+        return _landing_views(new_views, tables).groupBy(*pair, week).agg(*figures)
+
     rules = {"view_count": F.sum, "first_ts_ms": F.min, "last_ts_ms": F.max}
-    for number, batch in pending_batches(weekly, F.col("week"), stored, newest_first=True):
-        stored.upsert(merge_rows(stored.read(keys_of=batch), batch, pair, rules), number)
+    deliveries = Deliveries(stored, f"{VISITOR_TABLE}, period bigint")
+    for name, batch in deliveries.batches(tables, ["page_views"], summarise, newest_first=True):
+        stored.upsert(merge_rows(stored.read(keys_of=batch), batch, pair, rules), name)
     return stored.read()

@@ -31,6 +31,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def plain_path(self) -> str:
+        """The absolute path within its file system, without scheme or host."""
+        return self._files.makeQualified(self._path).toUri().getPath()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)

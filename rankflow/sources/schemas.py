@@ -54,4 +54,5 @@ LAYOUTS = {
     "act_train": CsvLayout(ACTIVITIES, aliases={"date": "activity_date"}),
     "act_test": CsvLayout(ACT_TEST, aliases={"date": "activity_date"}),
     "people": CsvLayout(PEOPLE, aliases={"date": "person_date"}),
+    "outcome_model": CsvLayout("slot bigint, feature string, code bigint, weight double"),
 }

@@ -59,13 +59,20 @@ class StoredTable:
         """Whether the path holds a stored table."""
         return Location(spark, f"{path}/{RECORDS}").exists()
 
+    def create(self) -> None:
+        """Mark the path as a stored table before any data is there, so that no reader takes it for plain Parquet."""
+        self._records.make_folder()
+
     def __contains__(self, batch: object) -> bool:
         return any(commit.batch == str(batch) for commit in self.commits)
 
+    def live_commits(self) -> list[Commit]:
+        """The batches since the table was last replaced, that one included."""
+        return self.commits[max((n for n, commit in enumerate(self.commits) if commit.complete), default=0) :]
+
     def live_folders(self) -> list[str]:
         """The folders that make up the table now. The others matter only to :meth:`history`."""
-        start = max((n for n, commit in enumerate(self.commits) if commit.complete), default=0)
-        return [commit.folder for commit in self.commits[start:]]
+        return [commit.folder for commit in self.live_commits()]
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows. In a table with keys, these are the newest row of each key.
@@ -129,8 +136,7 @@ class StoredTable:
         if batch in self:
             return
         if not self.commits:
-            # This marks the path as a stored table before any data is there, so no reader takes it for plain Parquet.
-            self._records.make_folder()
+            self.create()
         number = self._next_version()
         commit = Commit(str(batch), f"version={number}_{uuid.uuid4().hex[:8]}", complete, notes)
         rows.to(self._columns).write.parquet(f"{self.path}/{commit.folder}", partitionBy=self._partition_by)

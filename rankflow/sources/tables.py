@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from functools import reduce
 from os import PathLike
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.functions.codes import whole_number
+from rankflow.reporting import log
 from rankflow.sources.csv_files import read_by_header, read_by_position
 from rankflow.sources.filesystem import Location
 from rankflow.sources.schemas import LAYOUTS
@@ -28,6 +30,8 @@ PARTS = {
 TAG_KINDS = {"documents_topics": "topic", "documents_categories": "category"}
 # Stored tables of which only the newest row of each key may be read.
 STORED_KEYS = {"ad_rates": ("ad_id",)}
+# Tables that stand in for others. One may be stale, so it is used only if named, never because a folder holds it.
+PREPARED = ("ad_rates", "landing_visitors", "visitor_sets", "top_categories")
 
 
 class Tables:
@@ -56,9 +60,31 @@ class Tables:
         """Where the table is stored, or ``None`` if the source does not have it."""
         if isinstance(self._source, Mapping):
             return str(self._source[name]) if name in self._source else None
+        if name in PREPARED:
+            return None
         candidates = (Location(self.spark, f"{self._source}/{name}{suffix}") for suffix in SUFFIXES)
         return next((str(candidate) for candidate in candidates if candidate.exists()), None)
 
+    def files(self, name: str) -> dict[str, int]:
+        """The size of each of the table's files, by its path below the table's own; that is empty for a single file."""
+        if (path := self.path_of(name)) is None:
+            raise FileNotFoundError(f"There is no table {name} in {self._source or 'the source'}")
+        root, current = Location(self.spark, path).plain_path(), set(map(_plain_path, self[name].inputFiles()))
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        sizes = ((_plain_path(uri), size) for uri, size in listing.select("path", "length").collect())
+        return {file.removeprefix(root): size for file, size in sizes if file in current}
+
+    def read_files(self, name: str, files: Collection[str]) -> DataFrame:
+        """The rows in some of the table's :meth:`files`. No other file is opened."""
+        layout, path = LAYOUTS[name], self.path_of(name).rstrip("/")
+        chosen = [path + file for file in files]
+        if not chosen:
+            return self[name].limit(0)
+        if not chosen[0].endswith(".parquet"):
+            return self._read_csv(name, chosen)
+        partitioned = {} if chosen == [path] else {"basePath": path}
+        return self.spark.read.schema(layout.schema).options(**partitioned).parquet(*chosen).selectExpr(layout.columns)
+
     def register(self, *names: str) -> None:
         """Make tables available to ``spark.sql`` under their names."""
         for name in names:
@@ -68,13 +94,15 @@ class Tables:
         layout, path = LAYOUTS[name], self.path_of(name)
         if path is None:
             return self._stack_parts(name)
+        if name in PREPARED:
+            log.info("Using the prepared table %s at %s", name, path)
         if StoredTable.exists(self.spark, path):
             return StoredTable(self.spark, path, layout.schema, STORED_KEYS.get(name, ())).read()
         if path.endswith(".parquet") or (Location(self.spark, path).any_data_file() or "").endswith(".parquet"):
             return self.spark.read.schema(layout.schema).parquet(path).selectExpr(layout.columns)
         return self._read_csv(name, path)
 
-    def _read_csv(self, name: str, path: str) -> DataFrame:
+    def _read_csv(self, name: str, path: str | list[str]) -> DataFrame:
         layout = LAYOUTS[name]
         read = read_by_position if name in self._by_position else read_by_header
         if key := layout.row_id:
@@ -95,3 +123,7 @@ class Tables:
         return self[name].select(
             "document_id", F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("tag_id"), "confidence_level"
         )
+
+
+def _plain_path(uri: str) -> str:
+    return unquote(urlsplit(uri).path)

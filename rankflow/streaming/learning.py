@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from rankflow.features.clicks import ClickFeatures
 from rankflow.models.clicks import as_examples
 from rankflow.models.ftrl import STATE_SCHEMA, BroadcastState, Ftrl, with_bias
-from rankflow.models.linear import Shards
+from rankflow.models.linear import sharded
 from rankflow.operators.joins import keep_keys
+from rankflow.operators.shows import SHOW
 from rankflow.sources.schemas import CLICKS_TRAIN
 from rankflow.sources.scratch import materialize
 from rankflow.sources.stored_table import StoredTable
@@ -34,6 +35,7 @@ class OnlineClickModel:
         # Reducing the displays to those of the batch spares a shuffle of all of them.
         hashed = self._features.gather(shows, self._ads, keep_keys(self._displays, shows, "display_id"))
         self.predictions.append(self._state.score(with_bias(hashed)), batch)
-        state = self._state.sweep(Shards(as_examples(self.predictions.written_by(batch))))
+        with sharded(as_examples(self.predictions.written_by(batch)), SHOW, self._state.size) as shards:
+            state = self._state.sweep(shards)
         self.states.replace(state.to_table(self._spark), batch)
         self._state = state

@@ -4,9 +4,11 @@ import logging
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from rankflow.session import build_session
 from rankflow.sources.filesystem import Location
+from rankflow.sources.tables import Tables
 from tests.odd_rows import odd_rows, write_tables
 from tests.support import sample_tables
 
@@ -23,6 +25,7 @@ def spark(tmp_path_factory):
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
+    logging.getLogger("rankflow").setLevel(logging.WARNING)
     return session
 
 
@@ -47,7 +50,7 @@ def empty_tables(tmp_path_factory):
 
 
 @pytest.fixture
-def reports(caplog):
+def reports(spark, caplog):
     """Turns the jobs' reports on; ``reports.text`` holds them."""
     caplog.set_level(logging.INFO, logger="rankflow")
     return caplog
@@ -97,3 +100,22 @@ def stop_at_commit(monkeypatch):
         monkeypatch.setattr(Location, "publish_line", publish_or_stop)
 
     return arm
+
+
+@pytest.fixture
+def count_scans(spark, monkeypatch):
+    """Runs a job and says how many times over it read the rows of one input table."""
+
+    def measure(job, folder, table):
+        seen, size, open_table = spark.sparkContext.accumulator(0), Tables(spark, folder)[table].count(), Tables._open
+        tally = F.udf(lambda _: seen.add(1) or True, "boolean").asNondeterministic()
+
+        def open_counted(tables, name):
+            rows = open_table(tables, name)
+            return rows.where(tally(rows.columns[0])) if name == table else rows
+
+        monkeypatch.setattr(Tables, "_open", open_counted)
+        job(spark, folder).collect()
+        return seen.value / size
+
+    return measure

@@ -26,6 +26,8 @@ ARROW_TYPES = {
     "date": pa.date32(),
 }
 USERS = [None, "", "robot", "robot", "robot", "robot", "Robot", " robot", "00123", "1e5", 'a,"b"', "é", "😀", "ｚ"]
+FEATURES = "bias group_1 activity_category char_1_x char_1_y char_9_y char_10 char_38 day_x x isweekend_y".split()
+CODES = [None, 0, 1, 2, 7, 9999999, 123456789, 2**40]
 PLATFORMS = ["1", "1", "2", "2", "3", "007", None, "", "\\N", " 1", "1\n", "-1", "1234567890", "٣"]
 PLACES = ["US>CA>807", "US>CA", "US", "U", "", None, "--", "A>B>C>D", ">>x", "😀é>x", " us>ca "]
 TEXTS = [
@@ -124,4 +126,5 @@ def _activity_tables(chance: random.Random) -> dict[str, list[tuple]]:
     return {
         "activities": [(f"a{n}", f"p{pick(persons)}", day(), *categories(11), pick([None, 0, 1])) for n in range(120)],
         "people": [(f"p{n}", day(), *categories(10), *traits()) for n in range(65) if n % 10 != 9],
+        "outcome_model": [(3 * n, pick(FEATURES), pick(CODES), chance.uniform(-0.1, 0.1)) for n in range(150)],
     }

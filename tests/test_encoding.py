@@ -2,7 +2,8 @@
 
 import pytest
 
-from rankflow.features.activities import NUMERIC_SLOTS, ActivityEncoder, model_inputs
+from rankflow.features.activities import CATEGORICAL, NUMERIC, ActivityEncoder, model_inputs
+from rankflow.operators import encoding
 from rankflow.operators.encoding import POOLED_CODE, Vocabulary, pool_rare, shared_features
 from rankflow.plans.activities.jobs import one_hot_with_training_vocabulary
 from rankflow.sources.tables import Tables
@@ -23,10 +24,11 @@ def test_codes_are_pooled_per_column(spark):
     assert [codes for _, codes in rows(pooled)] == [[1, 3], [2, 3], [2, 3], [1, 3], [POOLED_CODE, POOLED_CODE]]
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 4, 100], ids=["all joined", "one joined", "none joined"])
-def test_slots_are_the_same_whether_joined_or_broadcast(spark, max_broadcast):
+@pytest.mark.parametrize("max_listed", [0, 2, 100], ids=["all joined", "one joined", "none joined"])
+def test_slots_are_the_same_whether_joined_or_listed(spark, monkeypatch, max_listed):
+    monkeypatch.setattr(encoding, "MAX_LISTED_CODES", max_listed)
     fitted = Vocabulary.fit(coded(spark, [10, 0], [10, 0], [9, 0], [9, 0], [5, 0]), min_count=2)
-    vocabulary, new = Vocabulary(fitted.entries, max_broadcast), coded(spark, [9, 0], [10, 9], [5, 0])
+    vocabulary, new = Vocabulary(fitted.entries), coded(spark, [9, 0], [10, 9], [5, 0])
     assert rows(vocabulary.with_slots(new).select("id", "slots")) == [(0, [0, 3]), (1, [1, None]), (2, [None, 3])]
     assert vocabulary.with_slots(new, pool_unknown=True).where("id = 2").first().slots == [2, 3]
 
@@ -39,10 +41,11 @@ def test_a_saved_vocabulary_encodes_other_activities_alike(spark, odd_tables, tm
     assert rows(one_hot_with_training_vocabulary(spark, few, vocabulary=saved)) == everything[:1]
 
 
-def test_a_vocabulary_beyond_the_size_limit_wraps_around(spark, odd_tables):
-    tables, limit = Tables(spark, odd_tables), NUMERIC_SLOTS + 10
+def test_every_category_keeps_a_slot_of_its_own_beyond_the_lookup_limit(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_LISTED_CODES", 12)
+    tables = Tables(spark, odd_tables)
     inputs = model_inputs(tables["activities"], tables["people"])
-    for vector in ActivityEncoder.fit(inputs, pooled=False, max_size=limit).apply(inputs).collect():
-        assert vector.slots == sorted(set(vector.slots))
-        assert NUMERIC_SLOTS <= vector.slots[-1] < limit
-        assert len(vector.slots) == len(vector.slot_values)
+    encoder = ActivityEncoder.fit(inputs, pooled=False)
+    encoded = encoder.apply(inputs).join(inputs, "activity_id").select("codes", "slots").collect()
+    pairs = {pair for codes, slots in encoded for pair in zip(enumerate(codes), slots[-len(CATEGORICAL) :])}
+    assert [slot for _, slot in sorted(pairs)] == list(range(len(NUMERIC), encoder.size))

@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from rankflow.models import linear
+from rankflow.operators import encoding
 from rankflow.plans.activities import jobs
 from tests.brute_force import auc
 from tests.odd_rows import odd_rows, write_tables
@@ -41,10 +43,12 @@ def test_unseen_people_are_predicted_without_their_outcomes(spark, medium_tables
     assert np.allclose(again.probability, held.probability, rtol=0, atol=1e-12)
 
 
-def test_training_stops_ten_rounds_after_the_best_and_keeps_it(spark, medium_tables, labelled, tmp_path):
-    model = str(tmp_path / "model")
+def test_training_stops_ten_rounds_after_the_best_and_keeps_it(spark, medium_tables, labelled, tmp_path, monkeypatch):
+    model, steps, total = str(tmp_path / "model"), [], linear.Shards.total
+    monkeypatch.setattr(linear.Shards, "total", lambda *arguments: steps.append(arguments) or total(*arguments))
     numbers, sizes, aucs, best = zip(*rows(jobs.outcome_model_early_stopping(spark, medium_tables, model=model)))
     assert (numbers, set(sizes)) == (tuple(range(1, len(numbers) + 1)), {len(labelled)})
+    assert len(steps) == len(set(aucs)) == len(numbers)
     assert list(best) == [np.argmax(aucs[:number]) + 1 for number in numbers]
     assert [number for number, earlier in zip(numbers, best) if number - earlier >= 10] == [numbers[-1]]
     assert max(aucs) > auc(labelled.outcome, labelled.char_38)
@@ -52,6 +56,18 @@ def test_training_stops_ten_rounds_after_the_best_and_keeps_it(spark, medium_tab
     assert auc(scored.outcome, scored.probability) == pytest.approx(max(aucs), abs=1e-12)
 
 
+def test_weights_too_large_to_broadcast_give_the_same_model(spark, odd_tables, tmp_path, monkeypatch):
+    def train_and_score(model):
+        history = rows(jobs.outcome_model_early_stopping(spark, odd_tables, model=str(model), max_rounds=2))
+        scores = rows(jobs.score_with_saved_outcome_model(spark, odd_tables, model=str(model)))
+        return [row[2] for row in history + scores + rows(jobs.activity_outcome_predictions(spark, odd_tables))]
+
+    expected = train_and_score(tmp_path / "broadcast")
+    monkeypatch.setattr(linear, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(encoding, "MAX_LISTED_CODES", 12)
+    assert train_and_score(tmp_path / "joined") == pytest.approx(expected)
+
+
 def test_training_also_stops_at_the_limit(spark, odd_tables):
     assert [row[0] for row in rows(jobs.outcome_model_early_stopping(spark, odd_tables, max_rounds=3))] == [1, 2, 3]
 

@@ -2,13 +2,14 @@
 
 import pytest
 
+from rankflow.plans.enrichment.jobs import wide_click_table
 from rankflow.plans.ingest.jobs import ingest_displays_with_quarantine, ingest_page_views_by_header
 from rankflow.plans.ranking.jobs import rank_ads_by_click_rate, rank_ads_visited_first
 from rankflow.plans.rates.jobs import merge_daily_click_counts
 from rankflow.plans.visits.jobs import merge_landing_page_visitors
 from rankflow.sources.tables import Tables
 from rankflow.streaming.jobs import stream_ad_click_rates
-from tests.odd_rows import odd_rows, write_rows
+from tests.odd_rows import odd_rows, write_rows, write_tables
 from tests.support import rows
 
 
@@ -24,6 +25,12 @@ def test_merged_tables_give_the_same_ranking_as_the_logs(spark, odd_tables, with
     assert rows(rank_ads_visited_first(spark, without_logs | merged)) == rows(rank_ads_visited_first(spark, odd_tables))
 
 
+@pytest.mark.parametrize("job", [rank_ads_visited_first, wide_click_table])
+def test_stale_prepared_tables_in_the_folder_are_not_used(spark, odd_tables, tmp_path, job):
+    stale = {"ad_rates": [(1, 9, 9)], "landing_visitors": [], "visitor_sets": [], "top_categories": [(1, 77)]}
+    assert rows(job(spark, write_tables(tmp_path, odd_rows() | stale))) == rows(job(spark, odd_tables))
+
+
 def test_only_the_newest_streamed_counts_of_an_ad_are_used(spark, odd_tables, without_logs, tmp_path):
     for part in range(2):
         write_rows(tmp_path / f"shows/{part}.parquet", "clicks_train", odd_rows()["clicks_train"][part::2])

@@ -1,18 +1,29 @@
 """Stored tables and the jobs that merge batches into them."""
 
-import pyarrow.parquet as pq
 import pytest
 
-from rankflow.functions.times import DAY_MS, HOUR_MS
+from rankflow.functions.times import DAY_MS
 from rankflow.plans.rates.jobs import merge_daily_click_counts
 from rankflow.plans.visits.jobs import merge_landing_page_visitors
 from rankflow.sources import stored_table
 from rankflow.sources.stored_table import StoredTable
 from rankflow.sources.tables import Tables
-from tests.odd_rows import odd_rows
+from tests.odd_rows import write_rows, write_tables
 from tests.support import assert_same_rows, rows, run_sql, sql_file
 
 SCHEMA = "key int, value string"
+FIRST_DELIVERY = {
+    "clicks_train": [(1, 10, 1), (2, 20, 0), (9, 20, 0)],
+    "displays": [(1, "a", 5, 0, None, None)],
+    "page_views": [("a", 7, 5), ("a", 7, 8 * DAY_MS)],
+    "promoted_content": [(10, 7, 1, 1)],
+}
+# A late show of a merged day, a new undated show, the display of a show that was undated, and late views.
+LATE_DELIVERY = {
+    "clicks_train": [(1, 30, 0), (3, 40, 1)],
+    "displays": [(2, "a", 5, DAY_MS, None, None)],
+    "page_views": [("a", 7, 1), ("b", 7, 2)],
+}
 
 
 def test_upserts_keep_the_newest_row_through_compactions(spark, tmp_path, monkeypatch):
@@ -46,7 +57,7 @@ def test_a_writer_that_missed_a_batch_is_refused(spark, tmp_path):
 
 @pytest.mark.parametrize("job", [merge_daily_click_counts, merge_landing_page_visitors])
 def test_merges_resume_after_a_stop_and_ignore_merged_batches(spark, odd_tables, tmp_path, stop_at_commit, job):
-    stop_at_commit(2)
+    stop_at_commit(3)
     with pytest.raises(InterruptedError):
         job(spark, odd_tables, output=tmp_path)
     job(spark, odd_tables, output=tmp_path)
@@ -55,19 +66,29 @@ def test_merges_resume_after_a_stop_and_ignore_merged_batches(spark, odd_tables,
     assert set(tmp_path.rglob("*")) == files
 
 
-@pytest.mark.parametrize(
-    ("job", "log"), [(merge_daily_click_counts, "displays"), (merge_landing_page_visitors, "page_views")]
-)
-def test_a_period_that_is_still_open_waits_for_its_remaining_rows(spark, odd_tables, tmp_path, job, log):
-    now, output = 7 * DAY_MS + HOUR_MS, tmp_path / "merged"
-    pq.write_table(run_sql(f"SELECT * FROM {log} WHERE ts_ms < {now}", odd_tables), tmp_path / "so_far.parquet")
-    so_far = {name: f"{odd_tables}/{name}.parquet" for name in odd_rows()} | {log: tmp_path / "so_far.parquet"}
-    assert job(spark, so_far, output=output, until_ms=now).count() > 0
-    assert_same_rows(job(spark, odd_tables, output=output).toArrow(), run_sql(sql_file(job).read_text(), odd_tables))
+@pytest.mark.parametrize("job", [merge_daily_click_counts, merge_landing_page_visitors])
+def test_late_rows_are_merged_without_reading_merged_files(spark, tmp_path, job):
+    for number, delivery in enumerate([FIRST_DELIVERY, LATE_DELIVERY]):
+        for folder in ("whole", "growing"):
+            for name, records in delivery.items():
+                write_rows(tmp_path / folder / f"{name}.parquet" / f"file {number}.parquet", name, records)
+        merged = job(spark, tmp_path / "growing", output=tmp_path / "merged")
+        # Made unreadable for the test, so that opening a merged file again would fail.
+        for file in [*tmp_path.glob("growing/clicks_train*/*"), *tmp_path.glob("growing/page_views*/*")]:
+            file.write_bytes(bytes(file.stat().st_size))
+        assert_same_rows(merged.toArrow(), run_sql(sql_file(job).read_text(), tmp_path / "whole"))
 
 
-def test_other_jobs_do_not_see_a_first_batch_that_was_never_recorded(spark, odd_tables, tmp_path, stop_at_commit):
-    stop_at_commit(1)
+@pytest.mark.parametrize("job", [merge_daily_click_counts, merge_landing_page_visitors])
+def test_a_log_that_is_rewritten_in_place_is_merged_afresh(spark, tmp_path, job):
+    job(spark, write_tables(tmp_path, FIRST_DELIVERY), output=tmp_path / "merged")
+    grown = write_tables(tmp_path, {name: old + LATE_DELIVERY.get(name, []) for name, old in FIRST_DELIVERY.items()})
+    assert_same_rows(job(spark, grown, output=tmp_path / "merged").toArrow(), run_sql(sql_file(job).read_text(), grown))
+
+
+@pytest.mark.parametrize("commit", [1, 2], ids=["the delivery", "its first batch"])
+def test_other_jobs_do_not_see_what_was_never_recorded(spark, odd_tables, tmp_path, stop_at_commit, commit):
+    stop_at_commit(commit)
     with pytest.raises(InterruptedError):
         merge_daily_click_counts(spark, odd_tables, output=tmp_path)
     assert rows(Tables(spark, {"ad_rates": tmp_path})["ad_rates"]) == []
