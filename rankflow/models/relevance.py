@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.features.search import MATCH_FEATURES
-from rankflow.functions.columns import named
 from rankflow.functions.maths import clip
 from rankflow.operators.joins import lookup
+from rankflow.operators.partitioning import partitions_for
 
 # The average of 45 forests of 15 trees is the average of all their trees.
 TREES = 45 * 15
 MAX_DEPTH = 6
 SAMPLE_SHARE = 0.1
 
-BUNDLES_PER_VECTOR = 64
-TRAINING_PARTITIONS = 8
+# A pair is weighed for every tree, so even a few thousand are worth a task of their own.
+MIN_PARTITION_PAIRS = 1_500
+MAX_PARTITION_PAIRS = 50_000
 
 
 class _Forest(RandomForestRegressionModel):
@@ -30,6 +31,8 @@ class _Forest(RandomForestRegressionModel):
 
 
 class _ForestRegressor(RandomForestRegressor):
+    """Only saves time: should PySpark stop calling this method, fitting gives its ordinary model."""
+
     def _create_model(self, java_model) -> _Forest:
         return _Forest(java_model)
 
@@ -45,38 +48,21 @@ class RelevanceModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, seed: int, trees: int = TREES) -> RelevanceModel:
-        """Fit on pairs with ``id``, ``relevance`` and the match features.
-
-        The features are small counts, so few distinct vectors occur. The pairs of each are dealt at
-        random into bundles, and the trees sample bundles instead of pairs. A tree depends only on its
-        sample's counts and label sums, so no pair loses its say, while the forest's cost no longer grows
-        with the number of pairs.
-        """
-        bundle = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(BUNDLES_PER_VECTOR)).alias("bundle")
-        exact_sum = F.sum(F.col("relevance").cast("decimal(38, 18)"))
-        summary = named(pairs=F.count("*"), total=exact_sum, lowest=F.min("relevance"), highest=F.max("relevance"))
-        # Sampling follows the layout of the rows, so that is fixed to make the seed decide alone.
-        keys = [*MATCH_FEATURES, "bundle"]
-        bundles = labelled.groupBy(*MATCH_FEATURES, bundle).agg(*summary)
-        bundles = bundles.repartition(TRAINING_PARTITIONS, *keys).sortWithinPartitions(keys).persist()
-        try:
-            mean = F.sum("total").cast("double") / F.sum("pairs")
-            labels = bundles.agg(F.min("lowest"), mean.alias("mean"), F.max("highest")).first()
-            if labels.mean is None:
-                return cls(None, *labels)
-            regressor = _ForestRegressor(
-                numTrees=trees,
-                maxDepth=MAX_DEPTH,
-                subsamplingRate=SAMPLE_SHARE,
-                featureSubsetStrategy="all",
-                weightCol="pairs",
-                seed=seed,
-            )
-            # Trees learn the distance from the mean, because one whose sample is empty predicts zero.
-            label = F.col("total").cast("double") / F.col("pairs") - labels.mean
-            return cls(regressor.fit(_with_vector(bundles).withColumn("label", label)), *labels)
-        finally:
-            bundles.unpersist()
+        """Fit on all pairs with ``id``, ``relevance`` and the match features; each tree draws its own sample."""
+        exact_mean = F.sum(F.col("relevance").cast("decimal(38, 18)")).cast("double") / F.count("*")
+        summary = labelled.agg(F.count("*"), F.min("relevance"), exact_mean, F.max("relevance"))
+        count, lowest, mean, highest = summary.first()
+        if not count:
+            return cls(None, None, None, None)
+        # Sampling follows the layout of the rows, so that is made a function of the pairs to let the seed decide alone.
+        partitions = partitions_for(count, MIN_PARTITION_PAIRS, MAX_PARTITION_PAIRS)
+        pairs = labelled.repartition(partitions, "id").sortWithinPartitions("id")
+        regressor = _ForestRegressor(
+            numTrees=trees, maxDepth=MAX_DEPTH, subsamplingRate=SAMPLE_SHARE, featureSubsetStrategy="all", seed=seed
+        )
+        # Trees learn the distance from the mean, because one whose sample is empty predicts zero.
+        forest = regressor.fit(_with_vector(pairs).withColumn("label", F.col("relevance") - mean))
+        return cls(forest, lowest, mean, highest)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted``. The forest is asked once per distinct feature vector."""

@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from rankflow.functions.stemming import stem
 from rankflow.plans.search import jobs
@@ -36,10 +37,18 @@ def test_stems_and_match_counts_equal_brute_force(spark, request, tables):
     assert rows(jobs.search_match_features(spark, folder)) == expected
 
 
-def test_predictions_fit_the_ratings(spark, medium_tables, tmp_path):
+def test_predictions_fit_the_ratings(spark, medium_tables, tmp_path, monkeypatch):
+    fitted, fit = [], RandomForestRegressor.fit
+
+    def recording_fit(regressor, pairs):
+        fitted.append((regressor.getNumTrees(), regressor.getSubsamplingRate(), pairs.count()))
+        return fit(regressor, pairs)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recording_fit)
     predictions = jobs.search_relevance_predictions(spark, medium_tables, output=tmp_path / "out")
     pairs = predictions.join(jobs.search_match_features(spark, medium_tables), "id", "right").toPandas()
     rated = pairs[~pairs.is_test]
+    assert fitted == [(675, 0.1, len(rated))]
     assert rmse(rated.predicted - rated.relevance) <= 0.8 * rmse(rated.relevance - rated.relevance.mean())
     assert pairs.predicted.between(rated.relevance.min(), rated.relevance.max()).all()
     assert pairs.groupby(["len_of_query", "word_in_title", "word_in_description"]).predicted.nunique().max() == 1
