@@ -2,121 +2,72 @@
 
 In order of (time, display, ad), each show claims the earliest unclaimed view that the same user made of
 its landing page strictly within the window after it. The rule is sequential, yet no task has to hold
-the whole history of a user and page.
+the whole history of a user and page, nor even one crowded moment of it.
 
-Number that history's views in time order, and let the *cursor* be the number of the last view claimed
-or passed over. A show moves it by::
+Number all views by user, page and time, and all shows likewise (their ``turn``). Let the *cursor* be the number of
+the last view claimed or passed over, and the *lead* the cursor minus the turn. A show only clamps the lead::
 
-    cursor = min(max(cursor, views up to the show) + 1, views before the end of its window)
+    lead = min(max(lead, low), high)    with low = passed + 1 - turn and high = reached - turn
 
-Cut time into periods as long as the window. All shows of a period start before its end and their windows
-end after it, so the recurrence unrolls into a running maximum and a running minimum, which are window
-functions. The only link between periods is the *carry*: how many of a period's views the previous
-period's shows took. Each period maps its carry to the next by a shift and a clamp, so carries follow
-from one summary row per period.
+Cut time into periods as long as the window. All shows of a period start before its end and their windows end
+after it, so there the clamps combine into a running maximum and a running minimum. A crowded period is cut into
+slices. The lead that enters each slice follows from one summary row per slice, and the rest from the slice alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rankflow.functions.columns import named
+from rankflow.functions.columns import ColumnOrName, named
 from rankflow.functions.times import HOUR_MS, period_number
-from rankflow.operators.joins import lookup, union_all
 from rankflow.operators.shows import SHOW
-from rankflow.operators.visits import VISITOR, count_visits
-from rankflow.sources.scratch import materialize
+from rankflow.operators.visits import VISITOR, count_visits, number_windows
 
-PERIOD = [*VISITOR, "period"]
-
-# The order of events with the same offset into their period, which makes both window bounds strict.
-OWN_VIEW, SHOWN, NEXT_VIEW = 0, 1, 2
+SLICE = [*VISITOR, "period", "slice"]
+SHOWS_PER_SLICE = 20_000
+# A visit may stand for many views, so a claimed number finds it through a block of numbers.
+VIEWS_PER_BLOCK = 128
 
 
 def attribute_visits(shows: DataFrame, visits: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
     """Those of the distinct ``shows`` that claim a view, with the view's time in ``visit_ts_ms``."""
-    if window_ms <= 0:
-        raise ValueError("window_ms must be positive")
-    events = materialize(_with_cursor_bounds(_events(shows, visits, window_ms)), "attribution-events")
-    events = lookup(events, _carries(events), PERIOD).fillna({"carry": 0})
-
-    is_show = F.col("kind") == SHOWN
-    cursor = F.least(F.greatest(F.col("carry") + F.col("turn"), "at_least"), "at_most")
-    # Going backwards, a view is followed by the shows whose cursor stopped on it; the first of them took it.
-    backwards = Window.partitionBy(PERIOD).orderBy(F.desc("position"), is_show, "turn")
-    stops = events.withColumn("position", F.when(is_show, cursor).otherwise(F.col("view_number"))).withColumns(
-        {
-            "visit_ts_ms": F.min("visit_ts_ms").over(backwards.rowsBetween(Window.unboundedPreceding, 0)),
-            "taken": F.lag(F.when(is_show, F.col("position"))).over(backwards).eqNullSafe(F.col("position")),
-        }
+    shows = shows.select(*SHOW, *VISITOR, "show_ts_ms")
+    windows, views = number_windows(shows, count_visits(visits).where("view_count > 0"), 0, window_ms, "view_count")
+    clamps = windows.withColumn("period", period_number("show_ts_ms", window_ms)).selectExpr(
+        "*", f"turn DIV {SHOWS_PER_SLICE} AS slice", "passed + 1 - turn AS low", "reached - turn AS high"
     )
-    is_free = ~F.col("taken") & (F.col("position") > F.col("carry"))
-    claims = stops.where(is_show & is_free & (F.col("visit_ts_ms") > F.col("show_ts_ms")))
-    return claims.select(*SHOW, *VISITOR, "show_ts_ms", "visit_ts_ms")
+    lead = _after_earlier_rows("lead", Window.partitionBy(SLICE).orderBy("turn"))
+    wanted = clamps.join(_entering_leads(clamps), SLICE).withColumn("wanted", F.greatest(lead, "low") + F.col("turn"))
+    claims = wanted.where("wanted <= reached").withColumn("block", F.expr(f"wanted DIV {VIEWS_PER_BLOCK}"))
 
+    blocks = F.expr(f"sequence((number - view_count + 1) DIV {VIEWS_PER_BLOCK}, number DIV {VIEWS_PER_BLOCK})")
+    found = claims.join(views.withColumn("block", F.explode(blocks)), [*VISITOR, "block"])
+    return found.where("number - view_count < wanted AND wanted <= number").select(*shows.columns, "visit_ts_ms")
 
-def _events(shows: DataFrame, visits: DataFrame, window_ms: int) -> DataFrame:
-    """Each period's shows, with the views of that period and of the next."""
-    period = period_number("visit_ts_ms", window_ms)
-    roles = F.array(
-        F.struct(*named(period=period, kind=F.lit(OWN_VIEW))),
-        F.struct(*named(period=period - 1, kind=F.lit(NEXT_VIEW))),
-    )
-    views = count_visits(visits).where(F.col("view_count") > 0).select("*", F.inline(roles))
-    placed = named(period=period_number("show_ts_ms", window_ms), kind=F.lit(SHOWN))
-    offset = F.pmod(F.coalesce("show_ts_ms", "visit_ts_ms"), F.lit(window_ms))
-    return union_all(shows.select(*SHOW, *VISITOR, "show_ts_ms", *placed), views).withColumn("offset", offset)
 
+def _clamp(lead: ColumnOrName, low: Column, high: Column) -> Column:
+    """A null lead or bound has no effect."""
+    return F.least(F.greatest(lead, low), high)
 
-def _with_cursor_bounds(events: DataFrame) -> DataFrame:
-    """Number shows (``turn``) and views, and bound each show's cursor by ``at_least`` and ``at_most``.
 
-    Views of the next period are sorted in by their offset. Those that come before a show are then
-    exactly the ones that its window still reaches.
-    """
-    ordered = Window.partitionBy(PERIOD).orderBy("offset", "kind", *SHOW)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    kind, turn = F.col("kind"), F.col("turn")
+def _after_earlier_rows(lead: ColumnOrName, ordered: WindowSpec) -> Column:
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    return _clamp(lead, F.max("low").over(earlier), F.min("high").over(earlier))
 
-    def views_of(wanted: int) -> Column:
-        return F.sum(F.when(kind == wanted, F.col("view_count")).otherwise(0))
 
-    counted = events.withColumns(
+def _entering_leads(clamps: DataFrame) -> DataFrame:
+    """The ``lead`` before each slice. Only an unbroken run of periods can pass one on; its first gets null."""
+    slices = clamps.groupBy(SLICE).agg(*named(low=F.max("low"), high=F.min("high"))).repartition(*VISITOR)
+    period = Window.partitionBy(*VISITOR, "period")
+    whole_period = F.struct(*named(low=F.max("low").over(period), high=F.min("high").over(period)))
+    marked = slices.withColumns(
         {
-            "turn": F.count_if(kind == SHOWN).over(so_far),
-            "passed": views_of(OWN_VIEW).over(so_far),
-            "own_views": views_of(OWN_VIEW).over(whole),
-            "next_views": views_of(NEXT_VIEW).over(so_far),
-            "has_both": F.bool_or(kind == SHOWN).over(whole) & F.bool_or(kind != SHOWN).over(whole),
+            "run": F.col("period") - F.dense_rank().over(Window.partitionBy(VISITOR).orderBy("period")),
+            "once": F.when(F.col("slice") == F.min("slice").over(period), whole_period),
         }
     )
-    passed, reachable = F.col("passed"), F.col("own_views") + F.col("next_views")
-    bounds = named(
-        view_number=F.when(kind == OWN_VIEW, passed).otherwise(reachable),
-        at_least=turn + F.max(F.when(kind == SHOWN, passed + 1 - turn)).over(so_far),
-        at_most=turn + F.min(F.when(kind == SHOWN, reachable - turn)).over(so_far),
-    )
-    kept = [*PERIOD, *SHOW, "kind", "show_ts_ms", "visit_ts_ms", "turn", "own_views"]
-    return counted.where("has_both").select(*kept, *bounds)
-
-
-def _carries(events: DataFrame) -> DataFrame:
-    """The ``carry`` into each period whose views the previous period's shows can reach."""
-    beyond = {name: F.max(name) - F.max("own_views") for name in ("turn", "at_least", "at_most")}
-    reaching = events.groupBy(PERIOD).agg(*named(**beyond)).where(F.col("at_most") > 0)
-    run = F.col("period") - F.row_number().over(Window.partitionBy(VISITOR).orderBy("period"))
-    runs = (
-        reaching.withColumn("run", run)
-        .groupBy(*VISITOR, "run")
-        .agg(*named(start=F.min("period"), periods=F.sort_array(F.collect_list(F.struct("period", *beyond)))))
-    )
-
-    def pass_on(carries: Column, period: Column) -> Column:
-        shifted = F.greatest(F.element_at(carries, -1) + period["turn"], period["at_least"], F.lit(0))
-        return F.array_append(carries, F.least(shifted, period["at_most"]))
-
-    carries = F.aggregate("periods", F.array(F.lit(0)).cast("array<bigint>"), pass_on)
-    steps = runs.select(*VISITOR, "start", F.posexplode(carries).alias("step", "carry"))
-    return steps.select(*VISITOR, (F.col("start") + F.col("step")).alias("period"), "carry")
+    earlier_periods = Window.partitionBy(*VISITOR, "run").orderBy("period").rangeBetween(Window.unboundedPreceding, -1)
+    entering = F.aggregate("earlier", F.lit(None).cast("bigint"), lambda lead, by: _clamp(lead, by["low"], by["high"]))
+    periods = marked.withColumn("earlier", F.collect_list("once").over(earlier_periods)).withColumn("lead", entering)
+    return periods.select(*SLICE, _after_earlier_rows("lead", period.orderBy("slice")).alias("lead"))

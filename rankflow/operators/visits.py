@@ -8,16 +8,21 @@ by time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.functions.columns import named
+from rankflow.functions.columns import ColumnOrName, named
 from rankflow.functions.times import HOUR_MS, period_number
 from rankflow.operators.joins import flag_keys, keep_keys, lookup, prefilter, union_all
+from rankflow.operators.numbering import running_totals
+from rankflow.operators.shows import SHOW
 from rankflow.sources.scratch import materialize
 
 VISITOR = ["uuid", "landing_id"]
 
+# The order of what happens in the same millisecond, which makes both bounds of a window strict.
+WINDOW_CLOSES, VISIT, WINDOW_OPENS = 0, 1, 2
+
 
 def landing_visits(views: DataFrame, ads: DataFrame) -> DataFrame:
     """The page views of known users as visits. Most views of other pages are dropped before any shuffle."""
@@ -28,11 +33,11 @@ def landing_visits(views: DataFrame, ads: DataFrame) -> DataFrame:
 def narrow(shows: DataFrame, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct shows and the visits of those users and pages that have both.
 
-    Few shows are ever followed up, so this leaves little for the operators below. The shows are
-    materialized, which spares repeating the joins that located them.
+    Few shows are ever followed up, so this leaves little for the operators below. The visits, by far the
+    larger table, are read once.
     """
-    visited = materialize(keep_keys(shows, visits, VISITOR).distinct(), "visited-shows")
-    return visited, keep_keys(visits, visited, VISITOR)
+    wanted = materialize(keep_keys(visits, shows, VISITOR), "followed-visits")
+    return materialize(keep_keys(shows, wanted, VISITOR).distinct(), "visited-shows"), wanted
 
 
 def count_visits(visits: DataFrame) -> DataFrame:
@@ -45,49 +50,46 @@ def flag_visited(shows: DataFrame, visits: DataFrame) -> DataFrame:
     return flag_keys(shows, visits, VISITOR, "visited")
 
 
-def visits_within(shows: DataFrame, visits: DataFrame, after_ms: int = 0, before_ms: int = HOUR_MS) -> DataFrame:
-    """Pair shows with the view times whose ``delay_ms`` lies strictly between the bounds, which may be negative.
+def number_windows(
+    shows: DataFrame, visits: DataFrame, after_ms: int, before_ms: int, weight: ColumnOrName
+) -> tuple[DataFrame, DataFrame]:
+    """Number counted visits by user, page and time, and say which numbers lie in the window of each distinct show.
 
-    Time is cut into bands as long as the window and made part of the join key. A show meets only the
-    visits of the two bands its window touches, and a busy key is spread over its bands.
+    A visit takes ``weight`` numbers and gets the last of them as ``number``. A show gets ``passed``, the last number
+    before its window, ``reached``, the last before the window's end, and its own ``turn`` in the same order.
     """
-    width = before_ms - after_ms
-    if width <= 0:
-        raise ValueError("before_ms must be greater than after_ms")
-    first_band = period_number(F.col("show_ts_ms") + after_ms, width)
-    pairs = lookup(
-        shows.withColumn("band", F.explode(F.array(first_band, first_band + 1))),
-        count_visits(visits).withColumn("band", period_number("visit_ts_ms", width)),
-        [*VISITOR, "band"],
-        "inner",
+    if before_ms <= after_ms:
+        raise ValueError("A window must end after it starts")
+    bounds = F.expr(f"stack(2, {WINDOW_OPENS}, show_ts_ms + {after_ms}, {WINDOW_CLOSES}, show_ts_ms + {before_ms})")
+    moments = union_all(
+        shows.select("*", bounds.alias("kind", "time")),
+        visits.select("*", *named(kind=F.lit(VISIT), time="visit_ts_ms", weight=weight)),
     )
-    delay = F.col("visit_ts_ms") - F.col("show_ts_ms")
-    return pairs.where((delay > after_ms) & (delay < before_ms)).withColumn("delay_ms", delay).drop("band")
+    opens = F.col("kind") == WINDOW_OPENS
+    order = [*VISITOR, "time", "kind", *SHOW]
+    totals = running_totals(moments, [], order, number=F.coalesce("weight", F.lit(0)), turn=opens.cast("int"))
+    extent = named(passed=F.min("number"), reached=F.max("number"), turn=F.max(F.when(opens, F.col("turn"))))
+    windows = totals.where(F.col("kind") != VISIT).groupBy(shows.columns).agg(*extent)
+    return windows, totals.where(F.col("kind") == VISIT).select(*visits.columns, "number")
 
 
-def with_next_visit(shows: DataFrame, visits: DataFrame) -> DataFrame:
-    """Add ``delay_ms``, the time to the first strictly later visit or null without one.
+def visits_within(shows: DataFrame, visits: DataFrame, after_ms: int = 0, before_ms: int = HOUR_MS) -> DataFrame:
+    """Pair shows with the view times whose ``delay_ms`` lies strictly between the bounds, which may be negative.
 
-    Within a show's own hour the visit is found by a running minimum. Beyond it, the first visit of each
-    hour is enough, which is a list no longer than the log has hours.
+    A show is joined to just the numbers in its window, so the cost is that of the input plus the result.
     """
-    times = materialize(visits.select(*VISITOR, "visit_ts_ms").distinct(), "visit-times")
-    hourly = (
-        times.groupBy(*VISITOR, period_number("visit_ts_ms", HOUR_MS))
-        .agg(F.min("visit_ts_ms").alias("first_of_hour"))
-        .groupBy(VISITOR)
-        .agg(F.collect_list("first_of_hour").alias("firsts"))
-    )
-    time = F.coalesce("visit_ts_ms", "show_ts_ms")
-    later_this_hour = (
-        Window.partitionBy(*VISITOR, period_number(time, HOUR_MS))
-        .orderBy(time.desc(), F.asc_nulls_first("visit_ts_ms"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    events = union_all(shows, times).withColumn("same_hour", F.min("visit_ts_ms").over(later_this_hour))
-    other_hour = F.array_min(F.filter("firsts", lambda first: first > F.col("show_ts_ms")))
-    delay = (F.coalesce("same_hour", other_hour) - F.col("show_ts_ms")).alias("delay_ms")
-    return lookup(events.where(F.isnull("visit_ts_ms")), hourly, VISITOR).select(*shows.columns, delay)
+    windows, numbered = number_windows(shows, count_visits(visits), after_ms, before_ms, F.lit(1))
+    numbers = F.explode(F.sequence(F.col("passed") + 1, "reached")).alias("number")
+    wanted = windows.where("reached > passed").select(*shows.columns, numbers)
+    pairs = lookup(wanted, numbered.drop(*VISITOR), "number", "inner").drop("number")
+    return pairs.withColumn("delay_ms", F.col("visit_ts_ms") - F.col("show_ts_ms"))
+
+
+def with_next_visit(shows: DataFrame, visits: DataFrame) -> DataFrame:
+    """Add ``delay_ms``, the time to the first strictly later visit or null without one."""
+    windows, numbered = number_windows(shows, count_visits(visits), 0, 1, F.lit(1))
+    following = lookup(windows.withColumn("number", F.col("passed") + 1), numbered, [*VISITOR, "number"])
+    return following.select(*shows.columns, (F.col("visit_ts_ms") - F.col("show_ts_ms")).alias("delay_ms"))
 
 
 def timelines(shows: DataFrame, visits: DataFrame) -> DataFrame:

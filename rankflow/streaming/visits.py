@@ -1,8 +1,8 @@
 """Matching arriving displays and page views, however late either comes.
 
 Without a limit on lateness, a stream-stream join would hold the whole view log in Spark's state store.
-The shows and visits seen so far are kept in a Parquet log instead. A batch reads it back from one window
-before its earliest event. A batch that is small beside that stretch keeps only the users and pages it touches.
+The shows and visits seen so far are kept in a Parquet log by day instead. A batch recomputes only the users and pages
+that it touches, each from one window before its own earliest event: its *horizon*.
 """
 
 from __future__ import annotations
@@ -13,18 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.functions.columns import named
+from rankflow.functions.times import DAY_MS, period_number
 from rankflow.operators.attribution import attribute_visits
-from rankflow.operators.joins import keep_keys, lookup, prefilter, union_all
+from rankflow.operators.joins import keep_keys, lookup, union_all
 from rankflow.operators.shows import SHOW, with_ad
-from rankflow.operators.visits import VISITOR, visits_within
+from rankflow.operators.visits import VISITOR, narrow, visits_within
 from rankflow.sources.scratch import materialize
 from rankflow.sources.stored_table import StoredTable
 from rankflow.sources.tables import Tables
 from rankflow.streaming.runner import arriving
 
-EVENT_LOG = "uuid string, landing_id bigint, ts_ms bigint, display_id bigint, ad_id bigint"
-# With fewer earlier batches in reach, broadcasting the new batch's keys costs more than it saves.
-MIN_BATCHES_TO_PREFILTER = 4
+EVENT_LOG = "uuid string, landing_id bigint, ts_ms bigint, display_id bigint, ad_id bigint, day bigint"
 
 
 def visit_events(spark: SparkSession, displays: str, views: str, files_per_batch: int | None) -> DataFrame:
@@ -39,7 +38,7 @@ class _VisitTable(ABC):
 
     def __init__(self, tables: Tables, table: StoredTable, window_ms: int) -> None:
         self.table, self._window_ms = table, window_ms
-        self._log = StoredTable(tables.spark, f"{table.path}/events", EVENT_LOG)
+        self._log = StoredTable(tables.spark, f"{table.path}/events", EVENT_LOG, partition_by="day")
         candidates = with_ad(tables["clicks_test"].distinct(), tables["promoted_content"], "landing_id", how="inner")
         self._candidates = materialize(candidates, "candidates")
         self._pages = materialize(self._candidates.select("landing_id").distinct(), "landing-pages")
@@ -47,27 +46,27 @@ class _VisitTable(ABC):
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Log one batch of :func:`visit_events` and bring the result up to date."""
         shown = lookup(self._candidates, rows.drop("landing_id").dropna().distinct(), "display_id", "inner")
-        self._log.append(union_all(shown, lookup(rows, self._pages, "landing_id", "left_semi")), batch)
+        events = union_all(shown, lookup(rows, self._pages, "landing_id", "left_semi"))
+        self._log.append(events.withColumn("day", period_number("ts_ms", DAY_MS)).hint("rebalance", "day"), batch)
         fresh = self._log.written_by(batch)
         earliest, latest = fresh.agg(F.min("ts_ms"), F.max("ts_ms")).first()
         if earliest is None:
             return
         horizon = earliest - self._window_ms
-        earlier = self._batches_after(horizon)
-        recent = self._log.written_by(batch, *earlier).where(F.col("ts_ms") > horizon)
-        if len(earlier) >= MIN_BATCHES_TO_PREFILTER:
-            recent = prefilter(recent, fresh, VISITOR)
+        touched = fresh.groupBy(VISITOR).agg((F.min("ts_ms") - self._window_ms).alias("horizon"))
+        logged = self._log.written_by(batch, *self._batches_after(horizon)).where(F.col("day") >= horizon // DAY_MS)
+        recent = lookup(logged, touched, VISITOR, "inner").where("ts_ms > horizon")
         shows = recent.where(F.isnotnull("ad_id")).withColumnRenamed("ts_ms", "show_ts_ms")
         visits = recent.where(F.isnull("ad_id")).select(*VISITOR, *named(visit_ts_ms="ts_ms", view_count=F.lit(1)))
         save = self.table.upsert if self.table.keys else self.table.append
-        save(self._changes(shows.distinct(), visits, horizon), batch, latest_ts_ms=latest)
+        save(self._changes(*narrow(shows, visits), horizon), batch, latest_ts_ms=latest)
 
     def _batches_after(self, time: int) -> list[str]:
         return [commit.batch for commit in self.table.commits if commit.notes["latest_ts_ms"] > time]
 
     @abstractmethod
     def _changes(self, shows: DataFrame, visits: DataFrame, horizon: int) -> DataFrame:
-        """The rows to write for these shows. The batch cannot affect any show at or before ``horizon``."""
+        """The rows to write for these shows. Each has its key's ``horizon``, and none is before the one given."""
 
 
 class VisitMatches(_VisitTable):
@@ -101,9 +100,10 @@ class VisitCredits(_VisitTable):
     def _changes(self, shows: DataFrame, visits: DataFrame, horizon: int) -> DataFrame:
         shown_at = F.col("show_ts_ms")
         held = self.table.read().where((shown_at > horizon - self._window_ms) & (F.col("visit_ts_ms") > horizon))
-        # Shows up to the horizon keep their views, so those are taken off what later shows may claim.
-        settled = held.where(shown_at <= horizon).select(*VISITOR, "visit_ts_ms", F.lit(-1).alias("view_count"))
-        claims = attribute_visits(shows, union_all(keep_keys(visits, shows, VISITOR), settled), self._window_ms)
+        held = lookup(held, shows.select(*VISITOR, "horizon").distinct(), VISITOR, "inner")
+        # Shows up to their horizon keep their views, so those are taken off what later shows may claim.
+        settled = held.where("show_ts_ms <= horizon").select(*VISITOR, "visit_ts_ms", F.lit(-1).alias("view_count"))
+        claims = attribute_visits(shows, union_all(visits, settled), self._window_ms)
         reopened = keep_keys(held, shows, SHOW).withColumnRenamed("visit_ts_ms", "held_ts_ms")
         new_and_old = named(visit_ts_ms=F.max("visit_ts_ms"), held_ts_ms=F.max("held_ts_ms"))
         credits = union_all(claims, reopened).groupBy(*self.table.keys, *VISITOR).agg(*new_and_old)

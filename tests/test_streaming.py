@@ -89,11 +89,10 @@ def test_ranked_lists(spark, odd_tables, tmp_path, with_a_stop):
     assert rows(lists) == rows(rank_ads_by_click_rate(spark, odd_tables))
 
 
-@pytest.fixture(params=[(3, 0), (1000, 0), (1000, 99)], ids=["nearly in order", "in any order", "not prefiltered"])
-def contested(request, tmp_path, monkeypatch):
+@pytest.fixture(params=[3, 15, 1000], ids=["nearly in order", "rather late", "in any order"])
+def contested(request, tmp_path):
     """Shows that compete for views, and the arguments under which both arrive with this much lateness."""
-    lateness, batches_to_prefilter = request.param
-    monkeypatch.setattr("rankflow.streaming.visits.MIN_BATCHES_TO_PREFILTER", batches_to_prefilter)
+    lateness = request.param
     chance, users = random.Random(lateness), [f"u{number}" for number in range(25)]
     shows = [(display, 1, chance.choice(users), 9, chance.randrange(40)) for display in range(500)]
     views = [(chance.choice(users), 9, chance.randrange(40)) for _ in range(450)]
@@ -147,6 +146,15 @@ def test_online_learning_predicts_before_it_learns(spark, medium_tables, tmp_pat
     assert brute_force.auc(scores.clicked, scores.probability) > 0.55
 
 
+def test_the_sessions_partitions_do_not_change_what_is_learned(spark, odd_tables, tmp_path, many_partitions, configure):
+    shows, results = deliver(tmp_path / "shows", "clicks_train", odd_rows()["clicks_train"], files=3), []
+    for partitions in ("4", "48"):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        arguments = {"shows": shows, "output": tmp_path / partitions, "files_per_batch": 1}
+        results.append(jobs.stream_click_model_learning(spark, odd_tables, **arguments))
+    assert rows(results[0]) == rows(results[1])
+
+
 def test_a_stop_does_not_change_what_is_learned(spark, odd_tables, tmp_path, with_a_stop):
     shows = deliver(tmp_path / "shows", "clicks_train", odd_rows()["clicks_train"])
     steady = jobs.stream_click_model_learning(spark, odd_tables, shows=shows, output=tmp_path / "o", files_per_batch=1)

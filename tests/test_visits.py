@@ -1,11 +1,14 @@
 """Visit matching and attribution, against brute force."""
 
 import random
+from itertools import accumulate
 
 import pytest
 
 from rankflow.functions.times import HOUR_MS
+from rankflow.operators import attribution
 from rankflow.operators.attribution import attribute_visits
+from rankflow.operators.numbering import running_totals
 from rankflow.operators.visits import narrow, unpack_visitors, visits_within, with_next_visit
 from rankflow.plans.click_model.features import hashed_click_features
 from rankflow.plans.visits.jobs import landing_page_visitor_sets, show_visit_timelines
@@ -59,6 +62,21 @@ def test_attribution_equals_the_sequential_rule(spark, window):
     assert rows(attribute_visits(*frames(spark, shows, views), window)) == brute_force.claims(shows, views, window)
 
 
+@pytest.mark.parametrize("window", [5, 40])
+def test_attribution_is_the_same_in_thin_slices(spark, monkeypatch, many_partitions, window):
+    monkeypatch.setattr(attribution, "SHOWS_PER_SLICE", 3)
+    monkeypatch.setattr(attribution, "VIEWS_PER_BLOCK", 2)
+    shows, views = crowded_timelines(step=1)
+    assert rows(attribute_visits(*frames(spark, shows, views), window)) == brute_force.claims(shows, views, window)
+
+
+def test_running_totals_carry_across_ranges_within_a_key(spark, many_partitions):
+    sizes = {None: 30, "a": 3, "busy": 200, "z": 40}
+    df = spark.createDataFrame([(key, n) for key, size in sizes.items() for n in range(size)], "key string, n int")
+    expected = [(key, n, total) for key, size in sizes.items() for n, total in enumerate(accumulate(range(size)))]
+    assert rows(running_totals(df, ["key"], ["n"], total="n")) == expected
+
+
 @pytest.mark.parametrize(("after", "before"), [(0, 7), (-6, 6), (-20, -3)])
 def test_windows_may_lie_after_around_or_before_the_show(spark, after, before):
     shows, views = crowded_timelines(step=1)
