@@ -15,13 +15,13 @@ from rankflow.features.history import known_visitors
 from rankflow.functions.columns import named
 from rankflow.functions.geo import country_code
 from rankflow.functions.times import HOUR_MS, log_date
-from rankflow.operators.joins import lookup
+from rankflow.operators.joins import Keys, as_list, lookup
 from rankflow.operators.metrics import forecast_quality, map_at_k, reciprocal_ranks, roc_auc, score_variants
 from rankflow.operators.profiling import with_all_labels
-from rankflow.operators.rates import PAGE_SMOOTHING, click_counts
-from rankflow.operators.scoring import PAGE_AND_AD, rate_score, score_by_page, score_by_rate, tiered_score, with_history
+from rankflow.operators.rates import PAGE_SMOOTHING, click_counts, is_click, summed_counts
+from rankflow.operators.scoring import PAGE_AND_AD, rate_score, score_by_rate, tiered_score, with_history
 from rankflow.operators.shows import locate_shows, with_display
-from rankflow.operators.splits import CUTOFF_MS, after, lowest_digests, split
+from rankflow.operators.splits import CUTOFF_MS, after, lowest_digests, split, subset_name
 from rankflow.operators.visits import flag_visited
 from rankflow.plans.ranking.jobs import (
     rank_ads_by_attributed_visits,
@@ -33,8 +33,17 @@ from rankflow.sources.scratch import materialize
 from rankflow.sources.tables import Source, Tables
 
 
-def _hold_out(shows: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
-    return split(shows, lowest_digests(shows, "display_id", share))
+def _hold_out(shows: DataFrame, share: float, keys: Keys = "ad_id") -> tuple[DataFrame, DataFrame]:
+    """The training shows counted by ``keys``, and the distinct held-out shows with their number of ``copies``.
+
+    Both come from one pass and are stored, so that no figure has to read the log again.
+    """
+    held_out = lowest_digests(shows, "display_id", share)
+    own = {name: F.when(held_out, F.col(name)) for name in shows.columns if name not in as_list(keys)}
+    rows = shows.withColumns(own | {"show_count": F.lit(1), "click_count": is_click().cast("int")})
+    counts = rows.groupBy(*shows.columns, subset_name(F.isnotnull("display_id")).alias("subset")).agg(*summed_counts())
+    history, valid = split(materialize(counts, "holdout", partition_by="subset"), F.col("subset") == "valid")
+    return history.drop("subset", *own), valid.select(*shows.columns, *named(copies="show_count"))
 
 
 def click_rate_ranking(
@@ -64,19 +73,20 @@ def _check_mode(evaluate: bool, output: str | None) -> None:
 
 def click_rate_holdout_map(spark: SparkSession, source: Source, *, share: float = 0.1) -> DataFrame:
     """Measure the click-rate ranking by MAP@12, beside the numbers of rows learned from and held out."""
-    shows = Tables(spark, source)["clicks_train"]
-    history, valid = _hold_out(shows, share)
-    all_rows, valid_rows = (rows.agg(F.count("*")).scalar() for rows in (shows, valid))
-    sizes = named(train_rows=all_rows - valid_rows, valid_rows=valid_rows)
-    return map_at_k(score_by_rate(valid.distinct(), history)).select(*sizes, "*")
+    history, valid = _hold_out(Tables(spark, source)["clicks_train"], share)
+    sizes = named(
+        train_rows=history.selectExpr("coalesce(sum(show_count), 0)").scalar(),
+        valid_rows=valid.selectExpr("coalesce(sum(copies), 0)").scalar(),
+    )
+    return map_at_k(score_by_rate(valid, history)).select(*sizes, "*")
 
 
 def page_context_holdout_map(spark: SparkSession, source: Source, *, share: float = 0.1) -> DataFrame:
     """Measure by MAP@12 the ranking by an ad's click rate on the page, over displays with a known page."""
     tables = Tables(spark, source)
     on_page = with_display(tables["clicks_train"], tables["displays"], "document_id", how="inner")
-    history, valid = _hold_out(materialize(on_page, "shows-on-pages"), share)
-    return map_at_k(score_by_rate(valid.distinct(), history, PAGE_AND_AD, PAGE_SMOOTHING))
+    history, valid = _hold_out(materialize(on_page, "shows-on-pages"), share, PAGE_AND_AD)
+    return map_at_k(score_by_rate(valid, history, PAGE_AND_AD, PAGE_SMOOTHING))
 
 
 def attributed_ranking_holdout_map(
@@ -88,7 +98,7 @@ def attributed_ranking_holdout_map(
     """
     tables = Tables(spark, source)
     history, valid = _hold_out(tables["clicks_train"], share)
-    scored = score_by_attributed_visits(materialize(valid.distinct(), "holdout"), history, tables, window_ms)
+    scored = materialize(score_by_attributed_visits(valid, history, tables, window_ms), "scored-holdout")
     credited = scored.agg(F.count("visit_ts_ms")).scalar().alias("attributed_shows")
     return label_later_views(map_at_k(scored).select("valid_displays", credited, "map_at_12"), "map_at_12")
 
@@ -97,8 +107,8 @@ def compare_ranking_policies(spark: SparkSession, source: Source, *, share: floa
     """Compare four scoring policies by MAP@12 on one holdout. Only ``visited_first`` uses later views."""
     tables = Tables(spark, source)
     displays, ads = tables["displays"], tables["promoted_content"]
-    history, valid = _hold_out(tables["clicks_train"], share)
-    shows = locate_shows(score_by_page(valid.distinct(), history, displays), displays, ads)
+    history, valid = _hold_out(with_display(tables["clicks_train"], displays, "document_id"), share, PAGE_AND_AD)
+    shows = locate_shows(score_by_rate(valid, history, PAGE_AND_AD, PAGE_SMOOTHING), displays, ads)
     known = with_history(flag_visited(shows, known_visitors(tables)), history)
     policies = {
         "click_rate": rate_score(),
@@ -116,7 +126,7 @@ def smoothing_sweep(
 ) -> DataFrame:
     """Measure MAP@12 for several smoothing constants. The history is counted once for all of them."""
     history, valid = _hold_out(Tables(spark, source)["clicks_train"], share)
-    scored = score_variants(with_history(valid.distinct(), history), "reg", {reg: rate_score(reg) for reg in regs})
+    scored = score_variants(with_history(valid, history), "reg", {reg: rate_score(reg) for reg in regs})
     return with_all_labels(map_at_k(scored, by=["reg"]), "reg", regs, ["valid_displays"])
 
 
@@ -140,7 +150,7 @@ def ranking_quality_by_segment(spark: SparkSession, source: Source, *, share: fl
     """Measure the click-rate ranking per platform and country, by reciprocal rank and top hits."""
     tables = Tables(spark, source)
     history, valid = _hold_out(tables["clicks_train"], share)
-    ranks = reciprocal_ranks(score_by_rate(valid.distinct(), history))
+    ranks = reciprocal_ranks(score_by_rate(valid, history))
     placed = with_display(ranks, tables["displays"], "platform", country=country_code("geo_location"))
     figures = named(
         display_count=F.count("*"),

@@ -16,6 +16,7 @@ from rankflow.operators.profiling import profile_columns
 from rankflow.sources.csv_files import read_by_header, read_with_inference, reject_malformed
 from rankflow.sources.filesystem import Location
 from rankflow.sources.schemas import LAYOUTS, PAGE_VIEWS
+from rankflow.sources.scratch import materialize
 from rankflow.sources.sinks import require_new
 from rankflow.sources.stored_table import StoredTable
 from rankflow.sources.tables import Source, Tables
@@ -37,7 +38,7 @@ def ingest_displays_with_quarantine(
     accepted_path, quarantine_path = f"{output}/accepted", f"{output}/quarantined"
     require_new(spark, accepted_path, quarantine_path)
     layout = replace(LAYOUTS["displays"], multiline=multiline)
-    raw = read_by_header(spark, files, layout.as_text(), malformed_column="raw_line")
+    raw = materialize(read_by_header(spark, files, layout.as_text(), malformed_column="raw_line"), "display-lines")
     ids = {name: whole_number(name) for name in ("display_id", "document_id")}
     time, platform = whole_number("ts_ms"), platform_number("platform")
     time = F.when(time.between(-MAX_LOG_TIME_MS, MAX_LOG_TIME_MS), time)

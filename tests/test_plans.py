@@ -1,16 +1,20 @@
 """Properties of the physical plans that decide whether a job scales."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from rankflow.operators import joins
+from rankflow.operators import attribution, joins
 from rankflow.operators.metrics import map_at_k
 from rankflow.operators.scoring import score_by_rate
+from rankflow.operators.visits import visits_within
+from rankflow.plans.activities.jobs import activity_outcome_predictions
 from rankflow.plans.coverage.jobs import ad_overlap_report
 from rankflow.plans.enrichment.jobs import top_category_per_document
-from rankflow.plans.ranking.jobs import rank_ads_by_click_rate, top_ads_per_display
+from rankflow.plans.evaluation.jobs import click_rate_holdout_map, compare_ranking_policies
+from rankflow.plans.ranking.jobs import rank_ads_by_attributed_visits, rank_ads_by_click_rate, top_ads_per_display
 from rankflow.plans.visits import jobs as visits
 from rankflow.sources.tables import Tables
 from tests.support import assert_same_rows, rows
@@ -56,6 +60,42 @@ def test_salting_spreads_a_hot_key_and_keeps_the_result(spark, hot_shows, config
     assert_same_rows(result.drop_columns("task"), hot_shows.join(names, "ad_id", "left").toArrow())
 
 
+def burst(spark, size, first_show_ms, first_view_ms):
+    """One user's shows and views of one page, a millisecond apart."""
+    events = spark.range(size).selectExpr("*", "'robot' AS uuid", "1L AS landing_id")
+    shows = events.selectExpr("id AS display_id", "1L AS ad_id", "*", f"id + {first_show_ms} AS show_ts_ms")
+    return shows.drop("id"), events.selectExpr("*", f"id + {first_view_ms} AS visit_ts_ms", "1 AS view_count")
+
+
+def test_shows_are_not_compared_with_visits_outside_their_window(spark):
+    # Comparing every show with every visit would take 90 billion steps.
+    pairs = visits_within(*burst(spark, 300_000, first_show_ms=300_000, first_view_ms=0))
+    assert pairs.count() == 0
+
+
+def test_a_burst_within_one_hour_is_attributed_by_several_tasks(spark, many_partitions, monkeypatch, executed_plan):
+    monkeypatch.setattr(attribution, "SHOWS_PER_SLICE", 500)
+    shows, views = burst(spark, 30_000, first_show_ms=0, first_view_ms=5)
+    claims = attribution.attribute_visits(shows, views)
+    assert claims.where("visit_ts_ms = show_ts_ms + 5").count() == 30_000
+    assert re.search(r"hashpartitioning\(uuid#\d+, landing_id#\w+, period#\w+, slice#", executed_plan(claims))
+    numbered = spark.read.parquet(*claims.inputFiles()).groupBy("_range").count()
+    assert max(size for _, size in numbered.collect()) < 90_000 / 4
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "scans"),
+    [
+        (rank_ads_by_attributed_visits, "page_views", 1),
+        (activity_outcome_predictions, "activities", 1),
+        (click_rate_holdout_map, "clicks_train", 2),
+        (compare_ranking_policies, "clicks_train", 2),
+    ],
+)
+def test_large_tables_are_not_read_again_and_again(odd_tables, count_scans, reports, job, table, scans):
+    assert count_scans(job, odd_tables, table) == scans
+
+
 def test_long_displays_are_cut_before_they_are_shuffled(spark, small_tables, executed_plan):
     history = Tables(spark, small_tables)["clicks_train"]
     for result in (top_ads_per_display(spark, small_tables), map_at_k(score_by_rate(history.distinct(), history))):
