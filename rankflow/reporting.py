@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+import sys
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 log = logging.getLogger("rankflow")
+# Reports are part of the jobs. Raising this level skips them and the work that they take.
+log.setLevel(log.level or logging.INFO)
 
 LATER_VIEWS_NOTICE = (
     "Uses page views made after the display. Valid for attribution, not as a forecast of clicks."
@@ -15,9 +18,17 @@ LATER_VIEWS_NOTICE = (
 
 
 def report(title: str, measure: Callable[[], Mapping[str, object]]) -> None:
-    """Log named figures at INFO level. ``measure`` may run Spark jobs, so it is called only if needed."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in measure().items()))
+    """Log named figures at INFO level, or print them to standard error if logging has not been set up.
+
+    ``measure`` may run Spark jobs, so it is called only if that level is on.
+    """
+    if not log.isEnabledFor(logging.INFO):
+        return
+    line = f"{title}: " + ", ".join(f"{name}={value}" for name, value in measure().items())
+    if log.hasHandlers():
+        log.info(line)
+    else:
+        print(line, file=sys.stderr)
 
 
 def label_later_views(result: DataFrame, *columns: str) -> DataFrame:
