@@ -9,10 +9,10 @@ import pytest
 from rankflow.llm import jaccard, sieve
 from rankflow.llm.components import connected_components
 from rankflow.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
-from rankflow.llm.jobs import group_near_duplicates, read_table
+from rankflow.llm.jobs import group_near_duplicates
 from rankflow.llm.segments import Similarity, band_starts
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import rows
+from tests.support import assert_same_rows, rows, run_sql, sql_file
 
 
 def shingles(text, width):
@@ -75,9 +75,9 @@ def test_groups_of_edited_and_odd_texts(spark, many_partitions):
     assert rows(near_duplicate_groups(documents(spark, texts))) == expected_groups(dict(enumerate(texts)))
 
 
-def test_groups_of_the_sample_documents(spark, small_tables):
-    texts = dict(read_table(spark, small_tables, "documents").select("doc_id", "text").collect())
-    assert rows(group_near_duplicates(spark, small_tables)) == expected_groups(texts)
+def test_groups_of_the_sample_documents_match_the_sql(spark, medium_tables):
+    expected = run_sql(sql_file(group_near_duplicates).read_text(), medium_tables)
+    assert_same_rows(group_near_duplicates(spark, medium_tables).toArrow(), expected)
 
 
 def test_large_groups_and_common_passages_do_not_cost_all_pairs(spark, monkeypatch):
