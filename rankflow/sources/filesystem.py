@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LINE_READERS = 16
 
@@ -31,6 +33,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def qualified(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def plain_path(self) -> str:
         """The absolute path within its file system, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()
@@ -46,9 +52,12 @@ class Location:
     def data_files(self) -> list[str]:
         """The files at or below this path, which may be a glob, in name order.
 
-        Names starting with ``_`` or ``.`` are skipped, as Spark's readers skip them.
+        Names starting with ``_`` or ``.`` are skipped, as Spark's readers skip them. Spark does the listing, on the
+        executors if there are many folders.
         """
-        return sorted(self._walk(self._matches()))
+        self._matches()
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._text)
+        return sorted(unquote(uri).replace(":///", ":/", 1) for uri in input_files(listing))
 
     def any_data_file(self) -> str | None:
         """One of :meth:`data_files`, found without listing every folder; ``None`` if there is none."""
@@ -77,10 +86,14 @@ class Location:
             return self._java("java.io.BufferedReader")(characters).readLine()
 
     def publish_line(self, line: str) -> None:
-        """Create this file with one line of text. Readers see all of it or no file at all."""
+        """Create this file with one line of text."""
+        self.publish(f"{line}\n".encode())
+
+    def publish(self, content: bytes) -> None:
+        """Create this file. Readers see all of it or no file at all."""
         draft = self._java("org.apache.hadoop.fs.Path")(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(f"{line}\n".encode())
+            stream.write(content)
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self} already exists")
 
@@ -104,6 +117,12 @@ class Location:
         return getattr(self.spark._jvm, class_name)
 
 
+def input_files(df: DataFrame) -> list[str]:
+    """Like ``DataFrame.inputFiles``, which fetches the names from the JVM one by one, but in a single call."""
+    mapper = getattr(df.sparkSession._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+    return json.loads(mapper.writeValueAsString(df._jdf.inputFiles()))
+
+
 def first_lines(spark: SparkSession, files: Iterable[str], encoding: str = "UTF-8") -> list[str | None]:
     """The first line of each file. Several are read at a time, as opening a remote file is mostly waiting."""
     with ThreadPoolExecutor(LINE_READERS) as pool:

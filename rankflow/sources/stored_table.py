@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -16,6 +17,8 @@ from rankflow.sources.filesystem import Location, first_lines
 RECORDS = "_commits"
 MAX_UPSERT_FOLDERS = 16
 VERSION_DIGITS = 10
+# One record in so many repeats all earlier ones, so that opening a table reads no more files than this.
+RECORDS_PER_SUMMARY = 64
 
 
 @dataclass(frozen=True)
@@ -51,8 +54,7 @@ class StoredTable:
         self.keys = list(keys)
         self._partition_by = partition_by
         self._records = Location(spark, f"{self.path}/{RECORDS}")
-        files = self._records.data_files() if self._records.exists() else []
-        self.commits = [Commit(**json.loads(record)) for record in first_lines(spark, files)]
+        self.commits = self._read_commits()
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -123,6 +125,23 @@ class StoredTable:
         values = [F.max_by(name, number).alias(name) for name in self._columns.names if name not in self.keys]
         return versions.groupBy(self.keys).agg(*values)
 
+    def _record(self, number: int) -> Location:
+        return self._records / f"{number:0{VERSION_DIGITS}}.json"
+
+    def _read_commits(self) -> list[Commit]:
+        """Records are numbered without gaps, so the last is found by doubling and halving, not by a listing."""
+        limit = 1
+        while self._record(limit - 1).exists():
+            limit *= 2
+        count = bisect_left(range(limit - 1), True, limit // 2, key=lambda number: not self._record(number).exists())
+        first = max(count - 1, 0) // RECORDS_PER_SUMMARY * RECORDS_PER_SUMMARY
+        lines = first_lines(self.spark, [str(self._record(number)) for number in range(first, count)])
+        records = [json.loads(line) for line in lines]
+        if first and not records[0].get("earlier"):
+            # The table was written without summaries.
+            records[:0] = map(json.loads, first_lines(self.spark, map(str, map(self._record, range(first)))))
+        return [Commit(**fields) for record in records for fields in [*record.pop("earlier", []), record]]
+
     def _next_version(self) -> str:
         return str(len(self.commits)).zfill(VERSION_DIGITS)
 
@@ -140,5 +159,6 @@ class StoredTable:
         number = self._next_version()
         commit = Commit(str(batch), f"version={number}_{uuid.uuid4().hex[:8]}", complete, notes)
         rows.to(self._columns).write.parquet(f"{self.path}/{commit.folder}", partitionBy=self._partition_by)
-        (self._records / f"{number}.json").publish_line(json.dumps(asdict(commit)))
+        earlier = [] if len(self.commits) % RECORDS_PER_SUMMARY else [asdict(done) for done in self.commits]
+        self._record(len(self.commits)).publish_line(json.dumps(asdict(commit) | {"earlier": earlier}))
         self.commits.append(commit)

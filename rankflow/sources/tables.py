@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rankflow.functions.codes import whole_number
 from rankflow.reporting import log
 from rankflow.sources.csv_files import read_by_header, read_by_position
-from rankflow.sources.filesystem import Location
+from rankflow.sources.filesystem import Location, input_files
 from rankflow.sources.schemas import LAYOUTS
 from rankflow.sources.stored_table import StoredTable
 
@@ -69,7 +69,7 @@ class Tables:
         """The size of each of the table's files, by its path below the table's own; that is empty for a single file."""
         if (path := self.path_of(name)) is None:
             raise FileNotFoundError(f"There is no table {name} in {self._source or 'the source'}")
-        root, current = Location(self.spark, path).plain_path(), set(map(_plain_path, self[name].inputFiles()))
+        root, current = Location(self.spark, path).plain_path(), set(map(_plain_path, input_files(self[name])))
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
         sizes = ((_plain_path(uri), size) for uri, size in listing.select("path", "length").collect())
         return {file.removeprefix(root): size for file, size in sizes if file in current}

@@ -48,6 +48,15 @@ def test_a_batch_counts_once_and_only_when_recorded(spark, tmp_path, stop_at_com
     assert rows(StoredTable(spark, tmp_path, SCHEMA).read()) == [(1, "a")]
 
 
+def test_opening_a_table_reads_only_its_latest_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "RECORDS_PER_SUMMARY", 3)
+    for number in range(8):
+        StoredTable(spark, tmp_path, SCHEMA).append(spark.sql(f"SELECT {number} AS key, 'a' AS value"), number)
+    for record in sorted(tmp_path.glob("_commits/*.json"))[:6]:
+        record.write_text("spoilt for the test")
+    assert rows(StoredTable(spark, tmp_path, SCHEMA).read()) == [(number, "a") for number in range(8)]
+
+
 def test_a_writer_that_missed_a_batch_is_refused(spark, tmp_path):
     first, second = (StoredTable(spark, tmp_path, SCHEMA) for _ in range(2))
     first.append(spark.createDataFrame([(1, "a")], SCHEMA), "monday")
