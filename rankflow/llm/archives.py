@@ -27,6 +27,7 @@ from rankflow.llm.tasks import Batches, map_batches
 from rankflow.operators.joins import lookup
 from rankflow.sources.filesystem import Location
 from rankflow.sources.scratch import materialize
+from rankflow.sources.sinks import require_new
 
 MANIFEST = "source string, name string, records long"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -53,8 +54,8 @@ def convert_arc(
     ``WARC-Truncated``, an impossible date becomes the start of 1970, and the first of some unreadable lines is kept
     in a ``metadata`` record. Only the files that the manifest names count, as a lost task may leave others behind.
     """
-    if Location(spark, output).exists():
-        raise FileExistsError(f"{output} already exists")
+    output = Location(spark, output).qualified()
+    require_new(spark, output)
     captures = materialize(_captures(read_arc(spark, source), precedence), "captures")
     shareable = (F.col("type") == "response") & ~F.col("truncated") & (F.col("payload_bytes") >= min_bytes)
     first = F.min_by(F.struct("id", "url", "date"), F.struct("precedence", "date", "file", "position"))
@@ -71,7 +72,7 @@ def convert_arc(
 def read_converted(spark: SparkSession, output: str) -> DataFrame:
     """The records of the files that :func:`convert_arc` wrote, with a task for each file."""
     manifest = _manifest(spark, output)
-    files = manifest.select(F.concat(F.lit(f"{output}/warc/"), "name").alias("path"))
+    files = manifest.select(F.concat(F.lit(f"{Location(spark, output).qualified()}/warc/"), "name").alias("path"))
     return read_listed_warc(files.repartition(max(manifest.count(), 1)))
 
 

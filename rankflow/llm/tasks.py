@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.llm.files import create_file
+from rankflow.sources.filesystem import Location
 from rankflow.sources.scratch import scratch_path
 
 Batches = Iterable[pa.RecordBatch]
@@ -32,10 +32,9 @@ def ship_code(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as entries:
         for file in package.rglob("*.py"):
             entries.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    path = f"{scratch_path(spark, 'code')}.zip"
-    with create_file(path) as file:
-        file.write(archive.getvalue())
-    spark.sparkContext.addPyFile(path)
+    shipped = Location(spark, f"{scratch_path(spark, 'code')}.zip")
+    shipped.publish(archive.getvalue())
+    spark.sparkContext.addPyFile(shipped.qualified())
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:

@@ -38,6 +38,7 @@ from rankflow.llm.files import create_file, open_file
 from rankflow.llm.tasks import Batches, chunks, id_and_text, map_batches
 from rankflow.llm.tokenizer import ID_TYPE, text_encoder
 from rankflow.sources.filesystem import Location
+from rankflow.sources.sinks import require_new
 
 INDEX = "doc_id long, part int, file string, offset long, size long, ids_before long, n_tokens long"
 # The dictionary learns from excerpts of at most this many ids; long documents compress well without its help.
@@ -62,8 +63,8 @@ def write_token_store(
     stored, ordered by their texts. No rows make an empty store. Other columns are ignored.
     """
     spark, texts = docs.sparkSession, id_and_text(docs)
-    if Location(spark, path).exists():
-        raise FileExistsError(f"{path} already exists")
+    path = Location(spark, path).qualified()
+    require_new(spark, path)
     id_type = "<u2" if max(text_encoder(tokenizer).vocabulary_size - 1, end_id) < 2**16 else "<u4"
     serialize = partial(_serialize, tokenizer, end_id, id_type)
     dictionary = _train_dictionary(texts, serialize, sample_documents, dictionary_bytes, level)
@@ -85,6 +86,7 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: Sequence[int] | No
     The columns are ``doc_id``, ``start`` (the number of ids of all documents before it), ``n_tokens`` and ``ids``
     (little-endian unsigned 32-bit integers). A dictionary that does not match the recorded hash is refused.
     """
+    path = Location(spark, path).qualified()
     with open_file(f"{path}/store.json") as about_file, open_file(f"{path}/dictionary.zdict") as dictionary_file:
         about, dictionary = json.loads(about_file.read()), dictionary_file.read()
     if hashlib.sha256(dictionary).hexdigest() != about["dictionary_sha256"]:
