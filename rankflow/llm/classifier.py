@@ -13,12 +13,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.llm.arrays import Words, bounds_of, mix, owners_of
-from rankflow.llm.expressions import row_key, without_rows
-from rankflow.llm.tasks import Batches, chunks, id_and_text, map_batches, ship_code
+from rankflow.llm.tasks import chunks, id_and_text, ship_code
 from rankflow.operators.partitioning import spread
 from rankflow.sources.scratch import materialize
 
@@ -64,25 +63,25 @@ class QualityClassifier:
 
         A null or empty text is scored by its end mark. Every row gives one row, and other columns are ignored.
         """
-        return self._scores(id_and_text(docs), "doc_id long")
+        return spread(id_and_text(docs)).select("doc_id", self._score(docs.sparkSession).alias("score"))
 
     def filter(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows of ``docs``, with all their columns, that score at least ``threshold``."""
-        key = row_key("text")
-        scores = self._scores(docs.select(key, F.coalesce("text", F.lit("")).alias("text")), "row_key string")
-        return without_rows(docs, scores.where(F.col("score") < threshold), key)
+        return spread(docs).where(self._score(docs.sparkSession) >= threshold)
 
-    def _scores(self, texts: DataFrame, key_field: str) -> DataFrame:
+    def _score(self, spark: SparkSession) -> Column:
         # Both layers are linear, so each bucket's effect on the difference of the two logits is one number.
-        effects = texts.sparkSession.sparkContext.broadcast(self.embeddings @ (self.output[1] - self.output[0]))
+        effects = spark.sparkContext.broadcast(self.embeddings @ (self.output[1] - self.output[0]))
         settings = self.settings
 
-        def score(batches: Batches) -> Batches:
-            for chunk in chunks(batches, CHUNK_BYTES):
-                margins = Features(chunk["text"], settings).average(effects.value)
-                yield chunk.drop_columns("text").append_column("score", pa.array(0.5 + 0.5 * np.tanh(margins / 2)))
+        @F.arrow_udf("double")
+        def probability(texts: pa.Array) -> pa.Array:
+            parts = chunks([pa.record_batch({"text": texts})], CHUNK_BYTES)
+            margins = np.concatenate([Features(part["text"], settings).average(effects.value) for part in parts])
+            return pa.array(0.5 + 0.5 * np.tanh(margins / 2))
 
-        return map_batches(spread(texts), score, f"{key_field}, score double")
+        ship_code(spark)
+        return probability(F.coalesce("text", F.lit("")))
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> QualityClassifier:
@@ -104,7 +103,8 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
     model = QualityClassifier(settings, embeddings, output.astype(np.float32))
     ship_code(spark)
     for epoch in range(settings.epochs if shards else 0):
-        model = _train_epoch(examples.withColumn("shard", F.pmod(draw, F.lit(shards))), model, epoch)
+        dealt = examples.withColumn("shard", F.pmod(draw, F.lit(shards)).cast("int")).repartitionById(shards, "shard")
+        model = _train_epoch(dealt, model, epoch)
     return model
 
 

@@ -1,26 +1,13 @@
-"""Column expressions and row filters that several corpus operators share."""
+"""Naming an intermediate value inside a column expression."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rankflow.operators.joins import drop_keys
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even where the body uses it for every element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def row_key(*content: str) -> Column:
-    """A key, never null, of a document's id and content. It tells apart rows whose ids are equal or missing."""
-    fields = [F.col("doc_id").cast("string"), F.xxhash64(*[F.xxhash64(name) for name in content]).cast("string")]
-    return F.concat_ws(":", *fields).alias("row_key")
-
-
-def without_rows(docs: DataFrame, rejected: DataFrame, key: Column) -> DataFrame:
-    """``docs`` with all their columns, less the rows whose ``key`` is a ``row_key`` of ``rejected``."""
-    return drop_keys(docs.select(F.struct("*").alias("row"), key), rejected, "row_key").select("row.*")

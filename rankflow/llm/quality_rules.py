@@ -12,10 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.llm.expressions import row_key, without_rows
 from rankflow.llm.robust_covariance import chi_square_quantile, fit_estimates, squared_distance
 from rankflow.llm.text_statistics import text_statistics
-from rankflow.operators.joins import flag_keys, lookup
+from rankflow.operators.joins import drop_keys, flag_keys, lookup
 from rankflow.operators.partitioning import spread
 from rankflow.sources.scratch import materialize
 
@@ -60,11 +59,14 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def filter_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`judge_documents` keeps."""
-    return without_rows(docs, _verdicts(docs, rules).where("NOT kept"), _key())
+    rejected = _verdicts(docs, rules).where("NOT kept")
+    return drop_keys(docs.select(F.struct("*").alias("row"), _row_key()), rejected, "row_key").select("row.*")
 
 
-def _key() -> Column:
-    return row_key("text", "lang", "source")
+def _row_key() -> Column:
+    """A key, never null, of a document's id and content. It tells apart rows whose ids are equal or missing."""
+    content = F.xxhash64(*[F.xxhash64(name) for name in ("text", "lang", "source")])
+    return F.concat_ws(":", F.col("doc_id").cast("string"), content.cast("string")).alias("row_key")
 
 
 def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
@@ -73,7 +75,7 @@ def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
     vector = {f"x{i}": F.when(~base_failed, F.expr(feature)) for i, feature in enumerate(FEATURES)}
     counted = spread(docs.select("doc_id", "text", "lang", "source")).select(
         "doc_id",
-        _key(),
+        _row_key(),
         F.to_json(F.array(F.col("lang").cast("string"), F.col("source").cast("string"))).alias("cohort"),
         F.to_json(F.array(F.col("lang").cast("string"))).alias("pool"),
         F.inline(F.array(text_statistics(F.col("text")))),
