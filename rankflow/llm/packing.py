@@ -8,21 +8,23 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankflow.functions.columns import literal_rows
+from rankflow.functions.columns import constant, literal_rows
 from rankflow.llm.arrays import binary_column, bounds_of, owners_of
 from rankflow.llm.cutting_stock import plan_patterns
 from rankflow.llm.tasks import Batches, chunks, id_and_text, map_batches
 from rankflow.llm.tokenizer import ID_TYPE, text_encoder
-from rankflow.operators.numbering import number_rows
 from rankflow.operators.partitioning import spread
 from rankflow.sources.scratch import materialize
 
 CAPACITY = 1024
 # The linear program holds a few square matrices of this width.
 MAX_CAPACITY = 4096
+# Pieces are ranked in groups of about this many, or in about so many groups if there would be more.
+GROUP_PIECES = 200
+MAX_GROUPS = 100_000
 
 PLACES = "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long"
 
@@ -67,9 +69,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both without gaps from 0, to pieces with ``doc_id``, ``start``, ``length``.
 
-    Pieces of one length take their places in the order of ``doc_id`` and ``start``, so the result does not depend
-    on partitioning. They are ranked in ranges, which spreads a common length over many tasks. Only the histogram
-    is collected, and the table of places is bounded by the capacity. No pieces give no rows.
+    The places follow from those three columns, not from partitioning, and other columns pass through. Only counts
+    are collected, and the table of places is bounded by the capacity. No pieces give no rows.
     """
     if capacity > MAX_CAPACITY:
         raise ValueError(f"The capacity may be {MAX_CAPACITY} at most")
@@ -81,8 +82,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         histogram[length] = count
 
     places = F.broadcast(literal_rows(pieces.sparkSession, _places(histogram), PLACES))
-    ranked = number_rows(stored, ["length", "doc_id", "start"], "rank")
-    placed = ranked.join(places, "length").where("first_rank <= rank AND rank < end_rank")
+    placed = _ranked(stored, histogram).join(places, "length").where("first_rank <= rank AND rank < end_rank")
     piece = F.col("piece").withField("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
     piece = piece.withField("offset", F.expr("first_offset + (rank - first_rank) % per_sequence * length"))
     return placed.select(piece.alias("piece")).select("piece.*")
@@ -108,6 +108,21 @@ def assemble(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> Da
     )
 
 
+def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
+    """Add a ``rank`` from 0 that rises with length. A hash deals a common length into groups of ordinary size."""
+
+    def entry(table: np.ndarray, index: str) -> Column:
+        return F.get(constant(table.tolist(), "array<bigint>"), F.col(index).cast("int"))
+
+    groups = -(-histogram // max(histogram.sum() // MAX_GROUPS, GROUP_PIECES))
+    salt = F.pmod(F.xxhash64("doc_id", "start"), entry(groups, "length"))
+    grouped, sizes = pieces.withColumn("group", entry(bounds_of(groups), "length") + salt), np.zeros(groups.sum(), int)
+    for group, count in grouped.groupBy("group").count().collect():
+        sizes[group] = count
+    within = F.row_number().over(Window.partitionBy("group").orderBy("doc_id", "start")) - 1
+    return grouped.withColumn("rank", entry(bounds_of(sizes), "group") + within)
+
+
 def _places(histogram: np.ndarray) -> list[dict[str, int]]:
     """For each length of each pattern, the range of ranks that goes there."""
     next_rank, first_sequence, places = bounds_of(histogram).tolist(), 0, []
