@@ -3,7 +3,7 @@
 1. Documents with equal sets are represented by the one with the smallest id.
 2. A set with too many shingles that nobody else has cannot link, and is left out.
 3. The rest enter the pigeonhole index of :mod:`rankflow.llm.segments`, which yields the candidates.
-4. Candidates are verified on their words, not on hashes.
+4. Those that their sizes and bit sketches allow are verified on their words, not on hashes.
 
 Everywhere a null, empty or blank text has the empty set and links with nothing, and long texts count whole. Rows
 that share a ``doc_id`` are one document, with the largest of their sets. Rows without one take no part, and other
@@ -16,19 +16,22 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from rankflow.functions.columns import named
 from rankflow.llm.components import connected_components
 from rankflow.llm.segments import Similarity, allocate, list_of_posting
-from rankflow.llm.shingles import shingle_hashes, shingle_set
+from rankflow.llm.shingles import SKETCH_WORDS, parity_sketch, shingle_hashes, shingle_set
 from rankflow.llm.sieve import Postings, shared_postings
 from rankflow.llm.tasks import Batches, chunks, id_and_text, map_batches
-from rankflow.operators.joins import drop_keys, lookup, prefilter, union_all
+from rankflow.operators.joins import drop_keys, lookup, prefilter, stack, union_all
 from rankflow.operators.partitioning import spread
 from rankflow.sources.scratch import materialize
 
+SHORT_LIST = 32
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that it reaches by links.
@@ -76,7 +79,7 @@ class _Join:
 
         keys, texts = ["id", "variant"], texts.withColumnRenamed("doc_id", "id")
         wanted = lookup(prefilter(texts, self.sets, "id"), self.sets.select(keys), keys, "left_semi")
-        self.texts = materialize(wanted.dropDuplicates(["id"]).select("id", "text"), "linkable-texts")
+        self.texts = materialize(_with_sketch(wanted.dropDuplicates(["id"]), similarity.width), "linkable-texts")
         shared = shared_postings(spread(self.texts), similarity.postings, 2 * _total_size(self.sets))
         postings = lookup(shared.withColumnRenamed("owner", "id"), self.sets.drop("variant"), "id")
         self.postings = materialize(postings, "postings")
@@ -96,29 +99,24 @@ class _Join:
         return self.probes.where("id != pivot").selectExpr("id AS a", "pivot AS b")
 
     def candidates_across(self, components: DataFrame) -> DataFrame:
-        """Each set with those in its lists that are in other components and of a size that can link.
+        """Each set with those in its lists that are in other components and that no bound rules out.
 
-        The components of a list are paired first, so that no work is spent on two sets of the same one.
+        The components of a list are paired first, so that no work is spent on two sets of the same one. Then the
+        members of the smaller are tried against those of the larger.
         """
-
-        def side(sets: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-            placed = lookup(sets, components.toDF("id", "known"), "id")
-            members = placed.selectExpr("list", "coalesce(known, id) AS component", "id", "size", "reach")
-            groups = members.groupBy("list", "component").agg(F.min("size"), F.max("size"), F.max("reach"))
-            return (
-                members.toDF("list", f"component_{name}", name, f"size_{name}", f"reach_{name}"),
-                groups.toDF("list", f"component_{name}", f"least_{name}", f"most_{name}", f"far_{name}"),
-            )
-
-        readers, reading = side(self.probes, "a")
-        listed, read = side(self.postings.select("*", list_of_posting()), "b")
-        meetings = lookup(reading, read, "list", "inner").where(
-            "component_a != component_b AND least_a <= least(most_b, far_b) AND least_b <= far_a"
-        )
-        asking = lookup(meetings, readers, ["list", "component_a"], "inner")
-        asking = asking.where("size_a <= least(most_b, far_b) AND least_b <= reach_a")
-        pairs = lookup(asking, listed, ["list", "component_b"], "inner")
-        return pairs.where("size_a <= least(size_b, reach_b) AND size_b <= reach_a").select("a", "b")
+        members, keys = materialize(self._in_mixed_lists(components), "list-members"), ["list", "reads", "component"]
+        sketch = F.when(F.count("*") == 1, F.first("set.sketch"))
+        extent = F.struct(*named(size=F.min("set.size"), reach=F.max("set.reach"), sketch=sketch))
+        group = F.struct(F.count("*").alias("members"), "reads", "component")
+        groups = members.groupBy(keys).agg(*named(group=group, extent=extent))
+        reading = groups.where("reads").selectExpr("list", "group AS reading", "extent AS a")
+        read = groups.where("NOT reads").selectExpr("list", "group AS read", "extent AS b")
+        meetings = lookup(reading, read, "list", "inner").where("reading.component != read.component")
+
+        ordered = meetings.where(self._may_link()).withColumn("small", F.least("reading", "read"))
+        tried = lookup(ordered.selectExpr("list", "small.*", "greatest(reading, read) AS large"), members, keys)
+        pairs = lookup(tried.selectExpr("list", "large.*", "set AS a"), members.toDF(*keys, "b"), keys, "inner")
+        return pairs.where(self._may_link()).selectExpr("a.id AS a", "b.id AS b")
 
     def verify(self, candidates: DataFrame) -> DataFrame:
         """The distinct candidates that link, with the sizes of their ``intersection`` and ``union``."""
@@ -127,6 +125,23 @@ class _Join:
             pairs = lookup(pairs, self.texts.selectExpr(f"id AS {end}", f"binary(text) AS text_{end}"), end, "inner")
         return map_batches(pairs, partial(_compare, self.similarity), "a long, b long, intersection long, union long")
 
+    def _in_mixed_lists(self, components: DataFrame) -> DataFrame:
+        """The sets that read, or are in, a list where different components meet. Only long lists need sketches."""
+        postings = self.postings.select("*", list_of_posting())
+        roles = stack({True: self.probes, False: postings}, "reads").select("list", "reads", "id", "size", "reach")
+        placed = lookup(roles, components.toDF("id", "known"), "id").withColumn("component", F.coalesce("known", "id"))
+        mixed = F.bool_or("reads") & (F.min("component") != F.max("component"))
+        lists = placed.groupBy("list").agg(*named(mixed=mixed, long=F.count("*") > SHORT_LIST)).where("mixed")
+        members = lookup(lookup(placed, lists, "list", "inner"), self.texts.select("id", "sketch"), "id")
+        described = F.struct("id", "size", "reach", F.when(F.col("long"), F.col("sketch")).alias("sketch"))
+        return members.select("list", "reads", "component", described.alias("set"))
+
+    def _may_link(self) -> Column:
+        """Whether ``a`` and ``b`` reach each other's size, and their sketches differ in few enough bits."""
+        bits = F.expr(" + ".join(f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(SKETCH_WORDS)))
+        close = F.coalesce(bits <= self.similarity.max_difference("a.size", "b.size"), F.lit(True))
+        return F.expr("a.size <= b.reach AND b.size <= a.reach") & close
+
     def _linkable(self, texts: DataFrame) -> DataFrame:
         """The sets that share enough of their shingles for some partner, with the ``reach`` that this leaves them."""
         postings_of = partial(_shingle_postings, self.similarity.width)
@@ -158,6 +173,14 @@ def _describe(texts: DataFrame, width: int) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.max(F.struct(*rows.columns[1:])).alias("set")).select("doc_id", "set.*")
 
 
+def _with_sketch(texts: DataFrame, width: int) -> DataFrame:
+    def add(batches: Batches) -> Batches:
+        for chunk in chunks(batches):
+            yield chunk.append_column("sketch", pa.array(map(parity_sketch, shingle_hashes(chunk["text"], width))))
+
+    return map_batches(texts.select("id", "text"), add, "id long, text string, sketch array<long>")
+
+
 def _shingle_postings(width: int, chunk: pa.RecordBatch) -> Postings:
     """Every shingle as a posting. Its owner is the set, so that copies do not seem to share anything."""
     sets = shingle_hashes(chunk["text"], width)

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from rankflow.llm.arrays import Words, mix, run_bounds
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+SKETCH_WORDS = 32
 
 
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
@@ -37,6 +38,15 @@ def shingle_hashes(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """A bitmap in which every shingle flips one bit (Sandes, Teodoro and Melo, 2020).
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    bits = 64 * SKETCH_WORDS
+    return np.packbits(np.bincount((hashes % np.uint64(bits)).view(np.int64), minlength=bits) % 2).view(np.int64)
+
+
 def _windows(hashes: np.ndarray, width: int) -> np.ndarray:
     rolling = hashes
     for shift in range(1, width):
