@@ -45,6 +45,11 @@ def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def byte_strings(column: pa.Array) -> list[bytes]:
+    """The values of a binary column; many times faster than ``to_pylist``."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A binary column that holds the bytes of each list."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
@@ -65,7 +70,7 @@ class Words(NamedTuple):
         words = lists.flatten()
         real = pc.binary_length(words).to_numpy() > 0
         coded = words.cast(pa.binary()).dictionary_encode()
-        return cls(coded.dictionary.to_pylist(), coded.indices.to_numpy()[real], bounds_of(real)[lists.offsets])
+        return cls(byte_strings(coded.dictionary), coded.indices.to_numpy()[real], bounds_of(real)[lists.offsets])
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word in turn."""
