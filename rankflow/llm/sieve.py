@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame
 from rankflow.llm.arrays import binary_column, byte_view, owners_of, run_bounds
 from rankflow.llm.tasks import Batches, chunks, map_batches
 
-POSTINGS_PER_BUCKET = 1_500_000
+POSTINGS_PER_BUCKET = 750_000
 # One chunk of texts sends no more than this many postings of a signature to its bucket.
 MAX_REPEATS = 4
-CHUNK_BYTES = 8 * 2**20
 LOW_BITS, HIGH_SHIFT = np.uint64(2**32 - 1), np.uint64(32)
 
 
@@ -45,7 +44,7 @@ def shared_postings(texts: DataFrame, postings_of: Callable[[pa.RecordBatch], Po
     buckets = np.uint64(expected // POSTINGS_PER_BUCKET + 1)
 
     def pack(batches: Batches) -> Batches:
-        for chunk in chunks(batches, CHUNK_BYTES):
+        for chunk in chunks(batches):
             postings = postings_of(chunk)
             surplus = _surplus(postings)
             homes = (postings.signatures >> HIGH_SHIFT) * buckets >> HIGH_SHIFT
