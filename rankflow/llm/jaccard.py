@@ -26,7 +26,7 @@ from rankflow.llm.segments import Similarity, allocate, list_of_posting
 from rankflow.llm.shingles import SKETCH_WORDS, parity_sketch, shingle_hashes, shingle_set
 from rankflow.llm.sieve import Postings, shared_postings
 from rankflow.llm.tasks import Batches, chunks, id_and_text, map_batches
-from rankflow.operators.joins import drop_keys, lookup, prefilter, stack, union_all
+from rankflow.operators.joins import lookup, prefilter, stack, union_all
 from rankflow.operators.partitioning import spread
 from rankflow.sources.scratch import materialize
 
@@ -62,8 +62,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``docs`` with all their columns and one row of each group: one with its smallest id. Rows without id stay."""
     later = near_duplicate_groups(docs, similarity).where("doc_id != component_id")
-    first = drop_keys(docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row")), later, "doc_id")
-    return first.dropDuplicates(["doc_id"]).select("row.*").union(docs.where("doc_id IS NULL"))
+    once = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row")).dropDuplicates(["doc_id"])
+    return once.join(later, "doc_id", "left_anti").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 class _Join:
