@@ -9,7 +9,8 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,48 +53,49 @@ WRITERS = {"parquet": write_parquet, "csv": write_csv}
 PREVIEW_ROWS = 40
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: the public functions of the job modules whose first parameter is the session."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and next(iter(inspect.signature(function).parameters)) == "spark"
+        and next(iter(inspect.signature(function).parameters), None) == "spark"
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
     """Run one job. Its result goes to ``--output`` if that is given; otherwise its first rows are shown."""
-    options = vars(_parser().parse_args(arguments))
+    jobs = all_jobs(modules)
+    options = vars(_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.WARNING if options.pop("quiet") else logging.INFO)
     try:
-        _run(options.pop("job"), options)
+        _run(jobs[options.pop("job")], options)
     except (FileNotFoundError, FileExistsError, MissingColumnError) as mistake:
         raise SystemExit(f"rankflow: {mistake}") from mistake
 
 
-def _run(name: str, options: dict) -> None:
-    spark = build_session(f"rankflow {name}", settings=dict(options.pop("conf")))
+def _run(job: Callable[..., DataFrame], options: dict) -> None:
+    spark = build_session(f"rankflow {job.__name__}", settings=dict(options.pop("conf")))
     if "source" in options:
         options["source"] = _source(spark, options["source"], dict(options.pop("table")))
     output, write = options["output"], WRITERS.get(options.pop("format", None))
     if write:
         del options["output"]
-    result = all_jobs()[name](spark, **options)
+    result = job(spark, **options)
     if not output:
         result.show(PREVIEW_ROWS, truncate=100)
     elif write:
         write(result, output)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rankflow", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace(":func:", "").replace("`", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--quiet", action="store_true", help="skip the reports and the work they take")
