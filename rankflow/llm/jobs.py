@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankflow.llm.archives import convert_arc
+from rankflow.llm.chat import format_conversations
 from rankflow.llm.classifier import THRESHOLD, QualityClassifier, fit_classifier
+from rankflow.llm.inputs import BYTE_VOCABULARY, PIECE_MODEL, read_table, surrogate_key, vocabulary_file
 from rankflow.llm.jaccard import near_duplicate_groups
 from rankflow.llm.merge_dropout import encode_documents
 from rankflow.llm.neighbours import nearest_neighbours
@@ -13,29 +16,8 @@ from rankflow.llm.packing import cut_pieces, place_pieces
 from rankflow.llm.quality_rules import judge_documents
 from rankflow.llm.surrogates import replace_entities
 from rankflow.llm.token_store import read_token_store, write_token_store
-from rankflow.llm.tokenizer import vocabulary_file
-from rankflow.reporting import log
 from rankflow.sources.scratch import scratch_path
 
-BYTE_VOCABULARY = "byte_bpe_50k.json"
-PIECE_MODEL = "piece_bpe_32k.model"
-# Spark hides settings with "secret" in their name from its logs.
-SURROGATE_KEY_SETTING = "spark.rankflow.surrogates.secret"
-TRIAL_KEY = "for trials only"
-
-
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` in the folder ``source``."""
-    return spark.read.parquet(f"{source}/{name}.parquet")
-
-
-def surrogate_key(spark: SparkSession) -> str:
-    """The session's key for surrogates; without one, a public key and a warning."""
-    if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
-        return key
-    log.warning("Surrogates use a public key. Set %s before releasing the texts.", SURROGATE_KEY_SETTING)
-    return TRIAL_KEY
-
 
 def held_out() -> Column:
     """Marks the fifth of the documents whose labels are never learned from."""
@@ -53,6 +35,16 @@ def anonymise_documents(spark: SparkSession, source: str) -> DataFrame:
     return replace_entities(docs, surrogate_key(spark), count_as="n_entities")
 
 
+def format_chat_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Each conversation as a training text, with the spans that the loss is taken on."""
+    return format_conversations(read_table(spark, source, "conversations"))
+
+
+def convert_arc_files(spark: SparkSession, *, files: str, output: str) -> DataFrame:
+    """Convert a folder of ARC files to WARC files, and list them with their numbers of records."""
+    return convert_arc(spark, files, output)
+
+
 def sample_segmentations(spark: SparkSession, source: str, *, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """Each document's piece ids under merge dropout, and whether they decode to its text."""
     docs, model = read_table(spark, source, "documents"), vocabulary_file(PIECE_MODEL)

@@ -12,8 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from rankflow.llm.jobs import BYTE_VOCABULARY
-from rankflow.llm.tokenizer import vocabulary_file
+from rankflow.llm.inputs import BYTE_VOCABULARY, vocabulary_file
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING_NAMES = ("row", "row_key", "score", "kept", "size", "id", "key", "start", "ids", "part", "serial", "a.b", "x0")

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankflow.llm.classifier import Features, Settings, fit_classifier
-from rankflow.llm.jobs import held_out, quality_classifier, read_table, score_quality
+from rankflow.llm.inputs import read_table
+from rankflow.llm.jobs import held_out, quality_classifier, score_quality
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.support import rows
 

@@ -7,9 +7,8 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from rankflow.llm.arrays import mix
-from rankflow.llm.jobs import PIECE_MODEL
+from rankflow.llm.inputs import PIECE_MODEL, vocabulary_file
 from rankflow.llm.merge_dropout import ID_BITS, Segmentation, decode_documents, encode_documents, load_pieces
-from rankflow.llm.tokenizer import vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import rows
 

@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rankflow.llm.cutting_stock import best_patterns, plan_patterns, solve_relaxation
-from rankflow.llm.jobs import BYTE_VOCABULARY, pack_pieces, read_table
+from rankflow.llm.inputs import BYTE_VOCABULARY, read_table, vocabulary_file
+from rankflow.llm.jobs import pack_pieces
 from rankflow.llm.packing import pack_documents, place_pieces
-from rankflow.llm.tokenizer import vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, token_ids
 from tests.support import rows
 

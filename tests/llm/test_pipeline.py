@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from rankflow.llm.jobs import read_table
+from rankflow.llm.inputs import read_table
 from rankflow.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, table, token_ids
 

@@ -7,13 +7,13 @@ import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rankflow.llm.jobs import BYTE_VOCABULARY
+from rankflow.llm.inputs import BYTE_VOCABULARY, vocabulary_file
 from rankflow.llm.token_store import read_token_store, write_token_store
-from rankflow.llm.tokenizer import text_encoder, vocabulary_file
+from rankflow.llm.tokenizer import text_encoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, token_ids
 
 VOCABULARY = vocabulary_file(BYTE_VOCABULARY)
-FRAGMENTS = [*" \n\t\r \u0085 　\x1c'sa1.<é漢🙂", "  ", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r \u0085 　\x1c'sa1.<é漢🙂", "  ", "'ll", "word", ".\n", "×", "<|endoftext|>"]
 
 
 def read(spark, path, doc_ids=None):
