@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences: filter, deduplicate, anonymise and pack.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All but
-the last return documents with the columns that they were given.
+the last return documents with the columns that they were given, whatever their names.
+
+A null text counts as empty and goes at the quality rules, and long texts are processed whole. A null language or
+source is a value like any other. Rows that repeat an id become one at the near-duplicate stage, which passes on rows
+without an id. No documents give no rows at every stage.
 """
 
 from __future__ import annotations
@@ -9,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankflow.llm.inputs import BYTE_VOCABULARY, read_table, surrogate_key, vocabulary_file
 from rankflow.llm.jaccard import drop_near_duplicates
-from rankflow.llm.jobs import BYTE_VOCABULARY, quality_classifier, read_table, surrogate_key
+from rankflow.llm.jobs import quality_classifier
 from rankflow.llm.packing import cut_pieces, place_pieces
 from rankflow.llm.quality_rules import filter_documents
 from rankflow.llm.surrogates import replace_entities
-from rankflow.llm.tokenizer import vocabulary_file
 from rankflow.sources.scratch import materialize
 
 
