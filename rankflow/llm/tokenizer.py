@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
+from codecs import charmap_decode
 from functools import cache
 
 import numpy as np
@@ -10,25 +13,23 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from rankflow.llm.arrays import binary_column, byte_view
+from rankflow.llm.arrays import binary_column, byte_strings, byte_view
 
 ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 600_000
 LONGEST_CACHED_WORD = 64
-WORDS_PER_CALL = 5_000
-
-
-def vocabulary_file(name: str) -> str:
-    """The path of a file in the folder that ``TOKENIZER_DIR`` names. Every executor must have it there."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[^\x97\xb7])+")
+# A byte-level vocabulary spells a visible byte as itself, and the others in turn as the characters from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
+BYTE_ALPHABET = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 class TextEncoder:
     """Gives the library's ids for whole texts, but has it encode each distinct word only once.
 
     A byte-level vocabulary never merges across its split pattern, which always splits between a visible
-    character and white space, and before the space that leads a word. Texts are cut only there. With any other
-    kind of vocabulary they are encoded uncut.
+    character and white space, before the space that leads a word and before the punctuation that ends one. Texts
+    are cut only at such places. With any other kind of vocabulary they are encoded uncut.
     """
 
     def __init__(self, path: str) -> None:
@@ -36,6 +37,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
         self._by_words = (
@@ -43,7 +45,7 @@ class TextEncoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and self._tokenizer.normalizer is None
-            and all(t.content[0] == "<" and len(t.content.split()) == 1 and not (t.lstrip or t.rstrip) for t in added)
+            and all(re.fullmatch(r"<\|[A-Za-z_]+\|>", t.content) and not (t.lstrip or t.rstrip) for t in added)
         )
 
     @property
@@ -55,31 +57,44 @@ class TextEncoder:
         data, text_bounds = byte_view(texts)
         cuts = np.zeros(len(data) + 1, bool)
         if self._by_words:
-            before, here, after = data[:-2], data[1:-1], data[2:]
-            ends_word = (before > 32) & (before < 127) & ((here == 32) | (here == 10))
-            # In UTF-8, no white space begins with a byte from C3 to DF or from E4 on.
-            letter = ((after | 32) - np.uint8(97) < 26) | ((after >= 0xC3) & (after < 0xE0)) | (after >= 0xE4)
-            cuts[1:-2] = ends_word | ((here == 32) & letter)
+            cuts[1:-2] = _safe_cuts(data[:-2], data[1:-1], data[2:])
         cuts[text_bounds] = True
         word_bounds = np.flatnonzero(cuts)
         words = binary_column(data, word_bounds).dictionary_encode()
-        ids, id_bounds = byte_view(self._encode_words(words.dictionary.to_pylist()).take(words.indices))
+        ids, id_bounds = byte_view(self._encode_words(byte_strings(words.dictionary)).take(words.indices))
         bounds = id_bounds[np.searchsorted(word_bounds, text_bounds)] // ID_TYPE.itemsize
         return np.insert(ids.view(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
         if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        encoded = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            wanted = missing[first : first + WORDS_PER_CALL]
-            results = self._tokenizer.encode_batch_fast([words[i].decode() for i in wanted], add_special_tokens=False)
-            for index, result in zip(wanted, results):
-                encoded[index] = np.array(result.ids, ID_TYPE).tobytes()
-                if len(words[index]) <= LONGEST_CACHED_WORD:
-                    self._known[words[index]] = encoded[index]
-        return pa.array(encoded, pa.large_binary())
+            self._known = {word: ids for word in words if (ids := self._known.get(word))}
+        known = self._known.get
+        return pa.array([known(word) or self._encode_word(word) for word in words], pa.large_binary())
+
+    def _encode_word(self, word: bytes) -> bytes:
+        if self._by_words and LATIN_WORD.fullmatch(word):
+            # The split pattern would leave it whole, so it can go straight to the merges.
+            ids = [token.id for token in self._merge(charmap_decode(word, "strict", BYTE_ALPHABET)[0])]
+        else:
+            ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= LONGEST_CACHED_WORD:
+            self._known[word] = packed
+        return packed
+
+
+def _safe_cuts(before: np.ndarray, here: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Marks bytes before which the split pattern is sure to split, judging by their two neighbours."""
+
+    def is_letter(values: np.ndarray) -> np.ndarray:
+        return (values | 32) - np.uint8(ord("a")) < 26
+
+    # In UTF-8, no white space begins with a byte from C3 to DF or from E4 on.
+    word_follows = is_letter(after) | ((after >= 0xC3) & (after < 0xE0)) | (after >= 0xE4)
+    space, line_break, visible_before = here == ord(" "), here == ord("\n"), (before > 32) & (before < 127)
+    cuts = ((space | line_break) & visible_before) | (space & word_follows)
+    cuts[1:] |= (line_break & visible_before & word_follows)[:-1]
+    return cuts | (is_letter(before) & (here > 32) & (here < ord("A")))
 
 
 @cache
