@@ -1,13 +1,13 @@
 """Finding the signatures that several sets share, when nearly all belong to one set only.
 
 A row per signature would shuffle several times the corpus. Instead each task packs its signatures into one row per
-bucket, where they take about five bytes each, and only those that turn out to be shared become rows. The sieve errs
-on one side: it may report a signature that is not shared, and never misses one that is.
+bucket, four bytes and an owner each, and only those that turn out to be shared become rows. The sieve errs on one
+side: it may report a signature that is not shared, and never misses one that is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from rankflow.llm.arrays import binary_column, byte_view, owners_of, run_bounds
 from rankflow.llm.tasks import Batches, chunks, map_batches
 
-POSTINGS_PER_BUCKET = 750_000
+# Large buckets keep the packed rows dense, and sorting a bucket in parts keeps its task small.
+POSTINGS_PER_BUCKET = 3_000_000
+PARTS_PER_BUCKET = 8
 # One chunk of texts sends no more than this many postings of a signature to its bucket.
 MAX_REPEATS = 4
 LOW_BITS, HIGH_SHIFT = np.uint64(2**32 - 1), np.uint64(32)
@@ -33,6 +35,13 @@ class Postings(NamedTuple):
     owners: np.ndarray
     tags: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Iterable[Postings]) -> Postings:
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def take(self, chosen: np.ndarray) -> Postings:
+        return Postings(*(values[chosen] for values in self))
+
 
 def shared_postings(texts: DataFrame, postings_of: Callable[[pa.RecordBatch], Postings], expected: int) -> DataFrame:
     """``signature``, ``owner`` and ``tag`` of the postings that match one of another owner.
@@ -56,7 +65,7 @@ def shared_postings(texts: DataFrame, postings_of: Callable[[pa.RecordBatch], Po
 
     packed = map_batches(texts, pack, "bucket long, settled boolean, signatures binary, owners binary, tags binary")
     tasks = max(int(buckets), texts.sparkSession.sparkContext.defaultParallelism)
-    by_bucket = packed.repartition(tasks, "bucket").groupBy("bucket")
+    by_bucket = packed.repartition(tasks, "bucket").groupBy("bucket", "settled")
     return by_bucket.applyInArrow(_sift, "signature long, owner long, tag int")
 
 
@@ -83,23 +92,28 @@ def _rows(postings: Postings, chosen: np.ndarray, buckets: np.ndarray, settled:
     return pa.record_batch({"bucket": ordered[bounds[:-1]].view(np.int64), "settled": flags, **columns})
 
 
-def _unpack(rows: pa.Table, signature_type: type) -> Postings:
-    types = zip(Postings._fields, (signature_type, np.int64, np.int32))
-    return Postings(*(byte_view(rows[name].combine_chunks())[0].view(kind) for name, kind in types))
+def _unpack(rows: pa.Table, signature_type: type) -> list[Postings]:
+    types = dict(zip(Postings._fields, (signature_type, np.int64, np.int32)))
+    return [Postings(*(byte_view(batch[name])[0].view(types[name]) for name in types)) for batch in rows.to_batches()]
 
 
 def _sift(bucket: pa.Table) -> pa.Table:
-    is_settled = bucket["settled"].to_numpy()
-    settled, open_ = _unpack(bucket.filter(is_settled), np.int64), _unpack(bucket.filter(~is_settled), np.uint32)
-    signatures, order = _sorted_by(open_.signatures, np.arange(len(open_.signatures)))
+    if bucket["settled"][0].as_py():
+        return pa.table(Postings.joined(_unpack(bucket, np.int64)), ["signature", "owner", "tag"])
+    batches, found = _unpack(bucket, np.uint32), []
+    for part in range(PARTS_PER_BUCKET):
+        found.append(_shared(Postings.joined(b.take(b.signatures % PARTS_PER_BUCKET == part) for b in batches)))
+    signatures, owners, tags = Postings.joined(found)
+    full = signatures.astype(np.int64) | bucket["bucket"][0].as_py() << 32
+    return pa.table({"signature": full, "owner": owners, "tag": tags})
+
+
+def _shared(postings: Postings) -> Postings:
+    signatures, order = _sorted_by(postings.signatures, np.arange(len(postings.signatures)))
     repeats = np.diff(run_bounds(signatures))
-    repeated = np.repeat(repeats > 1, repeats)
-    signatures, owners, tags = signatures[repeated], open_.owners[order[repeated]], open_.tags[order[repeated]]
-
-    bounds = run_bounds(signatures)
+    repeated = postings.take(order[np.repeat(repeats > 1, repeats)])
+    bounds = run_bounds(repeated.signatures)
     run = owners_of(bounds)
-    has_other_owner = np.bincount(run, owners != owners[bounds[:-1]][run]) > 0
-    has_active = np.bincount(run, tags % 2 == 0) > 0
-    shared = (has_other_owner & has_active)[run]
-    found = signatures[shared].view(np.int64) | bucket["bucket"][0].as_py() << 32, owners[shared], tags[shared]
-    return pa.table([np.concatenate(parts) for parts in zip(found, settled)], ["signature", "owner", "tag"])
+    has_other_owner = np.bincount(run, repeated.owners != repeated.owners[bounds[:-1]][run]) > 0
+    has_active = np.bincount(run, repeated.tags % 2 == 0) > 0
+    return repeated.take((has_other_owner & has_active)[run])
