@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -12,12 +14,14 @@ log = logging.getLogger("rankflow")
 # Reports are part of the jobs. Raising this level skips them and the work that they take.
 log.setLevel(log.level or logging.INFO)
 
+Measure = Callable[[], Mapping[str, object]]
+
 LATER_VIEWS_NOTICE = (
     "Uses page views made after the display. Valid for attribution, not as a forecast of clicks."
 )
 
 
-def report(title: str, measure: Callable[[], Mapping[str, object]]) -> None:
+def report(title: str, measure: Measure) -> None:
     """Log named figures at INFO level, or print them to standard error if logging has not been set up.
 
     ``measure`` may run Spark jobs, so it is called only if that level is on.
@@ -31,6 +35,16 @@ def report(title: str, measure: Callable[[], Mapping[str, object]]) -> None:
         print(line, file=sys.stderr)
 
 
+@contextmanager
+def reporting_meanwhile() -> Iterator[Callable[[str, Measure], None]]:
+    """Gives a :func:`report` that lets the caller go on working. Reports keep their order and end with the block."""
+    with ThreadPoolExecutor(1) as worker:
+        started = []
+        yield lambda title, measure: started.append(worker.submit(report, title, measure))
+        for future in started:
+            future.result()
+
+
 def label_later_views(result: DataFrame, *columns: str) -> DataFrame:
     """Mark columns that depend on views made after the display, in their metadata and in the log.
 
