@@ -15,7 +15,7 @@ from rankflow.functions.columns import constant, literal_rows
 from rankflow.llm.arrays import binary_column, bounds_of, owners_of
 from rankflow.llm.cutting_stock import plan_patterns
 from rankflow.llm.tasks import Batches, chunks, id_and_text, map_batches
-from rankflow.llm.tokenizer import ID_TYPE, text_encoder
+from rankflow.llm.tokenizer import ID_TYPE, TextEncoder
 from rankflow.operators.partitioning import spread
 from rankflow.sources.scratch import materialize
 
@@ -45,8 +45,9 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
     """
 
     def cut(batches: Batches) -> Batches:
+        encoder = TextEncoder(tokenizer)
         for chunk in chunks(batches):
-            ids, bounds = text_encoder(tokenizer).encode(chunk["text"], end_id)
+            ids, bounds = encoder.encode(chunk["text"], end_id)
             sizes = np.diff(bounds)
             first_piece = bounds_of(-(-sizes // capacity))
             document = owners_of(first_piece)

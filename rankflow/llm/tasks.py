@@ -24,7 +24,7 @@ CHUNK_BYTES = 4 * 2**20
 
 @cache
 def ship_code(spark: SparkSession) -> None:
-    """Make the library importable on the executors, so that a worker keeps its vocabularies between tasks."""
+    """Make the library importable on the executors, whether or not it is installed there."""
     package, archive = Path(__file__).resolve().parents[1], io.BytesIO()
     if not package.is_dir():
         # It was imported from an archive, which spark-submit has handed out already.
@@ -38,9 +38,20 @@ def ship_code(spark: SparkSession) -> None:
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that uses the library."""
+    """``mapInArrow`` for a function that uses the library. A worker outlives its task, so it gives memory back."""
+
+    def run(batches: Batches) -> Batches:
+        usual, frugal = pa.default_memory_pool(), pa.system_memory_pool()
+        usual.release_unused()
+        pa.set_memory_pool(frugal)
+        try:
+            yield from function(batches)
+        finally:
+            pa.set_memory_pool(usual)
+            frugal.release_unused()
+
     ship_code(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ from rankflow.functions.columns import constant
 from rankflow.llm.arrays import binary_column, bounds_of, run_bounds
 from rankflow.llm.files import create_file, open_file
 from rankflow.llm.tasks import Batches, chunks, id_and_text, map_batches
-from rankflow.llm.tokenizer import ID_TYPE, text_encoder
+from rankflow.llm.tokenizer import ID_TYPE, TextEncoder
 from rankflow.sources.filesystem import Location
 from rankflow.sources.sinks import require_new
 
@@ -65,7 +65,7 @@ def write_token_store(
     spark, texts = docs.sparkSession, id_and_text(docs)
     path = Location(spark, path).qualified()
     require_new(spark, path)
-    id_type = "<u2" if max(text_encoder(tokenizer).vocabulary_size - 1, end_id) < 2**16 else "<u4"
+    id_type = "<u2" if max(TextEncoder(tokenizer).vocabulary_size - 1, end_id) < 2**16 else "<u4"
     serialize = partial(_serialize, tokenizer, end_id, id_type)
     dictionary = _train_dictionary(texts, serialize, sample_documents, dictionary_bytes, level)
     with create_file(f"{path}/dictionary.zdict") as file:
@@ -104,15 +104,18 @@ def _index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INDEX).parquet(f"{path}/index")
 
 
-def _serialize(tokenizer: str, end_id: int, id_type: str, texts: pa.Array) -> list[np.ndarray]:
-    ids, bounds = text_encoder(tokenizer).encode(texts, end_id)
-    return np.split(ids.astype(id_type), bounds[1:-1])
+def _serialize(tokenizer: str, end_id: int, id_type: str, batches: Batches) -> Iterator[tuple[pa.Array, list]]:
+    """Chunk by chunk, the documents' ids and an array of token ids for each."""
+    encoder = TextEncoder(tokenizer)
+    for chunk in chunks(batches):
+        ids, bounds = encoder.encode(chunk["text"], end_id)
+        yield chunk["doc_id"], np.split(ids.astype(id_type), bounds[1:-1])
 
 
 def _train_dictionary(texts: DataFrame, serialize: partial, documents: int, size: int, level: int) -> bytes:
     def excerpts(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
-            yield pa.record_batch({"ids": [ids[:EXCERPT_IDS].tobytes() for ids in serialize(chunk["text"])]})
+        for _, encoded in serialize(batches):
+            yield pa.record_batch({"ids": [ids[:EXCERPT_IDS].tobytes() for ids in encoded]})
 
     chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(documents)
     sampled = map_batches(texts.join(F.broadcast(chosen), "doc_id", "left_semi"), excerpts, "ids binary")
@@ -126,15 +129,14 @@ def _train_dictionary(texts: DataFrame, serialize: partial, documents: int, size
 
 def _write_part(path: str, serialize: partial, dictionary: bytes, level: int, batches: Batches) -> Batches:
     """Write a partition's documents as one file, and give their index rows."""
-    pending = chunks(batches)
+    pending = serialize(batches)
     if (first := next(pending, None)) is None:
         return
     part, ids_before = TaskContext.get().partitionId(), 0
     name = f"{part:07d}-{uuid.uuid4().hex[:12]}.zst"
     compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
     with create_file(f"{path}/data/{name}") as file:
-        for chunk in chain([first], pending):
-            documents = serialize(chunk["text"])
+        for doc_ids, documents in chain([first], pending):
             frames = [compressor.compress(ids.tobytes()) for ids in documents]
             offsets = file.tell() + bounds_of([len(frame) for frame in frames])
             starts = ids_before + bounds_of([len(ids) for ids in documents])
@@ -142,7 +144,7 @@ def _write_part(path: str, serialize: partial, dictionary: bytes, level: int, ba
             ids_before = starts[-1]
             yield pa.record_batch(
                 {
-                    "doc_id": chunk["doc_id"],
+                    "doc_id": doc_ids,
                     "part": np.full(len(frames), part, np.int32),
                     "file": pa.repeat(name, len(frames)),
                     "offset": offsets[:-1],

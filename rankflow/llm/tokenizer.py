@@ -6,7 +6,6 @@ import os
 import re
 import struct
 from codecs import charmap_decode
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -95,9 +94,3 @@ def _safe_cuts(before: np.ndarray, here: np.ndarray, after: np.ndarray) -> np.nd
     cuts = ((space | line_break) & visible_before) | (space & word_follows)
     cuts[1:] |= (line_break & visible_before & word_follows)[:-1]
     return cuts | (is_letter(before) & (here > 32) & (here < ord("A")))
-
-
-@cache
-def text_encoder(path: str) -> TextEncoder:
-    """The encoder of a vocabulary file, loaded once in each process."""
-    return TextEncoder(path)

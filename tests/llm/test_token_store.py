@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 
 from rankflow.llm.inputs import BYTE_VOCABULARY, vocabulary_file
 from rankflow.llm.token_store import read_token_store, write_token_store
-from rankflow.llm.tokenizer import text_encoder
+from rankflow.llm.tokenizer import TextEncoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, token_ids
 
 VOCABULARY = vocabulary_file(BYTE_VOCABULARY)
+ENCODER = TextEncoder(VOCABULARY)
 FRAGMENTS = [*" \n\t\r \u0085 　\x1c'sa1.<é漢🙂", "  ", "'ll", "word", ".\n", "×", "<|endoftext|>"]
 
 
@@ -39,7 +40,7 @@ def short_texts(spark, tmp_path_factory):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=4))
 @settings(max_examples=600, deadline=None)
 def test_encoding_by_words_equals_encoding_whole_texts(texts):
-    ids, bounds = text_encoder(VOCABULARY).encode(pa.array(texts), 0)
+    ids, bounds = ENCODER.encode(pa.array(texts), 0)
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [token_ids(text) for text in texts]
 
 
