@@ -5,7 +5,9 @@ WITH RECURSIVE texts AS (
     ) AS words
     FROM documents
 ),
-words AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+),
 shingles AS (
     SELECT DISTINCT doc_id,
            concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text,
@@ -17,7 +19,10 @@ shingles AS (
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 links AS (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+        FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+    )
     JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE a <> b AND 100 * common >= 80 * (x.n_shingles + y.n_shingles - common)
 ),

@@ -54,12 +54,12 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     a large group of them cannot become the norm. The distance is null where there is no estimate or a fixed rule
     failed. No rows give no rows, and other columns are ignored.
     """
-    return _verdicts(docs, rules).drop("row_key")
+    return _decisions(docs, rules).drop("row_key")
 
 
 def filter_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`judge_documents` keeps."""
-    rejected = _verdicts(docs, rules).where("NOT kept")
+    rejected = _decisions(docs, rules).where("NOT kept")
     return drop_keys(docs.select(F.struct("*").alias("row"), _row_key()), rejected, "row_key").select("row.*")
 
 
@@ -69,7 +69,7 @@ def _row_key() -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), content.cast("string")).alias("row_key")
 
 
-def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
+def _decisions(docs: DataFrame, rules: Rules) -> DataFrame:
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < max(rules.min_words, 1)) | too_repetitive
     vector = {f"x{i}": F.when(~base_failed, F.expr(feature)) for i, feature in enumerate(FEATURES)}

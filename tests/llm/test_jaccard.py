@@ -80,14 +80,33 @@ def test_groups_of_the_sample_documents_match_the_sql(spark, medium_tables):
     assert_same_rows(group_near_duplicates(spark, medium_tables).toArrow(), expected)
 
 
-def test_large_groups_and_common_passages_do_not_cost_all_pairs(spark, monkeypatch):
-    verified, verify = [], jaccard._Join.verify
+@pytest.fixture
+def verified(monkeypatch):
+    """The numbers of candidates that are compared on their texts."""
+    counts, verify = [], jaccard._Join.verify
 
     def counting(join, candidates):
-        verified.append(candidates.distinct().count())
+        counts.append(candidates.distinct().count())
         return verify(join, candidates)
 
     monkeypatch.setattr(jaccard._Join, "verify", counting)
+    return counts
+
+
+def test_sets_just_outside_a_large_group_are_not_compared_with_its_members(spark, verified):
+    def edited(changes):
+        return " ".join(changes.get(position, f"w{position}") for position in range(150))
+
+    # Each outsider shares one of its four edits with another, so its own shingles alone do not rule it out.
+    members = [edited({5 + n % 140: f"m{n}"}) for n in range(400)]
+    outsiders = [edited({20: f"s{n // 2}", 50: f"a{n}", 80: f"b{n}", 110: f"c{n}"}) for n in range(100)]
+    texts = members + outsiders
+    assert rows(near_duplicate_groups(documents(spark, texts))) == expected_groups(dict(enumerate(texts)))
+    with_pivots, across_components = verified
+    assert with_pivots < len(members) * len(outsiders) / 4 and across_components < len(outsiders)
+
+
+def test_large_groups_and_common_passages_do_not_cost_all_pairs(spark, verified):
     texts = [f"{prose(0)} copy {n}" for n in range(1_500)] + [f"{prose(1)} {prose(n, 24)}" for n in range(2, 1_502)]
     groups = near_duplicate_groups(documents(spark, texts))
     assert [component for _, _, component in rows(groups)] == [0] * 1_500 + list(range(1_500, 3_000))
