@@ -1,6 +1,7 @@
 -- Every activity's probability under the weights of outcome_model.
 WITH categories AS (
-    SELECT activity_id, feature, coalesce(try_cast(regexp_extract(category, '^[A-Za-z]+ ([0-9]{1,9})$', 1) AS INT), 0) AS code
+    SELECT activity_id, feature,
+           coalesce(try_cast(regexp_extract(category, '^[A-Za-z]+ ([0-9]{1,9})$', 1) AS INT), 0) AS code
     FROM (
         SELECT * EXCLUDE (people_id)
         FROM (SELECT activity_id, people_id, activity_category, COLUMNS('^(char_[1-9])$') AS '\1_x' FROM activities)
