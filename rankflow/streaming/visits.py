@@ -17,7 +17,7 @@ from rankflow.functions.times import DAY_MS, period_number
 from rankflow.operators.attribution import attribute_visits
 from rankflow.operators.joins import keep_keys, lookup, union_all
 from rankflow.operators.shows import SHOW, with_ad
-from rankflow.operators.visits import VISITOR, narrow, visits_within
+from rankflow.operators.visits import VISITOR, visits_within
 from rankflow.sources.scratch import materialize
 from rankflow.sources.stored_table import StoredTable
 from rankflow.sources.tables import Tables
@@ -55,11 +55,13 @@ class _VisitTable(ABC):
         horizon = earliest - self._window_ms
         touched = fresh.groupBy(VISITOR).agg((F.min("ts_ms") - self._window_ms).alias("horizon"))
         logged = self._log.written_by(batch, *self._batches_after(horizon)).where(F.col("day") >= horizon // DAY_MS)
-        recent = lookup(logged, touched, VISITOR, "inner").where("ts_ms > horizon")
+        affected = materialize(lookup(logged, touched, VISITOR, "inner").where("ts_ms > horizon"), "affected-events")
+        kinds = affected.groupBy(VISITOR).agg(*named(shows=F.count("ad_id"), events=F.count("*")))
+        recent = materialize(keep_keys(affected, kinds.where("0 < shows AND shows < events"), VISITOR), "paired-events")
         shows = recent.where(F.isnotnull("ad_id")).withColumnRenamed("ts_ms", "show_ts_ms")
         visits = recent.where(F.isnull("ad_id")).select(*VISITOR, *named(visit_ts_ms="ts_ms", view_count=F.lit(1)))
         save = self.table.upsert if self.table.keys else self.table.append
-        save(self._changes(*narrow(shows, visits), horizon), batch, latest_ts_ms=latest)
+        save(self._changes(shows.distinct(), visits, horizon), batch, latest_ts_ms=latest)
 
     def _batches_after(self, time: int) -> list[str]:
         return [commit.batch for commit in self.table.commits if commit.notes["latest_ts_ms"] > time]
