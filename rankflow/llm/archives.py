@@ -64,7 +64,9 @@ def convert_arc(
     plan = named(revisit=revisit, headers=_headers(revisit))
     planned = lookup(captures, originals, "identity").select("file", "position", *plan)
 
-    ordered = planned.repartition("file").sortWithinPartitions("file", "position")
+    # The headers are small beside the work that they stand for, so Spark must not merge their partitions.
+    tasks = max(captures.where("position = 0").count(), 1)
+    ordered = planned.repartitionByRange(tasks, "file").sortWithinPartitions("file", "position")
     map_batches(ordered, partial(_rewrite, f"{output}/warc", level), MANIFEST).write.parquet(f"{output}/_manifest")
     return _manifest(spark, output)
 
