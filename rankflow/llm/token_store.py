@@ -21,7 +21,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
@@ -104,11 +104,16 @@ def _index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INDEX).parquet(f"{path}/index")
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> TextEncoder:
+    """One encoder for all tasks of a worker: a single range of ids is too short to meet most words twice."""
+    return TextEncoder(tokenizer)
+
+
 def _serialize(tokenizer: str, end_id: int, id_type: str, batches: Batches) -> Iterator[tuple[pa.Array, list]]:
     """Chunk by chunk, the documents' ids and an array of token ids for each."""
-    encoder = TextEncoder(tokenizer)
     for chunk in chunks(batches):
-        ids, bounds = encoder.encode(chunk["text"], end_id)
+        ids, bounds = _encoder(tokenizer).encode(chunk["text"], end_id)
         yield chunk["doc_id"], np.split(ids.astype(id_type), bounds[1:-1])
 
 
