@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.llm.arrays import Words, bounds_of, mix, owners_of
-from rankflow.llm.tasks import chunks, id_and_text, ship_code
+from rankflow.llm.arrays import Words, bounds_of, byte_strings, mix, owners_of
+from rankflow.llm.tasks import chunks, id_and_text, returning_memory, prepare_workers
 from rankflow.operators.partitioning import spread
 from rankflow.sources.scratch import materialize
 
@@ -77,10 +77,11 @@ class QualityClassifier:
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
             parts = chunks([pa.record_batch({"text": texts})], CHUNK_BYTES)
-            margins = np.concatenate([Features(part["text"], settings).average(effects.value) for part in parts])
+            with returning_memory():
+                margins = np.concatenate([Features(part["text"], settings).average(effects.value) for part in parts])
             return pa.array(0.5 + 0.5 * np.tanh(margins / 2))
 
-        ship_code(spark)
+        prepare_workers(spark)
         return probability(F.coalesce("text", F.lit("")))
 
 
@@ -101,7 +102,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
     embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
     output = np.random.default_rng(settings.seed).normal(0, settings.dimensions**-0.5, (2, settings.dimensions))
     model = QualityClassifier(settings, embeddings, output.astype(np.float32))
-    ship_code(spark)
+    prepare_workers(spark)
     for epoch in range(settings.epochs if shards else 0):
         dealt = examples.withColumn("shard", F.pmod(draw, F.lit(shards)).cast("int")).repartitionById(shards, "shard")
         model = _train_epoch(dealt, model, epoch)
@@ -112,11 +113,18 @@ def _train_epoch(examples: DataFrame, model: QualityClassifier, epoch: int) -> Q
     shared = examples.sparkSession.sparkContext.broadcast(model)
 
     def train(shard: pa.Table) -> pa.Table:
-        return pa.table({"weights": [_descend(shared.value, shard.sort_by("doc_id"), epoch).tobytes()]})
+        with returning_memory():
+            return pa.table({"weights": [_descend(shared.value, shard.sort_by("doc_id"), epoch).tobytes()]})
 
-    results = sorted(row.weights for row in examples.groupBy("shard").applyInArrow(train, "weights binary").collect())
+    def average(results: pa.Table) -> pa.Table:
+        # Adding in a fixed order makes the rounding the same in every run.
+        total = sum(np.frombuffer(weights, np.float32) for weights in sorted(byte_strings(results["weights"])))
+        return pa.table({"weights": [(total / results.num_rows).tobytes()]})
+
+    trained = examples.groupBy("shard").applyInArrow(train, "weights binary")
+    [(weights,)] = trained.groupBy().applyInArrow(average, "weights binary").collect()
     shared.destroy()
-    mean = sum(np.frombuffer(weights, np.float32) for weights in results) / len(results)
+    mean = np.frombuffer(weights, np.float32)
     return QualityClassifier(model.settings, *np.split(mean.reshape(-1, model.settings.dimensions), [-2]))
 
 

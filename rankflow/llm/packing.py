@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankflow.functions.columns import constant, literal_rows
+from rankflow.functions.columns import constant
 from rankflow.llm.arrays import binary_column, bounds_of, owners_of
 from rankflow.llm.cutting_stock import plan_patterns
 from rankflow.llm.tasks import Batches, chunks, id_and_text, map_batches
@@ -20,6 +20,7 @@ from rankflow.operators.partitioning import spread
 from rankflow.sources.scratch import materialize
 
 CAPACITY = 1024
+CHUNK_BYTES = 2 * 2**20
 # The linear program holds a few square matrices of this width.
 MAX_CAPACITY = 4096
 # Pieces are ranked in groups of about this many, or in about so many groups if there would be more.
@@ -46,7 +47,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
 
     def cut(batches: Batches) -> Batches:
         encoder = TextEncoder(tokenizer)
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, CHUNK_BYTES):
             ids, bounds = encoder.encode(chunk["text"], end_id)
             sizes = np.diff(bounds)
             first_piece = bounds_of(-(-sizes // capacity))
@@ -82,8 +83,12 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             raise ValueError(f"A piece of length {length} has no place in a sequence of {capacity}")
         histogram[length] = count
 
-    places = F.broadcast(literal_rows(pieces.sparkSession, _places(histogram), PLACES))
-    placed = _ranked(stored, histogram).join(places, "length").where("first_rank <= rank AND rank < end_rank")
+    def solve(seeds: Batches) -> Batches:
+        return (pa.RecordBatch.from_pylist(_places(histogram)) for _ in seeds if histogram.any())
+
+    places = materialize(map_batches(pieces.sparkSession.range(1, numPartitions=1), solve, PLACES), "places")
+    placed = _ranked(stored, histogram).join(F.broadcast(places), "length")
+    placed = placed.where("first_rank <= rank AND rank < end_rank")
     piece = F.col("piece").withField("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
     piece = piece.withField("offset", F.expr("first_offset + (rank - first_rank) % per_sequence * length"))
     return placed.select(piece.alias("piece")).select("piece.*")

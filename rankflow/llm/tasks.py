@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -20,11 +21,18 @@ from rankflow.sources.scratch import scratch_path
 Batches = Iterable[pa.RecordBatch]
 
 CHUNK_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @cache
-def ship_code(spark: SparkSession) -> None:
-    """Make the library importable on the executors, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on the executors, whether or not it is installed there.
+
+    Unless the session says otherwise, Spark is also told to send no more than two chunks of rows at a time. Larger
+    batches would only wait in memory, in both the JVM and the worker.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
     package, archive = Path(__file__).resolve().parents[1], io.BytesIO()
     if not package.is_dir():
         # It was imported from an archive, which spark-submit has handed out already.
@@ -37,20 +45,27 @@ def ship_code(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(shipped.qualified())
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Give the memory that this block used back to the system afterwards, since a worker outlives its task."""
+    usual, frugal = pa.default_memory_pool(), pa.system_memory_pool()
+    usual.release_unused()
+    pa.set_memory_pool(frugal)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        frugal.release_unused()
+
+
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that uses the library. A worker outlives its task, so it gives memory back."""
+    """``mapInArrow`` for a function that uses the library."""
 
     def run(batches: Batches) -> Batches:
-        usual, frugal = pa.default_memory_pool(), pa.system_memory_pool()
-        usual.release_unused()
-        pa.set_memory_pool(frugal)
-        try:
+        with returning_memory():
             yield from function(batches)
-        finally:
-            pa.set_memory_pool(usual)
-            frugal.release_unused()
 
-    ship_code(df.sparkSession)
+    prepare_workers(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
