@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from rankflow.operators.partitioning import unpinned
 
@@ -34,6 +35,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Keys, how: str = "left"
     return unpinned(facts.join(unpinned(dimension), as_list(keys), how))
 
 
+def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """Mark a table of at most ``rows`` rows for broadcast if that bounds its size, which takes fixed-width columns."""
+    fixed_width = all(isinstance(column.dataType, (NumericType, BooleanType)) for column in df.schema)
+    return F.broadcast(df) if fixed_width and rows * len(df.columns) <= MAX_BROADCAST_KEYS else df
+
+
 def salts_per_key(facts: DataFrame, key: str) -> DataFrame:
     """The busiest keys, each with a number of ``salts`` in proportion to its rows."""
     busiest = facts.groupBy(key).count().where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), key)

@@ -60,6 +60,13 @@ def test_salting_spreads_a_hot_key_and_keeps_the_result(spark, hot_shows, config
     assert_same_rows(result.drop_columns("task"), hot_shows.join(names, "ad_id", "left").toArrow())
 
 
+@pytest.mark.parametrize(("value", "limit", "sent"), [("id", 20, True), ("id", 19, False), ("hex(id)", 20, False)])
+def test_only_small_tables_are_broadcast(spark, many_partitions, monkeypatch, executed_plan, value, limit, sent):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    values = joins.broadcast_if_small(spark.range(10).selectExpr("id", f"{value} AS value"), rows=10)
+    assert ("Broadcast" in executed_plan(joins.lookup(spark.range(100), values, "id"))) == sent
+
+
 def burst(spark, size, first_show_ms, first_view_ms):
     """One user's shows and views of one page, a millisecond apart."""
     events = spark.range(size).selectExpr("*", "'robot' AS uuid", "1L AS landing_id")
