@@ -9,9 +9,11 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from itertools import islice
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ from rankflow.sources.filesystem import Location, first_lines
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 GLOB_CHARACTER = re.compile(r"[\\*?{}\[\]]")
+# The headers of more files than this are read by the executors.
+MAX_DIRECT_HEADERS = 1_000
+# With these, a scan neither joins small files nor splits large ones.
+TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "256g", "spark.sql.files.openCostInBytes": "256g"}
 
 
 class MissingColumnError(ValueError):
@@ -137,14 +143,31 @@ def reject_malformed(df: DataFrame, faults: Mapping[str, Column]) -> tuple[DataF
 def _files_by_header(
     spark: SparkSession, files: str | Sequence[str], layout: CsvLayout
 ) -> dict[tuple[str, ...], list[str]]:
-    """Each header with its files, escaped so that Spark does not take their names for globs.
-
-    Only the first line of each file is read, so this costs about as much as listing them.
-    """
+    """Each header with its files. Only the start of each is read, so this costs about as much as listing them."""
     paths = list(files) if isinstance(files, (list, tuple)) else Location(spark, files).data_files()
     groups = defaultdict(list)
-    for path, line in zip(paths, first_lines(spark, paths, layout.encoding)):
+    for path, line in _header_lines(spark, paths, layout.encoding):
         if line is not None:
             header = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))
-            groups[tuple(header)].append(GLOB_CHARACTER.sub(r"\\\g<0>", path))
+            groups[tuple(header)].append(_literally(path))
     return groups
+
+
+def _header_lines(spark: SparkSession, paths: list[str], encoding: str) -> Iterable[tuple[str, str | None]]:
+    """Files with their first lines. Tasks can find the end of a line only in encodings that spell it as ASCII does."""
+    if len(paths) <= MAX_DIRECT_HEADERS or "\n".encode(encoding) != b"\n":
+        return zip(paths, first_lines(spark, paths, encoding))
+    apart = spark.newSession()
+    for name, value in TASK_PER_FILE.items():
+        apart.conf.set(name, value)
+    # The options carry over what the session knows about its file systems.
+    lines = apart.read.options(**spark.conf.getAll).text([_literally(path) for path in paths])
+    placed = lines.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value) AS line")
+    firsts = placed.mapInArrow(lambda batches: (batch.slice(0, 1) for batch in islice(batches, 1)), placed.schema)
+    found = firsts.where("file_block_start = 0").collect()
+    return sorted((unquote(uri), line.decode(encoding, "replace")) for uri, _, line in found)
+
+
+def _literally(path: str) -> str:
+    """The path escaped so that Spark does not take it for a glob."""
+    return GLOB_CHARACTER.sub(r"\\\g<0>", path)

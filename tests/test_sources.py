@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from rankflow.sources import csv_files
 from rankflow.sources.csv_files import (
     CsvLayout,
     MissingColumnError,
@@ -35,7 +36,20 @@ def test_awkward_text_survives_writing_and_reading(spark, tmp_path, encoding):
     assert rows(read_by_header(spark, tmp_path / "out", layout)) == sorted(records)
 
 
-def test_columns_are_found_by_name_in_every_file(spark, tmp_path):
+@pytest.fixture(params=["directly", "by tasks"])
+def headers_read(request, monkeypatch):
+    if request.param == "by tasks":
+        monkeypatch.setattr(csv_files, "MAX_DIRECT_HEADERS", 0)
+        monkeypatch.delattr(csv_files, "first_lines")
+
+
+def test_the_header_of_a_long_file_is_found_in_its_encoding(spark, tmp_path, headers_read):
+    (tmp_path / "100%.csv").write_text("prénom,id\n" + "é,1\n" * 500_000, LATIN_1)
+    layout = CsvLayout(PAIR.schema, aliases={"prénom": "name"}, encoding=LATIN_1)
+    assert rows(read_by_header(spark, tmp_path, layout).groupBy("id", "name").count()) == [(1, "é", 500_000)]
+
+
+def test_columns_are_found_by_name_in_every_file(spark, tmp_path, headers_read):
     (tmp_path / "a.csv").write_text("\N{BYTE ORDER MARK}id,name\r\n1,007\r\n")
     (tmp_path / "b [1].csv").write_text(',"name",other,id\n0,"",x,2\n')
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"name,id\n\\N,3\n"))
