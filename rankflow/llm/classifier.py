@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.llm.arrays import Words, bounds_of, byte_strings, mix, owners_of
-from rankflow.llm.tasks import chunks, id_and_text, returning_memory, prepare_workers
+from rankflow.llm.tasks import chunks, id_and_text, prepare_workers, returning_memory
 from rankflow.operators.partitioning import spread
 from rankflow.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ THRESHOLD = 0.3
 # Two rows of the table are reserved: for the end mark, and for every pair of one word with itself.
 END_MARK, DOUBLED_WORD, RESERVED = 0, 1, 2
 MAX_TABLE_BYTES = 64 * 2**20
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 2**20
 
 
 @dataclass(frozen=True)

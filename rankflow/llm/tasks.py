@@ -21,6 +21,7 @@ from rankflow.sources.scratch import scratch_path
 Batches = Iterable[pa.RecordBatch]
 
 CHUNK_BYTES = 4 * 2**20
+BATCH_BYTES = 2**20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -28,11 +29,12 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def prepare_workers(spark: SparkSession) -> None:
     """Make the library importable on the executors, whether or not it is installed there.
 
-    Unless the session says otherwise, Spark is also told to send no more than two chunks of rows at a time. Larger
-    batches would only wait in memory, in both the JVM and the worker.
+    Unless the session says otherwise, Spark is also told to send rows in small batches, whose buffers the JVM can
+    reuse, and Arrow to share the system's allocator with NumPy, since its own keeps much of what it frees.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     package, archive = Path(__file__).resolve().parents[1], io.BytesIO()
     if not package.is_dir():
         # It was imported from an archive, which spark-submit has handed out already.
@@ -48,14 +50,10 @@ def prepare_workers(spark: SparkSession) -> None:
 @contextmanager
 def returning_memory() -> Iterator[None]:
     """Give the memory that this block used back to the system afterwards, since a worker outlives its task."""
-    usual, frugal = pa.default_memory_pool(), pa.system_memory_pool()
-    usual.release_unused()
-    pa.set_memory_pool(frugal)
     try:
         yield
     finally:
-        pa.set_memory_pool(usual)
-        frugal.release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -75,9 +73,22 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def chunks(batches: Batches, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``size`` bytes of ``text``. A longer text stays whole."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
+    """The same rows, in order, in batches of about ``size`` bytes of ``text``. A longer text stays whole."""
+    for batch in gathered(batches, size):
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        starts = np.flatnonzero(np.diff((np.cumsum(lengths, dtype=np.int64) - lengths) // size, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, stop - start)
+
+
+def gathered(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
+    """Join neighbouring batches until they hold ``size`` bytes."""
+    held, filled = [], 0
+    for batch in batches:
+        held.append(batch)
+        filled += batch.nbytes
+        if filled >= size:
+            joined, held, filled = pa.concat_batches(held), [], 0
+            yield joined
+    if held:
+        yield pa.concat_batches(held)
