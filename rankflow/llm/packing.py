@@ -20,7 +20,8 @@ from rankflow.operators.partitioning import spread
 from rankflow.sources.scratch import materialize
 
 CAPACITY = 1024
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 2**20
+CACHED_WORDS = 280_000
 # The linear program holds a few square matrices of this width.
 MAX_CAPACITY = 4096
 # Pieces are ranked in groups of about this many, or in about so many groups if there would be more.
@@ -46,7 +47,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
     """
 
     def cut(batches: Batches) -> Batches:
-        encoder = TextEncoder(tokenizer)
+        encoder = TextEncoder(tokenizer, CACHED_WORDS)
         for chunk in chunks(batches, CHUNK_BYTES):
             ids, bounds = encoder.encode(chunk["text"], end_id)
             sizes = np.diff(bounds)
@@ -76,7 +77,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     if capacity > MAX_CAPACITY:
         raise ValueError(f"The capacity may be {MAX_CAPACITY} at most")
-    stored = materialize(pieces.select("length", "doc_id", "start", F.struct("*").alias("piece")), "pieces")
+    stored = materialize(pieces.select("length", "doc_id", "start", F.struct("*").alias("piece")), "pieces", bulky=True)
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in stored.groupBy("length").count().limit(capacity + 1).collect():
         if not 0 < (length or 0) <= capacity:

@@ -28,16 +28,18 @@ class TextEncoder:
 
     A byte-level vocabulary never merges across its split pattern, which always splits between a visible
     character and white space, before the space that leads a word and before the punctuation that ends one. Texts
-    are cut only at such places. With any other kind of vocabulary they are encoded uncut.
+    are cut only at such places. With any other kind of vocabulary they are encoded uncut. About
+    ``cached_words`` words are remembered, at some 150 bytes each.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, cached_words: int = CACHED_WORDS) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
+        self._cached_words = cached_words
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
         self._by_words = (
             isinstance(splitter, ByteLevel)
@@ -65,7 +67,7 @@ class TextEncoder:
         return np.insert(ids.view(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) > CACHED_WORDS:
+        if len(self._known) > self._cached_words:
             self._known = {word: ids for word in words if (ids := self._known.get(word))}
         known = self._known.get
         return pa.array([known(word) or self._encode_word(word) for word in words], pa.large_binary())
