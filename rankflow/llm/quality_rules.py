@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankflow.functions.columns import named
 from rankflow.llm.robust_covariance import chi_square_quantile, fit_estimates, squared_distance
 from rankflow.llm.text_statistics import text_statistics
-from rankflow.operators.joins import drop_keys, flag_keys, lookup
+from rankflow.operators.joins import broadcast_if_small, lookup
 from rankflow.operators.partitioning import spread
 from rankflow.sources.scratch import materialize
 
@@ -54,47 +55,42 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     a large group of them cannot become the norm. The distance is null where there is no estimate or a fixed rule
     failed. No rows give no rows, and other columns are ignored.
     """
-    return _decisions(docs, rules).drop("row_key")
+    judged = _decisions(docs.select("doc_id", "text", "lang", "source"), "doc_id", rules)
+    return judged.select("row.doc_id", *COUNTS, "base_failed", "kept", "distance")
 
 
 def filter_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that :func:`judge_documents` keeps."""
-    rejected = _decisions(docs, rules).where("NOT kept")
-    return drop_keys(docs.select(F.struct("*").alias("row"), _row_key()), rejected, "row_key").select("row.*")
+    """The rows of ``docs``, with all their columns, that :func:`judge_documents` keeps.
+
+    Each row is stored beside its statistics, so no text is shuffled unless there are too many cohorts to broadcast.
+    """
+    return _decisions(docs, "*", rules).where("kept").select("row.*")
 
 
-def _row_key() -> Column:
-    """A key, never null, of a document's id and content. It tells apart rows whose ids are equal or missing."""
-    content = F.xxhash64(*[F.xxhash64(name) for name in ("text", "lang", "source")])
-    return F.concat_ws(":", F.col("doc_id").cast("string"), content.cast("string")).alias("row_key")
+def _key_of(*names: str) -> Column:
+    """A hash of some columns. Their JSON tells a null from every text, and says in which column it is."""
+    return F.xxhash64(F.to_json(F.array(*[F.col(name).cast("string") for name in names])))
 
 
-def _decisions(docs: DataFrame, rules: Rules) -> DataFrame:
+def _decisions(docs: DataFrame, carried: str, rules: Rules) -> DataFrame:
+    """Each document's counts and verdict, with its ``carried`` columns in the struct ``row``."""
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < max(rules.min_words, 1)) | too_repetitive
     vector = {f"x{i}": F.when(~base_failed, F.expr(feature)) for i, feature in enumerate(FEATURES)}
-    counted = spread(docs.select("doc_id", "text", "lang", "source")).select(
-        "doc_id",
-        _row_key(),
-        F.to_json(F.array(F.col("lang").cast("string"), F.col("source").cast("string"))).alias("cohort"),
-        F.to_json(F.array(F.col("lang").cast("string"))).alias("pool"),
-        F.inline(F.array(text_statistics(F.col("text")))),
-    )
-    measured = materialize(counted.withColumns({"base_failed": base_failed, **vector}), "statistics")
+    keys = named(row=F.struct(carried), cohort=_key_of("lang", "source"), pool=_key_of("lang"))
+    counted = spread(docs).select(*keys, F.inline(F.array(text_statistics(F.col("text")))))
+    measured = materialize(counted.withColumns({"base_failed": base_failed, **vector}), "statistics", bulky=True)
 
     def distinct_points(df: DataFrame) -> DataFrame:
         return df.where("NOT base_failed").select("cohort", *vector).distinct()
 
-    def large_cohorts(points: DataFrame) -> DataFrame:
-        return materialize(points.groupBy("cohort").count().where(F.col("count") >= rules.min_cohort), "cohorts")
-
-    sized = flag_keys(measured, large_cohorts(distinct_points(measured)), "cohort", "large")
-    pooled = sized.withColumn("cohort", F.when(F.col("large"), F.col("cohort")).otherwise(F.col("pool")))
+    sizes = distinct_points(measured).groupBy("cohort").count()
+    large = materialize(sizes.where(F.col("count") >= rules.min_cohort), "cohorts")
+    sized = lookup(measured, broadcast_if_small(large, large.count()), "cohort")
+    pooled = sized.withColumn("cohort", F.when(F.isnull("count"), F.col("pool")).otherwise(F.col("cohort")))
     points = materialize(distinct_points(pooled), "points")
-    estimates = fit_estimates(points, list(FEATURES.values()), rules.support)
-    reliable = estimates.join(large_cohorts(points), "cohort", "left_semi")
+    estimates = fit_estimates(points, list(FEATURES.values()), rules.support, min_points=rules.min_cohort)
 
     limit = chi_square_quantile(rules.coverage, len(FEATURES)) ** 0.5
-    placed = lookup(pooled, reliable, "cohort").withColumn("distance", F.sqrt(squared_distance(len(FEATURES))))
-    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
-    return placed.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "distance", "row_key")
+    placed = lookup(pooled, estimates, "cohort").withColumn("distance", F.sqrt(squared_distance(len(FEATURES))))
+    return placed.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True)))

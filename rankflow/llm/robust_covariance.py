@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankflow.functions.columns import named
-from rankflow.operators.joins import lookup
+from rankflow.operators.joins import broadcast_if_small, lookup
 from rankflow.sources.scratch import materialize
 
 BINS_PER_LOG_DISTANCE = 64
@@ -29,25 +29,31 @@ TOLERANCE = 0.02
 
 
 def fit_estimates(
-    points: DataFrame, floors: Sequence[float], support: float = 0.75, max_steps: int = 10
+    points: DataFrame, floors: Sequence[float], support: float = 0.75, max_steps: int = 10, min_points: int = 1
 ) -> DataFrame:
     """One reweighted estimate per cohort, from the ``support`` share of its points. ``floors`` are deviations.
 
-    Each cohort starts twice, from its mean and spread and from a ball about its medians. The start that ends with
-    the smaller determinant wins, and a last fit takes in all points that are not far from it.
+    Each cohort of ``min_points`` or more starts twice, from its mean and spread and from a ball about its medians. The
+    start that ends with the smaller determinant wins, and a last fit takes in all points that are not far from it.
+    The estimates are counted and, if they are few, marked for broadcast, so that the points stay where they are.
     """
     size, keys = len(floors), ["cohort", "start"]
-    estimates = materialize(_starts(points, floors), "estimates")
+    estimates = materialize(_starts(points, floors, min_points), "estimates")
+    most = estimates.count()
+
+    def with_points(estimates: DataFrame) -> DataFrame:
+        return lookup(points, broadcast_if_small(estimates, most), "cohort", "inner")
+
     for _ in range(max_steps):
-        nearest = _nearest_moments(lookup(points, estimates, "cohort", "inner"), size, support)
+        nearest = _nearest_moments(with_points(estimates), size, support)
         estimates = materialize(_estimate(nearest, [*keys, "before"], floors, support), "estimates")
         if estimates.where(F.col("before") - F.col("log_det") > TOLERANCE).isEmpty():
             break
     winner = F.min_by(F.struct("*"), F.struct("log_det", "start")).alias("winner")
     best = estimates.groupBy("cohort").agg(winner).select("winner.*")
-    near = lookup(points, best, "cohort", "inner").where(squared_distance(size) <= chi_square_quantile(0.975, size))
+    near = with_points(best).where(squared_distance(size) <= chi_square_quantile(0.975, size))
     moments = near.groupBy("cohort").agg(*[F.sum(term).alias(name) for name, term in _moments(size).items()])
-    return materialize(_estimate(moments, ["cohort"], floors, 0.975), "estimates")
+    return broadcast_if_small(materialize(_estimate(moments, ["cohort"], floors, 0.975), "estimates"), most)
 
 
 def squared_distance(size: int) -> Column:
@@ -78,9 +84,9 @@ def _moments(size: int) -> dict[str, Column]:
     return {"n": F.lit(1.0), **{f"sum{i}": F.col(f"x{i}") for i in range(size)}, **products}
 
 
-def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
-    def start(name: str, centre: str, variance: str) -> Column:
-        fields = {"start": F.lit(name), "log_det": F.lit(float("inf"))}
+def _starts(points: DataFrame, floors: Sequence[float], min_points: int) -> DataFrame:
+    def start(number: int, centre: str, variance: str) -> Column:
+        fields = {"start": F.lit(number), "log_det": F.lit(float("inf"))}
         for i, floor in enumerate(floors):
             fields[f"mean{i}"] = F.expr(centre.format(x=f"x{i}"))
             fields |= {f"root{i}_{j}": F.lit(0.0) for j in range(i)}
@@ -88,8 +94,9 @@ def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
         return F.struct(*named(**fields))
 
     # Rounding bounds the number of distinct values that a median has to hold.
-    both = F.array(start("mean", "avg({x})", "var_pop({x})"), start("median", "median(rint({x} * 500) / 500)", "0"))
-    return points.groupBy("cohort").agg(both.alias("both")).select("cohort", F.inline("both"))
+    both = F.array(start(0, "avg({x})", "var_pop({x})"), start(1, "median(rint({x} * 500) / 500)", "0"))
+    cohorts = points.groupBy("cohort").agg(*named(both=both, n=F.count("*")))
+    return cohorts.where(F.col("n") >= min_points).select("cohort", F.inline("both"))
 
 
 def _nearest_moments(joined: DataFrame, size: int, support: float) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from rankflow.llm.quality_rules import COUNTS, filter_documents, judge_documents
 from rankflow.llm.robust_covariance import chi_square_quantile, fit_estimates
+from rankflow.operators import joins
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, table
 from tests.support import rows
 
@@ -62,6 +63,14 @@ def test_what_is_unusual_depends_on_the_source_but_not_on_copies(spark):
     assert Counter(map(tuple, kept.select("text", "lang", "source").collect())) == Counter(usual)
 
 
+def test_filtering_shuffles_no_text_and_keeps_the_same_rows_without_broadcasts(spark, many_partitions, monkeypatch):
+    docs = documents(spark, [*(prose(seed, 60 + 7 * seed) for seed in range(40)), barred(100), None])
+    kept = filter_documents(docs)
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    assert rows(filter_documents(docs)) == rows(kept) == rows(docs.where("doc_id < 40"))
+
+
 def test_the_cut_off_is_close_to_the_tabulated_one():
     assert chi_square_quantile(0.975, 6) == pytest.approx(14.449, rel=0.01)
 
