@@ -26,7 +26,7 @@ from rankflow.llm.segments import Similarity, allocate, list_of_posting
 from rankflow.llm.shingles import SKETCH_WORDS, parity_sketch, shingle_hashes, shingle_set
 from rankflow.llm.sieve import Postings, shared_postings
 from rankflow.llm.tasks import Batches, chunks, id_and_text, map_batches
-from rankflow.operators.joins import lookup, prefilter, stack, union_all
+from rankflow.operators.joins import broadcast_if_small, lookup, prefilter, stack, union_all
 from rankflow.operators.partitioning import spread
 from rankflow.sources.scratch import materialize
 
@@ -39,13 +39,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     A large group of near copies does not cost all its pairs. Each set is first compared with the most typical set of
     each of its lists, which unites most of a group; after that only candidates in different components are verified.
     """
-    join = _Join(docs, similarity)
-    components = connected_components(join.verify(join.candidates_with_pivots()))
-    further = materialize(join.verify(join.candidates_across(components)), "links")
-    if not further.isEmpty():
-        components = connected_components(union_all(further, components.toDF("a", "b")))
-    members = lookup(join.members(), components.toDF("class_id", "component"), "class_id")
-    return members.select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
+    return _Join(docs, similarity).groups().drop("n_rows")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -56,14 +50,20 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     join = _Join(docs, similarity)
     nothing_known = docs.sparkSession.range(0).selectExpr("id AS node", "id AS component")
-    return join.verify(join.candidates_across(nothing_known)), join.members()
+    return join.verify(join.candidates_across(nothing_known)), join.members().drop("n_rows")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``docs`` with all their columns and one row of each group: one with its smallest id. Rows without id stay."""
-    later = near_duplicate_groups(docs, similarity).where("doc_id != component_id")
-    once = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row")).dropDuplicates(["doc_id"])
-    return once.join(later, "doc_id", "left_anti").select("row.*").union(docs.where("doc_id IS NULL"))
+    groups = _Join(docs, similarity).groups().withColumn("stays", F.expr("doc_id = component_id"))
+    affected = materialize(groups.where("NOT stays OR n_rows > 1").select("doc_id", "stays"), "duplicates")
+    total, repeated = affected.agg(F.count("*"), F.count_if("stays")).first()
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = lookup(rows, broadcast_if_small(affected.select("doc_id"), total), "doc_id", "left_anti")
+    if repeated:
+        ids = broadcast_if_small(affected.where("stays").select("doc_id"), repeated)
+        kept = kept.union(lookup(rows, ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return kept.select("row.*")
 
 
 class _Join:
@@ -80,7 +80,7 @@ class _Join:
         keys, texts = ["id", "variant"], texts.withColumnRenamed("doc_id", "id")
         wanted = lookup(prefilter(texts, self.sets, "id"), self.sets.select(keys), keys, "left_semi")
         self.texts = materialize(_with_sketch(wanted.dropDuplicates(["id"]), similarity.width), "linkable-texts")
-        shared = shared_postings(spread(self.texts), similarity.postings, 2 * _total_size(self.sets))
+        shared = shared_postings(spread(self.texts.drop("sketch")), similarity.postings, 2 * _total_size(self.sets))
         postings = lookup(shared.withColumnRenamed("owner", "id"), self.sets.drop("variant"), "id")
         self.postings = materialize(postings, "postings")
 
@@ -89,10 +89,19 @@ class _Join:
         lists = self.postings.groupBy(list_of_posting()).agg(F.count("*").alias("length"), pivot)
         self.probes = materialize(allocate(self.postings, lists, similarity), "probes")
 
+    def groups(self) -> DataFrame:
+        """Each document with its ``component_id`` and its number of rows."""
+        components = connected_components(self.verify(self.candidates_with_pivots()))
+        further = materialize(self.verify(self.candidates_across(components)), "links")
+        if not further.isEmpty():
+            components = connected_components(union_all(further, components.toDF("a", "b")))
+        members = lookup(self.members(), components.toDF("class_id", "component"), "class_id")
+        return members.selectExpr("doc_id", "n_shingles", "coalesce(component, class_id) AS component_id", "n_rows")
+
     def members(self) -> DataFrame:
-        """Each document with the ``class_id`` of its set; an empty set is a class of its own."""
+        """Each document with its number of rows and its set's ``class_id``; an empty set is a class of its own."""
         classed = lookup(self.documents, self.classes.select("owner", "check", "id"), ["owner", "check"])
-        return classed.selectExpr("doc_id", "size AS n_shingles", "coalesce(id, doc_id) AS class_id")
+        return classed.selectExpr("doc_id", "size AS n_shingles", "coalesce(id, doc_id) AS class_id", "n_rows")
 
     def candidates_with_pivots(self) -> DataFrame:
         """Each set with the pivot of every list that it reads."""
@@ -161,7 +170,7 @@ def _fingerprints(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _describe(texts: DataFrame, width: int) -> DataFrame:
-    """Per ``doc_id``: its set's ``size`` and fingerprint (``owner`` and ``check``), and the text's ``variant``."""
+    """Per ``doc_id``: its set's ``size`` and fingerprint (``owner``, ``check``), its ``variant`` and ``n_rows``."""
 
     def describe(batches: Batches) -> Batches:
         for chunk in chunks(batches):
@@ -170,7 +179,8 @@ def _describe(texts: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch([*columns, chunk["variant"]], ["doc_id", "size", "owner", "check", "variant"])
 
     rows = map_batches(texts, describe, "doc_id long, size long, owner long, check long, variant long")
-    return rows.groupBy("doc_id").agg(F.max(F.struct(*rows.columns[1:])).alias("set")).select("doc_id", "set.*")
+    documents = rows.groupBy("doc_id").agg(*named(set=F.max(F.struct(*rows.columns[1:])), n_rows=F.count("*")))
+    return documents.select("doc_id", "set.*", "n_rows")
 
 
 def _with_sketch(texts: DataFrame, width: int) -> DataFrame:

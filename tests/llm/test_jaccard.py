@@ -11,6 +11,7 @@ from rankflow.llm.components import connected_components
 from rankflow.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from rankflow.llm.jobs import group_near_duplicates
 from rankflow.llm.segments import Similarity, band_starts
+from rankflow.operators import joins
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, rows, run_sql, sql_file
 
@@ -113,7 +114,9 @@ def test_large_groups_and_common_passages_do_not_cost_all_pairs(spark, verified)
     assert sum(verified) < 3 * len(texts)
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_keys", [joins.MAX_BROADCAST_KEYS, 0])
+def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
     text = prose(5)
     docs = documents(spark, [text, text, f"{text} more", "other", None, None, text], [3, 3, 7, 4, 5, 6, None])
     kept = drop_near_duplicates(docs)
