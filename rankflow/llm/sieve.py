@@ -3,25 +3,36 @@
 A row per signature would shuffle several times the corpus. Instead each task packs its signatures into one row per
 bucket, four bytes and an owner each, and only those that turn out to be shared become rows. The sieve errs on one
 side: it may report a signature that is not shared, and never misses one that is.
+
+With very many buckets those rows would be nearly empty. The postings then travel in hops: first to a range of
+buckets, where they meet enough others to fill the rows for the next, narrower ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rankflow.llm.arrays import binary_column, byte_view, owners_of, run_bounds
-from rankflow.llm.tasks import Batches, chunks, map_batches
+from rankflow.llm.tasks import Batches, chunks, gathered, map_batches
 
 # Large buckets keep the packed rows dense, and sorting a bucket in parts keeps its task small.
 POSTINGS_PER_BUCKET = 3_000_000
 PARTS_PER_BUCKET = 8
 # One chunk of texts sends no more than this many postings of a signature to its bucket.
 MAX_REPEATS = 4
+# One chunk is dealt into no more rows than this; beyond it, another hop weighs less than the rows themselves.
+MAX_FAN_OUT = 2**15
+RELAY_BYTES = 16 * 2**20
+PACKED = "bucket long, settled boolean, signatures binary, owners binary, tags binary"
 LOW_BITS, HIGH_SHIFT = np.uint64(2**32 - 1), np.uint64(32)
 
 
@@ -48,27 +59,58 @@ def shared_postings(texts: DataFrame, postings_of: Callable[[pa.RecordBatch], Po
 
     ``postings_of`` is given chunks of ``texts``, and ``expected`` is roughly the number of all postings. A very
     common signature does not swell its bucket: a chunk that has it often knows that it is shared, and sends the
-    surplus on through the buckets of their owners.
+    surplus on, as *settled*, through other buckets.
     """
-    buckets = np.uint64(expected // POSTINGS_PER_BUCKET + 1)
+    buckets = expected // POSTINGS_PER_BUCKET + 1
+    widths = _range_widths(buckets)
 
     def pack(batches: Batches) -> Batches:
         for chunk in chunks(batches):
-            postings = postings_of(chunk)
-            surplus = _surplus(postings)
-            homes = (postings.signatures >> HIGH_SHIFT) * buckets >> HIGH_SHIFT
-            short = postings._replace(signatures=postings.signatures.astype(np.uint32))
-            yield _rows(short, np.flatnonzero(~surplus), homes, settled=False)
-            if surplus.any():
-                full = postings._replace(signatures=homes << HIGH_SHIFT | short.signatures)
-                yield _rows(full, np.flatnonzero(surplus), postings.owners.view(np.uint64) % buckets, settled=True)
-
-    packed = map_batches(texts, pack, "bucket long, settled boolean, signatures binary, owners binary, tags binary")
-    tasks = max(int(buckets), texts.sparkSession.sparkContext.defaultParallelism)
+            yield from _deal(postings_of(chunk), buckets, widths[0])
+
+    packed = map_batches(_in_fixed_order(texts), pack, PACKED)
+    for width, narrower in pairwise(widths):
+        task = F.expr(f"int(bucket + pmod(xxhash64(signatures, owners), least({width}, {buckets} - bucket)))")
+        arrived = _in_fixed_order(packed.repartitionById(buckets, task))
+        packed = map_batches(arrived, partial(_relay, buckets, narrower), PACKED)
+    tasks = max(buckets, texts.sparkSession.sparkContext.defaultParallelism)
     by_bucket = packed.repartition(tasks, "bucket").groupBy("bucket", "settled")
     return by_bucket.applyInArrow(_sift, "signature long, owner long, tag int")
 
 
+def _range_widths(buckets: int) -> list[int]:
+    """How many buckets a range has at each hop. At the last it has one."""
+    hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= buckets)
+    fan_out = next(fan_out for fan_out in count(1) if fan_out**hops >= buckets)
+    return [fan_out**left for left in reversed(range(hops))]
+
+
+def _in_fixed_order(rows: DataFrame) -> DataFrame:
+    """A posting's way depends on the others in its chunk, and a repeated task must send it the same way again."""
+    return rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+
+
+def _deal(postings: Postings, buckets: int, width: int) -> Batches:
+    """Pack postings into a row for each range of ``width`` buckets, and the surplus into settled rows."""
+    surplus, short = _surplus(postings), postings.signatures.astype(np.uint32)
+    homes = (postings.signatures >> HIGH_SHIFT) * np.uint64(buckets) >> HIGH_SHIFT
+    sent = postings if width > 1 else postings._replace(signatures=short)
+    yield _rows(sent, np.flatnonzero(~surplus), homes // np.uint64(width) * np.uint64(width), settled=False)
+    if surplus.any():
+        full = postings._replace(signatures=homes << HIGH_SHIFT | short)
+        others = (postings.owners.view(np.uint64) % np.uint64(MAX_FAN_OUT) + short.sum()) % np.uint64(buckets)
+        yield _rows(full, np.flatnonzero(surplus), others, settled=True)
+
+
+def _relay(buckets: int, width: int, batches: Batches) -> Batches:
+    """Deal the postings of a range again. Repeats count once, so that one owner's cannot crowd out another's."""
+    for rows in gathered(batches, RELAY_BYTES):
+        yield rows.filter(rows["settled"])
+        for postings in _unpack(pa.table(rows).filter(pc.invert(rows["settled"])), np.uint64):
+            distinct = pa.table(postings._asdict()).group_by(list(Postings._fields), use_threads=False).aggregate([])
+            yield from _deal(Postings(*(distinct[name].to_numpy() for name in Postings._fields)), buckets, width)
+
+
 def _sorted_by(keys: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """32-bit keys and their positions in the keys' order. Sorting both as one number is the fastest stable sort."""
     both = np.sort(keys.astype(np.uint64) << HIGH_SHIFT | positions.view(np.uint64))
