@@ -10,33 +10,55 @@ without an id. No documents give no rows at every stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.llm.inputs import BYTE_VOCABULARY, read_table, surrogate_key, vocabulary_file
 from rankflow.llm.jaccard import drop_near_duplicates
 from rankflow.llm.jobs import quality_classifier
+from rankflow.llm.memory import return_native_memory
 from rankflow.llm.packing import cut_pieces, place_pieces
 from rankflow.llm.quality_rules import filter_documents
 from rankflow.llm.surrogates import replace_entities
-from rankflow.sources.scratch import materialize
+from rankflow.llm.tasks import prepare_workers
+from rankflow.sources.scratch import scratch_path, scratch_step
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _stage(function: Stage) -> Stage:
+    """Let a stage start without the native memory that planning the earlier ones left behind."""
 
+    @wraps(function)
+    def start(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        return_native_memory(spark)
+        return function(spark, docs, sf_dir)
 
+    return start
+
+
+@_stage
 def keep_likely_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the table ``labels`` and drop the documents that score low."""
     return quality_classifier(docs, read_table(spark, sf_dir, "labels")).filter(docs)
 
 
+@_stage
 def keep_typical(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents, and the outliers of each language and source."""
     return filter_documents(docs)
 
 
+@_stage
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     return drop_near_duplicates(docs)
 
 
+@_stage
 def anonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by surrogates, and bring ``n_chars`` up to date where there is a text."""
     replaced = replace_entities(docs, surrogate_key(spark))
@@ -45,6 +67,7 @@ def anonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return replaced.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
+@_stage
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the token ids in pieces, each with its place in a sequence of 1024."""
     return place_pieces(cut_pieces(docs, vocabulary_file(BYTE_VOCABULARY))).withColumn("ids_crc32", F.crc32("ids"))
@@ -60,8 +83,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again."""
+    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again.
+
+    A stage's own intermediate tables are removed as soon as its result is written.
+    """
+    # Executors that join later fetch the library too, so it must not lie among one stage's tables.
+    prepare_workers(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_step(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs

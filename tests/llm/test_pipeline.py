@@ -1,11 +1,14 @@
 """The stages work on what the stage before kept. All texts and addresses here are made up."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from rankflow.llm.inputs import read_table
-from rankflow.sources.scratch import materialize
+from rankflow.sources.scratch import materialize, scratch_path
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, table, token_ids
 
 ADDRESS = "someone.12@mail.example.com"
@@ -54,5 +57,9 @@ def test_the_anonymised_texts_are_what_is_packed(results):
     assert packed == {row.doc_id: token_ids(row.text) for row in results[3]}
 
 
-def test_no_documents(spark, tmp_path):
+def test_no_documents_give_no_rows_and_only_the_results_of_the_stages_stay(spark, tmp_path):
+    scratch = Path(urlparse(scratch_path(spark, "probe")).path).parent
+    before = set(scratch.iterdir())
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [])).count() == 0
+    left = {folder.name.rpartition("-")[0] for folder in set(scratch.iterdir()) - before if folder.is_dir()}
+    assert left == dict(corpus_pipeline.STAGES).keys()
