@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from rankflow.functions.columns import constant
 from rankflow.llm.arrays import binary_column, bounds_of, run_bounds
 from rankflow.llm.files import create_file, open_file
+from rankflow.llm.sampling import lowest_draws
 from rankflow.llm.tasks import Batches, chunks, id_and_text, map_batches
 from rankflow.llm.tokenizer import ID_TYPE, TextEncoder
 from rankflow.sources.filesystem import Location
@@ -122,7 +123,7 @@ def _train_dictionary(texts: DataFrame, serialize: partial, documents: int, size
         for _, encoded in serialize(batches):
             yield pa.record_batch({"ids": [ids[:EXCERPT_IDS].tobytes() for ids in encoded]})
 
-    chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(documents)
+    chosen = lowest_draws(texts.select("doc_id"), F.xxhash64("doc_id"), documents, texts.count())
     sampled = map_batches(texts.join(F.broadcast(chosen), "doc_id", "left_semi"), excerpts, "ids binary")
     samples = [bytes(row.ids) for row in sampled.orderBy(F.xxhash64("ids")).limit(documents).collect()]
     try:
