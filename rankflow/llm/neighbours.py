@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rankflow.llm.centroids import CentroidGraph, blocks, squared_distances
+from rankflow.llm.sampling import lowest_draws
 from rankflow.llm.tasks import Batches, map_batches
 from rankflow.operators.partitioning import spread
 from rankflow.reporting import log
@@ -98,10 +99,10 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 def _sample(rows: DataFrame, length: int, settings: Settings) -> tuple[pa.Table, int]:
     """The vectors that hash lowest, in that order, and the number of lists that they are to be divided into."""
-    most = max(settings.max_sample_values // length, 1)
-    lists = max(min(rows.count() // settings.list_size, most // settings.sample_per_list), 1)
+    count, most = rows.count(), max(settings.max_sample_values // length, 1)
+    lists = max(min(count // settings.list_size, most // settings.sample_per_list), 1)
     size = min(max(lists * settings.sample_per_list, settings.trial_queries), most)
-    return rows.orderBy(F.xxhash64(F.lit(settings.seed), "vec_id", "embedding")).limit(size).toArrow(), lists
+    return lowest_draws(rows, F.xxhash64(F.lit(settings.seed), "vec_id", "embedding"), size, count).toArrow(), lists
 
 
 def _with_lists(rows: DataFrame, lists_of: Callable[[np.ndarray], list[list[int]]]) -> DataFrame:
@@ -119,7 +120,8 @@ def _calibrate(index: DataFrame, graph: Broadcast, trial: pa.Table, k: int, reca
         for batch in batches:
             yield from _nearest(k, pa.table(batch), trial).to_batches()
 
-    truth = _best(map_batches(index, brute_force, CANDIDATES), k)
+    # Every task has candidates for the same few queries, and this lets it cut them to k each before the shuffle.
+    truth = _first(map_batches(index.drop("lists"), brute_force, CANDIDATES), k)
     homes = index.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id").agg(F.min("lists")).collect()
     if not homes:
         return 1, 1.0
@@ -189,5 +191,9 @@ def _nearest(k: int, rows: pa.Table, queries: pa.Table) -> pa.Table:
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
     distinct = candidates.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    return _first(distinct, k)
+
+
+def _first(candidates: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
