@@ -110,6 +110,13 @@ class ActivityEncoder:
     def size(self) -> int:
         return len(NUMERIC) + self.vocabulary.size
 
+    def widest_category(self, slots: str) -> Column:
+        """The one of a vector's slots that belongs to the column with the most codes; -1 if it has none."""
+        extent = named(codes=F.count("*"), first=F.min("slot") + len(NUMERIC))
+        block = self.vocabulary.entries.groupBy("position").agg(*extent).orderBy(F.desc("codes"), "first").first()
+        own = F.filter(slots, lambda slot: slot.between(block["first"], block["first"] + block["codes"] - 1))
+        return F.coalesce(F.get(own, 0), F.lit(-1))
+
     def apply(self, inputs: DataFrame) -> DataFrame:
         """The ids and the label, with the ascending non-zero ``slots`` and their ``slot_values``."""
         ones = F.transform(F.array_compact("slots"), lambda slot: slot + len(NUMERIC))

@@ -1,31 +1,23 @@
 """Training the outcome model until its training AUC stops improving.
 
 MLlib returns only its final weights, but this rule needs those of every training round. So each round is one
-pass over the shards, after which every weight moves by its summed gradient over its summed curvature.
+step of :mod:`rankflow.models.descent`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.features.activities import LABEL, ActivityEncoder
-from rankflow.functions.columns import named
-from rankflow.models.linear import Shards, SparseRows, sharded, slot_batch, used_columns
+from rankflow.models.descent import descending
 from rankflow.models.outcome import MAX_ROUNDS, PENALTY, OutcomeModel
 from rankflow.operators.metrics import roc_auc
 
 PATIENCE = 10
-# All weights move at once, so each takes only this share of its own best step. It stays stable even if all 57
-# features of an activity say the same, and the momentum makes up for its smallness.
-STEP_SHARE = 0.06
-MOMENTUM = 0.8
 
 
 @dataclass(frozen=True)
@@ -54,54 +46,16 @@ def fit_with_early_stopping(
     if positives in (0, rows):
         return None, []
     history, best_round, best_auc, best_weights = [], 1, -1.0, None
-    with_intercept = named(slots=F.array_append("slots", encoder.size), slot_values=F.array_append("slot_values", 1.0))
-    with sharded(vectors.select("activity_id", LABEL, *with_intercept), ["activity_id"], encoder.size + 1) as shards:
-        descent = _descend(shards, encoder.size, penalty)
+    with descending(encoder, vectors) as descent:
+        steps = descent.steps(penalty)
         while pending := min(best_round + patience, max_rounds) - len(history):
-            models = np.stack(list(islice(descent, pending)))
-            for weights, auc in zip(models, _training_aucs(shards, models)):
+            models = list(islice(steps, pending))
+            for weights, auc in zip(models, _aucs(descent.scores(models))):
                 if auc > best_auc:
                     best_round, best_auc, best_weights = len(history) + 1, auc, weights
                 history.append(Progress(len(history) + 1, rows, auc, best_round))
     return OutcomeModel.from_weights(encoder, best_weights), history
 
 
-def _descend(shards: Shards, size: int, penalty: float) -> Iterator[np.ndarray]:
-    """Yield the weights, followed by the intercept, after each step.
-
-    Features count from their means, or a year would hardly differ from the intercept. The intercept absorbs
-    that shift, so the examples stay sparse.
-    """
-    names = "gradient", "mass", "curvature"
-
-    def sums(batches: Iterable[pa.RecordBatch], model: np.ndarray) -> Iterator[pa.RecordBatch]:
-        gradient, mass, curvature = totals = np.zeros((len(names), model.shape[1]))
-        for batch in batches:
-            rows = SparseRows(batch["slots"], batch["slot_values"])
-            p = rows.probabilities(model[0])
-            rows.add_by_slot(gradient, p - batch[LABEL].to_numpy())
-            rows.add_by_slot(mass, p * (1 - p))
-            rows.add_by_slot(curvature, p * (1 - p), power=2)
-        yield slot_batch(names, *used_columns(totals))
-
-    weights, move, intercept = np.zeros(size), np.zeros(size), 0.0
-    while True:
-        totals = shards.total(sums, np.append(weights, intercept)[np.newaxis], names)
-        (gradient, mass, curvature), (error, whole_mass, _) = totals[:, :-1], totals[:, -1]
-        mean = mass / whole_mass
-        slope, bend = gradient - mean * error + penalty * weights, curvature - mean * mass + penalty
-        move = MOMENTUM * move - STEP_SHARE * slope / np.maximum(bend, 1.0)
-        weights, intercept = weights + move, intercept - move @ mean - error / max(whole_mass, abs(error))
-        yield np.append(weights, intercept)
-
-
-def _training_aucs(shards: Shards, models: np.ndarray) -> list[float]:
-    def score(batches: Iterable[pa.RecordBatch], matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = SparseRows(batch["slots"], batch["slot_values"])
-            for number, weights in enumerate(matrix):
-                model = np.full(rows.count, number)
-                yield pa.record_batch({LABEL: batch[LABEL], "model": model, "score": rows.probabilities(weights)})
-
-    scores = shards.run(score, models, f"{LABEL} int, model bigint, score double")
+def _aucs(scores: DataFrame) -> list[float]:
     return [auc for _, auc in sorted(roc_auc(scores, LABEL, by=["model"]).select("model", "auc").collect())]

@@ -54,10 +54,17 @@ class OutcomeModel:
         return cls.from_weights(encoder, np.append(fitted.coefficients.toArray(), fitted.intercept))
 
     @classmethod
-    def from_weights(cls, encoder: ActivityEncoder, weights: np.ndarray) -> OutcomeModel:
-        """The model with a weight for each slot of the encoder's vectors, followed by the bias."""
+    def from_weights(cls, encoder: ActivityEncoder, weights: np.ndarray | DataFrame) -> OutcomeModel:
+        """The model with a weight for each slot of the encoder's vectors, followed by the bias.
+
+        They come as an array, or as a table of ``slot`` and ``weight`` that may leave out zeros.
+        """
         entries, slot = encoder.vocabulary.entries, F.col("slot")
-        table = slot_table(entries.sparkSession, np.arange(len(weights)), weight=weights)
+        if isinstance(weights, DataFrame):
+            slots = entries.sparkSession.range(encoder.size + 1).select(F.col("id").cast("int").alias("slot"))
+            table = slots.join(weights.select("slot", "weight"), "slot", "left").fillna(0.0, "weight")
+        else:
+            table = slot_table(entries.sparkSession, np.arange(len(weights)), weight=weights)
         described = table.join(entries.withColumn("slot", slot + len(NUMERIC)), "slot", "left")
         numeric, categorical = (constant(names, "array<string>") for names in (NUMERIC, CATEGORICAL))
         feature = F.coalesce(F.get(numeric, slot), F.get(categorical, "position"), F.lit(BIAS))
