@@ -1,6 +1,7 @@
 """The session and the input tables that the tests share."""
 
 import logging
+from collections import Counter
 from itertools import count
 
 import pytest
@@ -119,3 +120,22 @@ def count_scans(spark, monkeypatch):
         return seen.value / size
 
     return measure
+
+
+@pytest.fixture
+def traffic(spark):
+    """Runs a function and says how many bytes its tasks ``shuffled``, ``wrote`` and ``returned``."""
+    context = spark.sparkContext._jsc.sc()
+
+    def measure(run):
+        first, totals = context.dagScheduler().nextStageId(), Counter()
+        run()
+        context.listenerBus().waitUntilEmpty()
+        for number in range(first, context.dagScheduler().nextStageId()):
+            if not spark.sparkContext.statusTracker().getStageInfo(number):
+                continue
+            stage = context.statusStore().lastStageAttempt(number)
+            totals.update(shuffled=stage.shuffleWriteBytes(), wrote=stage.outputBytes(), returned=stage.resultSize())
+        return totals
+
+    return measure
