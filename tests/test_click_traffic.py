@@ -23,3 +23,7 @@ def test_a_sweep_that_predicts_stores_each_slot_once(spark, traffic):
     moved = traffic(lambda: found.extend(UNTRAINED.sweep_and_predict(crowded_shards(spark, 10), "id")))
     assert rows(found[1]) == [(number, 0.5) for number in range(0, 400, 10)]
     assert moved["wrote"] < 24 * 2**BITS
+
+
+def test_more_shards_do_not_shuffle_more(spark, traffic):
+    assert traffic(lambda: UNTRAINED.sweep(crowded_shards(spark, 24)))["shuffled"] < 8 * 25 * 2**BITS
