@@ -1,7 +1,9 @@
 """What training the click model sends between tasks."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from rankflow.models import linear
 from rankflow.models.ftrl import BroadcastState, Ftrl
 from rankflow.models.linear import Shards
 from tests.support import rows
@@ -27,3 +29,10 @@ def test_a_sweep_that_predicts_stores_each_slot_once(spark, traffic):
 
 def test_more_shards_do_not_shuffle_more(spark, traffic):
     assert traffic(lambda: UNTRAINED.sweep(crowded_shards(spark, 24)))["shuffled"] < 8 * 25 * 2**BITS
+
+
+def test_shards_that_share_a_task_learn_as_if_apart(spark, monkeypatch, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "27"})
+    together = UNTRAINED.sweep(crowded_shards(spark, 9), batch_rows=7)
+    monkeypatch.setattr(linear, "MAX_PARTIAL_SUMS", float("inf"))
+    assert together.weights() == pytest.approx(UNTRAINED.sweep(crowded_shards(spark, 9), batch_rows=7).weights())
