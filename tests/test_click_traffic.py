@@ -36,3 +36,9 @@ def test_shards_that_share_a_task_learn_as_if_apart(spark, monkeypatch, configur
     together = UNTRAINED.sweep(crowded_shards(spark, 9), batch_rows=7)
     monkeypatch.setattr(linear, "MAX_PARTIAL_SUMS", float("inf"))
     assert together.weights() == pytest.approx(UNTRAINED.sweep(crowded_shards(spark, 9), batch_rows=7).weights())
+
+
+def test_a_full_batch_step_collects_one_number_per_slot(spark, traffic, monkeypatch):
+    monkeypatch.setattr(linear, "MIN_SHARD_ROWS", 40)
+    with linear.sharded(crowded_shards(spark, 4).examples, ["id"], 2**BITS) as shards:
+        assert traffic(lambda: UNTRAINED.step(shards))["returned"] < 12 * 2**BITS
