@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from rankflow.features.activities import CATEGORICAL, LABEL, NUMERIC, ActivityEncoder
 from rankflow.functions.columns import constant, named
 from rankflow.functions.maths import sigmoid
+from rankflow.models.descent import descending, has_few_weights
 from rankflow.models.linear import slot_table
 from rankflow.operators.encoding import POOLED_CODE, CodeTable
 from rankflow.operators.joins import lookup
@@ -42,10 +44,18 @@ class OutcomeModel:
     def fit(
         cls, encoder: ActivityEncoder, labelled: DataFrame, penalty: float = PENALTY, max_rounds: int = MAX_ROUNDS
     ) -> OutcomeModel:
-        """Fit with MLlib on labelled model inputs. Without any, every probability is one half."""
-        rows = labelled.count()
+        """Fit on labelled model inputs. Without any, every probability is one half.
+
+        MLlib collects a number per weight in every training round. Where those are too many, the same objective is
+        minimised with the weights in a table.
+        """
+        rows, positives = labelled.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
         if not rows:
             return cls.from_weights(encoder, np.zeros(encoder.size + 1))
+        if 0 < positives < rows and max_rounds and not has_few_weights(encoder):
+            with descending(encoder, materialize(encoder.apply(labelled), "activity-vectors")) as descent:
+                *_, weights = islice(descent.steps(penalty, TOLERANCE), max_rounds)
+            return cls.from_weights(encoder, weights)
         regression = LogisticRegression(
             family="binomial", maxIter=max_rounds, regParam=penalty / rows, standardization=False, tol=TOLERANCE
         )

@@ -26,3 +26,10 @@ def test_early_stopping_takes_the_same_steps_without_collecting_weights(spark, o
     expected = train(tmp_path / "array")
     count_weights_as_many(monkeypatch)
     assert train(tmp_path / "table") == pytest.approx(expected)
+
+
+def test_unseen_people_get_the_same_predictions_without_collecting_weights(spark, odd_tables, monkeypatch):
+    expected = rows(jobs.outcome_model_holdout_by_person(spark, odd_tables))
+    count_weights_as_many(monkeypatch)
+    predictions = rows(jobs.outcome_model_holdout_by_person(spark, odd_tables))
+    assert predictions == [(*row[:-1], pytest.approx(row[-1], abs=0.01)) for row in expected]
