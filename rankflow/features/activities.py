@@ -21,6 +21,8 @@ IDS = ["activity_id", "people_id"]
 LABEL = "outcome"
 # This category of activities has too many values to help.
 UNUSED = "char_10"
+# Spark takes an array for a single value when it sizes a table, and would broadcast millions of people.
+MAX_BROADCAST_PEOPLE = 100_000
 
 _SHARED = shared_features(LAYOUTS["act_train"].columns, LAYOUTS["act_test"].columns, IDS)
 ACTIVITY_CATEGORIES = [name for name in _SHARED if name not in ("activity_date", UNUSED)]
@@ -74,6 +76,8 @@ def model_inputs(activities: DataFrame, people: DataFrame) -> DataFrame:
         *named(group=category_code("group_1"), person_codes=_codes(PERSON_CATEGORIES)),
         *named(person_slots=_non_zero_slots(person_numbers, len(CALENDAR)), person_numbers=person_numbers),
     )
+    if people.count() > MAX_BROADCAST_PEOPLE:
+        persons = persons.hint("merge")
     calendar, nothing = F.array(*calendar_parts("activity_date").values()), F.array()
     no_codes = F.array_repeat(F.lit(0), len(PERSON_CATEGORIES))
     arrays = named(

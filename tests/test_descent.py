@@ -33,3 +33,10 @@ def test_unseen_people_get_the_same_predictions_without_collecting_weights(spark
     count_weights_as_many(monkeypatch)
     predictions = rows(jobs.outcome_model_holdout_by_person(spark, odd_tables))
     assert predictions == [(*row[:-1], pytest.approx(row[-1], abs=0.01)) for row in expected]
+
+
+def test_pooled_categories_are_learned_and_saved_without_collecting_weights(spark, odd_tables, tmp_path, monkeypatch):
+    count_weights_as_many(monkeypatch)
+    predictions = rows(jobs.activity_outcome_predictions(spark, odd_tables, model=str(tmp_path / "m"), max_rounds=2))
+    assert predictions == rows(jobs.score_with_saved_outcome_model(spark, odd_tables, model=str(tmp_path / "m")))
+    assert len({row[-1] for row in predictions}) > len(predictions) / 2

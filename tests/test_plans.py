@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rankflow.features import activities
 from rankflow.operators import attribution, joins
 from rankflow.operators.metrics import map_at_k
 from rankflow.operators.scoring import score_by_rate
@@ -67,6 +68,15 @@ def test_only_small_tables_are_broadcast(spark, many_partitions, monkeypatch, ex
     assert ("Broadcast" in executed_plan(joins.lookup(spark.range(100), values, "id"))) == sent
 
 
+def test_many_people_are_not_broadcast(spark, odd_tables, monkeypatch, executed_plan):
+    given = [Tables(spark, odd_tables)[name] for name in ("activities", "people")]
+    expected = rows(activities.model_inputs(*given))
+    monkeypatch.setattr(activities, "MAX_BROADCAST_PEOPLE", 10)
+    inputs = activities.model_inputs(*given)
+    assert "Broadcast" not in executed_plan(inputs)
+    assert rows(inputs) == expected
+
+
 def burst(spark, size, first_show_ms, first_view_ms):
     """One user's shows and views of one page, a millisecond apart."""
     events = spark.range(size).selectExpr("*", "'robot' AS uuid", "1L AS landing_id")
