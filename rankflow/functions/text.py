@@ -1,8 +1,6 @@
 """Words, stems and word matches."""
 
-from collections.abc import Iterator
-from functools import lru_cache
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -13,6 +11,8 @@ from rankflow.functions import stemming
 from rankflow.functions.columns import ColumnOrName
 
 REMEMBERED_STEMS = 200_000
+# Stemming takes about ten times the memory of the text, and a worker keeps what it has once taken.
+BYTES_AT_ONCE = 2**19
 # The characters beyond ASCII that have the Unicode property White_Space.
 WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
@@ -28,21 +28,32 @@ def split_words(text: ColumnOrName) -> Column:
 def stem_words(text: ColumnOrName) -> Column:
     """A struct of ``stemmed``, the stems of the lower-cased words joined by single spaces, and ``word_count``.
 
-    Words are those of :func:`split_words`. Nothing is shuffled. Each Arrow batch is reduced to its
-    vocabulary, so Python sees a word once per task rather than once per occurrence.
+    Words are those of :func:`split_words`. Nothing is shuffled. Each slice of an Arrow batch is reduced to its
+    vocabulary, and Python stems a word once per task rather than once per occurrence. Several columns that are
+    stemmed together share one Python worker.
     """
+    known = {}
+
+    def stem(word: str) -> str:
+        if len(known) >= REMEMBERED_STEMS:
+            known.clear()
+        return known.setdefault(word, stemming.stem(word.lower()))
+
+    def stem_slice(texts: pa.Array) -> pa.Array:
+        spaced = pc.ascii_trim_whitespace(pc.replace_substring_regex(texts.fill_null(""), WIDE_SPACE, " "))
+        lists = pc.ascii_split_whitespace(spaced)
+        words = lists.values.dictionary_encode()
+        stems = pa.array([known.get(word) or stem(word) for word in words.dictionary.to_pylist()], pa.string())
+        stemmed = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, stems.take(words.indices)), " ")
+        word_count = pc.if_else(pc.equal(spaced, ""), 0, lists.value_lengths()).cast(pa.int32())
+        return pa.StructArray.from_arrays([stemmed, word_count], ["stemmed", "word_count"])
 
     @F.arrow_udf("struct<stemmed: string, word_count: int>")
-    def stem_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        stem = lru_cache(REMEMBERED_STEMS)(lambda word: stemming.stem(word.lower()))
-        for texts in batches:
-            spaced = pc.ascii_trim_whitespace(pc.replace_substring_regex(texts.fill_null(""), WIDE_SPACE, " "))
-            lists = pc.ascii_split_whitespace(spaced)
-            words = lists.values.dictionary_encode()
-            stems = pa.array([stem(word) for word in words.dictionary.to_pylist()], pa.string())
-            stemmed = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, stems.take(words.indices)), " ")
-            word_count = pc.if_else(pc.equal(spaced, ""), 0, lists.value_lengths()).cast(pa.int32())
-            yield pa.StructArray.from_arrays([stemmed, word_count], ["stemmed", "word_count"])
+    def stem_texts(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
+        cuts = [0, *(np.flatnonzero(np.diff(ends // BYTES_AT_ONCE)) + 1), len(texts)]
+        return pa.concat_arrays([stem_slice(texts[first:end]) for first, end in zip(cuts, cuts[1:])])
 
     return stem_texts(text)
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
 from rankflow.functions.stemming import stem
+from rankflow.functions.text import stem_words
 from rankflow.plans.search import jobs
 from tests.odd_rows import odd_rows, write_tables
 from tests.support import rows, run_sql, written_csv
@@ -78,3 +79,14 @@ def test_very_few_ratings_still_give_their_mean(spark, tmp_path, ratings):
     folder = write_tables(tmp_path, {"search_pairs": pairs, "product_descriptions": odd_rows()["product_descriptions"]})
     predicted = jobs.search_relevance_predictions(spark, folder, trees=200).first().predicted
     assert predicted == (pytest.approx(2.5, abs=0.2) if ratings else None)
+
+
+def test_texts_are_stemmed_in_slices_and_by_one_worker(spark, monkeypatch, capsys):
+    monkeypatch.setattr("rankflow.functions.text.BYTES_AT_ONCE", 20)
+    monkeypatch.setattr("rankflow.functions.text.REMEMBERED_STEMS", 2)
+    texts = [(number, "Hinged bolts " * number or None, f"{number} running ladders") for number in range(6)]
+    pairs = spark.createDataFrame(texts, "id int, title string, search string").coalesce(1)
+    stemmed = pairs.select("id", stem_words("title")["stemmed"], stem_words("search")["stemmed"])
+    stemmed.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert rows(stemmed) == [(number, *(" ".join(stems(text)) for text in both)) for number, *both in texts]
