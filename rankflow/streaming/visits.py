@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rankflow.functions.columns import named
 from rankflow.functions.times import DAY_MS, period_number
 from rankflow.operators.attribution import attribute_visits
-from rankflow.operators.joins import keep_keys, lookup, union_all
+from rankflow.operators.joins import broadcast_if_small, keep_keys, lookup, stack, union_all
 from rankflow.operators.shows import SHOW, with_ad
 from rankflow.operators.visits import VISITOR, visits_within
 from rankflow.sources.scratch import materialize
@@ -24,6 +24,7 @@ from rankflow.sources.tables import Tables
 from rankflow.streaming.runner import arriving
 
 EVENT_LOG = "uuid string, landing_id bigint, ts_ms bigint, display_id bigint, ad_id bigint, day bigint"
+IS_SHOW, IS_VISIT, IS_NEW = 1, 2, 4
 
 
 def visit_events(spark: SparkSession, displays: str, views: str, files_per_batch: int | None) -> DataFrame:
@@ -33,6 +34,19 @@ def visit_events(spark: SparkSession, displays: str, views: str, files_per_batch
     return union_all(shown, viewed).where(F.isnotnull("uuid"))
 
 
+def _worth_matching(events: DataFrame) -> DataFrame:
+    """The events of the users and pages that have a show, a visit and an event that ``is_new``.
+
+    Few have all three, and finding them shuffles only a hash and three bits each. Keys with the same hash share
+    their fate, which may keep some more but loses none.
+    """
+    hashed = events.withColumn("visitor", F.xxhash64(*VISITOR))
+    traits = F.when(F.isnull("ad_id"), IS_VISIT).otherwise(IS_SHOW) + F.when(F.col("is_new"), IS_NEW).otherwise(0)
+    visitors = hashed.groupBy("visitor").agg(F.bit_or(traits).alias("traits"))
+    wanted = materialize(visitors.where(F.col("traits") == IS_SHOW | IS_VISIT | IS_NEW).drop("traits"), "visitors")
+    return lookup(hashed, broadcast_if_small(wanted, wanted.count()), "visitor", "left_semi").drop("visitor")
+
+
 class _VisitTable(ABC):
     """A stored result that follows the event log."""
 
@@ -53,11 +67,17 @@ class _VisitTable(ABC):
         if earliest is None:
             return
         horizon = earliest - self._window_ms
-        touched = fresh.groupBy(VISITOR).agg((F.min("ts_ms") - self._window_ms).alias("horizon"))
-        logged = self._log.written_by(batch, *self._batches_after(horizon)).where(F.col("day") >= horizon // DAY_MS)
-        affected = materialize(lookup(logged, touched, VISITOR, "inner").where("ts_ms > horizon"), "affected-events")
-        kinds = affected.groupBy(VISITOR).agg(*named(shows=F.count("ad_id"), events=F.count("*")))
-        recent = materialize(keep_keys(affected, kinds.where("0 < shows AND shows < events"), VISITOR), "paired-events")
+        earlier = self._log.written_by(*self._batches_after(horizon)).where(F.col("day") >= horizon // DAY_MS)
+        logged = materialize(_worth_matching(stack({True: fresh, False: earlier}, "is_new")), "affected-events")
+        time = F.col("ts_ms")
+        extent = named(
+            horizon=F.min(F.when(F.col("is_new"), time)) - self._window_ms,
+            last_show=F.max(F.when(F.isnotnull("ad_id"), time)),
+            last_visit=F.max(F.when(F.isnull("ad_id"), time)),
+        )
+        paired = logged.groupBy(VISITOR).agg(*extent).where("last_show > horizon AND last_visit > horizon")
+        affected = lookup(logged.drop("is_new"), paired.select(*VISITOR, "horizon"), VISITOR, "inner")
+        recent = materialize(affected.where("ts_ms > horizon"), "paired-events")
         shows = recent.where(F.isnotnull("ad_id")).withColumnRenamed("ts_ms", "show_ts_ms")
         visits = recent.where(F.isnull("ad_id")).select(*VISITOR, *named(visit_ts_ms="ts_ms", view_count=F.lit(1)))
         save = self.table.upsert if self.table.keys else self.table.append

@@ -14,8 +14,10 @@ from rankflow.plans.rates.jobs import ad_click_rates
 from rankflow.sources.filesystem import Location
 from rankflow.sources.scratch import materialize
 from rankflow.sources.stored_table import StoredTable
+from rankflow.sources.tables import Tables
 from rankflow.streaming import jobs
 from rankflow.streaming.runner import arriving, run_stream
+from rankflow.streaming.visits import VisitCredits, VisitMatches
 from tests import brute_force
 from tests.odd_rows import odd_rows, write_rows, write_tables
 from tests.support import rows, run_sql
@@ -135,6 +137,18 @@ def test_a_late_show_takes_over_a_credit_and_other_credits_are_not_rewritten(spa
     assert rows(second_batch) == [(1, 30), (2, None)]
 
 
+@pytest.mark.parametrize("kind", [VisitCredits, VisitMatches])
+def test_views_without_a_show_are_logged_but_not_copied(spark, tmp_path, traffic, kind):
+    source = write_tables(tmp_path, {"clicks_test": [(1, 1)], "promoted_content": [(1, 9, 1, 1)]})
+    result, views = kind(Tables(spark, source), str(tmp_path / "out"), WINDOW), 20_000
+    keys = "if(id = 0, 1L, NULL) AS display_id", "if(id = 0, NULL, 9L) AS landing_id"
+    events = spark.range(views).selectExpr("sha2(string(id DIV 2 * id), 256) AS uuid", "id AS ts_ms", *keys)
+    moved = traffic(lambda: result.apply(events, 0))
+    assert rows(result.table.read().select("display_id", "ad_id", "visit_ts_ms")) == [(1, 1, 1)]
+    # Logging shuffles and writes each 64-digit user once.
+    assert moved["shuffled"] + moved["wrote"] < 3.5 * 64 * views
+
+
 def test_online_learning_predicts_before_it_learns(spark, medium_tables, tmp_path):
     history = [tuple(show.values()) for show in run_sql("SELECT * FROM clicks_train", medium_tables).to_pylist()]
     shows, output = deliver(tmp_path / "shows", "clicks_train", history, files=10), tmp_path / "output"
