@@ -55,7 +55,8 @@ class _VisitTable(ABC):
         self._log = StoredTable(tables.spark, f"{table.path}/events", EVENT_LOG, partition_by="day")
         candidates = with_ad(tables["clicks_test"].distinct(), tables["promoted_content"], "landing_id", how="inner")
         self._candidates = materialize(candidates, "candidates")
-        self._pages = materialize(self._candidates.select("landing_id").distinct(), "landing-pages")
+        pages = materialize(self._candidates.select("landing_id").distinct(), "landing-pages")
+        self._pages = broadcast_if_small(pages, pages.count())
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Log one batch of :func:`visit_events` and bring the result up to date."""
