@@ -32,7 +32,7 @@ MOMENTUM = 0.8
 MAX_COLLECTED_WEIGHTS = 50_000
 BLOCK_ROWS = 25_000
 SUMS = ("gradient", "mass", "curvature")
-SCORES = f"{LABEL} int, model bigint, score double"
+SCORES = f"{LABEL} int, model bigint, score double, count bigint"
 
 # The passes travel with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -125,7 +125,7 @@ class TableDescent:
                 return
 
     def scores(self, models: Sequence[DataFrame]) -> DataFrame:
-        """Every example's label and ``score`` under each ``model``, counted from 0."""
+        """Each batch's ``count`` of examples by label and ``score``, under each ``model``, numbered from 0."""
         count = len(models)
 
         def score(batches: list[pa.RecordBatch], known: pa.Table) -> pa.Table:
@@ -188,6 +188,8 @@ def _sums(batches: Iterable[pa.RecordBatch], weights: np.ndarray) -> np.ndarray:
 def _scores(batches: Iterable[pa.RecordBatch], matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = SparseRows(batch["slots"], batch["slot_values"])
+        sides = np.where(batch[LABEL].to_numpy() == 1, 1, -1)
         for number, weights in enumerate(matrix):
-            model = np.full(rows.count, number)
-            yield pa.record_batch({LABEL: batch[LABEL], "model": model, "score": rows.probabilities(weights)})
+            signed, counts = np.unique(sides * rows.probabilities(weights), return_counts=True)
+            labels, model = (signed > 0).astype(np.int32), np.full(len(signed), number)
+            yield pa.record_batch({LABEL: labels, "model": model, "score": np.abs(signed), "count": counts})

@@ -18,6 +18,8 @@ from rankflow.models.outcome import MAX_ROUNDS, PENALTY, OutcomeModel
 from rankflow.operators.metrics import roc_auc
 
 PATIENCE = 10
+# Bands of scores only divide the work of an AUC, which stays exact.
+BANDS_PER_LOG_ODDS = 256
 
 
 @dataclass(frozen=True)
@@ -58,4 +60,5 @@ def fit_with_early_stopping(
 
 
 def _aucs(scores: DataFrame) -> list[float]:
-    return [auc for _, auc in sorted(roc_auc(scores, LABEL, by=["model"]).select("model", "auc").collect())]
+    band = F.floor(F.ln(F.col("score") / (1 - F.col("score"))) * BANDS_PER_LOG_ODDS)
+    return [auc for _, auc in sorted(roc_auc(scores, LABEL, by=["model"], band=band).select("model", "auc").collect())]

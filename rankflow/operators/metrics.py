@@ -70,18 +70,29 @@ def forecast_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return displays.groupBy(*by).agg(*figures)
 
 
-def roc_auc(df: DataFrame, label: str = "clicked", score: str = "score", by: Sequence[str] = ()) -> DataFrame:
+def roc_auc(
+    df: DataFrame, label: str = "clicked", score: str = "score", by: Sequence[str] = (), band: Column | None = None
+) -> DataFrame:
     """``positives``, ``negatives`` and the exact ``auc``: ties count half; null if a class is absent.
 
     The distinct scores are cut into ranges. Pairs within a range are counted by a running sum, and
     pairs across ranges from one summary row per range.
+
+    That takes three shuffles. One is enough if equal rows are mostly merged already, each with its ``count``, and
+    ``band`` gives the ranges: a whole number that never falls as the score rises.
     """
-    positive = F.col(label) == 1
-    levels = df.groupBy(*by, score).agg(*named(pos=F.count_if(positive), neg=F.count_if(~positive)))
-    ranged = levels.repartitionByRange(*by, score).withColumn("range", F.spark_partition_id())
-    up_to_here = Window.partitionBy(*by, "range").orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
+    positive, ascending = F.col(label) == 1, Window.partitionBy(*by, "range").orderBy(score)
+    if band is None:
+        levels = df.groupBy(*by, score).agg(*named(pos=F.count_if(positive), neg=F.count_if(~positive)))
+        ranged = levels.repartitionByRange(*by, score).withColumn("range", F.spark_partition_id())
+        up_to_here, tied = ascending.rowsBetween(Window.unboundedPreceding, 0), F.col("neg")
+    else:
+        pos, neg = (F.when(kind, F.col("count")).otherwise(0) for kind in (positive, ~positive))
+        ranged = df.select(*by, score, *named(pos=pos, neg=neg, range=band))
+        up_to_here = ascending.rangeBetween(Window.unboundedPreceding, 0)
+        tied = F.sum("neg").over(ascending.rangeBetween(0, 0))
     ranges = (
-        ranged.withColumn("wins", F.col("pos") * (F.sum("neg").over(up_to_here) - F.col("neg") / 2))
+        ranged.withColumn("wins", F.col("pos") * (F.sum("neg").over(up_to_here) - tied / 2))
         .groupBy(*by, "range")
         .agg(*named(pos=F.sum("pos"), neg=F.sum("neg"), wins=F.sum("wins")))
     )

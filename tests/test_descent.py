@@ -2,9 +2,11 @@
 
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from rankflow.models import descent, linear
 from rankflow.operators import joins
+from rankflow.operators.metrics import roc_auc
 from rankflow.plans.activities import jobs
 from tests.support import rows
 
@@ -28,6 +30,15 @@ def test_early_stopping_takes_the_same_steps_without_collecting_weights(spark, o
     assert train(tmp_path / "table") == pytest.approx(expected)
 
 
+def test_counted_scores_give_the_exact_auc_with_fewer_shuffles(spark, traffic):
+    columns = "int(id % 3 = 0) AS clicked", "sin(id % 7001) AS score", "int(id % 4 + 1) AS count"
+    counted, found = spark.range(10_000).selectExpr(*columns), []
+    each = counted.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "count")))
+    plain = traffic(lambda: found.append(rows(roc_auc(each))))
+    banded = traffic(lambda: found.append(rows(roc_auc(counted, band=F.floor(F.col("score") * 5)))))
+    assert found[0] == found[1] and banded["shuffled"] < plain["shuffled"] / 2
+
+
 def test_unseen_people_get_the_same_predictions_without_collecting_weights(spark, odd_tables, monkeypatch):
     expected = rows(jobs.outcome_model_holdout_by_person(spark, odd_tables))
     count_weights_as_many(monkeypatch)
