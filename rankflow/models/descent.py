@@ -28,6 +28,8 @@ from rankflow.sources.scratch import materialize
 # features of an activity say the same, and the momentum makes up for its smallness.
 STEP_SHARE = 0.06
 MOMENTUM = 0.8
+# Correlated features still move after the gain looks small, so convergence is judged over as many steps as in MLlib.
+CALM_STEPS = 20
 # The categories grow with the data. More weights than this are not collected after every pass.
 MAX_COLLECTED_WEIGHTS = 50_000
 BLOCK_ROWS = 25_000
@@ -83,7 +85,7 @@ class ArrayDescent:
             yield np.append(weights, intercept)
 
     def scores(self, models: Sequence[np.ndarray]) -> DataFrame:
-        """Every example's label and ``score`` under each ``model``, counted from 0."""
+        """Each batch's ``count`` of examples by label and ``score``, under each ``model``, numbered from 0."""
         return self.shards.run(_scores, np.stack(models), SCORES)
 
 
@@ -98,14 +100,14 @@ class TableDescent:
     size: int
 
     def steps(self, penalty: float, tolerance: float = 0.0) -> Iterator[DataFrame]:
-        """Yield the model after each step, until one promises to lower the loss by less than ``tolerance`` of it."""
+        """Yield the model after each step, until ``CALM_STEPS`` in a row promise under ``tolerance`` of the loss."""
 
         def add_sums(batches: list[pa.RecordBatch], known: pa.Table) -> pa.Table:
             sums = _sums(batches, known["weight"].to_numpy())
             return pa.table([*known.columns, *sums], [*known.column_names, *SUMS])
 
         slots = self.blocks.select(F.array("block").alias("blocks"), F.explode("slots").alias("slot"))
-        model, intercept = slots.withColumns({"weight": F.lit(0.0), "move": F.lit(0.0)}), 0.0
+        model, intercept, calm = slots.withColumns({"weight": F.lit(0.0), "move": F.lit(0.0)}), 0.0, 0
         kept = named(blocks=F.collect_list("block"), weight=F.first("weight"), move=F.first("move"))
         totals, is_intercept = named(**{name: F.sum(name) for name in SUMS}), F.col("slot") == self.size
         while True:
@@ -121,7 +123,8 @@ class TableDescent:
             model = summed.select("blocks", "slot", *named(weight=weight, move=move))
             yield model
             # The summed p (1 - p) is a lower bound of the summed log loss.
-            if gain + error * error / whole_mass < tolerance * whole_mass:
+            calm = calm + 1 if gain + error * error / whole_mass < tolerance * whole_mass else 0
+            if calm == CALM_STEPS:
                 return
 
     def scores(self, models: Sequence[DataFrame]) -> DataFrame:
