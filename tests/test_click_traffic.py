@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rankflow.features.clicks import ClickFeatures
 from rankflow.models import linear
 from rankflow.models.ftrl import BroadcastState, Ftrl
 from rankflow.models.linear import Shards
@@ -42,3 +43,13 @@ def test_a_full_batch_step_collects_one_number_per_slot(spark, traffic, monkeypa
     monkeypatch.setattr(linear, "MIN_SHARD_ROWS", 40)
     with linear.sharded(crowded_shards(spark, 4).examples, ["id"], 2**BITS) as shards:
         assert traffic(lambda: UNTRAINED.step(shards))["returned"] < 12 * 2**BITS
+
+
+def test_slots_do_not_travel_to_the_visitors(spark, traffic, many_partitions):
+    ids, slots = spark.range(2000), "transform(sequence(1, 200), n -> hash(id, n))"
+    shows = ids.selectExpr("id AS display_id", "id AS ad_id")
+    ads = ids.selectExpr("id AS ad_id", "id AS landing_id", "array(1) AS ad_slots")
+    displays = ids.selectExpr("id AS display_id", "hex(id) AS uuid", f"{slots} AS display_slots")
+    visitors = ids.where("id % 2 = 0").selectExpr("hex(id) AS uuid", "id AS landing_id")
+    gathered, slot_bytes = ClickFeatures().gather(shows, ads, displays, visitors), 2000 * 200 * 4
+    assert traffic(gathered.toArrow)["shuffled"] < 1.5 * slot_bytes
