@@ -7,6 +7,10 @@ from rankflow.features.clicks import ClickFeatures
 from rankflow.models import linear
 from rankflow.models.ftrl import BroadcastState, Ftrl
 from rankflow.models.linear import Shards
+from rankflow.plans.click_model import jobs
+from rankflow.sources.scratch import materialize
+from rankflow.sources.tables import Tables
+from tests.odd_rows import write_tables
 from tests.support import rows
 
 BITS = 15
@@ -21,6 +25,22 @@ def crowded_shards(spark, count):
     return Shards(spark.range(40 * count, numPartitions=count).withColumns(columns), count=count)
 
 
+@pytest.fixture(scope="module")
+def tagged_ads(tmp_path_factory):
+    """A made-up log of 8000 displays, each with five of 300 ads whose landing pages have 30 topics."""
+    shows = [(n, (n * n // 7 + 7 * place) % 300, int(place == n % 5)) for n in range(8000) for place in range(5)]
+    tables = {
+        "clicks_train": shows,
+        "clicks_test": [],
+        "displays": [(n, f"u{n % 97}", n % 89, n * 140_000, "1", f"C{n % 7}>S{n % 11}>{n % 3}") for n in range(8000)],
+        "promoted_content": [(ad, ad, ad // 3, ad // 9) for ad in range(300)],
+        "documents_meta": [],
+        "documents_tags": [(ad, "topic", (ad + n * (1 + ad // 3)) % 211, 0.9) for ad in range(300) for n in range(30)],
+        "page_views": [],
+    }
+    return write_tables(tmp_path_factory.mktemp("tagged"), tables)
+
+
 def test_a_sweep_that_predicts_stores_each_slot_once(spark, traffic):
     found = []
     moved = traffic(lambda: found.extend(UNTRAINED.sweep_and_predict(crowded_shards(spark, 10), "id")))
@@ -53,3 +73,10 @@ def test_slots_do_not_travel_to_the_visitors(spark, traffic, many_partitions):
     visitors = ids.where("id % 2 = 0").selectExpr("hex(id) AS uuid", "id AS landing_id")
     gathered, slot_bytes = ClickFeatures().gather(shows, ads, displays, visitors), 2000 * 200 * 4
     assert traffic(gathered.toArrow)["shuffled"] < 1.5 * slot_bytes
+
+
+def test_features_are_stored_in_far_less_space_than_sorted_ones(spark, traffic, tagged_ads):
+    tables = Tables(spark, tagged_ads)
+    ascending = ClickFeatures().apply(tables["clicks_train"], tables)
+    as_sorted = traffic(lambda: materialize(ascending, "sorted", bulky=True))["wrote"]
+    assert traffic(lambda: jobs.click_model_train_and_score(spark, tagged_ads, epochs=0))["wrote"] < 0.6 * as_sorted
