@@ -80,3 +80,8 @@ def test_features_are_stored_in_far_less_space_than_sorted_ones(spark, traffic,
     ascending = ClickFeatures().apply(tables["clicks_train"], tables)
     as_sorted = traffic(lambda: materialize(ascending, "sorted", bulky=True))["wrote"]
     assert traffic(lambda: jobs.click_model_train_and_score(spark, tagged_ads, epochs=0))["wrote"] < 0.6 * as_sorted
+
+
+def test_features_are_not_sorted_into_subsets_to_be_stored(spark, tagged_ads):
+    files = jobs.click_model_with_crosses(spark, tagged_ads, epochs=0).inputFiles()
+    assert rows(spark.read.parquet(files[0]).select("subset").distinct()) == [("train",), ("valid",)]
