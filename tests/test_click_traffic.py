@@ -7,6 +7,7 @@ from rankflow.features.clicks import ClickFeatures
 from rankflow.models import linear
 from rankflow.models.ftrl import BroadcastState, Ftrl
 from rankflow.models.linear import Shards
+from rankflow.operators.metrics import forecast_quality
 from rankflow.plans.click_model import jobs
 from rankflow.sources.scratch import materialize
 from rankflow.sources.tables import Tables
@@ -85,3 +86,34 @@ def test_features_are_stored_in_far_less_space_than_sorted_ones(spark, traffic,
 def test_features_are_not_sorted_into_subsets_to_be_stored(spark, tagged_ads):
     files = jobs.click_model_with_crosses(spark, tagged_ads, epochs=0).inputFiles()
     assert rows(spark.read.parquet(files[0]).select("subset").distinct()) == [("train",), ("valid",)]
+
+
+def test_held_out_shows_are_not_shuffled_after_each_epoch(spark, traffic, tagged_ads, monkeypatch):
+    moved, measure = [], jobs._quality
+
+    def watched(*args, **how):
+        found = {}
+        moved.append(traffic(lambda: found.update(measure(*args, **how)))["shuffled"])
+        return found
+
+    monkeypatch.setattr(jobs, "_quality", watched)
+    curve = jobs.click_model_training_curve(spark, tagged_ads, epochs=1)
+    assert moved[-1] < curve.first().valid_shows
+
+
+def test_displays_too_long_to_keep_whole_give_the_same_curve(spark, odd_tables, monkeypatch):
+    expected = rows(jobs.click_model_training_curve(spark, odd_tables, epochs=1))
+    monkeypatch.setattr(jobs, "MAX_WHOLE_DISPLAY", 0)
+    assert rows(jobs.click_model_training_curve(spark, odd_tables, epochs=1)) == list(map(pytest.approx, expected))
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 1000])
+def test_displays_measured_in_place_have_the_same_quality(spark, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    scored = spark.range(200, numPartitions=1).selectExpr(
+        "nullif(bigint(sqrt(id)), 3) AS display_id",
+        "nullif(id % 11, 2) AS ad_id",
+        "double(1 + id % 4) / 5 AS score",
+        "if(id % 13 = 0, NULL, int(id % 9 = 0)) AS clicked",
+    )
+    assert rows(forecast_quality(scored, in_runs=True))[0] == pytest.approx(rows(forecast_quality(scored))[0])
