point_in_time_click_features: count both histories in one shuffle

Symptom: The job shuffled 13 times its input. Shows moved five times after getting their display, and each of the two histories was as long as the shows and moved four times more.
Evidence: On 0.07 GB it wrote 882 MB of shuffle and read 954 MB, in 99 CPU seconds with 0.69 GB of disk; the largest task held 71 MB.
Fix: Shows move once, by ad and period, and get both counts, lose their copies and meet their ad there. Busy ads are cut into periods by time, and running totals are kept per period instead of per millisecond. Nothing new is broadcast.
Effect: at 1 GB of input CPU 1342 -> 1120 s, shuffle 8.46 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.96 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 294 -> 302 MB; at 6 GB of input CPU 6898 -> 4434 s, shuffle 66.85 -> 31.00 GB, spill 5.39 -> 6.20 GB, read 12.42 -> 11.79 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 1197 -> 963 s, shuffle 7.93 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.89 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 352 -> 369 MB.

@@ -1,28 +1,70 @@
-"""What was known just before a display, so that a forecast trained on it never sees its own future."""
+"""What was known just before a display, so that a forecast trained on it never sees its own future.
+
+Shows are shuffled once for all their counts, by ad and *period*. Most ads have a single period. A busy ad's time is
+cut into several, each of which starts from the totals of those before it.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankflow.functions.columns import named
-from rankflow.operators.joins import lookup
+from rankflow.operators.joins import lookup, union_all
 from rankflow.operators.numbering import running_totals
 from rankflow.operators.rates import is_click
+from rankflow.operators.scoring import PAGE_AND_AD
+from rankflow.operators.shows import with_ad
 from rankflow.operators.visits import VISITOR
+from rankflow.sources.scratch import materialize
+
+AD_AND_PERIOD = ["ad_id", "period"]
+TASKS_PER_PARTITION = 4
+MIN_SHOWS_PER_TASK, MAX_SHOWS_PER_TASK = 50_000, 1_000_000
+PERIODS_PER_TASK = 2
+LOWEST_LONG = -(2**63)
+
+
+def with_click_history(shows: DataFrame, ads: DataFrame) -> DataFrame:
+    """The distinct shows with their ``landing_id`` and the counts of strictly earlier rows, repeats included.
+
+    ``ad_shows`` and ``ad_clicks`` are those of the ad, ``page_ad_shows`` and ``page_ad_clicks`` those of the ad on
+    the page. Without a key or a time they are 0. The shows are read several times and should be materialized.
+    """
+    per_ad = materialize(shows.groupBy("ad_id").count(), "shows-per-ad")
+    rows = per_ad.agg(F.sum("count")).first()[0] or 0
+    tasks = _task_count(rows, int(shows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    period_size = rows // (tasks * PERIODS_PER_TASK) + 1
+    busy = dict(per_ad.where(F.col("count") > period_size).dropna().collect())
+    is_busy = F.col("ad_id").isin(list(busy))
+    starts = _period_starts(shows.where(is_busy), sum(busy.values()) // period_size + 1)
+    cut = _with_period(shows, is_busy, starts, tasks)
+    history = cut.withColumn("clicked", F.when(F.isnotnull("ts_ms"), F.col("clicked")))
+
+    # A page's totals enter a period as a row without a time, which sorts before all of its shows.
+    opening = counts_before(history.where(is_busy), PAGE_AND_AD, "period").where("show_count > 0")
+    # A show with enough copies to fill a period starts one, so counting those early keeps them from flooding a task.
+    is_crowded = F.coalesce(is_busy & F.col("ts_ms").cast("double").isin(starts), F.lit(False))
+    crowded = cut.where(is_crowded).groupBy(cut.columns).agg(*_labelled_counts("show_count", "click_count"))
+    dealt = union_all(cut.where(~is_crowded), crowded, opening).repartition(tasks, *AD_AND_PERIOD)
+
+    periods = with_ad(counts_before(history, ["ad_id"], "period"), ads, "landing_id")
+    known = lookup(_count_within_periods(dealt, shows.columns), periods, AD_AND_PERIOD)
+    overall = "ad_shows + zeroifnull(show_count) AS ad_shows", "ad_clicks + zeroifnull(click_count) AS ad_clicks"
+    return known.selectExpr(*shows.columns, "landing_id", *overall, "page_ad_shows", "page_ad_clicks")
 
 
-def counts_before(shows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key and ``ts_ms`` of the shows: the ``show_count`` and ``click_count`` of strictly earlier ones.
+def counts_before(shows: DataFrame, keys: Sequence[str], time: str = "ts_ms") -> DataFrame:
+    """For each key and ``time`` of the shows: the ``show_count`` and ``click_count`` of strictly earlier ones.
 
     Shows whose ``clicked`` is null get their counts but add to none. A popular key is summed in several tasks.
     """
-    now = named(shows=F.count("clicked"), clicks=F.count_if(is_click()))
-    moments = shows.dropna(subset="ts_ms").groupBy(*keys, "ts_ms").agg(*now)
-    totals = running_totals(moments, keys, ["ts_ms"], all_shows="shows", all_clicks="clicks")
-    return totals.selectExpr(*keys, "ts_ms", "all_shows - shows AS show_count", "all_clicks - clicks AS click_count")
+    moments = shows.dropna(subset=time).groupBy(*keys, time).agg(*_labelled_counts("shows", "clicks"))
+    totals = running_totals(moments, keys, [time], all_shows="shows", all_clicks="clicks")
+    return totals.selectExpr(*keys, time, "all_shows - shows AS show_count", "all_clicks - clicks AS click_count")
 
 
 def flag_visited_before(shows: DataFrame, visits: DataFrame) -> DataFrame:
@@ -30,3 +72,53 @@ def flag_visited_before(shows: DataFrame, visits: DataFrame) -> DataFrame:
     first = visits.groupBy(VISITOR).agg(F.min("visit_ts_ms").alias("first_visit"))
     earlier = F.coalesce(F.col("first_visit") < F.col("ts_ms"), F.lit(False))
     return lookup(shows, first, VISITOR).select(*shows.columns, earlier.alias("visited_before"))
+
+
+def _labelled_counts(shows: str, clicks: str) -> list[Column]:
+    return [F.count("clicked").alias(shows), F.count_if(is_click()).alias(clicks)]
+
+
+def _task_count(rows: int, partitions: int) -> int:
+    """A task sorts its shows twice and ads differ in size, so the session's partitions are divided unless small."""
+    divided = min(TASKS_PER_PARTITION * partitions, rows // MIN_SHOWS_PER_TASK)
+    return max(partitions, divided, math.ceil(rows / MAX_SHOWS_PER_TASK))
+
+
+def _period_starts(shows: DataFrame, periods: int) -> list[float]:
+    """Times that cut the shows into about equal parts. They balance the work and never change a count."""
+    starts = shows.approxQuantile("ts_ms", [number / periods for number in range(periods)], 0.1 / periods)
+    return sorted(set(starts)) or [0.0]
+
+
+def _with_period(shows: DataFrame, is_busy: Column, starts: list[float], tasks: int) -> DataFrame:
+    """Add the ``period``. Shows without an ad or a time have no history, and are dealt over negative periods."""
+    timed = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="ts_ms", outputCol="period").transform(shows)
+    period = (
+        F.when(F.isnull("ad_id") | F.isnull("ts_ms"), F.pmod(F.hash("display_id"), F.lit(tasks)) - tasks)
+        .when(is_busy, F.col("period").cast("int"))
+        .otherwise(0)
+    )
+    return timed.withColumn("period", period)
+
+
+def _count_within_periods(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """One row per ``identity``, with the counts of earlier rows in its period. A row with counts stands for many."""
+    amounts = {
+        "shows": F.coalesce("show_count", F.isnotnull("clicked").cast("int")),
+        "clicks": F.coalesce("click_count", is_click().cast("int")),
+    }
+
+    def counts(name: str, keys: list[str], applies: Column) -> dict[str, Column]:
+        earlier = Window.partitionBy(keys).orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
+        sums = {f"{name}_{kind}": F.sum(amount).over(earlier) for kind, amount in amounts.items()}
+        return {column: F.zeroifnull(F.when(applies, total)) for column, total in sums.items()}
+
+    # Nothing precedes the lowest time, and the window's bound would overflow there.
+    timed = rows.withColumn("time", F.nullif("ts_ms", F.lit(LOWEST_LONG)))
+    has_history = F.isnotnull("ad_id") & F.isnotnull("time")
+    on_page = counts("page_ad", [*AD_AND_PERIOD, "document_id"], has_history & F.isnotnull("document_id"))
+    shows = timed.withColumns(on_page).where("ts_ms IS NOT NULL OR period < 0")
+    by_show = Window.partitionBy(AD_AND_PERIOD).orderBy("time", *identity)
+    marked = shows.withColumn("is_copy", F.row_number().over(by_show) > F.rank().over(by_show))
+    counted = marked.withColumns(counts("ad", AD_AND_PERIOD, has_history))
+    return counted.where("NOT is_copy").drop("show_count", "click_count")

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.features.clicks import AD, DISPLAY, ClickFeatures
-from rankflow.features.point_in_time import counts_before, flag_visited_before
+from rankflow.features.point_in_time import flag_visited_before, with_click_history
 from rankflow.functions.columns import named
 from rankflow.functions.hashing import DEFAULT_BITS, slot_of, token
-from rankflow.operators.joins import lookup, stack, union_all
+from rankflow.operators.joins import stack, union_all
 from rankflow.operators.profiling import with_all_labels
 from rankflow.operators.rates import AD_SMOOTHING, PAGE_SMOOTHING, smoothed_rate
-from rankflow.operators.scoring import PAGE_AND_AD
-from rankflow.operators.shows import SHOW, with_ad, with_display
+from rankflow.operators.shows import SHOW, with_display
 from rankflow.operators.visits import landing_visits
 from rankflow.sources.scratch import materialize
 from rankflow.sources.tables import Source, Tables
@@ -70,10 +69,9 @@ def point_in_time_click_features(spark: SparkSession, source: Source) -> DataFra
     ads = tables["promoted_content"]
     shows = stack({"train": tables["clicks_train"], "test": tables["clicks_test"]}, "subset")
     dated = materialize(with_display(shows, tables["displays"], "uuid", "document_id", "ts_ms"), "dated-shows")
-    known = flag_visited_before(with_ad(dated.distinct(), ads, "landing_id"), landing_visits(tables["page_views"], ads))
-    for name, keys, reg in ("ad", ["ad_id"], AD_SMOOTHING), ("page_ad", PAGE_AND_AD, PAGE_SMOOTHING):
-        figures = {f"{name}_shows": "show_count", f"{name}_rate": smoothed_rate(reg)}
-        history = counts_before(dated, keys).select(*keys, "ts_ms", *named(**figures))
-        known = lookup(known, history, [*keys, "ts_ms"]).fillna(0, list(figures))
+    known = flag_visited_before(with_click_history(dated, ads), landing_visits(tables["page_views"], ads))
+    for name, reg in ("ad", AD_SMOOTHING), ("page_ad", PAGE_SMOOTHING):
+        counts = {"show_count": F.col(f"{name}_shows"), "click_count": F.col(f"{name}_clicks")}
+        known = known.withColumns(counts).withColumn(f"{name}_rate", smoothed_rate(reg))
     rates = "ad_shows", "ad_rate", "page_ad_shows", "page_ad_rate"
     return known.select("subset", *SHOW, "clicked", "ts_ms", *rates, "visited_before")
