@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,18 +57,15 @@ class _VisitTable(ABC):
         candidates = with_ad(tables["clicks_test"].distinct(), tables["promoted_content"], "landing_id", how="inner")
         self._candidates = materialize(candidates, "candidates")
         pages = materialize(self._candidates.select("landing_id").distinct(), "landing-pages")
-        self._pages = broadcast_if_small(pages, pages.count())
+        self._pages = broadcast_if_small(pages, pages.count()).withColumn("is_landing", F.lit(True))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Log one batch of :func:`visit_events` and bring the result up to date."""
-        shown = lookup(self._candidates, rows.drop("landing_id").dropna().distinct(), "display_id", "inner")
-        events = union_all(shown, lookup(rows, self._pages, "landing_id", "left_semi"))
-        self._log.append(events.withColumn("day", period_number("ts_ms", DAY_MS)).hint("rebalance", "day"), batch)
-        fresh = self._log.written_by(batch)
-        earliest, latest = fresh.agg(F.min("ts_ms"), F.max("ts_ms")).first()
+        earliest, latest = self._log_events(rows, batch)
         if earliest is None:
             return
         horizon = earliest - self._window_ms
+        fresh = self._log.written_by(batch)
         earlier = self._log.written_by(*self._batches_after(horizon)).where(F.col("day") >= horizon // DAY_MS)
         logged = materialize(_worth_matching(stack({True: fresh, False: earlier}, "is_new")), "affected-events")
         time = F.col("ts_ms")
@@ -78,18 +76,34 @@ class _VisitTable(ABC):
         )
         paired = logged.groupBy(VISITOR).agg(*extent).where("last_show > horizon AND last_visit > horizon")
         affected = lookup(logged.drop("is_new"), paired.select(*VISITOR, "horizon"), VISITOR, "inner")
-        recent = materialize(affected.where("ts_ms > horizon"), "paired-events")
-        shows = recent.where(F.isnotnull("ad_id")).withColumnRenamed("ts_ms", "show_ts_ms")
-        visits = recent.where(F.isnull("ad_id")).select(*VISITOR, *named(visit_ts_ms="ts_ms", view_count=F.lit(1)))
+        counted = affected.where("ts_ms > horizon").groupBy(affected.columns).count()
+        recent = materialize(counted, "paired-events")
+        shows = recent.where(F.isnotnull("ad_id")).drop("count").withColumnRenamed("ts_ms", "show_ts_ms")
+        visits = recent.where(F.isnull("ad_id")).select(*VISITOR, *named(visit_ts_ms="ts_ms", view_count="count"))
         save = self.table.upsert if self.table.keys else self.table.append
-        save(self._changes(shows.distinct(), visits, horizon), batch, latest_ts_ms=latest)
+        save(self._changes(shows, visits, horizon), batch, latest_ts_ms=latest)
+
+    def _log_events(self, rows: DataFrame, batch: int) -> tuple[int | None, int | None]:
+        """Log the batch's shows and visits, and give a lower and an upper bound of their times if it has any."""
+        marked = lookup(rows, self._pages, "landing_id")
+        # Spark pushes no filter into a micro-batch, so each use of it would read all files of both streams again.
+        useful = marked.where("is_landing OR display_id IS NOT NULL").persist(StorageLevel.DISK_ONLY)
+        try:
+            earliest, latest = useful.agg(F.min("ts_ms"), F.max("ts_ms")).first()
+            displays = useful.select("uuid", "ts_ms", "display_id").dropna().distinct()
+            shown = lookup(self._candidates, displays, "display_id", "inner")
+            events = union_all(shown, useful.where("is_landing").drop("is_landing"))
+            self._log.append(events.withColumn("day", period_number("ts_ms", DAY_MS)).hint("rebalance", "day"), batch)
+        finally:
+            useful.unpersist()
+        return earliest, latest
 
     def _batches_after(self, time: int) -> list[str]:
         return [commit.batch for commit in self.table.commits if commit.notes["latest_ts_ms"] > time]
 
     @abstractmethod
     def _changes(self, shows: DataFrame, visits: DataFrame, horizon: int) -> DataFrame:
-        """The rows to write for these shows. Each has its key's ``horizon``, and none is before the one given."""
+        """The rows to write for these distinct shows. Each has its key's ``horizon``; none is before the one given."""
 
 
 class VisitMatches(_VisitTable):
@@ -124,6 +138,8 @@ class VisitCredits(_VisitTable):
         shown_at = F.col("show_ts_ms")
         held = self.table.read().where((shown_at > horizon - self._window_ms) & (F.col("visit_ts_ms") > horizon))
         held = lookup(held, shows.select(*VISITOR, "horizon").distinct(), VISITOR, "inner")
+        if self.table.commits:
+            held = materialize(held, "held-credits")
         # Shows up to their horizon keep their views, so those are taken off what later shows may claim.
         settled = held.where("show_ts_ms <= horizon").select(*VISITOR, "visit_ts_ms", F.lit(-1).alias("view_count"))
         claims = attribute_visits(shows, union_all(visits, settled), self._window_ms)

@@ -149,6 +149,28 @@ def test_views_without_a_show_are_logged_but_not_copied(spark, tmp_path, traffic
     assert moved["shuffled"] + moved["wrote"] < 3.5 * 64 * views
 
 
+def test_a_batch_is_read_once_and_its_odd_rows_change_nothing(spark, tmp_path):
+    fixed = {"clicks_test": [(display, 1) for display in (1, 2, 3, 4, None)], "promoted_content": [(1, 9, 1, 1)] * 2}
+    credits = VisitCredits(Tables(spark, write_tables(tmp_path, fixed)), str(tmp_path / "out"), WINDOW)
+    shown = [("a", 11, 2, None), ("a", 11, 2, None), ("a", 12, 3, None), ("a", None, 4, None)]
+    viewed = [("a", 13, None, 9), ("a", 13, None, 9), ("a", None, None, 9), ("a", 14, None, 8), ("a", 14, None, None)]
+    batches = [
+        ([], []),
+        ([("a", 0, 77, None)], []),
+        (shown + viewed, [(2, 1, 11, 13), (3, 1, 12, 13)]),
+        ([("a", 10, 1, None), ("a", 11, 2, None)], [(1, 1, 10, 13), (2, 1, 11, 13)]),
+    ]
+    seen, cached = spark.sparkContext.accumulator(0), set(spark.sparkContext._jsc.getPersistentRDDs())
+    tally = F.udf(lambda _: seen.add(1) or True, "boolean").asNondeterministic()
+    for batch, (records, expected) in enumerate(batches):
+        events = spark.createDataFrame(records, "uuid string, ts_ms long, display_id long, landing_id long")
+        seen.value = 0
+        credits.apply(events.where(tally("uuid")), batch)
+        assert rows(credits.current()) == expected
+        assert seen.value == len(records)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_online_learning_predicts_before_it_learns(spark, medium_tables, tmp_path):
     history = [tuple(show.values()) for show in run_sql("SELECT * FROM clicks_train", medium_tables).to_pylist()]
     shows, output = deliver(tmp_path / "shows", "clicks_train", history, files=10), tmp_path / "output"
