@@ -91,8 +91,11 @@ class _Join:
 
     def groups(self) -> DataFrame:
         """Each document with its ``component_id`` and its number of rows."""
-        components = connected_components(self.verify(self.candidates_with_pivots()))
-        further = materialize(self.verify(self.candidates_across(components)), "links")
+        with_pivots = materialize(_distinct_pairs(self.candidates_with_pivots()), "pivot-pairs")
+        components = connected_components(self.verify(with_pivots))
+        # A pair that was compared and still lies in different components is known not to link.
+        untried = _distinct_pairs(self.candidates_across(components)).join(with_pivots, ["a", "b"], "left_anti")
+        further = materialize(self.verify(untried), "links")
         if not further.isEmpty():
             components = connected_components(union_all(further, components.toDF("a", "b")))
         members = lookup(self.members(), components.toDF("class_id", "component"), "class_id")
@@ -123,13 +126,17 @@ class _Join:
         meetings = lookup(reading, read, "list", "inner").where("reading.component != read.component")
 
         ordered = meetings.where(self._may_link()).withColumn("small", F.least("reading", "read"))
-        tried = lookup(ordered.selectExpr("list", "small.*", "greatest(reading, read) AS large"), members, keys)
-        pairs = lookup(tried.selectExpr("list", "large.*", "set AS a"), members.toDF(*keys, "b"), keys, "inner")
+        # Both joins take the same rows and columns, so one shuffle of the members and their sketches serves both.
+        flat, fields = members.select(*keys, "set.*"), "struct(id, size, reach, sketch)"
+        flat = flat.where("size IS NOT NULL AND reach IS NOT NULL")
+        tried = lookup(ordered.selectExpr("list", "small.*", "greatest(reading, read) AS large"), flat, keys, "inner")
+        met = lookup(tried.selectExpr("list", "large.*", f"{fields} AS a"), flat, keys, "inner")
+        pairs = met.selectExpr("a", f"{fields} AS b")
         return pairs.where(self._may_link()).selectExpr("a.id AS a", "b.id AS b")
 
     def verify(self, candidates: DataFrame) -> DataFrame:
         """The distinct candidates that link, with the sizes of their ``intersection`` and ``union``."""
-        pairs = candidates.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        pairs = _distinct_pairs(candidates)
         for end in "ab":
             pairs = lookup(pairs, self.texts.selectExpr(f"id AS {end}", f"binary(text) AS text_{end}"), end, "inner")
         return map_batches(pairs, partial(_compare, self.similarity), "a long, b long, intersection long, union long")
@@ -160,6 +167,10 @@ class _Join:
         return sets.where(f"100 * reach >= {self.similarity.percent} * size")
 
 
+def _distinct_pairs(candidates: DataFrame) -> DataFrame:
+    return candidates.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
 def _total_size(sets: DataFrame) -> int:
     return sets.agg(F.sum("size")).first()[0] or 0
 

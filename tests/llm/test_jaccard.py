@@ -114,6 +114,25 @@ def test_large_groups_and_common_passages_do_not_cost_all_pairs(spark, verified)
     assert sum(verified) < 3 * len(texts)
 
 
+def test_a_pair_that_just_misses_is_compared_once_whatever_odd_rows_surround_it(spark, verified):
+    def text(*passages):
+        return " ".join(f"{name}{position}" for name, length in passages for position in range(length))
+
+    # The first two are too long for a sketch to tell apart, and the third has the passages in which they differ.
+    texts = [text(("c", 15_000), ("a", 1_900)), text(("c", 15_000), ("b", 1_900)), text(("a", 1_900), ("b", 1_900))]
+    docs = documents(spark, [*texts, None, "", texts[0], texts[1]], [0, 1, 2, 3, 4, 0, None])
+    assert rows(near_duplicate_groups(docs)) == expected_groups(dict(enumerate([*texts, None, ""])))
+    assert verified == [1, 0]
+
+
+def test_list_members_are_shuffled_once_for_both_ends_of_a_pair(spark, many_partitions, capsys):
+    join = jaccard._Join(documents(spark, [f"{prose(0)} copy {n}" for n in range(4)]), Similarity())
+    candidates = join.candidates_across(spark.createDataFrame([], "node long, component long"))
+    assert candidates.collect()
+    candidates.explain()
+    assert re.search(r"ReusedExchange \[list#\w+, reads#\w+, component#", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("broadcast_keys", [joins.MAX_BROADCAST_KEYS, 0])
 def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_keys):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
